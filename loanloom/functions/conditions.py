@@ -21,3 +21,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def none_null(*names: str) -> Column:
     """Whether all the columns have a value. Unlike `dropna`, this is pushed into the scan."""
     return all_of(F.col(name).isNotNull() for name in names)
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a column that later conditions refer to instead of repeating its expression.
+
+    To push a filter down, Spark copies a column's expression into every place where the filter
+    names it. It does not push a filter below the generator that yields the column.
+    """
+    return F.explode(F.array(value))

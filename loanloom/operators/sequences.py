@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.functions.conditions import computed_once
 from loanloom.operators.joins import broadcast_if_small
 from loanloom.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def _slice_long_groups(
         further = F.col("_slice") + (1 << bit)
         reached = F.get("_cuts", further - 1) <= position
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
+    return sliced.withColumn("_slice", computed_once(F.col("_slice"))).drop("_cuts")
 
 
 def walk_groups(

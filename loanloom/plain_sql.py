@@ -20,13 +20,15 @@ def _shared_relations(statement: str) -> dict[str, str]:
     return needed
 
 
+def self_contained(statement: str) -> str:
+    """The statement together with the definitions of the shared relations that it uses."""
+    relations = _shared_relations(statement) | {"result": statement}
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in relations.items())
+    return f"WITH {definitions}\nSELECT * FROM result"
+
+
 def plain_sql(job: Callable) -> str | None:
     """The job's result as one statement over the input tables, or None if SQL cannot state it."""
     package = job.__module__.rpartition(".")[0]
     file = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not file.is_file():
-        return None
-    statement = file.read_text()
-    relations = _shared_relations(statement) | {"result": statement}
-    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in relations.items())
-    return f"WITH {definitions}\nSELECT * FROM result"
+    return self_contained(file.read_text()) if file.is_file() else None

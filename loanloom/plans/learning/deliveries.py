@@ -70,5 +70,5 @@ def learn_delivery_anomalies(
     scored = metrics.withColumn("expected", expected).withColumn("score", deviation / spread)
 
     unusual = (F.col("score") > threshold).eqNullSafe(True)
-    strangest = first_per_key(scored, delivery, [F.desc("score"), F.desc("metric")])
+    strangest = first_per_key(scored, delivery, [F.desc("score"), F.asc("metric")])
     return strangest.withColumns({"unusual": unusual, "alert": unusual & F.col("passed_tests")})

@@ -130,6 +130,15 @@ def in_report_order(sales: DataFrame) -> DataFrame:
     return sales.orderBy(F.desc("origination_month"), F.desc("total_exposure"))
 
 
+def publish_sales_view(warehouse: Warehouse, run_time: dt.datetime) -> DataFrame:
+    """Register the monthly view over a warehouse's curated tables, and return its rows."""
+
+    def define(tables: Warehouse) -> DataFrame:
+        return in_report_order(sales_view(linked_facts(read_curated(tables)), run_time))
+
+    return warehouse.publish_view(SALES_VIEW, define)
+
+
 def monthly_loan_sales(
     spark: SparkSession,
     data_dir: str,
@@ -141,12 +150,7 @@ def monthly_loan_sales(
     It has one row per origination month, state, industry and product, and it is computed from
     the tables whenever it is read. A loan that is linked twice counts once but adds twice.
     """
-
-    def define(warehouse: Warehouse) -> DataFrame:
-        return in_report_order(sales_view(linked_facts(read_curated(warehouse)), run_time))
-
-    continued_warehouse(spark, data_dir, warehouse_dir).publish_view(SALES_VIEW, define)
-    return spark.table(SALES_VIEW)
+    return publish_sales_view(continued_warehouse(spark, data_dir, warehouse_dir), run_time)
 
 
 def monthly_loan_sales_utilized(

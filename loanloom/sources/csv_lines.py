@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loanloom.functions.conditions import any_of
+from loanloom.functions.conditions import any_of, computed_once
 from loanloom.functions.parsing import parse_date, parse_value
 from loanloom.functions.text import is_blank, matches_wholly, trim_to_null
 from loanloom.sources.raw import MAX_FILES_PER_BATCH
@@ -55,9 +55,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         if field.dataType != StringType()
     )
     status = F.when(F.col("_fields").isNull(), MALFORMED).when(unfit, BAD_VALUE).otherwise(OK)
-    # Coming from a generator, the fields are parsed once and not again for every filter on them.
     return (
-        lines.withColumn("_fields", F.explode(F.array(fields)))
+        lines.withColumn("_fields", computed_once(fields))
         .withColumns(values)
         .withColumn("status", status)
         .withColumn("raw_line", F.when(F.col("status") != OK, F.col("line_text")))

@@ -168,10 +168,15 @@ class Warehouse:
         writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
         run_together(self.spark, writes)
 
-    def publish_view(self, name: str, define: Callable[["Warehouse"], DataFrame]) -> None:
-        """Register a session view that follows every later write made through this object."""
+    def publish_view(self, name: str, define: Callable[["Warehouse"], DataFrame]) -> DataFrame:
+        """Register a session view that follows every later write made through this object.
+
+        Returns the view's rows as of now.
+        """
         self._views[name] = define
-        self.refresh_views()
+        rows = define(self)
+        rows.createOrReplaceTempView(name)
+        return rows
 
     def refresh_views(self) -> None:
         """Point the views at the tables as they are now, also after another process wrote them."""
