@@ -5,8 +5,6 @@ large part of a feed, so the feed is never shuffled by delivery: the choice is m
 with one row per business day, and the feed is filtered by it where it is read.
 """
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,17 +48,31 @@ def last_delivery_per_day(feed: DataFrame) -> DataFrame:
     return feed.groupBy("batch_date").agg(F.max("ingestion_ts").alias("ingestion_ts"))
 
 
-def deliveries_past_watermark(feed: DataFrame, watermark: dt.date | None = None) -> DataFrame:
-    """The deliveries that a watermark load accepts when it takes them in order of arrival.
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The first delivery of each business day, and whether it came `in_time` for a watermark load.
 
-    Each accepted delivery raises the watermark to its day. So a delivery gets through exactly if
-    nothing for its own or a later day arrived before it, and any backlog is decided at once.
+    Such a load takes deliveries in order of arrival, and each one that it accepts raises the
+    watermark to its day. So a delivery gets through exactly if nothing for its own or a later day
+    arrived before it, and any backlog is decided at once. `first_rows` counts the delivery's rows
+    and `rows` those of the whole day.
     """
-    pending = feed if watermark is None else feed.where(F.col("batch_date") > watermark)
-    first_of_day = pending.groupBy("batch_date").agg(F.min("ingestion_ts").alias("ingestion_ts"))
+    days = (
+        feed.groupBy(*DELIVERY)
+        .count()
+        .groupBy("batch_date")
+        .agg(
+            F.min("ingestion_ts").alias("ingestion_ts"),
+            F.min_by("count", "ingestion_ts").alias("first_rows"),
+            F.sum("count").alias("rows"),
+        )
+    )
     first_from_day_on = F.min("ingestion_ts").over(Window.orderBy(F.desc("batch_date")))
-    in_time = first_of_day.withColumn("_in_time", F.col("ingestion_ts") == first_from_day_on)
-    return in_time.where("_in_time").select(*DELIVERY)
+    return days.withColumn("in_time", F.col("ingestion_ts") == first_from_day_on)
+
+
+def deliveries_past_watermark(feed: DataFrame) -> DataFrame:
+    """The deliveries that a watermark load of the whole feed accepts."""
+    return first_deliveries(feed).where("in_time").select(*DELIVERY)
 
 
 def watermark_before(counted: str = "true") -> Column:

@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import local_timestamp
 from loanloom.operators import merge
-from loanloom.operators.deliveries import (
-    DELIVERY,
-    deliveries_past_watermark,
-    flag_rows_of,
-    last_delivery_per_day,
-    rows_of,
-)
+from loanloom.operators.deliveries import DELIVERY, first_deliveries, last_delivery_per_day, rows_of
+from loanloom.operators.joins import broadcast_if_small
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Table
 
@@ -49,21 +44,21 @@ def load_past_watermark(
     watermark = loaded_until = None
     if target is not None:
         watermark, loaded_until = target.agg(*map(F.max, DELIVERY)).first()
-    in_time = deliveries_past_watermark(feed, watermark)
+    # Both conditions reach the scan, which skips the files that earlier loads have dealt with.
+    is_recent = F.col("batch_date") > watermark if watermark else F.lit(True)
+    is_unseen = F.col("ingestion_ts") > local_timestamp(loaded_until) if loaded_until else is_recent
     if target is not None and watermark is None and not load_if_empty:
-        in_time = in_time.limit(0)
+        is_recent = F.lit(False)
 
-    flagged = flag_rows_of(feed, in_time, "_accepted")
-    accepted = F.col("_accepted")
-    unseen = F.col("ingestion_ts") > local_timestamp(loaded_until) if loaded_until else F.lit(True)
-    counts = flagged.agg(F.count_if(accepted), F.count_if(~accepted & unseen)).first()
-    report = LoadReport(watermark, *counts)
-    logger.info("%s: accepted %d rows and dropped %d as late", table.name, *counts)
+    days = broadcast_if_small(first_deliveries(feed.where(is_recent | is_unseen)))
+    is_accepted = F.col("in_time") & is_recent
+    totals = days.agg(F.sum(F.when(is_accepted, F.col("first_rows"))), F.sum("rows")).first()
+    accepted_rows, all_rows = (count or 0 for count in totals)
+    report = LoadReport(watermark, accepted_rows, all_rows - accepted_rows)
+    logger.info("%s: accepted %d rows and dropped %d as late", table.name, *report[1:])
 
     if report.accepted_rows or target is None:
-        # The second filter repeats the first in a form that lets the scan skip old files.
-        is_recent = F.col("batch_date") > watermark if watermark else F.lit(True)
-        fresh = survivors(flagged.where(accepted).where(is_recent).drop("_accepted"), keys)
+        fresh = survivors(rows_of(feed.where(is_recent), days.where(is_accepted)), keys)
         loaded = fresh if target is None else merge.replace_keys(target, materialize(fresh), keys)
         table.replace(loaded, accepted_rows=report.accepted_rows, late_rows=report.late_rows)
     return report

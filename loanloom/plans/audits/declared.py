@@ -6,10 +6,12 @@ that the gate is not passed and a warning is logged; with `blocking`, `GateBlock
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.concurrency import run_together
 from loanloom.operators.deliveries import deliveries_past_watermark, rows_of
 from loanloom.operators.merge import last_load_per_key
 from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, Feeds, LoanSystem
@@ -26,6 +28,7 @@ from loanloom.plans.suites import curated_suite, customer_rules, loan_rules, sal
 from loanloom.quality.gate import pass_gate, run_suite
 from loanloom.quality.rules import Suite
 from loanloom.sources.raw import read_table
+from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Table, Warehouse
 
 _OUTCOME = ("test", "column_name", "severity", "failures", "status")
@@ -50,10 +53,12 @@ def dq_structured_loans(
 
     def as_loaded(system: LoanSystem) -> DataFrame:
         rows = feeds.rows(system)
-        return last_load_per_key(rows_of(rows, deliveries_past_watermark(rows)), [system.key])
+        accepted = rows_of(rows, deliveries_past_watermark(rows))
+        return materialize(last_load_per_key(accepted, [system.key]))
 
-    tables = {system.code: as_loaded(system) for system in LOAN_SYSTEMS}
     suite = {system.code: loan_rules(system, run_date) for system in LOAN_SYSTEMS}
+    loaded = run_together(spark, [partial(as_loaded, system) for system in LOAN_SYSTEMS])
+    tables = dict(zip(suite, loaded, strict=True))
     store = Warehouse(spark, warehouse_dir).table(results_table("structured_loans"))
     results = _test(tables, suite, store, run_date, blocking)
     return results.select("model", *_OUTCOME).drop("severity")

@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, compress
 from typing import ClassVar, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,8 +131,9 @@ class DailyRun:
 
     def check_feeds(self) -> str | None:
         """Make sure that every source that is due has delivered for the run date."""
-        delivered = self.feeds.where(F.col("batch_date") == self.run_date)
-        missing = [s.feed for s in self._due_sources() if delivered.raw(s).isEmpty()]
+        delivered, due = self.feeds.where(F.col("batch_date") == self.run_date), self._due_sources()
+        empty = self._together(*(delivered.raw(source).isEmpty for source in due))
+        missing = [source.feed for source in compress(due, empty)]
         remark = f"no delivery from {', '.join(missing)}" if missing else None
         if missing and self.blocking:
             raise FeedMissing(remark)

@@ -1,15 +1,18 @@
-"""Counting the failures of a whole suite with one scan per table and two shuffles in all.
+"""Counting the failures of a whole suite in a few passes instead of one query per test.
 
-Every row gives evidence for the rules that concern it: a mark if it breaks a row rule, and its
-key for a test of uniqueness or of a relationship. The evidence is counted per rule and value, and
-then per rule. Both counts start in the map tasks, so hot keys and mass failures cost nothing extra.
+Rules that count rows are the aggregates of one scan per table, which shuffles nothing. Rules that
+compare values between rows share one narrow pass over all tables, in which values are counted per
+rule in the map tasks first, so hot keys and mass failures cost nothing extra.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.concurrency import run_together
 from loanloom.functions.conditions import none_null
 from loanloom.operators.joins import lookup, union_all, without_keys_in
 from loanloom.quality.rules import (
@@ -22,52 +25,61 @@ from loanloom.quality.rules import (
     Unique,
 )
 
-# A suite's rules in one list, each with the name of its table.
-_Checks = Sequence[tuple[str, Rule]]
+# A rule with the name of its table.
+_Check = tuple[str, Rule]
+
+
+class Count(NamedTuple):
+    """How often a rule fails on the table `model`, and how many rows that table has."""
+
+    model: str
+    rule: Rule
+    failures: int
+    rows: int
+
+
+def _compares_values(rule: Rule) -> bool:
+    return isinstance(rule, (KeyRule, AcceptedValues))
 
 
 def _applies(rule: KeyRule) -> Column:
     return none_null(*rule.key) & F.expr(rule.where)
 
 
-def _as_text(names: Sequence[str]) -> Column:
-    parts = [F.col(name).cast("string") for name in names]
-    return parts[0] if len(parts) == 1 else F.to_json(F.array(*parts))
+def _count_rows(rows: DataFrame, rules: Sequence[Rule]) -> tuple[int, dict[Rule, int]]:
+    counted = [rule for rule in rules if not _compares_values(rule)]
+    total, *broken = rows.agg(F.count("*"), *(F.count_if(r.is_broken()) for r in counted)).first()
+    return total, dict(zip(counted, broken, strict=True))
 
 
-def _evidence(table: str, checks: _Checks) -> Iterator[Column]:
+def _values(table: str, checks: Sequence[_Check]) -> Iterator[Column]:
     """For each check that concerns the table, a struct that is null where a row has no say."""
 
-    def item(number: int, given: Column, value: Column, is_parent: bool = False) -> Column:
+    def value(number: int, given: Column, names: Sequence[str], is_parent: bool = False) -> Column:
+        parts = [F.col(name).cast("string") for name in names]
+        text = parts[0] if len(parts) == 1 else F.to_json(F.array(*parts))
         check, parent = F.lit(number).alias("check"), F.lit(is_parent).alias("parent")
-        return F.when(given, F.struct(check, value.alias("value"), parent))
+        return F.when(given, F.struct(check, text.alias("value"), parent))
 
     for number, (model, rule) in enumerate(checks):
         if isinstance(rule, Relationship) and rule.parent == table:
-            yield item(number, none_null(*rule.parent_key), _as_text(rule.parent_key), True)
-        if model != table:
-            continue
-        if isinstance(rule, KeyRule):
-            yield item(number, _applies(rule), _as_text(rule.key))
-        elif isinstance(rule, AcceptedValues):
-            yield item(number, rule.is_broken(), _as_text([rule.column]))
-        else:
-            yield item(number, rule.is_broken(), F.lit(""))
-
-
-def count_failures(tables: Mapping[str, DataFrame], suite: Suite) -> list[tuple[str, Rule, int]]:
-    """Each rule of the suite with the name of its table and its number of failures."""
-    checks = [(model, rule) for model, rules in suite.items() for rule in rules]
+            yield value(number, none_null(*rule.parent_key), rule.parent_key, is_parent=True)
+        if model == table and isinstance(rule, KeyRule):
+            yield value(number, _applies(rule), rule.key)
+        elif model == table:
+            yield value(number, rule.is_broken(), [rule.column])
+
+
+def _count_values(tables: Mapping[str, DataFrame], checks: Sequence[_Check]) -> dict[_Check, int]:
     if not checks:
-        return []
+        return {}
     involved = {model for model, _ in checks}
     involved.update(rule.parent for _, rule in checks if isinstance(rule, Relationship))
-    evidence = union_all(
-        tables[name].select(F.inline(F.array(*_evidence(name, checks))))
-        for name in sorted(involved)
+    values = union_all(
+        tables[name].select(F.inline(F.array(*_values(name, checks)))) for name in sorted(involved)
     )
     per_value = (
-        evidence.where(F.col("check").isNotNull())
+        values.where(F.col("check").isNotNull())
         .groupBy("check", "value")
         .agg(F.count_if(~F.col("parent")).alias("rows"), F.bool_or("parent").alias("has_parent"))
     )
@@ -83,7 +95,27 @@ def count_failures(tables: Mapping[str, DataFrame], suite: Suite) -> list[tuple[
         .otherwise(F.col("rows"))
     )
     per_check = dict(per_value.groupBy("check").agg(F.sum(failures)).collect())
-    return [(model, rule, per_check.get(number, 0)) for number, (model, rule) in enumerate(checks)]
+    return {check: per_check.get(number, 0) for number, check in enumerate(checks)}
+
+
+def count_failures(tables: Mapping[str, DataFrame], suite: Suite) -> list[Count]:
+    """The failures of each rule. A table is read up to twice, so a costly one is best stored."""
+    if not suite:
+        return []
+    checks = [(model, rule) for model, rules in suite.items() for rule in rules]
+    comparing = [(model, rule) for model, rule in checks if _compares_values(rule)]
+    by_value, *by_row = run_together(
+        next(iter(tables.values())).sparkSession,
+        [
+            partial(_count_values, tables, comparing),
+            *(partial(_count_rows, tables[model], rules) for model, rules in suite.items()),
+        ],
+    )
+    return [
+        Count(model, rule, by_value[model, rule] if _compares_values(rule) else broken[rule], rows)
+        for (model, rules), (rows, broken) in zip(suite.items(), by_row, strict=True)
+        for rule in rules
+    ]
 
 
 def failing_rows(tables: Mapping[str, DataFrame], model: str, rule: Rule) -> DataFrame:

@@ -46,10 +46,9 @@ def run_suite(tables: Mapping[str, DataFrame], suite: Suite, tolerance: float =
     An error-level rule only warns while its failures are at most the share `tolerance` of its
     table's rows.
     """
-    allowed = {model: tolerance * tables[model].count() if tolerance else 0 for model in suite}
     results = []
-    for model, rule, failures in count_failures(tables, suite):
-        status = PASS if failures == 0 else WARN if failures <= allowed[model] else rule.severity
+    for model, rule, failures, rows in count_failures(tables, suite):
+        status = PASS if failures == 0 else WARN if failures <= tolerance * rows else rule.severity
         results.append(Result(model, rule.test, rule.column, rule.severity, failures, status))
     return results
 
@@ -61,7 +60,8 @@ def pass_gate(results: Sequence[Result], store: Table, run_date: dt.date, blocki
     """
     errors = [result for result in results if result.status == ERROR]
     rows = [(*result, not errors, run_date) for result in results]
-    store.replace_partitions(literal_rows(store.spark, rows, _RESULT_SCHEMA), "run_date")
+    one_file = literal_rows(store.spark, rows, _RESULT_SCHEMA).coalesce(1)
+    store.replace_partitions(one_file, "run_date")
     if errors and blocking:
         raise GateBlocked(errors)
     if errors:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from loanloom.concurrency import run_together
 from loanloom.sources import files
+from loanloom.sources.csv_lines import QUOTING
 from loanloom.sources.literal import literal_rows
 
 logger = logging.getLogger(__name__)
@@ -33,8 +34,8 @@ _COMPLETE_MARKER = "_COMPLETE"
 _MAX_ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

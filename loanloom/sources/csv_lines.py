@@ -27,6 +27,10 @@ HEADER_LINE = 1
 # possessive so that matching a very long line neither backtracks nor overflows the stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+# Inner quotes are doubled, and nothing else escapes. Left to its default, the parser would take
+# U+0000 for a second escape character and drop it; U+FFFF is reserved never to occur in text.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
+
 # A line's number within its file takes the lower bits of its id.
 _LINE_NO_BITS = 32
 
@@ -45,7 +49,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     well_formed = matches_wholly("line_text", f"{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}")
-    fields = F.when(well_formed, F.from_csv("line_text", as_text.toDDL(), {"escape": '"'}))
+    fields = F.when(well_formed, F.from_csv("line_text", as_text.toDDL(), QUOTING))
 
     text = {name: trim_to_null(F.col("_fields")[name]) for name in schema.names}
     values = {field.name: parse_value(text[field.name], field.dataType) for field in schema}

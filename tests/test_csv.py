@@ -53,7 +53,7 @@ def drop_file(drop_dir: Path, name: str, *lines: str, ending: str = "\n") -> Non
 
 def test_all_short_lines_are_split_like_by_hand(spark):
     texts = {"".join(line) for n in range(1, 8) for line in itertools.product('a", ', repeat=n)}
-    texts |= {"".join(line) for line in itertools.product('",\\#\t\0﻿\U0001f69a', repeat=5)}
+    texts |= {"".join(line) for line in itertools.product('",\\#\t\0\ufeff\U0001f69a', repeat=5)}
     texts.add('"' + 'a,""' * 50_000 + '",b')
     lines = literal_rows(spark, [(text, text) for text in texts], "text string, line_text string")
     for row in parse_lines(lines, StructType.fromDDL("a string, b string")).collect():
@@ -105,7 +105,7 @@ def test_a_stream_takes_each_dropped_file_once(spark, warehouse, empty_dir, tmp_
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    texts = ["".join(t) for n in range(4) for t in itertools.product('a", \n\r\\#\té', repeat=n)]
+    texts = ["".join(t) for n in range(4) for t in itertools.product('a", \n\r\\#\t\0é', repeat=n)]
     rows = literal_rows(spark, [(text, text) for text in [*texts, None]], "a string, b string")
     assert export_table(rows, str(tmp_path)) == (len(texts) + 1, 2 * sum(map(len, texts)))
     assert bag(read_export(spark, str(tmp_path), rows.schema)) == bag(rows)
