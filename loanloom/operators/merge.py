@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.conditions import none_null
-from loanloom.operators.joins import lookup, without_keys_in
+from loanloom.operators.joins import lookup, with_keys_in, without_keys_in
 from loanloom.operators.latest import RECORD_ORDER, latest_per_key
 
 
@@ -81,11 +81,13 @@ def keep_latest(target: DataFrame | None, source: DataFrame, keys: Sequence[str]
 
 
 def newer_records(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source's latest record of each key where it is newer than the target's only one.
+    """The source's latest record of each key where it is newer than all of the target's.
 
-    The struct column `replaced` holds the target's record, and is null for a new key.
+    The struct column `replaced` holds the target's latest record, and is null for a new key. The
+    target is first narrowed to the source's keys, so a small stored source spares it a shuffle.
     """
-    stored = target.select(*keys, F.struct(*target.columns).alias("replaced"))
+    known = latest_per_key(with_keys_in(target, source, keys), keys)
+    stored = known.select(*keys, F.struct(*target.columns).alias("replaced"))
     replaced = F.col("replaced")
     stored_age = F.struct(*(replaced[name].alias(name) for name in RECORD_ORDER))
     candidates = latest_per_key(source, keys).join(stored, list(keys), "left")

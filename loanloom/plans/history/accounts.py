@@ -1,11 +1,12 @@
 """The history of account ownership.
 
 A late row can split a stored period in two, and only the days on which the account was reported
-tell when the old owner came back. So every update appends its daily owners to a log, from which
-the periods are derived.
+tell when the old owner came back. So the owner of each reported day is kept as well, and the
+periods are derived from that.
 """
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from loanloom.functions.conditions import none_null
 from loanloom.functions.dates import local_timestamp
 from loanloom.operators.history import type2_history
 from loanloom.operators.joins import lookup
+from loanloom.operators.upserts import UpsertTable
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.feeds import Feeds
 from loanloom.sources.scratch import materialize
@@ -26,7 +28,7 @@ _KEY = ("account_id",)
 
 
 def _periods(daily_owners: DataFrame) -> DataFrame:
-    history = type2_history(account_owners(daily_owners, per_day=True), _KEY, ["customer_id"])
+    history = type2_history(daily_owners, _KEY, ["customer_id"])
     return history.select("account_id", "valid_from", "valid_to", "customer_id", "is_current")
 
 
@@ -36,15 +38,16 @@ def update_owner_history(warehouse: Warehouse, loan_rows: DataFrame) -> None:
     Applying the same rows again, also after a failure, changes no period.
     """
     reports = loan_rows.where(none_null("account_id", "customer_id"))
-    daily, history = warehouse.table(DAILY_OWNERS), warehouse.table(OWNER_HISTORY)
-    daily.append(account_owners(reports, per_day=True))
+    daily = UpsertTable(warehouse.table(DAILY_OWNERS), partial(account_owners, per_day=True))
+    daily.upsert(reports)
 
+    history = warehouse.table(OWNER_HISTORY)
     stored = history.read_if_exists()
     if stored is None:
         history.replace(_periods(daily.read()))
     else:
         named = materialize(reports.select(*_KEY).distinct())
-        rebuilt = _periods(lookup(daily.read(), named, _KEY, "left_semi"))
+        rebuilt = _periods(daily.read(lambda days: lookup(days, named, _KEY, "left_semi")))
         history.replace(lookup(stored, named, _KEY, "left_anti").unionByName(rebuilt))
 
 

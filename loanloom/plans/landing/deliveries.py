@@ -15,6 +15,7 @@ from loanloom.operators.joins import lookup, union_all, without_keys_in
 from loanloom.plans.feeds import LOAN_SYSTEMS, SOURCES, Feeds, Source
 from loanloom.plans.period import FIRST_DAY, RUN_DATE
 from loanloom.sources.literal import literal_rows
+from loanloom.sources.scratch import materialize
 
 
 def expected_deliveries(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> DataFrame:
@@ -111,13 +112,15 @@ def duplicate_keys_in_deliveries(spark: SparkSession, data_dir: str) -> DataFram
         for source in SOURCES
     ).where(F.col("key_value").isNotNull())
     key = ["feed", *DELIVERY, "key_value"]
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
-    return (
-        lookup(rows, repeated, key, "inner")
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("record_id").alias("records"),
-            F.count_distinct("version").alias("versions"),
-        )
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    # Rows with one record id are copies, so each record belongs to a single version.
+    versions = (
+        lookup(rows, repeated, key, "left_semi")
+        .groupBy(*key, "version")
+        .agg(F.count("*").alias("rows"), F.count_distinct("record_id").alias("records"))
+    )
+    return versions.groupBy(key).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("records").alias("records"),
+        F.count("*").alias("versions"),
     )

@@ -66,8 +66,10 @@ def owner_facts(loans: DataFrame, accounts: DataFrame, customers: DataFrame) ->
 def linked_facts(tables: Curated[DataFrame]) -> DataFrame:
     """Facts in which each loan counts for the owner of every account that it is linked to.
 
-    The tables may repeat keys, and every match counts. Repeated rows are folded into one with a
-    number of `copies` before each join, so they multiply a weight instead of the rows.
+    The tables may repeat keys, and every match counts. The side that is looked up is folded into
+    one row with a number of `copies` first, so its repeats multiply a weight instead of the rows.
+    Spark cannot split a hot key on the optional side of an outer join, so loans meet their links
+    in an inner join, and those without a link are added apart.
     """
 
     def folded(rows: DataFrame, *columns: str) -> DataFrame:
@@ -80,20 +82,19 @@ def linked_facts(tables: Curated[DataFrame]) -> DataFrame:
 
     customers = folded(segments(tables.customer), "customer_id", "customer", *SEGMENT)
     owners = follow(folded(tables.account, "account_id", "customer_id"), customers, "customer_id")
-    links = follow(folded(tables.account_loan, "loan_id", "account_id"), owners, "account_id")
+    links = tables.account_loan.select("loan_id", "account_id", F.lit(1).alias("copies"))
     loans = tables.loan.groupBy(
         "loan_id", month_start("origination_date").alias("origination_month"), "loan_product"
     ).agg(
-        F.lit(1).alias("copies"),
         F.sum("exposure_amount").alias("exposure"),
         F.count("exposure_amount").alias("amounts"),
         F.max("batch_date").alias("batch_date"),
     )
-    return follow(loans, links, "loan_id").withColumns(
-        {
-            "exposure": (F.col("exposure") * F.col("copies")).cast(TOTAL),
-            "amounts": F.col("amounts") * F.col("copies"),
-        }
+    linked = follow(links, owners, "account_id").join(loans, "loan_id")
+    unlinked = loans.join(links.select("loan_id").distinct(), "loan_id", "left_anti")
+    copies = F.coalesce("copies", F.lit(1))
+    return linked.unionByName(unlinked, allowMissingColumns=True).withColumns(
+        {"exposure": (F.col("exposure") * copies).cast(TOTAL), "amounts": F.col("amounts") * copies}
     )
 
 

@@ -1,12 +1,13 @@
 """Keeping a stored monthly aggregate current without rebuilding it.
 
-Three tables are kept: the current loans, the current customers and the group totals. New rows
-change few loans and customers. What those contributed before is subtracted from the totals and
-what they contribute now is added.
-
-The totals are committed last, and note the versions of the other two tables that they reflect. A
-refresh that stops half-way is therefore simply repeated, and repeating a finished one changes
-nothing.
+Three tables are kept: the loan records, the customer records and the group totals. New rows are
+appended to the records, and change few loans and customers. What those contributed before is
+subtracted from the totals and what they contribute now is added. The stored records are only
+scanned for the keys concerned; they are neither shuffled nor rewritten.
+
+Each record carries the number of the `refresh` that brought it, and the totals are committed last.
+Records beyond the totals' version are therefore still to be applied, also after a refresh that
+stopped half-way, and repeating a finished one changes nothing.
 """
 
 import datetime as dt
@@ -24,58 +25,78 @@ from loanloom.functions.money import TOTAL, or_zero
 from loanloom.operators.compare import side_by_side
 from loanloom.operators.joins import union_all, with_keys_in
 from loanloom.operators.latest import RECORD_ORDER, latest_per_key
-from loanloom.operators.merge import newer_records, replace_keys
+from loanloom.operators.merge import newer_records
+from loanloom.operators.upserts import UpsertTable
 from loanloom.plans.feeds import CUSTOMERS, LOAN_KEY, Feeds
 from loanloom.plans.sales.monthly import GROUP, borrower_facts, sales_totals
 from loanloom.sources.scratch import materialize
-from loanloom.sources.warehouse import Table, Warehouse
+from loanloom.sources.warehouse import Warehouse
 
 TOTALS = "sales/monthly_totals"
-CURRENT_LOANS = "sales/current_loans"
-CURRENT_CUSTOMERS = "sales/current_customers"
 
-_LOAN_COLUMNS = ("customer_id", "origination_date", "loan_product", "loan_amount")
-_CUSTOMER_COLUMNS = ("customer_state_cd", "customer_industry")
 _MEASURES = ("loan_count", "exposure", "amounts", "unique_customers")
 
 
-class _Step(NamedTuple):
-    """A table before and after new rows, and the records that differ; None for its first load."""
+class _Records(NamedTuple):
+    """A table of records, with their key and the columns that the totals depend on."""
+
+    name: str
+    keys: Sequence[str]
+    columns: Sequence[str]
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """The latest of the given records of each key."""
+        return latest_per_key(rows, self.keys)
+
+    def open(self, warehouse: Warehouse) -> UpsertTable:
+        """The stored records."""
+        return UpsertTable(warehouse.table(self.name), self.latest)
+
+    def add(self, warehouse: Warehouse, rows: DataFrame, refresh: int) -> None:
+        """Store the structured rows that a refresh has brought."""
+        needed = rows.select(*self.keys, *self.columns, *RECORD_ORDER)
+        self.open(warehouse).append(needed.withColumn("refresh", F.lit(refresh)))
 
-    before: DataFrame | None
-    after: DataFrame
-    changes: DataFrame | None
+    def changes(self, warehouse: Warehouse, refresh: int) -> DataFrame:
+        """The records of a refresh that matter to the totals, each with the one it `replaced`."""
+        stored, is_new = warehouse.read(self.name), F.col("refresh") == refresh
+        newer = newer_records(stored.where(~is_new), stored.where(is_new), self.keys)
+        replaced, compared = F.col("replaced"), (*self.keys, *self.columns)
+        differs = any_of(~F.col(name).eqNullSafe(replaced[name]) for name in compared)
+        return materialize(newer.where(differs))
 
 
-def _advance(
-    table: Table, version: int | None, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> _Step:
-    rows = rows.select(*keys, *columns, *RECORD_ORDER)
-    if version is None:
-        table.replace(latest_per_key(rows, keys))
-        return _Step(None, table.read(), None)
-    before = table.read_version(version)
-    newer = materialize(newer_records(before, rows, keys))
-    table.replace(replace_keys(before, newer.drop("replaced"), keys))
-    replaced = F.col("replaced")
-    differs = any_of(~F.col(name).eqNullSafe(replaced[name]) for name in (*keys, *columns))
-    return _Step(before, table.read(), newer.where(differs))
+_LOANS = _Records(
+    "sales/loan_records",
+    LOAN_KEY,
+    ("customer_id", "origination_date", "loan_product", "loan_amount"),
+)
+_CUSTOMERS = _Records(
+    "sales/customer_records", ("customer_id",), ("customer_state_cd", "customer_industry")
+)
 
 
-def _affected_loan_ids(loans: _Step, customers: _Step) -> DataFrame:
-    """The ids whose rows must be counted again for the distinct counts to stay exact.
+def _affected_loans(warehouse: Warehouse, refresh: int) -> DataFrame:
+    """All records of the loan ids that must be counted again for the distinct counts to be exact.
 
     Those are the changed loans, the loans of changed customers, and the loans that share a
     customer and month with a changed one, since they decide whether that customer still counts.
+    A superseded record may bring in an id that has not changed, which then cancels out.
     """
-    old_and_new = loans.changes.drop("replaced").unionByName(loans.changes.select("replaced.*"))
+    changed_loans, changed_customers = run_together(
+        warehouse.spark,
+        [partial(records.changes, warehouse, refresh) for records in (_LOANS, _CUSTOMERS)],
+    )
+    loans = warehouse.read(_LOANS.name)
+    old_and_new = changed_loans.drop("replaced").unionByName(changed_loans.select("replaced.*"))
     # Inside a struct, the null month of undated loans matches itself.
     month = {"month": F.struct(month_start("origination_date").alias("start"))}
     neighbours = with_keys_in(
-        loans.before.withColumns(month), old_and_new.withColumns(month), ["customer_id", "month"]
+        loans.withColumns(month), old_and_new.withColumns(month), ["customer_id", "month"]
     )
-    moved = with_keys_in(loans.before, customers.changes, ["customer_id"])
-    return union_all(rows.select("loan_id") for rows in (loans.changes, moved, neighbours))
+    moved = with_keys_in(loans, changed_customers, ["customer_id"])
+    ids = union_all(rows.select("loan_id") for rows in (changed_loans, moved, neighbours))
+    return materialize(with_keys_in(loans, materialize(ids), ["loan_id"]))
 
 
 def _contribution(loans: DataFrame, customers: DataFrame, sign: int = 1) -> DataFrame:
@@ -83,37 +104,39 @@ def _contribution(loans: DataFrame, customers: DataFrame, sign: int = 1) -> Data
     return totals.select(*GROUP, *((F.col(name) * sign).alias(name) for name in _MEASURES))
 
 
+def _corrections(warehouse: Warehouse, refresh: int) -> DataFrame:
+    """What a refresh takes away from the totals of each group, and what it adds."""
+    loans = _affected_loans(warehouse, refresh)
+    customers = with_keys_in(warehouse.read(_CUSTOMERS.name), loans, ["customer_id"])
+
+    def as_of(number: int, sign: int) -> DataFrame:
+        known = F.col("refresh") <= number
+        current = _LOANS.latest(loans.where(known)), _CUSTOMERS.latest(customers.where(known))
+        return _contribution(*current, sign)
+
+    return as_of(refresh - 1, sign=-1).unionByName(as_of(refresh, sign=1))
+
+
 def refresh_sales(
     warehouse: Warehouse, loan_rows: DataFrame, customer_rows: DataFrame
 ) -> DataFrame:
     """Apply structured rows, in any order and however late, and return the stored totals."""
     totals = warehouse.table(TOTALS)
-    reflected = totals.notes().get("reflects", {})
-    inputs = {
-        CURRENT_LOANS: (loan_rows, LOAN_KEY, _LOAN_COLUMNS),
-        CURRENT_CUSTOMERS: (customer_rows, ["customer_id"], _CUSTOMER_COLUMNS),
-    }
-    loans, customers = run_together(
-        warehouse.spark,
-        [
-            partial(_advance, warehouse.table(name), reflected.get(name), *arguments)
-            for name, arguments in inputs.items()
-        ],
-    )
-    if reflected:
-        ids = materialize(_affected_loan_ids(loans, customers))
-        parts = [
-            totals.read(),
-            _contribution(with_keys_in(loans.before, ids, ["loan_id"]), customers.before, sign=-1),
-            _contribution(with_keys_in(loans.after, ids, ["loan_id"]), customers.after),
-        ]
+    refresh = totals.version() + 1
+    additions = (_LOANS.add, loan_rows), (_CUSTOMERS.add, customer_rows)
+    run_together(warehouse.spark, [partial(add, warehouse, new, refresh) for add, new in additions])
+
+    loans, customers = _LOANS.open(warehouse), _CUSTOMERS.open(warehouse)
+    if refresh == 1:
+        groups = _contribution(loans.read(), customers.read())
     else:
-        parts = [_contribution(loans.after, customers.after)]
-    summed = union_all(parts).groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in _MEASURES))
-    totals.replace(
-        summed.where(F.col("loan_count") > 0).withColumn("exposure", F.col("exposure").cast(TOTAL)),
-        reflects={name: warehouse.table(name).version() for name in inputs},
-    )
+        parts = totals.read().unionByName(_corrections(warehouse, refresh))
+        groups = parts.groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    remaining = groups.where(F.col("loan_count") > 0)
+    totals.replace(remaining.withColumn("exposure", F.col("exposure").cast(TOTAL)))
+
+    # Only now have the superseded records been retracted, and can be dropped.
+    run_together(warehouse.spark, [loans.compact_if_due, customers.compact_if_due])
     return totals.read()
 
 

@@ -82,9 +82,9 @@ def backfill(table: Table, feed: DataFrame) -> DataFrame:
     Returns the records that were applied, each with the one it `replaced`.
     """
     flagged = flag_rows_of(feed, deliveries_past_watermark(feed), "accepted")
-    dropped = flagged.where("NOT accepted").drop("accepted")
+    dropped = materialize(flagged.where("NOT accepted").drop("accepted"))
     stored = table.read()
-    repairs = materialize(newer_records(latest_per_key(stored, ["loan_id"]), dropped, ["loan_id"]))
+    repairs = materialize(newer_records(stored, dropped, ["loan_id"]))
     if not repairs.isEmpty():
         table.replace(replace_keys(stored, repairs.drop("replaced"), ["loan_id"]))
     return repairs

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.sources import files
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -29,9 +31,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet files that outlive any executor, and read those.
 
-    This cuts the lineage, and it tells Spark the true size of the rows for planning joins.
+    This cuts the lineage, and it tells Spark the true size of the rows for planning joins. The
+    files last as long as the application.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
     rows.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

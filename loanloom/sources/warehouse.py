@@ -61,9 +61,17 @@ class Table:
         manifest = self._manifest()
         return manifest.version if manifest else 0
 
-    def read_version(self, version: int) -> DataFrame:
-        """The rows as an earlier commit left them."""
-        return self._rows(self._load_manifest(self._manifest_path(version)))
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows as of now."""
+        manifest = self._manifest()
+        return [self._path(folder) for folder in manifest.folders] if manifest else []
+
+    def superseded_folders(self) -> list[str]:
+        """The replaced and failed writes, which a retention job may remove between runs."""
+        manifest = self._manifest()
+        in_use = {folder.partition("/")[0] for folder in (manifest.folders if manifest else [])}
+        written = files.matching_names(self.spark, self._path("write=*"))
+        return [self._path(name) for name in written if name not in in_use]
 
     def replace(
         self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None, **notes
@@ -98,15 +106,9 @@ class Table:
     def _path(self, *parts: str) -> str:
         return posixpath.join(self.folder, *parts)
 
-    def _manifest_path(self, version: int) -> str:
-        return self._path("_manifests", f"{version:010d}.json")
-
-    def _load_manifest(self, path: str) -> _Manifest:
-        return _Manifest(**json.loads(files.read_text(self.spark, path)))
-
     def _manifest(self) -> _Manifest | None:
         newest = files.last_match(self.spark, self._path("_manifests", "*.json"))
-        return self._load_manifest(newest) if newest else None
+        return _Manifest(**json.loads(files.read_text(self.spark, newest))) if newest else None
 
     def _rows(self, manifest: _Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
@@ -127,7 +129,7 @@ class Table:
             folders=folders,
             notes={**before.notes, **notes} if before else notes,
         )
-        path = self._manifest_path(manifest.version)
+        path = self._path("_manifests", f"{manifest.version:010d}.json")
         files.publish_text(self.spark, path, json.dumps(asdict(manifest)))
         self._warehouse.refresh_views()
 

@@ -1,10 +1,13 @@
 """Streams that keep a table current. Late and repeated rows never displace newer ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import union_all
-from loanloom.operators.loads import load_latest
+from loanloom.operators.latest import latest_per_key
+from loanloom.operators.upserts import UpsertTable
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, LOAN_SYSTEMS
 from loanloom.plans.sales.monthly import sales_report
@@ -13,7 +16,28 @@ from loanloom.sources.raw import MAX_FILES_PER_BATCH
 from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming.runner import catch_up, stream_feeds
 
-ACCOUNTS = "curated/streamed_account"
+STREAMED_FACILITIES = "structured/streamed_facilities"
+STREAMED_ACCOUNTS = "curated/streamed_account"
+
+# The column of the account table that tells whether a system has ever named an account.
+_SYSTEM_FLAGS = {f"in_system_{system.code.lower()}": system.code for system in LOAN_SYSTEMS}
+
+
+def facility_table(warehouse: Warehouse) -> UpsertTable:
+    """The latest record of each facility that has streamed in."""
+    latest = partial(latest_per_key, keys=[FACILITIES.key])
+    return UpsertTable(warehouse.table(STREAMED_FACILITIES), latest)
+
+
+def account_table(warehouse: Warehouse) -> UpsertTable:
+    """The latest owner of each account that has streamed in, and the systems that named it."""
+
+    def fold(mentions: DataFrame) -> DataFrame:
+        named_by = (F.bool_or(flag).alias(flag) for flag in _SYSTEM_FLAGS)
+        systems = mentions.groupBy("account_id").agg(*named_by)
+        return account_owners(mentions).join(systems, "account_id")
+
+    return UpsertTable(warehouse.table(STREAMED_ACCOUNTS), fold)
 
 
 def stream_facility_upsert(
@@ -22,11 +46,11 @@ def stream_facility_upsert(
     warehouse_dir: str | None = None,
     files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each facility's latest record in the structured table as its feed streams in."""
-    table = Warehouse(spark, warehouse_dir).table(FACILITIES.table)
+    """Keep each facility's latest record in a structured table as its feed streams in."""
+    facilities = facility_table(Warehouse(spark, warehouse_dir))
     rows = stream_feeds(spark, data_dir, files_per_batch).rows(FACILITIES)
-    catch_up(rows, table, lambda batch, _: load_latest(table, batch, [FACILITIES.key]))
-    return table.read().drop("source_system", "interest_rate", "term_months", "record_id")
+    catch_up(rows, facilities.table, lambda batch, _: facilities.upsert(batch))
+    return facilities.read().drop("source_system", "interest_rate", "term_months", "record_id")
 
 
 def stream_account_merge(
@@ -36,8 +60,8 @@ def stream_account_merge(
     files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each account's latest owner, and which systems have named it, from both loan streams."""
-    table = Warehouse(spark, warehouse_dir).table(ACCOUNTS)
-    flags = {f"in_system_{s.code.lower()}": F.col("source_system") == s.code for s in LOAN_SYSTEMS}
+    accounts = account_table(Warehouse(spark, warehouse_dir))
+    flags = {flag: F.col("source_system") == code for flag, code in _SYSTEM_FLAGS.items()}
     mentions = (
         stream_feeds(spark, data_dir, files_per_batch)
         .loan_rows()
@@ -45,15 +69,8 @@ def stream_account_merge(
         .withColumns(flags)
         .select("account_id", "customer_id", "batch_date", "ingestion_ts", *flags)
     )
-
-    def merge(batch: DataFrame, _: int) -> None:
-        stored = table.read_if_exists()
-        known = batch if stored is None else stored.unionByName(batch)
-        systems = known.groupBy("account_id").agg(*(F.bool_or(name).alias(name) for name in flags))
-        table.replace(account_owners(known).join(systems, "account_id"))
-
-    catch_up(mentions, table, merge)
-    return table.read()
+    catch_up(mentions, accounts.table, lambda batch, _: accounts.upsert(batch))
+    return accounts.read()
 
 
 def stream_monthly_sales(

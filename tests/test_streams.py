@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanloom.operators import upserts
 from loanloom.plain_sql import plain_sql
 from loanloom.plans.feeds import Feeds
 from loanloom.plans.history.accounts import OWNER_HISTORY, update_owner_history
@@ -18,7 +19,8 @@ from loanloom.streaming.appends import (
 )
 from loanloom.streaming.monitor import WEEKLY_FAILURES, stream_dq_monitor
 from loanloom.streaming.upserts import (
-    ACCOUNTS,
+    STREAMED_ACCOUNTS,
+    STREAMED_FACILITIES,
     stream_account_merge,
     stream_facility_upsert,
     stream_monthly_sales,
@@ -28,11 +30,11 @@ from tests.support import add_file, assert_matches_sql, bag, day, evening, term_
 
 # Each stream with the table at whose commit it is made to fail.
 STREAMS = {
-    stream_account_merge: ACCOUNTS,
+    stream_account_merge: STREAMED_ACCOUNTS,
     stream_csv_ingest: REJECTED_LINES,
     stream_dq_monitor: WEEKLY_FAILURES,
     stream_drop_resent_rows: TERM_LOAN_REPORTS,
-    stream_facility_upsert: "structured/facilities",
+    stream_facility_upsert: STREAMED_FACILITIES,
     stream_monthly_sales: TOTALS,
 }
 
@@ -50,7 +52,8 @@ def fail_at_commit(patch: pytest.MonkeyPatch, name: str, committed: bool) -> Non
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_survives_shuffled_rows_and_failures(spark, warehouse, tmp_path, job):
+def test_a_stream_survives_shuffled_rows_and_failures(spark, warehouse, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(upserts, "MAX_APPENDED_BATCHES", 3)
     data_dir, tables = str(tmp_path / "data"), awkward_tables(seed=4)
     for rows in tables.values():
         random.Random(0).shuffle(rows)
