@@ -69,6 +69,18 @@ def load_latest(table: Table, rows: DataFrame, keys: Sequence[str], **notes) ->
     table.replace(merge.keep_latest(table.read_if_exists(), rows, keys), **notes)
 
 
+def load_newer(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply the few records that are newer than the table's, which is rewritten only if any are.
+
+    Returns those records, each with the one it `replaced`.
+    """
+    stored = table.read()
+    newer = materialize(merge.newer_records(stored, rows, keys))
+    if not newer.isEmpty():
+        table.replace(merge.replace_keys(stored, newer.drop("replaced"), keys))
+    return newer
+
+
 def merge_into(
     table: Table,
     source: DataFrame,

@@ -13,25 +13,40 @@ from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
 from loanloom.operators.deliveries import deliveries_past_watermark, rows_of
+from loanloom.operators.joins import union_all
 from loanloom.operators.merge import last_load_per_key
 from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, Feeds, LoanSystem
 from loanloom.plans.layout import (
+    CODE_LISTS,
+    CURATED,
     PRIOR,
     SALES_VIEW,
+    Curated,
     continued_warehouse,
     read_curated,
     results_table,
 )
 from loanloom.plans.period import OPENING_DATE, RUN_DATE, run_time_of
 from loanloom.plans.sales.monthly import linked_facts, sales_view
-from loanloom.plans.suites import curated_suite, customer_rules, loan_rules, sales_rules
+from loanloom.plans.suites import (
+    curated_suite,
+    customer_rules,
+    governance_suite,
+    loan_rules,
+    sales_rules,
+)
+from loanloom.quality.evaluate import all_failing_rows
 from loanloom.quality.gate import pass_gate, run_suite
 from loanloom.quality.rules import Suite
 from loanloom.sources.raw import read_table
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Table, Warehouse
 
-_OUTCOME = ("test", "column_name", "severity", "failures", "status")
+_RULE = ("test", "column_name", "severity")
+_OUTCOME = (*_RULE, "failures", "status")
+
+# The column by which a row of each curated table is best looked up.
+_ROW_IDS = Curated("loan_id", "loan_id", "account_id", "customer_id")
 
 
 def _test(
@@ -105,3 +120,50 @@ def dq_monthly_sales(
     store = warehouse.table(results_table(SALES_VIEW))
     results = _test({SALES_VIEW: view}, {SALES_VIEW: sales_rules()}, store, run_date, blocking)
     return results.select(*_OUTCOME)
+
+
+def dq_governance_rules(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: dt.date = RUN_DATE,
+    blocking: bool = False,
+) -> DataFrame:
+    """Count the breaches of the business rules that are documented but that no gate enforces.
+
+    This is the overview; the `check_` and `reconcile_` jobs list the rows behind each count.
+    """
+    feeds = Feeds.open(spark, data_dir)
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    current = {"loans": feeds.current_loans(), "customers": feeds.current(CUSTOMERS)}
+    stored = run_together(spark, [partial(materialize, rows) for rows in current.values()])
+    tables = {
+        **dict(zip(current, stored, strict=True)),
+        **{name: feeds.table(name) for name in CODE_LISTS},
+        **{name: warehouse.read(name) for name in CURATED},
+    }
+    store = warehouse.table(results_table("governance"))
+    return _test(tables, governance_suite(), store, run_date, blocking).select("model", *_OUTCOME)
+
+
+def dq_failing_rows(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: dt.date = OPENING_DATE,
+) -> DataFrame:
+    """Store the whole rows behind every failed test of the curated tables, for repairing them.
+
+    Returns for each test the ids of its failing rows, as `row_key`, and how many rows have each.
+    """
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    tables, suite = {name: warehouse.read(name) for name in CURATED}, curated_suite(run_date)
+    stores = {name: results_table(f"failing_rows/{name}") for name in CURATED}
+    warehouse.replace_all({stores[n]: all_failing_rows(tables, n, suite[n]) for n in CURATED})
+    named = union_all(
+        warehouse.read(stores[name]).select(
+            F.lit(name).alias("model"), *_RULE, F.col(row_id).alias("row_key")
+        )
+        for name, row_id in zip(CURATED, _ROW_IDS, strict=True)
+    )
+    return named.groupBy(named.columns).agg(F.count("*").alias("row_count"))

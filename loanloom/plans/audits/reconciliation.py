@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from loanloom.functions.dates import month_start
 from loanloom.functions.money import TOTAL, total, total_or_zero
 from loanloom.operators.compare import side_by_side
-from loanloom.operators.joins import union_all, with_keys_in
-from loanloom.plans.feeds import Feeds
-from loanloom.plans.layout import CURATED, PRIOR, continued_warehouse, read_curated
+from loanloom.operators.joins import lookup, union_all, with_keys_in, without_keys_in
+from loanloom.plans.curated.customers import CUSTOMER_COLUMNS, with_place_names
+from loanloom.plans.feeds import CUSTOMERS, Feeds
+from loanloom.plans.layout import CODE_LISTS, CURATED, PRIOR, continued_warehouse, read_curated
 from loanloom.plans.period import OPENING_DATE
 from loanloom.plans.sales.monthly import linked_facts
 from loanloom.plans.suites import curated_suite
@@ -125,6 +126,61 @@ def reconcile_links(
     )
 
 
+def reconcile_link_dates(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the links whose copy of the origination date is on no row of their loan.
+
+    `loan_date` is the earliest date that the loan table has for the loan. Links to loans that it
+    lacks are left to the relationship tests.
+    """
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    # Inside a struct, a missing date matches a missing date.
+    dated = {"dated": F.struct("loan_id", "origination_date")}
+    loans = warehouse.read(CURATED.loan).withColumns(dated)
+    links = warehouse.read(CURATED.account_loan).withColumns(dated)
+    differing = (
+        without_keys_in(links, loans, ["dated"])
+        .groupBy("account_id", "loan_id", F.col("origination_date").alias("link_date"))
+        .agg(F.count("*").alias("link_rows"))
+    )
+    loan_dates = loans.groupBy("loan_id").agg(F.min("origination_date").alias("loan_date"))
+    return lookup(differing, loan_dates, ["loan_id"], "inner").select(
+        "account_id", "loan_id", "link_date", "loan_date", "link_rows"
+    )
+
+
+def reconcile_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the customers that the master lacks, adds, repeats or holds with stale values.
+
+    The master is compared with each customer's latest record. `stale_columns` names the columns
+    that differ, which includes place names that were lost to padded codes.
+    """
+    feeds = Feeds.open(spark, data_dir)
+    compared = [name for name in CUSTOMER_COLUMNS if name not in ("customer_id", "ingestion_ts")]
+    sides = {
+        "source": with_place_names(feeds.current(CUSTOMERS), *map(feeds.table, CODE_LISTS)),
+        "stored": continued_warehouse(spark, data_dir, warehouse_dir).read(CURATED.customer),
+    }
+    both = side_by_side(sides, ["customer_id"], dict.fromkeys(compared, F.max))
+    same = {name: F.col(f"source_{name}").eqNullSafe(F.col(f"stored_{name}")) for name in compared}
+    stale = F.concat_ws(",", *(F.when(~same[name], name) for name in compared))
+    problem = (
+        F.when(F.col("stored_rows") == 0, "missing")
+        .when(F.col("source_rows") == 0, "extra")
+        .when(F.col("stored_rows") > 1, "repeated")
+        .when(stale != "", "stale")
+    )
+    return both.where(F.col("customer_id").isNotNull() & problem.isNotNull()).select(
+        "customer_id",
+        problem.alias("problem"),
+        "stored_rows",
+        F.when(problem == "stale", stale).alias("stale_columns"),
+    )
+
+
 def reconcile_view_totals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

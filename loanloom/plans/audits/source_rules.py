@@ -11,10 +11,9 @@ from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.curated.customers import with_place_names
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, TERM_LOANS, Feeds
 from loanloom.plans.layout import CODE_LISTS
+from loanloom.plans.suites import HOME_COUNTRY
 from loanloom.sources.scratch import materialize
 
-HOME_COUNTRY = "US"
-
 
 def check_utilization_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find facilities whose latest drawn amount is negative or over the limit, and by how much."""

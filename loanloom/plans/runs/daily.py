@@ -165,7 +165,7 @@ class DailyRun:
     def run_views(self) -> None:
         """Publish the monthly sales. They are stored, so a blocked run leaves the last ones."""
         self.warehouse.table(PUBLISHED_SALES).replace(self._sales)
-        self.warehouse.publish_view(SALES_VIEW, published_sales)
+        self.warehouse.publish_view(SALES_VIEW, [PUBLISHED_SALES], in_report_order)
 
     def _due_sources(self) -> Sequence[Source]:
         return [source for source in SOURCES if source.is_due(self.run_date)]

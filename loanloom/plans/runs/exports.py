@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.latest import latest_per_key
 from loanloom.operators.mapping import conform, stamp
+from loanloom.plans.curated.loans import ExposureBasis
 from loanloom.plans.feeds import CUSTOMERS, SOURCES, Feeds, LoanSystem, Source
 from loanloom.plans.landing.csv_files import ingest_csv, landed_lines, typed_lines_table
 from loanloom.plans.layout import CODE_LISTS, CURATED, PRIOR, PUBLISHED_SALES, SALES_VIEW
@@ -85,6 +86,7 @@ def csv_rebuild_and_export(
     drop_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
     blocking: bool = False,
+    basis: ExposureBasis = "limit",
 ) -> DataFrame:
     """Build and test all layers from the CSV files alone, and export all ten tables as CSV.
 
@@ -98,6 +100,7 @@ def csv_rebuild_and_export(
         Feeds.open(spark, data_dir),
         run_date,
         blocking,
+        basis,
         lines=landed_lines(spark, data_dir, drop_dir),
         export_dir=export_dir or warehouse.path("export"),
     )

@@ -9,16 +9,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.conditions import none_null
 from loanloom.functions.dates import month_start
 from loanloom.functions.money import TOTAL, ratio, total
 from loanloom.operators.history import type2_history
 from loanloom.operators.joins import lookup
 from loanloom.operators.mapping import stamp
 from loanloom.plans.curated.accounts import account_owners
-from loanloom.plans.curated.loans import ExposureBasis, curated_loans
+from loanloom.plans.curated.loans import ExposureBasis, exposure
 from loanloom.plans.feeds import CUSTOMERS, Feeds
-from loanloom.plans.layout import SALES_VIEW, Curated, continued_warehouse, read_curated
+from loanloom.plans.layout import CURATED, SALES_VIEW, Curated, continued_warehouse
 from loanloom.plans.period import RUN_TIME
+from loanloom.plans.structured.leases import LEASE_FEED, mapped_loans, read_mapping
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
@@ -82,7 +84,9 @@ def linked_facts(tables: Curated[DataFrame]) -> DataFrame:
 
     customers = folded(segments(tables.customer), "customer_id", "customer", *SEGMENT)
     owners = follow(folded(tables.account, "account_id", "customer_id"), customers, "customer_id")
-    links = tables.account_loan.select("loan_id", "account_id", F.lit(1).alias("copies"))
+    links = tables.account_loan.where(none_null("loan_id")).select(
+        F.col("loan_id").alias("linked_id"), "account_id", F.lit(1).alias("copies")
+    )
     loans = tables.loan.groupBy(
         "loan_id", month_start("origination_date").alias("origination_month"), "loan_product"
     ).agg(
@@ -90,8 +94,11 @@ def linked_facts(tables: Curated[DataFrame]) -> DataFrame:
         F.count("exposure_amount").alias("amounts"),
         F.max("batch_date").alias("batch_date"),
     )
-    linked = follow(links, owners, "account_id").join(loans, "loan_id")
-    unlinked = loans.join(links.select("loan_id").distinct(), "loan_id", "left_anti")
+    # No link id is null, so this is plain equality. Spelt thus, it adds no filter to the loans of
+    # the inner join, and both joins share one scan and shuffle of them.
+    same_loan = F.col("loan_id").eqNullSafe(F.col("linked_id"))
+    linked = follow(links, owners, "account_id").join(loans, same_loan)
+    unlinked = loans.join(links.select("linked_id").distinct(), same_loan, "left_anti")
     copies = F.coalesce("copies", F.lit(1))
     return linked.unionByName(unlinked, allowMissingColumns=True).withColumns(
         {"exposure": (F.col("exposure") * copies).cast(TOTAL), "amounts": F.col("amounts") * copies}
@@ -134,10 +141,10 @@ def in_report_order(sales: DataFrame) -> DataFrame:
 def publish_sales_view(warehouse: Warehouse, run_time: dt.datetime) -> DataFrame:
     """Register the monthly view over a warehouse's curated tables, and return its rows."""
 
-    def define(tables: Warehouse) -> DataFrame:
-        return in_report_order(sales_view(linked_facts(read_curated(tables)), run_time))
+    def define(*tables: DataFrame) -> DataFrame:
+        return in_report_order(sales_view(linked_facts(Curated(*tables)), run_time))
 
-    return warehouse.publish_view(SALES_VIEW, define)
+    return warehouse.publish_view(SALES_VIEW, CURATED, define)
 
 
 def monthly_loan_sales(
@@ -154,6 +161,13 @@ def monthly_loan_sales(
     return publish_sales_view(continued_warehouse(spark, data_dir, warehouse_dir), run_time)
 
 
+def owner_sales(loans: DataFrame, customers: DataFrame, basis: ExposureBasis) -> DataFrame:
+    """The monthly report of structured loans, each counting for the owner of its account."""
+    loans = materialize(loans.drop("interest_rate", "term_months", "record_id"))
+    exposed = loans.withColumn("exposure_amount", exposure(basis))
+    return sales_report(sales_totals(owner_facts(exposed, account_owners(loans), customers)))
+
+
 def monthly_loan_sales_utilized(
     spark: SparkSession, data_dir: str, basis: ExposureBasis = "utilized"
 ) -> DataFrame:
@@ -162,10 +176,24 @@ def monthly_loan_sales_utilized(
     Each loan counts for the owner of its account.
     """
     feeds = Feeds.open(spark, data_dir)
-    loans = materialize(feeds.current_loans())
-    customers = feeds.current(CUSTOMERS)
-    facts = owner_facts(curated_loans(loans, basis), account_owners(loans), customers)
-    return sales_report(sales_totals(facts))
+    return owner_sales(feeds.current_loans(), feeds.current(CUSTOMERS), basis)
+
+
+def monthly_sales_with_leases(
+    spark: SparkSession,
+    data_dir: str,
+    basis: ExposureBasis = "limit",
+    mapping_file: str | None = None,
+) -> DataFrame:
+    """Monthly sales as they will be once the leases are onboarded beside both loan systems.
+
+    Leases appear as a product of their own. They can also change who owns an account, and so move
+    its other loans to another state or industry.
+    """
+    feeds = Feeds.open(spark, data_dir)
+    leases = mapped_loans(feeds.table(LEASE_FEED), read_mapping(mapping_file))
+    loans = feeds.current_loans().unionByName(leases.drop("failed_fields"))
+    return owner_sales(loans, feeds.current(CUSTOMERS), basis)
 
 
 def monthly_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,23 @@ from loanloom.operators.latest import latest_per_key
 from loanloom.operators.mapping import ColumnMapping, conform
 from loanloom.sources.raw import read_table
 from loanloom.sources.schemas import STRUCTURED_LOAN
-from loanloom.sources.warehouse import Table, Warehouse
+from loanloom.sources.warehouse import Warehouse
 
+LEASE_FEED = "lease_feed"
 LEASES = "structured/leases"
 
+_LEASE_MAPPING = "lease_mapping.json"
 
-def onboard_loans(table: Table, feed: DataFrame, mapping: ColumnMapping) -> None:
-    """Store the latest record of each loan of any feed, with its number of `failed_fields`."""
-    table.replace(latest_per_key(conform(feed, mapping, failures="failed_fields"), ["loan_id"]))
+
+def read_mapping(mapping_file: str | None = None) -> ColumnMapping:
+    """A mapping to the canonical loan schema from its settings in JSON, by default the leases'."""
+    file = Path(mapping_file) if mapping_file else resources.files(__package__) / _LEASE_MAPPING
+    return ColumnMapping(STRUCTURED_LOAN, **json.loads(file.read_text()))
+
+
+def mapped_loans(feed: DataFrame, mapping: ColumnMapping) -> DataFrame:
+    """The latest record of each loan of any feed, with its number of `failed_fields`."""
+    return latest_per_key(conform(feed, mapping, failures="failed_fields"), ["loan_id"])
 
 
 def onboard_lease_feed(
@@ -31,9 +40,6 @@ def onboard_lease_feed(
     The file holds the settings of a `ColumnMapping`; `lease_mapping.json` is the default. A value
     that is unfit for its column's type becomes null and counts in `failed_fields`.
     """
-    default = resources.files(__package__) / "lease_mapping.json"
-    settings = json.loads((Path(mapping_file) if mapping_file else default).read_text())
     table = Warehouse(spark, warehouse_dir).table(LEASES)
-    feed = read_table(spark, data_dir, "lease_feed")
-    onboard_loans(table, feed, ColumnMapping(STRUCTURED_LOAN, **settings))
+    table.replace(mapped_loans(read_table(spark, data_dir, LEASE_FEED), read_mapping(mapping_file)))
     return table.read().drop("record_id")

@@ -10,9 +10,8 @@ from loanloom.concurrency import run_together
 from loanloom.operators.deliveries import deliveries_past_watermark, flag_rows_of
 from loanloom.operators.joins import union_all
 from loanloom.operators.latest import latest_per_key
-from loanloom.operators.loads import load_past_watermark
+from loanloom.operators.loads import load_newer, load_past_watermark
 from loanloom.operators.mapping import stamp
-from loanloom.operators.merge import newer_records, replace_keys
 from loanloom.plans.feeds import FACILITIES, LOAN_SYSTEMS, TERM_LOANS, Feeds, LoanSystem
 from loanloom.plans.period import RUN_DATE, RUN_TIME
 from loanloom.sources.scratch import materialize
@@ -83,11 +82,7 @@ def backfill(table: Table, feed: DataFrame) -> DataFrame:
     """
     flagged = flag_rows_of(feed, deliveries_past_watermark(feed), "accepted")
     dropped = materialize(flagged.where("NOT accepted").drop("accepted"))
-    stored = table.read()
-    repairs = materialize(newer_records(stored, dropped, ["loan_id"]))
-    if not repairs.isEmpty():
-        table.replace(replace_keys(stored, repairs.drop("replaced"), ["loan_id"]))
-    return repairs
+    return load_newer(table, dropped, ["loan_id"])
 
 
 def backfill_late_deliveries(

@@ -5,13 +5,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.operators.compare import side_by_side
 from loanloom.operators.deliveries import DELIVERY, rows_of
-from loanloom.operators.joins import union_all
+from loanloom.operators.joins import union_all, without_keys_in
 from loanloom.operators.latest import latest_per_key
+from loanloom.operators.loads import load_newer
+from loanloom.operators.mapping import conform
 from loanloom.plans.feeds import FACILITIES, LOAN_SYSTEMS, Feeds
 from loanloom.plans.period import RUN_DATE
 from loanloom.plans.suites import loan_rules
-from loanloom.quality.screening import screen_deliveries, split_by_rules
+from loanloom.quality.screening import breaks_any, screen_deliveries, split_by_rules
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
@@ -47,6 +50,21 @@ def quarantine_loan_rows(
     )
 
 
+def publish_clean_deliveries(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
+    """Rebuild the facility table and the held deliveries, and return which deliveries `passed`."""
+    rows = feeds.rows(FACILITIES)
+    screened = screen_deliveries(rows, loan_rules(FACILITIES), "loan_id")
+    is_clean = (F.col("bad_rows") == 0) & (F.col("repeated_ids") == 0)
+    verdicts = materialize(screened.withColumn("passed", is_clean))
+    warehouse.replace_all(
+        {
+            FACILITIES.table: latest_per_key(rows_of(rows, verdicts.where("passed")), ["loan_id"]),
+            HELD_FACILITIES: rows_of(feeds.raw(FACILITIES), verdicts.where("NOT passed")),
+        }
+    )
+    return verdicts
+
+
 def gated_facility_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -55,19 +73,36 @@ def gated_facility_load(
     Held deliveries are stored as they were sent. Returns the verdict on each delivery, with the
     number of facilities whose current row it supplies.
     """
-    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
-    rows = feeds.rows(FACILITIES)
-    verdicts = materialize(screen_deliveries(rows, loan_rules(FACILITIES), "loan_id"))
-    passed = (F.col("bad_rows") == 0) & (F.col("repeated_ids") == 0)
-    warehouse.replace_all(
-        {
-            FACILITIES.table: latest_per_key(rows_of(rows, verdicts.where(passed)), ["loan_id"]),
-            HELD_FACILITIES: rows_of(feeds.raw(FACILITIES), verdicts.where(~passed)),
-        }
-    )
+    warehouse = Warehouse(spark, warehouse_dir)
+    verdicts = publish_clean_deliveries(warehouse, Feeds.open(spark, data_dir))
     in_use = warehouse.read(FACILITIES.table).groupBy(*DELIVERY).count()
     return verdicts.join(in_use, list(DELIVERY), "left").select(
-        *verdicts.columns,
-        F.when(passed, "published").otherwise("held").alias("status"),
+        *verdicts.drop("passed").columns,
+        F.when(F.col("passed"), "published").otherwise("held").alias("status"),
         F.coalesce("count", F.lit(0)).alias("current_rows"),
     )
+
+
+def release_held_deliveries(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Salvage the sound rows of held facility deliveries, for when no correction is going to come.
+
+    A row is released if it passes every row test and its delivery has no other record for its id.
+    It enters the facility table only where it is newer than the stored row, so releasing again
+    changes nothing. A warehouse without held deliveries first gets the gated load. Returns each
+    held delivery with its released rows, those that remain held and those that were applied.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse.table(HELD_FACILITIES).version() == 0:
+        publish_clean_deliveries(warehouse, Feeds.open(spark, data_dir))
+    held = conform(warehouse.read(HELD_FACILITIES), FACILITIES.mapping)
+    key = [*DELIVERY, "loan_id"]
+    records = held.groupBy(key).agg((F.min("record_id") != F.max("record_id")).alias("conflict"))
+    sound = held.where(~breaks_any(loan_rules(FACILITIES)))
+    released = materialize(without_keys_in(sound, records.where("conflict"), key))
+    applied = load_newer(warehouse.table(FACILITIES.table), released, ["loan_id"])
+
+    counts = side_by_side({"all": held, "released": released, "applied": applied}, DELIVERY)
+    still_held = (F.col("all_rows") - F.col("released_rows")).alias("held_rows")
+    return counts.select(*DELIVERY, "released_rows", still_held, "applied_rows")

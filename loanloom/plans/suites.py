@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Collection
 
-from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, LoanSystem
+from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, TERM_LOANS, LoanSystem
 from loanloom.plans.layout import CURATED, Curated
 from loanloom.quality.rules import (
     ERROR,
@@ -24,6 +24,9 @@ CUSTOMER_ID_PATTERN = "CUST-[0-9]{3,}"
 MIN_RATE, MAX_RATE = 0.05, 0.25
 TERMS_IN_MONTHS = (12, 24, 36, 48, 60)
 
+# The country whose states are reported on, and so must be known.
+HOME_COUNTRY = "US"
+
 # What is fixed when a term loan is granted.
 FIXED_TERMS = ("origination_date", "loan_amount", "interest_rate", "term_months")
 
@@ -126,6 +129,34 @@ def curated_suite(as_of: dt.date, names: Curated[str] = CURATED) -> Suite:
     }
 
 
+def governance_suite() -> Suite:
+    """The business rules that no gate enforces.
+
+    They concern the current `loans` and `customers` of the sources, and the curated tables.
+    """
+    at_home = f"customer_country_cd = '{HOME_COUNTRY}'"
+    place = "customer_country_cd,customer_state_cd"
+    return {
+        "loans": [
+            utilization_rule(),
+            Unique("loan_id"),
+            Unique("account_id", where=f"source_system = '{TERM_LOANS.code}'"),
+            Relationship("customer_id", "customers"),
+        ],
+        "customers": [
+            Relationship("customer_country_cd", "country_ref", "country_cd"),
+            Relationship(place, "country_state_ref", "country_cd,state_cd", where=at_home),
+            Expression("customer_state_cd", f"NOT ({at_home} AND customer_state_cd IS NULL)"),
+        ],
+        CURATED.loan: [Relationship("loan_id", CURATED.account_loan)],
+        CURATED.account: [Relationship("account_id", CURATED.account_loan)],
+        CURATED.account_loan: [
+            Unique("account_id,loan_id"),
+            Relationship("loan_id,origination_date", CURATED.loan),
+        ],
+    }
+
+
 def sales_rules() -> list[Rule]:
     """The tests of the monthly view. A null region or no customers reveals orphaned loans."""
     measures = ("loan_count", "total_exposure", "avg_exposure", "unique_customers")

@@ -128,3 +128,26 @@ def failing_rows(tables: Mapping[str, DataFrame], model: str, rule: Rule) -> Dat
         return without_keys_in(rows, parents, rule.key)
     counts = rows.groupBy(rule.key).agg(F.count("*").alias("rows"))
     return lookup(rows, counts.where(F.col("rows") > 1), rule.key, "left_semi").select(rows.columns)
+
+
+def all_failing_rows(
+    tables: Mapping[str, DataFrame], model: str, rules: Sequence[Rule]
+) -> DataFrame:
+    """The rows of the table `model` once for each rule that they make fail.
+
+    The rule is named in `test`, `column_name` and `severity`. All row rules share one scan.
+    """
+
+    def label(rule: Rule) -> Column:
+        parts = {"test": rule.test, "column_name": rule.column, "severity": rule.severity}
+        return F.struct(*(F.lit(text).alias(name) for name, text in parts.items()))
+
+    def labelled(rows: DataFrame, labels: Sequence[Column]) -> DataFrame:
+        return rows.select("*", F.inline(F.array(*labels))).where(F.col("test").isNotNull())
+
+    broken = [F.when(rule.is_broken(), label(rule)) for rule in rules if isinstance(rule, RowRule)]
+    parts = [labelled(tables[model], broken)] if broken else []
+    for rule in rules:
+        if isinstance(rule, KeyRule):
+            parts.append(labelled(failing_rows(tables, model, rule), [label(rule)]))
+    return union_all(parts)

@@ -1,4 +1,7 @@
-"""The input tables of a data folder. Each is `<name>.parquet`, a file or a folder of files."""
+"""The input tables of a data folder. Each is `<name>.parquet`, a file or a folder of files.
+
+The code lists, which are kept by hand, may instead be `<name>.csv` with a header.
+"""
 
 import posixpath
 
@@ -10,6 +13,8 @@ from loanloom.sources.schemas import INPUT_TABLES
 # Bounds the work that a stream repeats after a failure while it catches up on a backlog.
 MAX_FILES_PER_BATCH = 10_000
 
+_KEPT_BY_HAND = ("country_ref", "country_state_ref")
+
 
 def _table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
@@ -25,7 +30,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in INPUT_TABLES:
         raise LookupError(f"there is no input table named {name}")
     schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(_table_path(data_dir, name)).select(schema.names)
+    reader, as_csv = spark.read.schema(schema), posixpath.join(data_dir, f"{name}.csv")
+    if name in _KEPT_BY_HAND and files.exists(spark, as_csv):
+        return reader.csv(as_csv, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(_table_path(data_dir, name)).select(schema.names)
 
 
 def stream_table(

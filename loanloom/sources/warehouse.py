@@ -10,7 +10,7 @@ import json
 import posixpath
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -131,7 +131,7 @@ class Table:
         )
         path = self._path("_manifests", f"{manifest.version:010d}.json")
         files.publish_text(self.spark, path, json.dumps(asdict(manifest)))
-        self._warehouse.refresh_views()
+        _refresh_views_of(self)
 
 
 class Warehouse:
@@ -150,8 +150,6 @@ class Warehouse:
         self.spark = spark
         self.folder = folder or fresh_folder(spark, "warehouse")
         self.opening_rows = opening_rows
-        self._views: dict[str, Callable[[Warehouse], DataFrame]] = {}
-        self._views_lock = threading.Lock()
 
     def path(self, *parts: str) -> str:
         """A path inside the warehouse."""
@@ -170,18 +168,41 @@ class Warehouse:
         writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
         run_together(self.spark, writes)
 
-    def publish_view(self, name: str, define: Callable[["Warehouse"], DataFrame]) -> DataFrame:
-        """Register a session view that follows every later write made through this object.
+    def publish_view(
+        self, name: str, tables: Sequence[str], define: Callable[..., DataFrame]
+    ) -> DataFrame:
+        """Register `define`, applied to the tables' rows, as a session view, and return its rows.
 
-        Returns the view's rows as of now.
+        The view follows every later write of this session to those tables. What another
+        application writes is seen once the view is published again.
         """
-        self._views[name] = define
-        rows = define(self)
-        rows.createOrReplaceTempView(name)
+        view = _View(name, [self.table(table) for table in tables], define)
+        with _views_lock:
+            _views[name] = view
+            return view.register()
+
+
+@dataclass(frozen=True)
+class _View:
+    name: str
+    tables: list[Table]
+    define: Callable[..., DataFrame]
+
+    def reads(self, table: Table) -> bool:
+        return any((own.spark, own.folder) == (table.spark, table.folder) for own in self.tables)
+
+    def register(self) -> DataFrame:
+        rows = self.define(*(table.read() for table in self.tables))
+        rows.createOrReplaceTempView(self.name)
         return rows
 
-    def refresh_views(self) -> None:
-        """Point the views at the tables as they are now, also after another process wrote them."""
-        with self._views_lock:
-            for name, define in self._views.items():
-                define(self).createOrReplaceTempView(name)
+
+_views: dict[str, _View] = {}
+_views_lock = threading.Lock()
+
+
+def _refresh_views_of(table: Table) -> None:
+    with _views_lock:
+        for view in _views.values():
+            if view.reads(table):
+                view.register()

@@ -1,10 +1,12 @@
 """Building small data folders and comparing results. All rows here are made up for the tests."""
 
 import datetime as dt
+import io
 import itertools
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -103,6 +105,13 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, which is the adapted one if the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """DuckDB's result for a statement over the input tables."""
     with duckdb.connect() as connection:

@@ -14,6 +14,7 @@ from loanloom.plans.structured.screened import (
     QUARANTINED_LOANS,
     gated_facility_load,
     quarantine_loan_rows,
+    release_held_deliveries,
 )
 from loanloom.plans.suites import curated_suite, sales_rules, structured_suite
 from loanloom.quality.evaluate import failing_rows
@@ -108,6 +109,18 @@ def test_each_record_is_either_clean_or_quarantined(spark, warehouse, awkward_di
     assert clean + quarantined == bag(Feeds.open(spark, awkward_dir).loan_rows().distinct())
 
 
+def test_released_rows_never_displace_newer_ones_and_apply_once(spark, warehouse, tmp_path):
+    published = [facility(1, on=1), facility(2, on=5)]
+    sound = [facility(1, on=3), facility(2, on=3), *[facility(3, on=3)] * 2]
+    unsound = [facility(4, on=3), facility(4, on=3), facility(5, on=3, credit_limit=None)]
+    data_dir = write_tables(tmp_path, facility_feed=published + sound + unsound)
+    for applied in (2, 0):
+        outcome = release_held_deliveries(spark, data_dir, warehouse.folder)
+        assert bag(outcome) == bag([(day(3), evening(3), 4, 3, applied)])
+    table = warehouse.read(FACILITIES.table).select("loan_id", "batch_date")
+    assert bag(table) == bag([("F-B-0001", day(3)), ("F-B-0002", day(5)), ("F-B-0003", day(3))])
+
+
 def test_one_bad_row_holds_its_whole_delivery(spark, warehouse, tmp_path):
     published = [facility(1, on=2), facility(1, ingestion_ts=evening(9)), facility(2, on=5)]
     held = [facility(1, on=3), facility(3, on=3, credit_limit=Decimal(0))]

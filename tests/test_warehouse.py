@@ -7,10 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loanloom.plans.layout import CURATED, SALES_VIEW, continued_warehouse
-from loanloom.plans.sales.monthly import publish_sales_view
+from loanloom.plans.sales.monthly import monthly_loan_sales
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
-from tests.support import bag, evening
+from tests.support import bag
 
 
 def test_a_table_can_be_rewritten_from_itself_under_a_reader(spark, warehouse):
@@ -57,15 +57,14 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert table.read().count() == 1
 
 
-def test_the_sales_view_follows_its_tables(spark, small_dir):
-    warehouse = continued_warehouse(spark, small_dir, None)
-    publish_sales_view(warehouse, evening(1))
+def test_the_sales_view_follows_its_tables(spark, small_dir, warehouse):
+    monthly_loan_sales(spark, small_dir, warehouse.folder)
     view = spark.table(SALES_VIEW).collect()
     order = [(row.origination_month, row.total_exposure) for row in view]
     order = [pair for pair in order if None not in pair]
     assert order == sorted(order, reverse=True)
 
-    loans = warehouse.table(CURATED.loan)
+    loans = continued_warehouse(spark, small_dir, warehouse.folder).table(CURATED.loan)
     loans.replace(loans.read().where("loan_product = 'REVOLVER'"))
     products = spark.sql(f"SELECT DISTINCT loan_product FROM {SALES_VIEW}")
     assert bag(products) == bag([("REVOLVER",)])
