@@ -32,12 +32,12 @@ def lookup(facts: DataFrame, index: DataFrame, keys: Sequence[str], how: str = "
 
     Adaptive execution splits a hot key over many tasks, but only if both sides are shuffled for
     this very join. An index that was just grouped by the key is not, and the hot key would stay
-    in one task. Joining on the key's hash as well gives the join its own shuffles. Spark still
-    broadcasts the index when it is small.
+    in one task. Joining on one bit of the key's hash as well gives the join its own shuffles, and
+    adds next to nothing to them. Spark still broadcasts the index when it is small.
     """
-    key_hash = {"_key_hash": F.xxhash64(*keys)}
-    joined = facts.withColumns(key_hash).join(index.withColumns(key_hash), [*keys, *key_hash], how)
-    return joined.drop(*key_hash)
+    key_bit = {"_key_bit": F.hash(*keys) > 0}
+    joined = facts.withColumns(key_bit).join(index.withColumns(key_bit), [*keys, *key_bit], how)
+    return joined.drop(*key_bit)
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

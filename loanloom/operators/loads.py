@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import local_timestamp
@@ -26,6 +26,28 @@ class LoadReport(NamedTuple):
     late_rows: int
 
 
+class _Progress(NamedTuple):
+    """How far a table has been loaded. Its conditions let a scan skip the files dealt with."""
+
+    watermark: dt.date | None = None
+    loaded_until: dt.datetime | None = None
+
+    @classmethod
+    def of(cls, stored: DataFrame | None) -> "_Progress":
+        """The greatest business day and landing time among the stored rows."""
+        return cls() if stored is None else cls(*stored.agg(*map(F.max, DELIVERY)).first())
+
+    def is_recent(self) -> Column:
+        """Whether a row's business day is past the watermark."""
+        return F.col("batch_date") > self.watermark if self.watermark else F.lit(True)
+
+    def is_unseen(self) -> Column:
+        """Whether a row is past the watermark or has landed since the last load."""
+        if self.loaded_until is None:
+            return self.is_recent()
+        return self.is_recent() | (F.col("ingestion_ts") > local_timestamp(self.loaded_until))
+
+
 def load_past_watermark(
     table: Table,
     feed: DataFrame,
@@ -41,20 +63,15 @@ def load_past_watermark(
     comparison with the null watermark would.
     """
     target = table.read_if_exists()
-    watermark = loaded_until = None
-    if target is not None:
-        watermark, loaded_until = target.agg(*map(F.max, DELIVERY)).first()
-    # Both conditions reach the scan, which skips the files that earlier loads have dealt with.
-    is_recent = F.col("batch_date") > watermark if watermark else F.lit(True)
-    is_unseen = F.col("ingestion_ts") > local_timestamp(loaded_until) if loaded_until else is_recent
-    if target is not None and watermark is None and not load_if_empty:
-        is_recent = F.lit(False)
-
-    days = broadcast_if_small(first_deliveries(feed.where(is_recent | is_unseen)))
+    progress = _Progress.of(target)
+    is_empty = target is not None and progress.watermark is None
+    is_recent = progress.is_recent() if load_if_empty or not is_empty else F.lit(False)
+
+    days = broadcast_if_small(first_deliveries(feed.where(progress.is_unseen())))
     is_accepted = F.col("in_time") & is_recent
     totals = days.agg(F.sum(F.when(is_accepted, F.col("first_rows"))), F.sum("rows")).first()
     accepted_rows, all_rows = (count or 0 for count in totals)
-    report = LoadReport(watermark, accepted_rows, all_rows - accepted_rows)
+    report = LoadReport(progress.watermark, accepted_rows, all_rows - accepted_rows)
     logger.info("%s: accepted %d rows and dropped %d as late", table.name, *report[1:])
 
     if report.accepted_rows or target is None:
@@ -64,9 +81,20 @@ def load_past_watermark(
     return report
 
 
-def load_latest(table: Table, rows: DataFrame, keys: Sequence[str], **notes) -> None:
+def load_latest(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Upsert by age, so that the outcome does not depend on order, batching or repetition."""
-    table.replace(merge.keep_latest(table.read_if_exists(), rows, keys), **notes)
+    table.replace(merge.keep_latest(table.read_if_exists(), rows, keys))
+
+
+def load_unseen_deliveries(table: Table, feed: DataFrame, keys: Sequence[str]) -> None:
+    """Upsert by age what has been delivered since the last load, late deliveries included.
+
+    Earlier deliveries are not read again, and without a new one the table is not rewritten.
+    """
+    stored = table.read_if_exists()
+    unseen = feed.where(_Progress.of(stored).is_unseen())
+    if stored is None or not unseen.isEmpty():
+        load_latest(table, unseen, keys)
 
 
 def load_newer(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

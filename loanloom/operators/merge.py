@@ -61,15 +61,18 @@ def merge_upsert(
 
     Nulls in the source overwrite. Columns that are not listed keep their value in matched rows
     and are null in inserted ones. The source's keys must be unique; see `require_unique_keys`.
+    It should be a stored table, so that both joins share one shuffle of it.
     """
     if target is None:
         return source
-    updates = source.select(*keys, F.struct(*columns).alias("_update"))
+    listed = source.select(*keys, *columns)
+    updates = listed.where(none_null(*keys)).select(*keys, F.struct(*columns).alias("_update"))
     update = F.col("_update")
-    updated = lookup(target, updates, keys).withColumns(
+    updated = target.join(updates, list(keys), "left").withColumns(
         {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in columns}
     )
-    inserted = without_keys_in(source.select(*keys, *columns), target, keys)
+    unmatched = updates.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    inserted = unmatched.select(*keys, "_update.*").unionByName(listed.where(~none_null(*keys)))
     return updated.select(target.columns).unionByName(inserted, allowMissingColumns=True)
 
 

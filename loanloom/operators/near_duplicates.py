@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.components import link_members
 from loanloom.operators.joins import lookup
+from loanloom.sources.scratch import materialize
 
 _COARSE_WINDOWS = 3
 
@@ -64,4 +65,4 @@ def one_edit_links(texts: DataFrame, node: str, text: str, block: Sequence[str])
 
     # Going by way of the square root keeps the hashing of a very long text well below quadratic.
     patterns = _narrow(_narrow(promising, F.ceil(F.sqrt("width"))), F.lit(1))
-    return link_members(patterns.select("node", "outside"), ["outside"], "node")
+    return link_members(materialize(patterns.select("node", "outside")), ["outside"], "node")

@@ -1,5 +1,8 @@
 """Running the declared tests of one layer on their own.
 
+The jobs test the tables of `warehouse_dir`. A structured table that it lacks is tested as loading
+the feed would leave it, and a curated one as it was taken over.
+
 Each job stores its results and returns them. If an error-level test fails, the stored results say
 that the gate is not passed and a warning is logged; with `blocking`, `GateBlocked` is raised.
 """
@@ -19,15 +22,16 @@ from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, Feeds, LoanSystem
 from loanloom.plans.layout import (
     CODE_LISTS,
     CURATED,
-    PRIOR,
     SALES_VIEW,
     Curated,
     continued_warehouse,
     read_curated,
+    reported_names,
     results_table,
 )
 from loanloom.plans.period import OPENING_DATE, RUN_DATE, run_time_of
-from loanloom.plans.sales.monthly import linked_facts, sales_view
+from loanloom.plans.sales.facts import linked_facts
+from loanloom.plans.sales.monthly import sales_view
 from loanloom.plans.suites import (
     curated_suite,
     customer_rules,
@@ -38,7 +42,6 @@ from loanloom.plans.suites import (
 from loanloom.quality.evaluate import all_failing_rows
 from loanloom.quality.gate import pass_gate, run_suite
 from loanloom.quality.rules import Suite
-from loanloom.sources.raw import read_table
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Table, Warehouse
 
@@ -64,9 +67,11 @@ def dq_structured_loans(
     blocking: bool = False,
 ) -> DataFrame:
     """Test the keys, formats and ranges of both systems' loans as watermark loads leave them."""
-    feeds = Feeds.open(spark, data_dir)
+    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
 
     def as_loaded(system: LoanSystem) -> DataFrame:
+        if (stored := warehouse.table(system.table).read_if_exists()) is not None:
+            return stored
         rows = feeds.rows(system)
         accepted = rows_of(rows, deliveries_past_watermark(rows))
         return materialize(last_load_per_key(accepted, [system.key]))
@@ -74,7 +79,7 @@ def dq_structured_loans(
     suite = {system.code: loan_rules(system, run_date) for system in LOAN_SYSTEMS}
     loaded = run_together(spark, [partial(as_loaded, system) for system in LOAN_SYSTEMS])
     tables = dict(zip(suite, loaded, strict=True))
-    store = Warehouse(spark, warehouse_dir).table(results_table("structured_loans"))
+    store = warehouse.table(results_table("structured_loans"))
     results = _test(tables, suite, store, run_date, blocking)
     return results.select("model", *_OUTCOME).drop("severity")
 
@@ -86,10 +91,13 @@ def dq_structured_customers(
     run_date: dt.date = RUN_DATE,
     blocking: bool = False,
 ) -> DataFrame:
-    """Test the newest customer file. A missing industry or state only warns."""
-    tables = {CUSTOMERS.table: Feeds.open(spark, data_dir).newest_file(CUSTOMERS)}
-    store = Warehouse(spark, warehouse_dir).table(results_table("structured_customers"))
-    results = _test(tables, {CUSTOMERS.table: customer_rules()}, store, run_date, blocking)
+    """Test the customer staging table. A missing industry or state only warns."""
+    warehouse, name = Warehouse(spark, warehouse_dir), CUSTOMERS.table
+    customers = warehouse.table(name).read_if_exists()
+    if customers is None:
+        customers = Feeds.open(spark, data_dir).newest_file(CUSTOMERS)
+    store = warehouse.table(results_table("structured_customers"))
+    results = _test({name: customers}, {name: customer_rules()}, store, run_date, blocking)
     return results.select(*_OUTCOME, "gate_passed")
 
 
@@ -100,10 +108,12 @@ def dq_curated_tables(
     run_date: dt.date = OPENING_DATE,
     blocking: bool = False,
 ) -> DataFrame:
-    """Test the four curated tables as they were taken over, and the references between them."""
-    tables = {name: read_table(spark, data_dir, name) for name in PRIOR}
-    store = Warehouse(spark, warehouse_dir).table(results_table("prior_tables"))
-    results = _test(tables, curated_suite(run_date, PRIOR), store, run_date, blocking)
+    """Test the four curated tables and the references between them."""
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    names = reported_names(warehouse)
+    tables = dict(zip(names, read_curated(warehouse), strict=True))
+    store = warehouse.table(results_table("curated_tables"))
+    results = _test(tables, curated_suite(run_date, names), store, run_date, blocking)
     return results.select("model", *_OUTCOME)
 
 

@@ -3,6 +3,8 @@
 The jobs inspect the curated tables of `warehouse_dir` or, without one, those taken over.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +12,31 @@ from loanloom.functions.dates import month_start
 from loanloom.functions.money import TOTAL, total, total_or_zero
 from loanloom.operators.compare import side_by_side
 from loanloom.operators.joins import lookup, union_all, with_keys_in, without_keys_in
+from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.curated.customers import CUSTOMER_COLUMNS, with_place_names
+from loanloom.plans.curated.loans import ExposureBasis, curated_loans
 from loanloom.plans.feeds import CUSTOMERS, Feeds
-from loanloom.plans.layout import CODE_LISTS, CURATED, PRIOR, continued_warehouse, read_curated
+from loanloom.plans.layout import (
+    CODE_LISTS,
+    CURATED,
+    continued_warehouse,
+    read_curated,
+    reported_names,
+)
 from loanloom.plans.period import OPENING_DATE
-from loanloom.plans.sales.monthly import linked_facts
+from loanloom.plans.sales.facts import linked_facts
 from loanloom.plans.suites import curated_suite
 from loanloom.quality.evaluate import failing_rows
 from loanloom.quality.rules import Relationship
-from loanloom.sources.raw import read_table
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys behind the failed relationship tests of the tables that were taken over."""
-    tables = {name: read_table(spark, data_dir, name) for name in PRIOR}
+def orphan_references(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the keys behind the failed relationship tests of the curated tables."""
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    names = reported_names(warehouse)
+    tables = dict(zip(names, read_curated(warehouse), strict=True))
     orphans = union_all(
         failing_rows(tables, child, rule).select(
             F.lit(child).alias("child_table"),
@@ -31,7 +44,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(rule.column).alias("missing_key"),
             "batch_date",
         )
-        for child, rules in curated_suite(OPENING_DATE, PRIOR).items()
+        for child, rules in curated_suite(OPENING_DATE, names).items()
         for rule in rules
         if isinstance(rule, Relationship)
     )
@@ -126,45 +139,58 @@ def reconcile_links(
     )
 
 
-def reconcile_link_dates(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """List the links whose copy of the origination date is on no row of their loan.
+def disagreeing_links(links: DataFrame, loans: DataFrame, column: str, label: str) -> DataFrame:
+    """The links whose copy of a column, `link_<label>`, is on no row of their loan.
 
-    `loan_date` is the earliest date that the loan table has for the loan. Links to loans that it
+    `loan_<label>` is the least value that the loan table has for the loan. Links to loans that it
     lacks are left to the relationship tests.
     """
-    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
-    # Inside a struct, a missing date matches a missing date.
-    dated = {"dated": F.struct("loan_id", "origination_date")}
-    loans = warehouse.read(CURATED.loan).withColumns(dated)
-    links = warehouse.read(CURATED.account_loan).withColumns(dated)
+    link_value, loan_value = f"link_{label}", f"loan_{label}"
+    # Inside a struct, a missing value matches a missing value.
+    compared = {"compared": F.struct("loan_id", column)}
     differing = (
-        without_keys_in(links, loans, ["dated"])
-        .groupBy("account_id", "loan_id", F.col("origination_date").alias("link_date"))
+        without_keys_in(links.withColumns(compared), loans.withColumns(compared), ["compared"])
+        .groupBy("account_id", "loan_id", F.col(column).alias(link_value))
         .agg(F.count("*").alias("link_rows"))
     )
-    loan_dates = loans.groupBy("loan_id").agg(F.min("origination_date").alias("loan_date"))
-    return lookup(differing, loan_dates, ["loan_id"], "inner").select(
-        "account_id", "loan_id", "link_date", "loan_date", "link_rows"
+    stored = loans.groupBy("loan_id").agg(F.min(column).alias(loan_value))
+    return lookup(differing, stored, ["loan_id"], "inner").select(
+        "account_id", "loan_id", link_value, loan_value, "link_rows"
     )
 
 
-def reconcile_customers(
+def reconcile_link_dates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List the customers that the master lacks, adds, repeats or holds with stale values.
+    """List the stored links whose origination date is not the one in the loan table."""
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    links, loans = warehouse.read(CURATED.account_loan), warehouse.read(CURATED.loan)
+    return disagreeing_links(links, loans, "origination_date", "date")
 
-    The master is compared with each customer's latest record. `stale_columns` names the columns
-    that differ, which includes place names that were lost to padded codes.
+
+def reconcile_link_exposure(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    basis: ExposureBasis = "limit",
+) -> DataFrame:
+    """List the accounts that hold a loan at another exposure than the one in the loan table.
+
+    The link table stores no amounts, so the links are taken with theirs from the source systems.
     """
-    feeds = Feeds.open(spark, data_dir)
-    compared = [name for name in CUSTOMER_COLUMNS if name not in ("customer_id", "ingestion_ts")]
-    sides = {
-        "source": with_place_names(feeds.current(CUSTOMERS), *map(feeds.table, CODE_LISTS)),
-        "stored": continued_warehouse(spark, data_dir, warehouse_dir).read(CURATED.customer),
-    }
-    both = side_by_side(sides, ["customer_id"], dict.fromkeys(compared, F.max))
+    links = curated_loans(Feeds.open(spark, data_dir).current_loans(), basis)
+    loans = continued_warehouse(spark, data_dir, warehouse_dir).read(CURATED.loan)
+    return disagreeing_links(links, loans, "exposure_amount", "exposure")
+
+
+def master_differences(
+    source: DataFrame, master: DataFrame, key: str, compared: Sequence[str]
+) -> DataFrame:
+    """The keys that a master lacks, adds, repeats or holds with other values than their source.
+
+    The source has one row per key. `stale_columns` names the compared columns that differ.
+    """
+    both = side_by_side({"source": source, "stored": master}, [key], dict.fromkeys(compared, F.max))
     same = {name: F.col(f"source_{name}").eqNullSafe(F.col(f"stored_{name}")) for name in compared}
     stale = F.concat_ws(",", *(F.when(~same[name], name) for name in compared))
     problem = (
@@ -173,14 +199,41 @@ def reconcile_customers(
         .when(F.col("stored_rows") > 1, "repeated")
         .when(stale != "", "stale")
     )
-    return both.where(F.col("customer_id").isNotNull() & problem.isNotNull()).select(
-        "customer_id",
+    return both.where(F.col(key).isNotNull() & problem.isNotNull()).select(
+        key,
         problem.alias("problem"),
         "stored_rows",
         F.when(problem == "stale", stale).alias("stale_columns"),
     )
 
 
+def reconcile_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the customers that the master lacks, adds, repeats or holds with stale values.
+
+    The master is compared with each customer's latest record. `stale_columns` names the columns
+    that differ, which includes place names that were lost to padded codes.
+    """
+    feeds = Feeds.open(spark, data_dir)
+    latest = with_place_names(feeds.current(CUSTOMERS), *map(feeds.table, CODE_LISTS))
+    master = continued_warehouse(spark, data_dir, warehouse_dir).read(CURATED.customer)
+    compared = [name for name in CUSTOMER_COLUMNS if name not in ("customer_id", "ingestion_ts")]
+    return master_differences(latest, master, "customer_id", compared)
+
+
+def reconcile_account_owners(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the accounts that the master lacks, adds, repeats or holds under a `stale` owner.
+
+    Insert-only loads never change a known account, so they leave every transferred one stale.
+    """
+    owners = account_owners(Feeds.open(spark, data_dir).current_loans())
+    master = continued_warehouse(spark, data_dir, warehouse_dir).read(CURATED.account)
+    return master_differences(owners, master, "account_id", ["customer_id"]).drop("stale_columns")
+
+
 def reconcile_view_totals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,8 @@ The jobs take the files' lines from the table `landed_lines` or, given a `drop_d
 files themselves.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +13,19 @@ from loanloom.functions.text import ascii_lower, is_blank
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, SOURCES, TERM_LOANS, Source
 from loanloom.sources.csv_lines import HEADER_LINE, OK, data_lines, parse_lines, read_drop_folder
 from loanloom.sources.raw import read_table
-from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def landed_lines(spark: SparkSession, data_dir: str, drop_dir: str | None) -> DataFrame:
-    """The lines of all landed files."""
+def landed_lines(
+    spark: SparkSession, data_dir: str, drop_dir: str | None, since: dt.date | None = None
+) -> DataFrame:
+    """The lines of all landed files, or of those for the business days from `since` on."""
     if drop_dir:
-        return read_drop_folder(spark, drop_dir)
-    return read_table(spark, data_dir, "landed_lines")
+        return read_drop_folder(spark, drop_dir, since)
+    lines = read_table(spark, data_dir, "landed_lines")
+    return lines.where(F.col("batch_date") >= since) if since else lines
 
 
 def typed_lines_table(source: Source) -> str:
@@ -32,11 +36,14 @@ def typed_lines_table(source: Source) -> str:
 def ingest_csv(
     lines: DataFrame, source: Source, warehouse: Warehouse
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse a source's files by its declared schema; store and return typed rows and rejects."""
+    """Parse a source's files by its declared schema; store and return typed rows and rejects.
+
+    Both writes parse the lines, which costs less than an intermediate copy of them would.
+    """
     own_lines = data_lines(lines.where(F.col("feed") == source.csv_folder))
     is_ok = F.col("status") == OK
     origin = ["line_id", "file_name", "line_no", "batch_date"]
-    parsed = materialize(parse_lines(own_lines, source.fields))
+    parsed = parse_lines(own_lines, source.fields)
     typed, rejected = typed_lines_table(source), f"quarantine/{source.csv_folder}_lines"
     warehouse.replace_all(
         {

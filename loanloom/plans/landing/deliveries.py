@@ -1,19 +1,17 @@
-"""Whether deliveries came, came in time and came with unique keys."""
+"""Whether deliveries came, came in time, and came with unique keys and valid values."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.operators.deliveries import (
-    DELIVERY,
-    deliveries_past_watermark,
-    flag_rows_of,
-    watermark_before,
-)
-from loanloom.operators.joins import lookup, union_all, without_keys_in
+from loanloom.operators.deliveries import DELIVERY, watermark_before
+from loanloom.operators.joins import broadcast_if_small, lookup, union_all, without_keys_in
 from loanloom.plans.feeds import LOAN_SYSTEMS, SOURCES, Feeds, Source
 from loanloom.plans.period import FIRST_DAY, RUN_DATE
+from loanloom.plans.suites import structured_suite
+from loanloom.quality.evaluate import all_failing_rows
+from loanloom.quality.rules import RowRule
 from loanloom.sources.literal import literal_rows
 from loanloom.sources.scratch import materialize
 
@@ -67,21 +65,21 @@ def feed_arrival_check(
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the deliveries that the watermark drops, with the loans that no other one brings."""
     feeds = Feeds.open(spark, data_dir)
-
-    def flagged_ids(system: Source) -> DataFrame:
-        ids = feeds.rows(system).select(F.lit(system.feed).alias("feed"), *DELIVERY, "loan_id")
-        return flag_rows_of(ids, deliveries_past_watermark(ids), "accepted")
-
-    rows = union_all(map(flagged_ids, LOAN_SYSTEMS))
     delivery = ["feed", *DELIVERY]
-    dropped = (
+    rows = union_all(
+        feeds.rows(system).select(F.lit(system.feed).alias("feed"), *DELIVERY, "loan_id")
+        for system in LOAN_SYSTEMS
+    )
+    dropped = materialize(
         rows.groupBy(delivery)
         .agg(F.count("*").alias("dropped_rows"))
         .withColumn("watermark", watermark_before())
         .where(F.col("batch_date") <= F.col("watermark"))
     )
+    listed = broadcast_if_small(dropped.select(delivery))
+    late, accepted = (rows.join(listed, delivery, how) for how in ("left_semi", "left_anti"))
     lost = (
-        without_keys_in(rows.where("NOT accepted"), rows.where("accepted"), ["feed", "loan_id"])
+        without_keys_in(late, accepted, ["feed", "loan_id"])
         .groupBy(delivery)
         .agg(F.count_distinct("loan_id").alias("lost_loans"))
     )
@@ -101,26 +99,43 @@ def duplicate_keys_in_deliveries(spark: SparkSession, data_dir: str) -> DataFram
     that a count over the key columns has shown to be repeated.
     """
     feeds = Feeds.open(spark, data_dir)
-    rows = union_all(
-        feeds.raw(source).select(
-            F.lit(source.feed).alias("feed"),
-            *DELIVERY,
-            F.col(source.mapping.source_name(source.key)).alias("key_value"),
-            "record_id",
-            F.array(*(F.col(name).cast("string") for name in source.fields.names)).alias("version"),
-        )
-        for source in SOURCES
-    ).where(F.col("key_value").isNotNull())
     key = ["feed", *DELIVERY, "key_value"]
-    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+
+    def keyed_rows(source: Source) -> DataFrame:
+        value = F.col(source.mapping.source_name(source.key))
+        rows = feeds.raw(source).where(value.isNotNull())
+        return rows.withColumns({"feed": F.lit(source.feed), "key_value": value})
+
+    counts = union_all(keyed_rows(source).select(key) for source in SOURCES).groupBy(key).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(key))
     # Rows with one record id are copies, so each record belongs to a single version.
-    versions = (
-        lookup(rows, repeated, key, "left_semi")
-        .groupBy(*key, "version")
+    versions = union_all(
+        lookup(keyed_rows(source), repeated, key, "left_semi")
+        .groupBy(*key, *source.fields.names)
         .agg(F.count("*").alias("rows"), F.count_distinct("record_id").alias("records"))
+        .select(*key, "rows", "records")
+        for source in SOURCES
     )
     return versions.groupBy(key).agg(
         F.sum("rows").alias("row_count"),
         F.sum("records").alias("records"),
         F.count("*").alias("versions"),
     )
+
+
+def dq_delivery_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each delivery that fail each test of single rows.
+
+    This tells a source why a delivery is held back, and shows since when a fault is being sent. No
+    loan may start after the business day of its delivery.
+    """
+    feeds, suite = Feeds.open(spark, data_dir), structured_suite()
+
+    def failures(source: Source) -> DataFrame:
+        rules = [rule for rule in suite[source.table] if isinstance(rule, RowRule)]
+        rows = all_failing_rows({source.feed: feeds.rows(source)}, source.feed, rules)
+        feed = F.lit(source.feed).alias("feed")
+        return rows.select(feed, *DELIVERY, "test", "column_name", "severity")
+
+    failed = union_all(map(failures, SOURCES))
+    return failed.groupBy(failed.columns).agg(F.count("*").alias("failing_rows"))

@@ -1,9 +1,11 @@
 """The names of the warehouse's shared tables, and the opening of a warehouse."""
 
+from itertools import chain
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.plans.feeds import SOURCES
 from loanloom.sources.raw import has_table, read_table
 from loanloom.sources.warehouse import Warehouse
 
@@ -26,6 +28,11 @@ CODE_LISTS = {
 CURATED = Curated("curated/loan", "curated/account_loan", "curated/account", "curated/customer")
 SALES_VIEW = "monthly_loan_sales"
 PUBLISHED_SALES = f"views/{SALES_VIEW}"
+LAYERS = {
+    "structured_layer": (*(source.table for source in SOURCES), *CODE_LISTS.values()),
+    "curated_layer": CURATED,
+    "view_layer": (PUBLISHED_SALES,),
+}
 
 # The input tables that hold the curated layer as it was taken over.
 PRIOR = Curated("prior_loan", "prior_account_loan", "prior_account", "prior_customer")
@@ -51,3 +58,16 @@ def continued_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def read_curated(warehouse: Warehouse) -> Curated[DataFrame]:
     """The four curated tables as of now."""
     return Curated(*map(warehouse.read, CURATED))
+
+
+def reported_names(warehouse: Warehouse) -> Curated[str]:
+    """What reports call the curated tables: by the prior tables' names until first written."""
+    both = zip(CURATED, PRIOR, strict=True)
+    return Curated(*(name if warehouse.table(name).version() else prior for name, prior in both))
+
+
+def publish_tables(warehouse: Warehouse) -> None:
+    """Make the written tables of all layers available to SQL: `curated/loan` as `curated_loan`."""
+    for name in chain(*LAYERS.values()):
+        if warehouse.table(name).version():
+            warehouse.publish_view(name.replace("/", "_"), [name], lambda rows: rows)

@@ -46,7 +46,8 @@ def fit_usual_rate(training: DataFrame) -> Column:
         F.col("interest_rate").cast("double").alias("label"),
     )
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    weighted = (x * weight for x, weight in zip(features, model.coefficients.toArray().tolist(), strict=True))
+    weights = model.coefficients.toArray().tolist()
+    weighted = (feature * weight for feature, weight in zip(features, weights, strict=True))
     return _clamp(sum(weighted, F.lit(model.intercept)), MIN_RATE, MAX_RATE)
 
 

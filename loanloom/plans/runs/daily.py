@@ -14,7 +14,12 @@ from loanloom.concurrency import run_together
 from loanloom.functions.conditions import none_null
 from loanloom.operators.joins import union_all
 from loanloom.operators.latest import latest_per_key
-from loanloom.operators.loads import insert_into, load_past_watermark, merge_into
+from loanloom.operators.loads import (
+    insert_into,
+    load_past_watermark,
+    load_unseen_deliveries,
+    merge_into,
+)
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.curated.customers import curated_customers
 from loanloom.plans.curated.loans import (
@@ -23,7 +28,7 @@ from loanloom.plans.curated.loans import (
     curated_loans,
     in_account_order,
 )
-from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, SOURCES, Feeds, LoanSystem, Source
+from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, SOURCES, Feeds, Source
 from loanloom.plans.layout import (
     CODE_LISTS,
     CURATED,
@@ -42,10 +47,11 @@ from loanloom.plans.runs.log import (
     RunLog,
     read_run_log,
 )
-from loanloom.plans.sales.monthly import in_report_order, owner_facts, sales_view
+from loanloom.plans.sales.facts import owner_facts
+from loanloom.plans.sales.monthly import in_report_order, sales_view
 from loanloom.plans.structured.customers import load_code_lists
 from loanloom.plans.suites import curated_suite, sales_rules, structured_suite
-from loanloom.quality.gate import pass_gate, run_suite
+from loanloom.quality.gate import Result, pass_gate, run_suite
 from loanloom.quality.rules import Suite
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
@@ -82,7 +88,7 @@ class DailyRun:
     Every stage is a method that reads only what earlier stages have stored and can be repeated
     without effect, so a run can be limited to some stages or picked up where it stopped. A stage
     may return a remark for the run log. Unless the run is `blocking`, missing feeds and failed
-    tests are only reported. Other kinds of run override how single tables are loaded.
+    tests are only reported.
     """
 
     warehouse: Warehouse
@@ -129,10 +135,12 @@ class DailyRun:
             log.record(stage, SUCCESS, remark)
         log.record(WHOLE_RUN, SUCCESS)
 
+    # The stages
+
     def check_feeds(self) -> str | None:
         """Make sure that every source that is due has delivered for the run date."""
-        delivered, due = self.feeds.where(F.col("batch_date") == self.run_date), self._due_sources()
-        empty = self._together(*(delivered.raw(source).isEmpty for source in due))
+        delivered, due = self.feeds.where(F.col("batch_date") == self.run_date), self.due_sources()
+        empty = self.together(*(delivered.raw(source).isEmpty for source in due))
         missing = [source.feed for source in compress(due, empty)]
         remark = f"no delivery from {', '.join(missing)}" if missing else None
         if missing and self.blocking:
@@ -141,43 +149,46 @@ class DailyRun:
 
     def run_structured(self) -> None:
         """Load the two loan tables, the customers and the two code lists."""
-        self._together(
-            *(partial(self._load_loans, system) for system in LOAN_SYSTEMS),
-            self._load_customers,
+        self.together(
+            *(partial(self.load, source) for source in SOURCES),
             partial(load_code_lists, self.warehouse, self.feeds),
         )
 
     def test_structured(self) -> str | None:
         """Test the structured tables."""
-        tables = {source.table: self.warehouse.read(source.table) for source in SOURCES}
-        return self._gate("structured", tables, structured_suite(self.run_date))
+        return self._gate("structured", self._test_stored(structured_suite(self.run_date)))
 
     def run_curated(self) -> None:
         """Rebuild loans and links, and bring accounts and customers up to date."""
-        self._together(self._rebuild_loans, self._update_accounts, self._update_customers)
+        self.together(self.rebuild_loans, self.update_accounts, self.update_customers)
 
     def test_curated(self) -> str | None:
         """Test the curated tables, and the monthly sales that are about to be published."""
-        tables = {name: self.warehouse.read(name) for name in CURATED} | {SALES_VIEW: self._sales}
-        suite = {**curated_suite(self.run_date), SALES_VIEW: sales_rules()}
-        return self._gate("curated", tables, suite)
+        test_tables = partial(self._test_stored, curated_suite(self.run_date))
+        of_tables, of_sales = self.together(test_tables, self._test_sales)
+        return self._gate("curated", of_tables + of_sales)
 
     def run_views(self) -> None:
         """Publish the monthly sales. They are stored, so a blocked run leaves the last ones."""
         self.warehouse.table(PUBLISHED_SALES).replace(self._sales)
         self.warehouse.publish_view(SALES_VIEW, [PUBLISHED_SALES], in_report_order)
 
-    def _due_sources(self) -> Sequence[Source]:
-        return [source for source in SOURCES if source.is_due(self.run_date)]
+    # The steps that other kinds of run override
 
-    def _load_loans(self, system: LoanSystem) -> None:
-        table, rows = self.warehouse.table(system.table), self.feeds.rows(system)
-        load_past_watermark(table, rows, [system.key], survivors=latest_per_key)
+    def due_sources(self) -> Sequence[Source]:
+        """The sources without which the run is incomplete."""
+        return [source for source in SOURCES if source.is_due(self.run_date)]
 
-    def _load_customers(self) -> None:
-        self.warehouse.table(CUSTOMERS.table).replace(self.feeds.current(CUSTOMERS))
+    def load(self, source: Source) -> None:
+        """Load loans past the watermark, and customers from every file not seen before."""
+        table, rows = self.warehouse.table(source.table), self.feeds.rows(source)
+        if source in LOAN_SYSTEMS:
+            load_past_watermark(table, rows, [source.key], survivors=latest_per_key)
+        else:
+            load_unseen_deliveries(table, rows, [source.key])
 
-    def _rebuild_loans(self) -> None:
+    def rebuild_loans(self) -> None:
+        """Replace the loan table and the links by what the structured layer holds."""
         loans = structured_loans(self.warehouse)
         self.warehouse.replace_all(
             {
@@ -186,38 +197,60 @@ class DailyRun:
             }
         )
 
-    def _update_accounts(self) -> None:
+    def update_accounts(self) -> None:
+        """Give each account the customer of its most recently reported loan."""
         owners = account_owners(structured_loans(self.warehouse).where(none_null("account_id")))
-        self._update_master(CURATED.account, owners, "account_id")
+        self.update_master(CURATED.account, owners, "account_id")
 
-    def _update_customers(self) -> None:
+    def update_customers(self) -> None:
+        """Give each customer its latest record, with the names of its state and country."""
         customers = latest_per_key(self.warehouse.read(CUSTOMERS.table), ["customer_id"])
         code_lists = map(self.warehouse.read, CODE_LISTS.values())
         source = curated_customers(customers, *code_lists, run_time_of(self.run_date))
-        self._update_master(CURATED.customer, source, "customer_id")
+        self.update_master(CURATED.customer, source, "customer_id")
 
-    def _update_master(self, name: str, source: DataFrame, key: str) -> None:
+    def update_master(self, name: str, source: DataFrame, key: str) -> None:
+        """Apply a source that has one row per key to the account or customer master."""
         if self.insert_only:
             insert_into(self.warehouse.table(name), source, [key])
         else:
             merge_into(self.warehouse.table(name), source, [key], check_keys=False)
 
-    def _sales_facts(self) -> DataFrame:
+    def sales_facts(self) -> DataFrame:
+        """The loans with the customer that each counts for: the owner of its account."""
         tables = read_curated(self.warehouse)
         return owner_facts(tables.loan, tables.account, tables.customer)
 
+    def together(self, *actions: Callable[[], object]) -> list:
+        """Run independent steps side by side, and return their results."""
+        return run_together(self.warehouse.spark, actions)
+
     @cached_property
     def _sales(self) -> DataFrame:
-        return materialize(sales_view(self._sales_facts(), run_time_of(self.run_date)))
+        return materialize(sales_view(self.sales_facts(), run_time_of(self.run_date)))
 
-    def _gate(self, layer: str, tables: dict[str, DataFrame], suite: Suite) -> str | None:
-        results = run_suite(tables, suite, self.tolerance)
+    def _test_stored(self, suite: Suite) -> list[Result]:
+        return run_suite({name: self.warehouse.read(name) for name in suite}, suite, self.tolerance)
+
+    def _test_sales(self) -> list[Result]:
+        return run_suite({SALES_VIEW: self._sales}, {SALES_VIEW: sales_rules()}, self.tolerance)
+
+    def _gate(self, layer: str, results: Sequence[Result]) -> str | None:
         store = self.warehouse.table(results_table(layer))
         passed = pass_gate(results, store, self.run_date, self.blocking)
         return None if passed else f"error-level tests failed; see {store.name}"
 
-    def _together(self, *actions: Callable[[], object]) -> list:
-        return run_together(self.warehouse.spark, actions)
+
+class FullRefreshRun(DailyRun):
+    """A run that rebuilds every table, whatever was stored."""
+
+    def load(self, source: Source) -> None:
+        """Take the latest record of each key from all deliveries, late ones too."""
+        self.warehouse.table(source.table).replace(self.feeds.current(source))
+
+    def update_master(self, name: str, source: DataFrame, key: str) -> None:
+        """Make the source the whole master."""
+        self.warehouse.table(name).replace(source)
 
 
 def daily_warehouse_run(
@@ -231,19 +264,21 @@ def daily_warehouse_run(
     skip_later_days: bool = False,
     basis: ExposureBasis = "limit",
     insert_only: bool = False,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Catch up on all deliveries, through all layers or one, and publish monthly loan sales.
 
     Loans are loaded past the watermark; accounts and customers are merged, or with `insert_only`
-    never changed once known. `skip_later_days` leaves out deliveries for days after the run date,
-    for replaying the past. A second run changes no data. Returns the published sales, or the run
-    log after a layer that publishes none.
+    never changed once known. A `full_refresh` rebuilds all of them instead. `skip_later_days`
+    leaves out deliveries for days after the run date, for replaying the past. A second run changes
+    no data. Returns the published sales, or the run log after a layer that publishes none.
     """
     feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
     if skip_later_days:
         feeds = feeds.where(F.col("batch_date") <= run_date)
-    stages = LAYER_STAGES[layer] if layer else DailyRun.STAGES
-    DailyRun(warehouse, feeds, run_date, blocking, basis, insert_only).execute(stages, resume)
+    kind = FullRefreshRun if full_refresh else DailyRun
+    stages = LAYER_STAGES[layer] if layer else kind.STAGES
+    kind(warehouse, feeds, run_date, blocking, basis, insert_only).execute(stages, resume)
     if "run_views" not in stages:
         return read_run_log(warehouse, run_date)
     return published_sales(warehouse).drop("ingestion_ts")

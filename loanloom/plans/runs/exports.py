@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.operators.latest import latest_per_key
 from loanloom.operators.mapping import conform, stamp
 from loanloom.plans.curated.loans import ExposureBasis
-from loanloom.plans.feeds import CUSTOMERS, SOURCES, Feeds, LoanSystem, Source
+from loanloom.plans.feeds import SOURCES, Feeds, Source
 from loanloom.plans.landing.csv_files import ingest_csv, landed_lines, typed_lines_table
-from loanloom.plans.layout import CODE_LISTS, CURATED, PRIOR, PUBLISHED_SALES, SALES_VIEW
+from loanloom.plans.layout import CODE_LISTS, LAYERS, PRIOR, PUBLISHED_SALES, SALES_VIEW
 from loanloom.plans.period import RUN_DATE, run_time_of
-from loanloom.plans.runs.daily import DailyRun
+from loanloom.plans.runs.daily import FullRefreshRun
 from loanloom.sources.csv_export import export_layers, read_export
 from loanloom.sources.raw import read_table
 from loanloom.sources.scratch import fresh_folder
@@ -22,11 +22,6 @@ from loanloom.sources.warehouse import Warehouse
 
 EXPORT_REPORT = "runs/export_report"
 
-WAREHOUSE_LAYERS = {
-    "structured_layer": (*(source.table for source in SOURCES), *CODE_LISTS.values()),
-    "curated_layer": CURATED,
-    "view_layer": (PUBLISHED_SALES,),
-}
 DATA_FOLDER_LAYERS = {
     "structured_layer": (*(source.feed for source in SOURCES), *CODE_LISTS),
     "curated_layer": PRIOR,
@@ -35,7 +30,7 @@ DATA_FOLDER_LAYERS = {
 
 
 @dataclass(kw_only=True)
-class FileToFileRun(DailyRun):
+class FileToFileRun(FullRefreshRun):
     """A run that rebuilds every table from landed `lines`, whatever was stored, and exports it."""
 
     lines: DataFrame
@@ -53,30 +48,22 @@ class FileToFileRun(DailyRun):
 
     def read_files(self) -> None:
         """Parse each source's files into a typed table, and keep the unreadable lines."""
-        self._together(*(partial(ingest_csv, self.lines, s, self.warehouse) for s in SOURCES))
+        self.together(*(partial(ingest_csv, self.lines, s, self.warehouse) for s in SOURCES))
 
     def export(self) -> str:
         """Export all layers, and store the report with each table's number of rows."""
         warehouse = self.warehouse
-        report = export_layers(warehouse.spark, WAREHOUSE_LAYERS, warehouse.read, self.export_dir)
+        report = export_layers(warehouse.spark, LAYERS, warehouse.read, self.export_dir)
         warehouse.table(EXPORT_REPORT).replace(report)
         return ", ".join(f"{e.table_name}: {e.error or e.row_count}" for e in report.collect())
 
-    def _load_loans(self, system: LoanSystem) -> None:
-        self._load_last_lines(system)
-
-    def _load_customers(self) -> None:
-        self._load_last_lines(CUSTOMERS)
-
-    def _load_last_lines(self, source: Source) -> None:
+    def load(self, source: Source) -> None:
+        """Store the last line about each loan or customer."""
         lines = stamp(self.warehouse.read(typed_lines_table(source)), run_time_of(self.run_date))
         rows = conform(lines.withColumnRenamed("line_id", "record_id"), source.mapping)
         last_lines = latest_per_key(rows, [source.key], order=["record_id"])
         self.warehouse.table(source.table).replace(last_lines)
 
-    def _update_master(self, name: str, source: DataFrame, key: str) -> None:
-        self.warehouse.table(name).replace(source)
-
 
 def csv_rebuild_and_export(
     spark: SparkSession,
@@ -110,12 +97,17 @@ def csv_rebuild_and_export(
 
 
 def export_layers_csv(
-    spark: SparkSession, data_dir: str, export_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    export_dir: str | None = None,
 ) -> DataFrame:
-    """Export the data folder's tables as CSV by layer, and report on each.
+    """Export the tables of a warehouse, or else of the data folder, as CSV and report on each.
 
     The counts are read back from the files. A table that cannot be exported, such as the retired
-    view that is still on the list, is reported as failed and stops no other.
+    view that is still on the data folder's list, is reported as failed and stops no other.
     """
     folder = export_dir or fresh_folder(spark, "export")
+    if warehouse_dir:
+        return export_layers(spark, LAYERS, Warehouse(spark, warehouse_dir).read, folder)
     return export_layers(spark, DATA_FOLDER_LAYERS, partial(read_table, spark, data_dir), folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
 from loanloom.operators.joins import union_all
-from loanloom.plans.feeds import CUSTOMERS, SOURCES, Feeds, LoanSystem, Source
+from loanloom.plans.feeds import SOURCES, Feeds, Source
 from loanloom.plans.period import FIRST_DAY, OPENING_DATE, RUN_DATE
 from loanloom.plans.runs.daily import DailyRun, FeedMissing
 from loanloom.plans.runs.log import WHOLE_RUN, read_run_log
@@ -24,16 +24,12 @@ class SingleDayRun(DailyRun):
     Repeated and missing ids are loaded as they come, so that the gates see them.
     """
 
-    def _due_sources(self) -> Sequence[Source]:
+    def due_sources(self) -> Sequence[Source]:
+        """All sources, since nothing is carried over from earlier days."""
         return SOURCES
 
-    def _load_loans(self, system: LoanSystem) -> None:
-        self._load_as_sent(system)
-
-    def _load_customers(self) -> None:
-        self._load_as_sent(CUSTOMERS)
-
-    def _load_as_sent(self, source: Source) -> None:
+    def load(self, source: Source) -> None:
+        """Store the day's last delivery as it was sent."""
         of_the_day = self.feeds.where(F.col("batch_date") == self.run_date)
         self.warehouse.table(source.table).replace(of_the_day.newest_file(source))
 

@@ -13,7 +13,7 @@ several days can share one commit, which spares rewriting every table for every
 import datetime as dt
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,7 @@ from loanloom.plans.landing.deliveries import expected_deliveries
 from loanloom.plans.layout import CODE_LISTS, CURATED, continued_warehouse, read_curated
 from loanloom.plans.period import FIRST_DAY, RUN_DATE, RUN_HOUR, run_time_of
 from loanloom.plans.runs.daily import DailyRun, structured_loans
-from loanloom.plans.sales.monthly import linked_facts
-from loanloom.plans.structured.customers import load_code_lists
+from loanloom.plans.sales.facts import linked_facts
 from loanloom.plans.suites import structured_suite
 from loanloom.quality.gate import GateBlocked
 from loanloom.quality.screening import screen_deliveries
@@ -60,10 +59,6 @@ class OperatingRun(DailyRun):
         """Decide on every delivery of these days."""
         return str(dict(self.verdicts.groupBy("status").count().collect()))
 
-    def run_structured(self) -> None:
-        """Replace loans and customers by their published records."""
-        self._together(*(partial(self._load_published, source) for source in SOURCES))
-
     @cached_property
     def verdicts(self) -> DataFrame:
         """One row per delivery that landed in these days, or was due and did not."""
@@ -105,10 +100,11 @@ class OperatingRun(DailyRun):
         own = self.verdicts.where(F.col("feed") == source.feed)
         return rows_of(self.feeds.rows(source), own.where(F.col("status") == _PUBLISHED))
 
-    def _load_published(self, source: Source) -> None:
+    def load(self, source: Source) -> None:
+        """Replace loans or customers by their published records."""
         load_latest(self.warehouse.table(source.table), self._published(source), [source.key])
 
-    def _rebuild_loans(self) -> None:
+    def rebuild_loans(self) -> None:
         """Loans that were taken over and that no feed reports, such as closed ones, are kept."""
 
         def replaced(name: str, rows: DataFrame) -> DataFrame:
@@ -119,21 +115,21 @@ class OperatingRun(DailyRun):
         links = in_account_order(replaced(CURATED.account_loan, account_links(reported)))
         self.warehouse.replace_all({CURATED.loan: loans, CURATED.account_loan: links})
 
-    def _update_accounts(self) -> None:
+    def update_accounts(self) -> None:
         """Every published row counts, also one whose loan has since moved to another account."""
         reports = union_all(map(self._published, LOAN_SYSTEMS))
         stored = self.warehouse.table(CURATED.account).read_if_exists()
         if stored is not None:
             reports = union_all([with_keys_in(stored, reports, ["account_id"]), reports], pad=True)
-        self._update_master(CURATED.account, account_owners(reports), "account_id")
+        self.update_master(CURATED.account, account_owners(reports), "account_id")
 
-    def _update_customers(self) -> None:
+    def update_customers(self) -> None:
         """Customers keep the time of their own file, which does not depend on the grouping."""
         code_lists = map(self.warehouse.read, CODE_LISTS.values())
         named = with_place_names(self.warehouse.read(CUSTOMERS.table), *code_lists)
-        self._update_master(CURATED.customer, named.select(*CUSTOMER_COLUMNS), "customer_id")
+        self.update_master(CURATED.customer, named.select(*CUSTOMER_COLUMNS), "customer_id")
 
-    def _sales_facts(self) -> DataFrame:
+    def sales_facts(self) -> DataFrame:
         """Loans that were taken over reach their accounts only through the link table."""
         return linked_facts(read_curated(self.warehouse))
 
@@ -157,7 +153,6 @@ def scheduled_daily_runs(
     feeds = Feeds.open(spark, data_dir)
     warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
     journal = warehouse.table(JOURNAL)
-    load_code_lists(warehouse, feeds)
 
     start = dt.date.fromisoformat(journal.notes().get("next_day", str(first_day)))
     while start <= last_day:

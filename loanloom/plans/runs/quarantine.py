@@ -13,7 +13,7 @@ from loanloom.plans.feeds import CUSTOMERS, LOAN_KEY, LOAN_SYSTEMS, Feeds
 from loanloom.plans.layout import CURATED
 from loanloom.plans.period import RUN_DATE
 from loanloom.plans.runs.daily import DailyRun, published_sales, structured_loans
-from loanloom.plans.sales.monthly import borrower_facts
+from loanloom.plans.sales.facts import borrower_facts
 from loanloom.plans.structured.customers import load_code_lists
 from loanloom.plans.structured.screened import split_loan_rows
 from loanloom.plans.suites import customer_rules, loan_rules
@@ -87,14 +87,14 @@ class QuarantiningRun(DailyRun):
         tables = {s.table: loans.where(F.col("source_system") == s.code) for s in LOAN_SYSTEMS}
         tables[SET_ASIDE_LOANS] = invalid.unionByName(orphans)
         tables |= {CUSTOMERS.table: customers, SET_ASIDE_CUSTOMERS: unusable}
-        self._together(
+        self.together(
             partial(self.warehouse.replace_all, tables),
             partial(load_code_lists, self.warehouse, self.feeds),
         )
 
     def account_for_rows(self) -> str:
         """Check from the stored tables that each row is published, superseded or quarantined."""
-        loans, customers = self._together(self._balance_loans, self._balance_customers)
+        loans, customers = self.together(self._balance_loans, self._balance_customers)
         return f"loan rows: {loans}; customer rows: {customers}"
 
     def _balance_loans(self) -> dict[str, int]:
@@ -115,7 +115,8 @@ class QuarantiningRun(DailyRun):
             "customer_id",
         )
 
-    def _sales_facts(self) -> DataFrame:
+    def sales_facts(self) -> DataFrame:
+        """Each loan counts for the customer that it names itself."""
         loans = structured_loans(self.warehouse)
         return borrower_facts(loans, self.warehouse.read(CURATED.customer))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import or_zero
 from loanloom.operators.loads import load_latest
-from loanloom.plans.feeds import LOAN_SYSTEMS, Feeds, LoanSystem
+from loanloom.plans.feeds import LOAN_SYSTEMS, Feeds, Source
 from loanloom.plans.layout import CURATED
 from loanloom.plans.period import RUN_DATE
 from loanloom.plans.runs.daily import DailyRun, RunStopped, structured_loans
@@ -23,14 +23,15 @@ class LoanBookRun(DailyRun):
 
     def run_structured(self) -> None:
         """Upsert the run's rows into the two loan tables."""
-        self._together(*(partial(self._load_loans, system) for system in LOAN_SYSTEMS))
+        self.together(*(partial(self.load, system) for system in LOAN_SYSTEMS))
 
     def run_curated(self) -> None:
         """Rebuild loans and links, and bring the accounts up to date."""
-        self._together(self._rebuild_loans, self._update_accounts)
+        self.together(self.rebuild_loans, self.update_accounts)
 
-    def _load_loans(self, system: LoanSystem) -> None:
-        load_latest(self.warehouse.table(system.table), self.feeds.rows(system), [system.key])
+    def load(self, source: Source) -> None:
+        """Keep the newer of each loan's stored and delivered records."""
+        load_latest(self.warehouse.table(source.table), self.feeds.rows(source), [source.key])
 
 
 def account_positions(warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ from loanloom.functions.sketches import distinct_sketch
 from loanloom.operators.subtotals import subtotals
 from loanloom.plans.feeds import CUSTOMERS, Feeds
 from loanloom.plans.period import RUN_DATE
-from loanloom.plans.sales.monthly import GROUP, borrower_facts
+from loanloom.plans.sales.facts import GROUP, borrower_facts
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 

@@ -9,9 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.conditions import none_null
-from loanloom.functions.dates import month_start
-from loanloom.functions.money import TOTAL, ratio, total
+from loanloom.functions.money import ratio, total
 from loanloom.operators.history import type2_history
 from loanloom.operators.joins import lookup
 from loanloom.operators.mapping import stamp
@@ -20,90 +18,18 @@ from loanloom.plans.curated.loans import ExposureBasis, exposure
 from loanloom.plans.feeds import CUSTOMERS, Feeds
 from loanloom.plans.layout import CURATED, SALES_VIEW, Curated, continued_warehouse
 from loanloom.plans.period import RUN_TIME
+from loanloom.plans.sales.facts import (
+    GROUP,
+    SEGMENT,
+    linked_facts,
+    owner_facts,
+    segments,
+    with_sales_columns,
+)
 from loanloom.plans.structured.leases import LEASE_FEED, mapped_loans, read_mapping
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
-SEGMENT = ("us_region", "industry")
-GROUP = ("origination_month", *SEGMENT, "loan_product")
-
-
-def segments(customers: DataFrame, *carried: str) -> DataFrame:
-    """Each customer's state and industry. After a join, `customer` is null where none matched."""
-    return customers.select(
-        "customer_id",
-        F.col("customer_id").alias("customer"),
-        F.col("customer_state_cd").alias("us_region"),
-        F.col("customer_industry").alias("industry"),
-        *carried,
-    )
-
-
-def with_sales_columns(loans: DataFrame, amount: str) -> DataFrame:
-    """Add a loan's month, the `amount` column as its exposure, and whether it has one: 1 or 0."""
-    return loans.withColumns(
-        {
-            "origination_month": month_start("origination_date"),
-            "exposure": F.col(amount),
-            "amounts": F.col(amount).isNotNull().cast("long"),
-        }
-    )
-
-
-def borrower_facts(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Facts in which each structured loan counts for the customer that it names itself."""
-    return lookup(with_sales_columns(loans, "loan_amount"), segments(customers), ["customer_id"])
-
-
-def owner_facts(loans: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Facts in which each curated loan counts for the owner of the account that it names."""
-    owners = lookup(accounts, segments(customers), ["customer_id"])
-    return lookup(
-        with_sales_columns(loans, "exposure_amount"),
-        owners.select("account_id", "customer", *SEGMENT),
-        ["account_id"],
-    )
-
-
-def linked_facts(tables: Curated[DataFrame]) -> DataFrame:
-    """Facts in which each loan counts for the owner of every account that it is linked to.
-
-    The tables may repeat keys, and every match counts. The side that is looked up is folded into
-    one row with a number of `copies` first, so its repeats multiply a weight instead of the rows.
-    Spark cannot split a hot key on the optional side of an outer join, so loans meet their links
-    in an inner join, and those without a link are added apart.
-    """
-
-    def folded(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-
-    def follow(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-        joined = lookup(rows, parents.withColumnRenamed("copies", "matches"), [key])
-        copies = F.col("copies") * F.coalesce("matches", F.lit(1))
-        return joined.withColumn("copies", copies).drop("matches")
-
-    customers = folded(segments(tables.customer), "customer_id", "customer", *SEGMENT)
-    owners = follow(folded(tables.account, "account_id", "customer_id"), customers, "customer_id")
-    links = tables.account_loan.where(none_null("loan_id")).select(
-        F.col("loan_id").alias("linked_id"), "account_id", F.lit(1).alias("copies")
-    )
-    loans = tables.loan.groupBy(
-        "loan_id", month_start("origination_date").alias("origination_month"), "loan_product"
-    ).agg(
-        F.sum("exposure_amount").alias("exposure"),
-        F.count("exposure_amount").alias("amounts"),
-        F.max("batch_date").alias("batch_date"),
-    )
-    # No link id is null, so this is plain equality. Spelt thus, it adds no filter to the loans of
-    # the inner join, and both joins share one scan and shuffle of them.
-    same_loan = F.col("loan_id").eqNullSafe(F.col("linked_id"))
-    linked = follow(links, owners, "account_id").join(loans, same_loan)
-    unlinked = loans.join(links.select("linked_id").distinct(), same_loan, "left_anti")
-    copies = F.coalesce("copies", F.lit(1))
-    return linked.unionByName(unlinked, allowMissingColumns=True).withColumns(
-        {"exposure": (F.col("exposure") * copies).cast(TOTAL), "amounts": F.col("amounts") * copies}
-    )
-
 
 def sales_totals(facts: DataFrame) -> DataFrame:
     """The counts and sums of each group. Nulls form groups, so loans without a customer stay."""

@@ -28,7 +28,8 @@ from loanloom.operators.latest import RECORD_ORDER, latest_per_key
 from loanloom.operators.merge import newer_records
 from loanloom.operators.upserts import UpsertTable
 from loanloom.plans.feeds import CUSTOMERS, LOAN_KEY, Feeds
-from loanloom.plans.sales.monthly import GROUP, borrower_facts, sales_totals
+from loanloom.plans.sales.facts import GROUP, borrower_facts
+from loanloom.plans.sales.monthly import sales_totals
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
@@ -75,6 +76,9 @@ _CUSTOMERS = _Records(
     "sales/customer_records", ("customer_id",), ("customer_state_cd", "customer_industry")
 )
 
+# The columns of structured loans and customers that a refresh reads.
+INPUT_COLUMNS = (*_LOANS.keys, *_LOANS.columns, *_CUSTOMERS.columns, *RECORD_ORDER)
+
 
 def _affected_loans(warehouse: Warehouse, refresh: int) -> DataFrame:
     """All records of the loan ids that must be counted again for the distinct counts to be exact.

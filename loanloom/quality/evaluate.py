@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
-from loanloom.functions.conditions import none_null
+from loanloom.functions.conditions import any_of, none_null
 from loanloom.operators.joins import lookup, union_all, without_keys_in
 from loanloom.quality.rules import (
     AcceptedValues,
@@ -145,9 +145,9 @@ def all_failing_rows(
     def labelled(rows: DataFrame, labels: Sequence[Column]) -> DataFrame:
         return rows.select("*", F.inline(F.array(*labels))).where(F.col("test").isNotNull())
 
-    broken = [F.when(rule.is_broken(), label(rule)) for rule in rules if isinstance(rule, RowRule)]
-    parts = [labelled(tables[model], broken)] if broken else []
-    for rule in rules:
-        if isinstance(rule, KeyRule):
-            parts.append(labelled(failing_rows(tables, model, rule), [label(rule)]))
+    key_rules = [rule for rule in rules if isinstance(rule, KeyRule)]
+    parts = [labelled(failing_rows(tables, model, rule), [label(rule)]) for rule in key_rules]
+    if row_rules := [rule for rule in rules if isinstance(rule, RowRule)]:
+        failing = tables[model].where(any_of(rule.is_broken() for rule in row_rules))
+        parts.append(labelled(failing, [F.when(r.is_broken(), label(r)) for r in row_rules]))
     return union_all(parts)

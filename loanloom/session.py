@@ -12,6 +12,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates several times the 100 classes that Spark keeps by default, so the next day's
+    # run or the next batch of a stream would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -5,6 +5,7 @@ an unclosed quote cannot swallow the lines after it. A drop folder holds its fil
 `<feed>/<yyyy-MM-dd>/<name>`.
 """
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -81,20 +82,20 @@ def _all_files(drop_dir: str) -> str:
     return posixpath.join(drop_dir, "*", "????-??-??", "*")
 
 
-def read_drop_folder(spark: SparkSession, drop_dir: str) -> DataFrame:
+def read_drop_folder(spark: SparkSession, drop_dir: str, since: dt.date | None = None) -> DataFrame:
     """Every line of a drop folder, numbered within its file, in the shape of `landed_lines`.
 
     Large files are read in blocks by many tasks. Each block numbers its own lines, and a table
     with one row per block supplies the offsets. `line_id` grows with day, file name and line.
+    The files of days before `since` are left out.
     """
-    lines = materialize(
-        spark.read.text(_all_files(drop_dir)).select(
-            *_file_columns(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
+    texts = spark.read.text(_all_files(drop_dir)).select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
     )
+    wanted = texts.where(F.col("batch_date") >= since) if since else texts
+    lines = materialize(wanted.withColumn("position", F.monotonically_increasing_id()))
     blocks = lines.groupBy("batch_date", "file_name", "block").agg(
         F.min("position").alias("first_position"), F.count("*").alias("lines")
     )

@@ -16,13 +16,14 @@ MAX_FILES_PER_BATCH = 10_000
 _KEPT_BY_HAND = ("country_ref", "country_state_ref")
 
 
-def _table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table."""
-    return files.exists(spark, _table_path(data_dir, name))
+    return files.exists(spark, table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,16 +34,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader, as_csv = spark.read.schema(schema), posixpath.join(data_dir, f"{name}.csv")
     if name in _KEPT_BY_HAND and files.exists(spark, as_csv):
         return reader.csv(as_csv, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    return reader.parquet(_table_path(data_dir, name)).select(schema.names)
+    return reader.parquet(table_path(data_dir, name)).select(schema.names)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream that picks up each of its files once."""
-    path = _table_path(data_dir, name)
+    path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # The file source wants a folder or a pattern, so a single file is named by a pattern.
-        path = _table_path(data_dir, f"{{{name}}}")
+        path = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(INPUT_TABLES[name])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

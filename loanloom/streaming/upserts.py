@@ -11,7 +11,7 @@ from loanloom.operators.upserts import UpsertTable
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, LOAN_SYSTEMS
 from loanloom.plans.sales.monthly import sales_report
-from loanloom.plans.sales.refresh import TOTALS, refresh_sales
+from loanloom.plans.sales.refresh import INPUT_COLUMNS, TOTALS, refresh_sales
 from loanloom.sources.raw import MAX_FILES_PER_BATCH
 from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming.runner import catch_up, stream_feeds
@@ -87,7 +87,7 @@ def stream_monthly_sales(
     feeds = stream_feeds(spark, data_dir, files_per_batch)
     is_loan = F.col("source_system").isNotNull()
     catch_up(
-        union_all([feeds.loan_rows(), feeds.rows(CUSTOMERS)], pad=True),
+        union_all([feeds.loan_rows(), feeds.rows(CUSTOMERS)], pad=True).select(*INPUT_COLUMNS),
         warehouse.table(TOTALS),
         lambda batch, _: refresh_sales(warehouse, batch.where(is_loan), batch.where(~is_loan)),
     )

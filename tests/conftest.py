@@ -16,6 +16,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # On tables this small, the JVM's optimizing compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = start_session("loanloom tests", settings)
     session.sparkContext.setLogLevel("ERROR")

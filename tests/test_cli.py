@@ -8,13 +8,15 @@ from loanloom.cli import EXIT_BLOCKED, build_parser, main
 
 
 def test_options_are_typed_like_the_parameters_of_the_job():
-    parse = build_parser().parse_args
-    options = parse("daily_warehouse_run data --run-date 2025-02-03 --layer views --blocking".split())
-    assert (options.run_date, options.layer, options.blocking) == (dt.date(2025, 2, 3), "views", True)
-    options = parse("daily_run_gated data --run-dates 2025-01-01 2025-01-02".split())
-    assert options.run_dates == [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+    def parse(command: str):
+        return build_parser().parse_args(command.split())
+
+    run = parse("daily_warehouse_run data --run-date 2025-02-03 --layer views --blocking")
+    assert (run.run_date, run.layer, run.blocking) == (dt.date(2025, 2, 3), "views", True)
+    gated = parse("daily_run_gated data --run-dates 2025-01-01 2025-01-02")
+    assert gated.run_dates == [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
     with pytest.raises(SystemExit):
-        parse("build_loan_table data --basis drawn".split())
+        parse("build_loan_table data --basis drawn")
 
 
 def test_a_result_is_written_where_asked(spark, small_dir, tmp_path):

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.plans.landing.csv_files import audit_landed_files, read_term_loan_csv
+from loanloom.plans.landing.raw_feeds import land_csv_files
+from loanloom.plans.structured.loans import load_term_loans
 from loanloom.sources.csv_export import export_layers, export_table, read_export
 from loanloom.sources.csv_lines import parse_lines, read_drop_folder
 from loanloom.sources.literal import literal_rows
 from loanloom.sources.raw import read_table
 from loanloom.streaming.appends import REJECTED_LINES, stream_csv_ingest
-from tests.support import bag, day
+from tests.support import bag, day, evening
 
 HEADER = (
     "loan_id,account_id,customer_id,origination_date,loan_product,loan_amount,interest_rate,"
@@ -86,8 +88,8 @@ def test_an_unclosed_quote_in_a_file_costs_only_its_line(spark, warehouse, empty
     read_term_loan_csv(spark, empty_dir, warehouse.folder, str(drops))
     typed = warehouse.read("landing/term_loans").select("account_id", "customer_id", "loan_amount")
     assert bag(typed) == bag([("ACC-001", 'CUST,"1"', Decimal("10.01"))])
-    rejected = warehouse.read("quarantine/term_loans_lines")
-    assert bag(rejected.select("file_name", "line_no", "raw_line")) == bag([(name, 2, UNCLOSED_QUOTE)])
+    (rejected,) = warehouse.read("quarantine/term_loans_lines").collect()
+    assert (rejected.file_name, rejected.line_no, rejected.raw_line) == (name, 2, UNCLOSED_QUOTE)
     audit = audit_landed_files(spark, empty_dir, str(drops))
     assert bag(audit) == bag([("term_loans", name, "equivalent", 2, 1, 0)])
 
@@ -104,6 +106,29 @@ def test_a_stream_takes_each_dropped_file_once(spark, warehouse, empty_dir, tmp_
     assert warehouse.read(REJECTED_LINES).first().raw_line == UNCLOSED_QUOTE
 
 
+def test_dropped_files_become_a_feed_once_each(spark, warehouse, empty_dir, tmp_path):
+    drops, feeds = tmp_path / "drops", str(tmp_path / "feeds")
+    skipped, first, broken, second = (f"term_loans/{day(n)}/a.csv" for n in (1, 2, 3, 4))
+
+    def land(on: int):
+        return land_csv_files(spark, empty_dir, feeds, str(drops), day(2), evening(on))
+
+    drop_file(drops, skipped, HEADER, GOOD_LINE)
+    drop_file(drops, first, HEADER, GOOD_LINE, UNCLOSED_QUOTE, GOOD_LINE.replace("0001", "0003"))
+    drop_file(drops, broken, HEADER, UNCLOSED_QUOTE)
+    land(on=3)
+    load_term_loans(spark, feeds, warehouse.folder)
+    drop_file(drops, second, HEADER, GOOD_LINE.replace("10.005", "20"))
+    per_file = land(on=4).select("file_name", "landed_rows", "rejected_rows")
+    assert bag(per_file) == bag([(first, 2, 1), (broken, 0, 1), (second, 1, 0)])
+
+    records = read_table(spark, feeds, "term_loan_feed").orderBy("record_id").collect()
+    assert len({row.record_id for row in records}) == 3
+    assert [row.ingestion_ts for row in records] == [evening(3), evening(3), evening(4)]
+    loans = load_term_loans(spark, feeds, warehouse.folder).select("loan_id", "loan_amount")
+    assert bag(loans) == bag([("L-A-0001", 20), ("L-A-0003", Decimal("10.01"))])
+
+
 def test_any_text_survives_an_export(spark, tmp_path):
     texts = ["".join(t) for n in range(4) for t in itertools.product('a", \n\r\\#\t\0é', repeat=n)]
     rows = literal_rows(spark, [(text, text) for text in [*texts, None]], "a string, b string")
@@ -128,9 +153,11 @@ def test_an_export_replaces_the_one_before_unless_it_fails(spark, tmp_path):
     layers = {"layer": ["good", "bad"]}
     export_layers(spark, layers, lambda name: spark.range(3), str(tmp_path))
     failing = spark.range(1).select(F.raise_error("no more").cast("long").alias("id"))
-    report = export_layers(spark, layers, {"good": spark.range(2), "bad": failing}.get, str(tmp_path))
-
-    outcomes = report.select("table_name", "status", "row_count", F.contains("error", F.lit("no more")))
-    assert bag(outcomes) == bag([("good", "exported", 2, None), ("bad", "failed", None, True)])
-    counts = [read_export(spark, f"{tmp_path}/layer/{n}", failing.schema).count() for n in layers["layer"]]
-    assert counts == [2, 3]
+    tables = {"good": spark.range(2), "bad": failing}
+    good, bad = export_layers(spark, layers, tables.get, str(tmp_path)).collect()
+
+    assert (good.status, good.row_count, good.error) == ("exported", 2, None)
+    assert (bad.status, bad.row_count) == ("failed", None)
+    assert "no more" in bad.error
+    exports = (read_export(spark, f"{tmp_path}/layer/{name}", failing.schema) for name in tables)
+    assert [rows.count() for rows in exports] == [2, 3]

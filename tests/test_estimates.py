@@ -63,7 +63,8 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
     assert len(rows) == len(groups)
     for row in rows:
         amounts = groups[row[:2]]
-        assert (row.loans, row.min_amount, row.max_amount) == (len(amounts), amounts[0], amounts[-1])
+        assert row.loans == len(amounts)
+        assert (row.min_amount, row.max_amount) == (amounts[0], amounts[-1])
         for share, amount in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             assert amount in amounts
             assert bisect.bisect_left(amounts, amount) <= (share + 0.002) * row.loans + 1
@@ -105,7 +106,10 @@ def test_held_out_industries_are_not_learnt_from(spark, tmp_path):
         5: ("Yew APPS", "Mining", "Software"),
         10: (None, "Mining", "Farming"),
     }
-    feed = [customer(n, company_name=name, sector=sector) for n, (name, sector, _) in customers.items()]
+    feed = [
+        customer(number, company_name=name, sector=sector)
+        for number, (name, sector, _) in customers.items()
+    ]
     rows = learn_missing_industry(spark, write_tables(tmp_path, customer_feed=feed))
     assert bag(rows.drop("split")) == bag((f"CUST-{n:03d}", *c[1:]) for n, c in customers.items())
 

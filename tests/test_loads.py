@@ -1,13 +1,18 @@
 """The load disciplines: watermark, merge, insert-only and snapshot."""
 
 import itertools
-from decimal import Decimal
 from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
 
-from loanloom.operators.loads import insert_into, load_past_watermark, merge_into
+from loanloom.operators.latest import latest_per_key
+from loanloom.operators.loads import (
+    insert_into,
+    load_past_watermark,
+    load_unseen_deliveries,
+    merge_into,
+)
 from loanloom.operators.merge import RepeatedKeyError
 from loanloom.plans.curated.accounts import insert_new_accounts, merge_accounts
 from loanloom.plans.curated.customers import insert_new_customers
@@ -63,8 +68,9 @@ def test_catching_up_in_steps_equals_loading_one_by_one(table, feed, seed):
 def test_late_and_resent_rows_are_dropped_and_counted(table, feed):
     first = [term_loan(1, on=2), term_loan(2, on=2)]
     assert load_past_watermark(table, feed(*first), KEY) == (None, 2, 0)
-    late = [term_loan(3, on=1, ingestion_ts=evening(3)), term_loan(1, on=2, ingestion_ts=evening(4))]
-    report = load_past_watermark(table, feed(*first, *late, term_loan(2, on=5)), KEY)
+    late = term_loan(3, on=1, ingestion_ts=evening(3))
+    resent = term_loan(1, on=2, ingestion_ts=evening(4))
+    report = load_past_watermark(table, feed(*first, late, resent, term_loan(2, on=5)), KEY)
     assert report == (day(2), 1, 2)
     assert table.notes() == {"accepted_rows": 1, "late_rows": 2}
     loans = table.read().select("loan_id", "ingestion_ts")
@@ -78,6 +84,18 @@ def test_an_empty_table_has_no_watermark(table, feed, load_if_empty, rows):
     assert table.read().count() == rows
 
 
+@pytest.mark.parametrize(("column", "limit"), [("ingestion_ts", evening), ("batch_date", day)])
+def test_loading_only_unseen_deliveries_equals_reading_all(table, feed, column, limit):
+    rows = awkward_tables(seed=2)["term_loan_feed"]
+    for number in (20, 90, 160, 300):
+        delivered = feed(*(row for row in rows if row[column] < limit(number)))
+        load_unseen_deliveries(table, delivered, KEY)
+        assert bag(table.read()) == bag(latest_per_key(delivered, KEY))
+    version = table.version()
+    load_unseen_deliveries(table, delivered, KEY)
+    assert table.version() == version
+
+
 def test_loads_continue_after_a_full_refresh(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path, term_loan_feed=[term_loan(1), term_loan(2)])
     full_refresh_structured_loans(spark, data_dir, warehouse.folder, day(3), evening(3))
@@ -136,7 +154,8 @@ def test_a_resent_day_replaces_only_its_own_files(spark, warehouse, tmp_path):
 
     data_dir = write_tables(tmp_path, facility_feed=[facility(n, on=n) for n in (1, 3, 3)])
     before = stored_files()
-    add_file(data_dir, "facility_feed", [facility(9, on=n, ingestion_ts=evening(5)) for n in (2, 3)])
+    late_and_resent = [facility(9, on=n, ingestion_ts=evening(5)) for n in (2, 3)]
+    add_file(data_dir, "facility_feed", late_and_resent)
     after = stored_files()
     assert before & after == {path for path in before if f"batch_date={day(1)}" in path} != set()
     assert stored_files() == after

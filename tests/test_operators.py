@@ -41,10 +41,13 @@ def test_walking_sliced_groups_equals_one_pass_in_order(spark, configure, tasks)
     configure({"spark.sql.shuffle.partitions": tasks})
     rng = random.Random(0)
     keys = ["hot"] * 30 + ["warm"] * 10 + [f"cold {n}" for n in range(50)]
-    rows = [(rng.choice(keys), rng.choice([None, 1, 1, 2]), n, rng.randint(-5, 9)) for n in range(900)]
+    rows = [
+        (rng.choice(keys), rng.choice([None, 1, 1, 2]), number, rng.randint(-5, 9))
+        for number in range(900)
+    ]
 
-    expected = []
-    for _, group in itertools.groupby(sorted(rows, key=lambda r: (r[0], r[1] or 0)), lambda r: r[0]):
+    expected, in_order = [], sorted(rows, key=lambda row: (row[0], row[1] or 0))
+    for _, group in itertools.groupby(in_order, lambda row: row[0]):
         total, previous = 0, None
         for number, row in enumerate(group, start=1):
             total += row[3]
@@ -96,7 +99,11 @@ def test_every_single_edit_is_linked_and_no_double_edit(spark):
                 pairs += [(text, edited), (text, twice)]
     pairs = [pair for pair in pairs if all(pair)]
 
-    texts = [(f"{n}{side}", n, text) for n, pair in enumerate(pairs) for side, text in zip("ab", pair)]
+    texts = [
+        (f"{number}{side}", number, text)
+        for number, pair in enumerate(pairs)
+        for side, text in zip("ab", pair)
+    ]
     rows = literal_rows(spark, texts, "node string, block int, text string")
     links = one_edit_links(rows, "node", "text", ["block"]).where("left != right").distinct()
     assert bag(links) == bag((f"{n}a", f"{n}b") for n, p in enumerate(pairs) if within_one_edit(*p))
@@ -111,7 +118,8 @@ def test_duplicate_customers_equal_comparing_all_pairs(spark, request, folder):
     matches = [
         (a["cust_code"], b["cust_code"])
         for a, b in itertools.combinations([row for row in customers if row["name"]], 2)
-        if (a["nation"], a["st"]) == (b["nation"], b["st"]) and within_one_edit(a["name"], b["name"])
+        if (a["nation"], a["st"]) == (b["nation"], b["st"])
+        and within_one_edit(a["name"], b["name"])
     ]
     sets = connected_sets([row["cust_code"] for row in customers], matches)
     assert matches

@@ -47,15 +47,20 @@ def test_only_well_formed_values_that_fit_are_parsed(spark, configure, data_type
 def test_a_mapping_with_a_misspelt_column_is_refused(spark):
     with pytest.raises(ValueError, match="loan_idd"):
         ColumnMapping(STRUCTURED_LOAN, renames={"contract_no": "loan_idd"})
+    mapping = ColumnMapping(STRUCTURED_LOAN, renames={"number": "loan_id"})
     with pytest.raises(ValueError, match="number"):
-        conform(frame(spark, "lease_feed", []), ColumnMapping(STRUCTURED_LOAN, {"number": "loan_id"}))
+        conform(frame(spark, "lease_feed", []), mapping)
 
 
 def test_a_system_is_onboarded_by_its_mapping_file(spark, tmp_path):
     lease = {"record_id": 1, "batch_date": day(1), "ingestion_ts": evening(1)}
     lease |= {"acct_ref": "K-1", "start_dt": "31.12.2024", "financed": "about 5"}
     mapping = {
-        "renames": {"acct_ref": "loan_id", "start_dt": "origination_date", "financed": "loan_amount"},
+        "renames": {
+            "acct_ref": "loan_id",
+            "start_dt": "origination_date",
+            "financed": "loan_amount",
+        },
         "constants": {"source_system": "D"},
         "date_layout": "dd.MM.yyyy",
     }

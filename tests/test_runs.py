@@ -10,11 +10,32 @@ from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
 from loanloom.plain_sql import plain_sql
+from loanloom.plans.audits.declared import (
+    dq_curated_tables,
+    dq_structured_customers,
+    dq_structured_loans,
+)
+from loanloom.plans.audits.reconciliation import (
+    orphan_references,
+    reconcile_account_owners,
+    reconcile_accounts,
+    reconcile_customers,
+    reconcile_link_dates,
+    reconcile_link_exposure,
+    reconcile_links,
+    reconcile_loans,
+)
 from loanloom.plans.feeds import SOURCES, TERM_LOANS, Feeds
-from loanloom.plans.layout import CODE_LISTS, CURATED, PUBLISHED_SALES, results_table
+from loanloom.plans.layout import (
+    CODE_LISTS,
+    CURATED,
+    PUBLISHED_SALES,
+    publish_tables,
+    results_table,
+)
 from loanloom.plans.period import RUN_DATE
 from loanloom.plans.runs.daily import LAYER_STAGES, daily_warehouse_run
-from loanloom.plans.runs.exports import EXPORT_REPORT, csv_rebuild_and_export
+from loanloom.plans.runs.exports import EXPORT_REPORT, csv_rebuild_and_export, export_layers_csv
 from loanloom.plans.runs.gated import daily_run_gated
 from loanloom.plans.runs.log import read_run_log
 from loanloom.plans.runs.operation import scheduled_daily_runs
@@ -81,7 +102,11 @@ def test_a_blocked_run_leaves_the_last_published_sales(spark, warehouse, clean_d
     run = partial(daily_warehouse_run, spark, clean_dir, warehouse.folder, blocking=True)
     sales = run(day(1), skip_later_days=True, basis="utilized")
     assert bag(sales.select("industry", "loan_product", "loan_count", "total_exposure")) == bag(
-        [("Farming", "TERM_LOAN", 1, 1000), (None, "TERM_LOAN", 1, 1000), ("Farming", "REVOLVER", 2, 400)]
+        [
+            ("Farming", "TERM_LOAN", 1, 1000),
+            (None, "TERM_LOAN", 1, 1000),
+            ("Farming", "REVOLVER", 2, 400),
+        ]
     )
     with pytest.raises(GateBlocked, match="customer_id relationships"):
         run(day(2))
@@ -90,12 +115,51 @@ def test_a_blocked_run_leaves_the_last_published_sales(spark, warehouse, clean_d
 
 def test_insert_only_masters_keep_the_first_owner(spark, warehouse, clean_dir):
     daily_warehouse_run(spark, clean_dir, warehouse.folder, day(1), insert_only=True)
-    add_file(clean_dir, "term_loan_feed", [term_loan(n, on=2, customer_id="CUST-001") for n in (2, 5)])
+    moved_and_new = [term_loan(n, on=2, customer_id="CUST-001") for n in (2, 5)]
+    add_file(clean_dir, "term_loan_feed", moved_and_new)
     daily_warehouse_run(spark, clean_dir, warehouse.folder, day(2), insert_only=True)
     owners = dict(warehouse.read(CURATED.account).select("account_id", "customer_id").collect())
     assert owners == {"ACC-001": "CUST-001", "ACC-002": "CUST-002", "ACC-005": "CUST-001"}
 
 
+def test_a_full_refresh_takes_late_rows_and_forgets_the_stored_ones(spark, warehouse, clean_dir):
+    run = partial(daily_warehouse_run, spark, clean_dir, warehouse.folder, day(1))
+    moved = term_loan(2, account_id="ACC-007", ingestion_ts=evening(2))
+    add_file(clean_dir, "term_loan_feed", [moved])
+    for full_refresh, account in ((False, "ACC-002"), (True, "ACC-007")):
+        run(full_refresh=full_refresh)
+        accounts = warehouse.read(CURATED.account).select("account_id")
+        assert bag(accounts) == bag([("ACC-001",), (account,)])
+
+
+def test_audits_exports_and_sql_see_the_tables_of_a_run(spark, warehouse, clean_dir):
+    daily_warehouse_run(spark, clean_dir, warehouse.folder, day(1), blocking=True)
+    for reconcile in (
+        orphan_references,
+        reconcile_account_owners,
+        reconcile_accounts,
+        reconcile_customers,
+        reconcile_link_dates,
+        reconcile_link_exposure,
+        reconcile_links,
+        reconcile_loans,
+    ):
+        assert reconcile(spark, clean_dir, warehouse.folder).isEmpty()
+    exports = export_layers_csv(spark, clean_dir, warehouse.folder)
+    assert bag(exports.select("status")) == {("exported",): len(ALL_TABLES)}
+
+    publish_tables(warehouse)
+    repeated = {name: warehouse.read(name).limit(1) for name in (*STRUCTURED, CURATED.loan)}
+    for name, row in repeated.items():
+        warehouse.table(name).append(row)
+    assert spark.sql("SELECT count(*) FROM curated_loan").first()[0] == 5
+    for job, errors in {dq_structured_loans: 2, dq_structured_customers: 1}.items():
+        failed = job(spark, clean_dir, warehouse.folder, day(1)).where("status = 'error'")
+        assert bag(failed.select("test")) == {("unique",): errors}
+    failed = dq_curated_tables(spark, clean_dir, warehouse.folder, day(1)).where("status = 'error'")
+    assert bag(failed.select("model", "test")) == bag([(CURATED.loan, "unique")])
+
+
 def test_each_gate_stops_the_stages_behind_it(spark, warehouse, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",
@@ -124,7 +188,8 @@ def test_a_restart_neither_loses_nor_repeats_a_batch(spark, warehouse, awkward_d
     assert_matches_sql(accounts, plain_sql(daily_run_restart), awkward_dir)
     assert warehouse.table(TERM_LOANS.table).version() == 2
     log = log_of(warehouse, RUN_DATE)
-    assert [e.status for e in log if e.stage == "run"] == ["started", "failed", "started", "success"]
+    of_the_run = [entry.status for entry in log if entry.stage == "run"]
+    assert of_the_run == ["started", "failed", "started", "success"]
     assert [e.status for e in log if e.stage == stage] == ["failed", "success"]
 
 
@@ -196,7 +261,9 @@ def test_operating_day_by_day_equals_one_commit_of_all_days(spark, clean_dir):
 
 
 def test_a_blocked_commit_publishes_no_sales_but_keeps_the_journal(spark, warehouse, small_dir):
-    journal = scheduled_daily_runs(spark, small_dir, warehouse.folder, days_per_commit=181, tolerance=0)
+    journal = scheduled_daily_runs(
+        spark, small_dir, warehouse.folder, days_per_commit=181, tolerance=0
+    )
     assert bag(journal.select("sales_published").distinct()) == bag([(False,)])
     assert PUBLISHED_SALES not in written(warehouse)
     feeds = Feeds.open(spark, small_dir)

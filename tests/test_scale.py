@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.joins import broadcast_if_small, lookup
 from loanloom.operators.latest import latest_per_key
+from loanloom.operators.merge import merge_upsert
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, Feeds
-from loanloom.plans.layout import Curated
-from loanloom.plans.sales.monthly import linked_facts, sales_totals
+from loanloom.plans.layout import PRIOR, Curated
+from loanloom.plans.sales.facts import linked_facts
+from loanloom.plans.sales.monthly import sales_totals
 from loanloom.plans.sales.refresh import refresh_sales
+from loanloom.sources.scratch import materialize
 from loanloom.streaming.upserts import facility_table
 from tests.support import day, plan_of
 
+KEY = ["loan_id"]
+
+# Spark judges skew by compressed bytes, in which a hot key among far fewer rows does not stand out.
+ROWS = 150_000
+HOT_ROWS = ROWS // 3
+
 
 @pytest.fixture
 def like_a_cluster(configure):
@@ -32,11 +41,23 @@ def like_a_cluster(configure):
 def ids_with_a_hot_one(spark, name: str) -> DataFrame:
     number = F.col("id")
     hot_or_own = F.when(number % 3 == 0, 0).otherwise(number).cast("string")
-    return spark.range(30_000, numPartitions=8).withColumn(name, hot_or_own)
+    return spark.range(ROWS, numPartitions=8).withColumn(name, hot_or_own)
+
+
+def rows_of_every_table(spark) -> DataFrame:
+    """Rows with the columns of all curated tables, each with a loan, account and customer."""
+    return spark.range(ROWS, numPartitions=8).withColumns(
+        {
+            **dict.fromkeys(["loan_id", "account_id", "customer_id"], F.col("id").cast("string")),
+            **dict.fromkeys(["loan_product", "customer_state_cd", "customer_industry"], F.lit("x")),
+            **dict.fromkeys(["origination_date", "batch_date"], F.lit(day(1))),
+            "exposure_amount": F.lit(1),
+        }
+    )
 
 
 def executed_plan(rows: DataFrame) -> str:
-    rows.collect()
+    rows.toArrow()
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
@@ -47,24 +68,39 @@ def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark, like_a_cluster)
 
 @pytest.mark.parametrize(("hot", "even"), [("loan_id", "account_id"), ("account_id", "loan_id")])
 def test_a_hot_key_among_the_links_is_split(spark, like_a_cluster, hot, even):
-    own_id = F.col("id").cast("string")
-    rows = spark.range(30_000, numPartitions=8).withColumns(
-        {
-            **dict.fromkeys(["loan_id", "account_id", "customer_id"], own_id),
-            **dict.fromkeys(["loan_product", "customer_state_cd", "customer_industry"], F.lit("x")),
-            **dict.fromkeys(["origination_date", "batch_date"], F.lit(day(1))),
-            "exposure_amount": F.col("id"),
-        }
-    )
-    links = ids_with_a_hot_one(spark, hot).withColumn(even, own_id)
+    rows = rows_of_every_table(spark)
+    links = ids_with_a_hot_one(spark, hot).withColumn(even, F.col("id").cast("string"))
     totals = sales_totals(linked_facts(Curated(rows, links, rows, rows)))
     split_joins = re.findall(r"skew=true.*", executed_plan(totals))
     assert [hot in join for join in split_joins] == [True]
-    assert totals.agg(F.sum("loan_count")).first()[0] == 30_000
+    assert totals.agg(F.sum("loan_count")).first()[0] == ROWS
+
+
+def test_the_loans_and_owners_of_a_hot_account_are_not_paired(spark, like_a_cluster):
+    own_ids = dict.fromkeys(["loan_id", "customer_id"], F.col("id").cast("string"))
+    rows, hot = rows_of_every_table(spark), ids_with_a_hot_one(spark, "account_id")
+    facts = linked_facts(Curated(rows, hot.withColumns(own_ids), hot.withColumns(own_ids), rows))
+    assert facts.count() == ROWS + HOT_ROWS
+    (totals,) = sales_totals(facts).collect()
+    assert (totals.loan_count, totals.unique_customers) == (ROWS, ROWS)
+    assert totals.exposure == totals.amounts == ROWS - HOT_ROWS + HOT_ROWS**2
+
+
+def test_without_crowded_accounts_the_view_reads_the_accounts_once(spark, small_dir):
+    tables = Curated(*map(Feeds.open(spark, small_dir).table, PRIOR))
+    scans = re.findall(r"FileScan parquet \[(\w+)#\d+,(\w+)", plan_of(linked_facts(tables)))
+    assert scans.count(("account_id", "customer_id")) == 1
+
+
+def test_a_merge_splits_a_hot_key_and_shuffles_its_source_once(spark, like_a_cluster):
+    source = materialize(rows_of_every_table(spark).select("loan_id", "id"))
+    plan = executed_plan(merge_upsert(ids_with_a_hot_one(spark, "loan_id"), source, KEY, ["id"]))
+    assert "skew=true" in plan
+    assert "ReusedExchange" in plan
 
 
 def test_the_latest_record_is_chosen_before_the_shuffle_too(spark, small_dir):
-    latest = latest_per_key(Feeds.open(spark, small_dir).rows(FACILITIES), ["loan_id"])
+    latest = latest_per_key(Feeds.open(spark, small_dir).rows(FACILITIES), KEY)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(latest))
 
 
