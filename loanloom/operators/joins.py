@@ -35,7 +35,9 @@ def lookup(facts: DataFrame, index: DataFrame, keys: Sequence[str], how: str = "
     in one task. Joining on one bit of the key's hash as well gives the join its own shuffles, and
     adds next to nothing to them. Spark still broadcasts the index when it is small.
     """
-    key_bit = {"_key_bit": F.hash(*keys) > 0}
+    # Equal values of different types have different hashes, so such keys have no say in the bit.
+    alike = [name for name, _ in sorted(set(facts.dtypes) & set(index.dtypes)) if name in keys]
+    key_bit = {"_key_bit": F.hash(F.lit(0), *alike) > 0}
     joined = facts.withColumns(key_bit).join(index.withColumns(key_bit), [*keys, *key_bit], how)
     return joined.drop(*key_bit)
 

@@ -8,6 +8,7 @@ that the gate is not passed and a warning is logged; with `blocking`, `GateBlock
 """
 
 import datetime as dt
+import posixpath
 from collections.abc import Mapping
 from functools import partial
 
@@ -168,7 +169,7 @@ def dq_failing_rows(
     """
     warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
     tables, suite = {name: warehouse.read(name) for name in CURATED}, curated_suite(run_date)
-    stores = {name: results_table(f"failing_rows/{name}") for name in CURATED}
+    stores = {name: f"failing_rows/{posixpath.basename(name)}" for name in CURATED}
     warehouse.replace_all({stores[n]: all_failing_rows(tables, n, suite[n]) for n in CURATED})
     named = union_all(
         warehouse.read(stores[name]).select(

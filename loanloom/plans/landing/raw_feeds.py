@@ -84,6 +84,6 @@ def land_csv_files(
     spares looking at older days. Returns the rows landed and rejected of each file.
     """
     lines = landed_lines(spark, data_dir, drop_dir, since)
-    feed_dir = feed_dir or fresh_folder(spark, "feeds")
+    feed_dir = feed_dir or fresh_folder(spark, "feed")
     landings = [partial(land_source, lines, source, feed_dir, landed_at) for source in SOURCES]
     return union_all(run_together(spark, landings))

@@ -1,6 +1,5 @@
 """The names of the warehouse's shared tables, and the opening of a warehouse."""
 
-from itertools import chain
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +66,6 @@ def reported_names(warehouse: Warehouse) -> Curated[str]:
 
 
 def publish_tables(warehouse: Warehouse) -> None:
-    """Make the written tables of all layers available to SQL: `curated/loan` as `curated_loan`."""
-    for name in chain(*LAYERS.values()):
-        if warehouse.table(name).version():
-            warehouse.publish_view(name.replace("/", "_"), [name], lambda rows: rows)
+    """Make every written table available to the session's SQL: `curated/loan` as `curated_loan`."""
+    for table in warehouse.tables():
+        warehouse.publish_view(table.name.replace("/", "_"), [table.name], lambda rows: rows)

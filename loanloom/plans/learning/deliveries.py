@@ -1,4 +1,4 @@
-"""Noticing unusual deliveries, such as half a file or amounts sent in cents.
+"""Noticing unusual deliveries, such as half a file, amounts in cents or one with extra zeros.
 
 Each delivery is reduced to a few metrics. What is normal for a metric is the median of the feed's
 preceding deliveries, and its usual spread is the median deviation from that. Medians keep the
@@ -25,17 +25,24 @@ _MAD_TO_SIGMA = 1.4826
 
 # Each metric with the least spread that is assumed for it. Volume and amounts are logarithms, so
 # 0.05 stands for 5 %.
-_LEAST_SPREAD = {"log_rows": 0.05, "log_amount": 0.05, "log_drawn": 0.05, "null_rate": 0.01}
+_LEAST_SPREAD = {
+    "log_rows": 0.05,
+    "log_amount": 0.05,
+    "log_drawn": 0.05,
+    "log_largest": 0.25,
+    "null_rate": 0.01,
+}
 
 
 def delivery_metrics(feeds: Feeds, source: Source) -> DataFrame:
     """One row per delivery with its metrics and whether it `passed_tests`."""
     sent = [source.mapping.renames.get(name, name) for name in source.fields.names]
-    means = {"null_rate": (~none_null(*sent)).cast("double")}
+    means, peaks = {"null_rate": (~none_null(*sent)).cast("double")}, {}
     if isinstance(source, LoanSystem):
         means.update(log_amount=F.log("loan_amount"), log_drawn=F.log(drawn_amount()))
+        peaks.update(log_largest=F.log("loan_amount"))
     rules = structured_suite()[source.table]
-    return screen_deliveries(feeds.rows(source), rules, source.key, means).withColumns(
+    return screen_deliveries(feeds.rows(source), rules, source.key, means, peaks).withColumns(
         {
             "feed": F.lit(source.feed),
             "passed_tests": F.col("bad_rows") + F.col("repeated_ids") == 0,

@@ -1,10 +1,11 @@
 """Operating the warehouse day after day, starting from the tables that were taken over.
 
 Each day's run looks at what has landed since the run before. A delivery is dropped as `late` if
-its day is not past the feed's watermark, and `held` if it fails the structured tests; held rows
-never reach a table and do not move the watermark, so a corrected resend gets through. What is
-`published` replaces loans by id and is merged into accounts and customers. The curated tests then
-decide whether new monthly sales are published.
+its day is not past the feed's watermark; only the newest customer file may be sent again. It is
+`held` if it fails the structured tests; held rows never reach a table and do not move the
+watermark, so a corrected resend gets through. What is `published` replaces loans by id and is
+merged into accounts and customers. The curated tests then decide whether new monthly sales are
+published.
 
 Verdicts depend only on earlier verdicts, and the merges give the same tables in any grouping. So
 several days can share one commit, which spares rewriting every table for every day of a backlog.
@@ -67,11 +68,9 @@ class OperatingRun(DailyRun):
         if journal is not None:
             earlier = journal.where(F.col("status") == _PUBLISHED).select("feed", *DELIVERY)
             screened = union_all([screened, earlier.withColumn("passed", F.lit(True))], pad=True)
-        status = (
-            F.when(F.col("batch_date") <= F.col("watermark"), "late")
-            .when(F.col("passed"), _PUBLISHED)
-            .otherwise("held")
-        )
+        day, watermark = F.col("batch_date"), F.col("watermark")
+        is_late = (day < watermark) | ((day == watermark) & (F.col("feed") != CUSTOMERS.feed))
+        status = F.when(is_late, "late").when(F.col("passed"), _PUBLISHED).otherwise("held")
         landed = (
             screened.withColumn("watermark", watermark_before(counted="passed"))
             .where(F.col("run_date").isNotNull())

@@ -19,6 +19,7 @@ from loanloom.plans.feeds import CUSTOMERS, Feeds
 from loanloom.plans.layout import CURATED, SALES_VIEW, Curated, continued_warehouse
 from loanloom.plans.period import RUN_TIME
 from loanloom.plans.sales.facts import (
+    BUNDLED_LOANS,
     GROUP,
     SEGMENT,
     linked_facts,
@@ -33,8 +34,11 @@ from loanloom.sources.warehouse import Warehouse
 
 def sales_totals(facts: DataFrame) -> DataFrame:
     """The counts and sums of each group. Nulls form groups, so loans without a customer stay."""
+    loan_count = F.count_distinct("loan_id")
+    if BUNDLED_LOANS in facts.columns:
+        loan_count += F.coalesce(F.sum(BUNDLED_LOANS), F.lit(0))
     return facts.groupBy(*GROUP).agg(
-        F.count_distinct("loan_id").alias("loan_count"),
+        loan_count.alias("loan_count"),
         total("exposure").alias("exposure"),
         F.sum("amounts").alias("amounts"),
         F.count_distinct("customer").alias("unique_customers"),

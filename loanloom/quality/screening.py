@@ -30,23 +30,30 @@ def split_by_rules(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, D
 
 
 def screen_deliveries(
-    feed: DataFrame, rules: Sequence[Rule], key: str, means: Mapping[str, Column] | None = None
+    feed: DataFrame,
+    rules: Sequence[Rule],
+    key: str,
+    means: Mapping[str, Column] | None = None,
+    peaks: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per delivery with its `row_count`, `bad_rows`, `repeated_ids` and any `means`.
+    """One row per delivery with its `row_count`, `bad_rows` and `repeated_ids`.
 
+    `means` and `peaks` name further columns, for the mean and the greatest value of an expression.
     Rows are grouped by key before they are grouped by delivery, so a large delivery is spread
     over all tasks.
     """
-    means = means or {}
+    means, peaks = means or {}, peaks or {}
     per_key = feed.groupBy(*DELIVERY, key).agg(
         F.count("*").alias("rows"),
         F.count_if(breaks_any(rules)).alias("bad"),
         *(F.sum(value).alias(f"{name}_sum") for name, value in means.items()),
         *(F.count(value).alias(f"{name}_count") for name, value in means.items()),
+        *(F.max(value).alias(name) for name, value in peaks.items()),
     )
     return per_key.groupBy(*DELIVERY).agg(
         F.sum("rows").alias("row_count"),
         F.sum("bad").alias("bad_rows"),
         F.count_if(none_null(key) & (F.col("rows") > 1)).alias("repeated_ids"),
         *(F.try_divide(F.sum(f"{n}_sum"), F.sum(f"{n}_count")).alias(n) for n in means),
+        *(F.max(name).alias(name) for name in peaks),
     )

@@ -5,6 +5,7 @@ PySpark has no public file API, so this is the one module that talks to Hadoop's
 
 import posixpath
 import uuid
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +27,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names of the files and folders that match a glob pattern."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """The sorted paths, without scheme and host, of the files and folders that match a glob."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    matches = file_system.globStatus(location) or ()
+    return [PurePosixPath(status.getPath().toUri().getPath()) for status in matches]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

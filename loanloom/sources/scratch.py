@@ -1,5 +1,6 @@
 """Working folders in the shared location that the cluster names in `spark.checkpoint.dir`."""
 
+import logging
 import posixpath
 import tempfile
 import uuid
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.sources import files
 
+logger = logging.getLogger(__name__)
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -22,12 +25,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path. All paths of one application share a parent, which can expire as a whole."""
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    """All paths of one application share a parent, which can expire as a whole."""
     application = f"loanloom-{spark.sparkContext.applicationId}"
     return posixpath.join(_shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A place for output that was not told where to go. It outlasts the application."""
+    folder = _unused_path(spark, purpose)
+    logger.info("no %s folder was given, so %s is used", purpose, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet files that outlive any executor, and read those.
 
@@ -35,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     files last as long as the application.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "step")
+    folder = _unused_path(spark, "step")
     rows.write.parquet(folder)
     files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -70,8 +70,8 @@ class Table:
         """The replaced and failed writes, which a retention job may remove between runs."""
         manifest = self._manifest()
         in_use = {folder.partition("/")[0] for folder in (manifest.folders if manifest else [])}
-        written = files.matching_names(self.spark, self._path("write=*"))
-        return [self._path(name) for name in written if name not in in_use]
+        written = files.matching_paths(self.spark, self._path("write=*"))
+        return [self._path(path.name) for path in written if path.name not in in_use]
 
     def replace(
         self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None, **notes
@@ -98,9 +98,9 @@ class Table:
         """Replace the values of `column` that the rows hold, leaving all other files untouched."""
         before = self._manifest()
         written = self._write(rows, column)
-        names = files.matching_names(self.spark, self._path(written, f"{column}=*"))
+        new = files.matching_paths(self.spark, self._path(written, f"{column}=*"))
         partitions = {posixpath.basename(path): path for path in (before.folders if before else [])}
-        partitions.update({name: posixpath.join(written, name) for name in names})
+        partitions.update({path.name: posixpath.join(written, path.name) for path in new})
         self._commit(before, rows.schema, list(partitions.values()), notes)
 
     def _path(self, *parts: str) -> str:
@@ -159,6 +159,11 @@ class Warehouse:
         """The table `<layer>/<table>`, whether or not it has been written."""
         return Table(self, name)
 
+    def tables(self) -> list[Table]:
+        """All tables that have been written."""
+        manifests = files.matching_paths(self.spark, self.path("*", "*", "_manifests"))
+        return [self.table(posixpath.join(*path.parts[-3:-1])) for path in manifests]
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table as of now."""
         return self.table(name).read()

@@ -122,9 +122,15 @@ def test_alerts_are_raised_for_odd_deliveries_that_pass_their_tests(spark, tmp_p
         for number in range(sizes.get(on, rng.randint(95, 105))):
             loans.append(term_loan(number, on, loan_amount=Decimal(unit * rng.randint(500, 1500))))
     loans.append(term_loan(999, on=30, term_months=7))
+    loans.append(term_loan(999, on=35, loan_amount=Decimal(1_000_000)))
 
     deliveries = learn_delivery_anomalies(spark, write_tables(tmp_path, term_loan_feed=loans))
     unusual = deliveries.where("unusual").select("batch_date", "metric", "alert")
     assert bag(unusual) == bag(
-        [(day(20), "log_rows", True), (day(25), "log_amount", True), (day(30), "log_rows", False)]
+        [
+            (day(20), "log_rows", True),
+            (day(25), "log_amount", True),
+            (day(30), "log_rows", False),
+            (day(35), "log_largest", True),
+        ]
     )

@@ -1,12 +1,13 @@
 """Every job against its plain SQL, on realistic, awkward and empty tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from loanloom.concurrency import run_together
+from loanloom.concurrency import MAX_CONCURRENT_ACTIONS
 from loanloom.jobs import all_jobs
 from loanloom.plain_sql import plain_sql
+from loanloom.plans.sales import facts
 from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
@@ -28,14 +29,31 @@ def test_no_other_job_lacks_sql():
     assert {name for name, job in JOBS.items() if plain_sql(job) is None} == WITHOUT_SQL
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
+    """The comparisons of all selected jobs, started ahead because one alone leaves cores idle."""
+
+    def compare(name: str) -> None:
+        for data_dir in (small_dir, awkward_dir, empty_dir):
+            assert_matches_sql(JOBS[name](spark, data_dir), plain_sql(JOBS[name]), data_dir)
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_SQL))
-def test_job_returns_what_its_sql_states(spark, small_dir, awkward_dir, empty_dir, name):
-    job = JOBS[name]
+def test_job_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
 
-    def check(data_dir: str) -> None:
-        assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
 
-    run_together(spark, [partial(check, folder) for folder in (small_dir, awkward_dir, empty_dir)])
+@pytest.mark.parametrize("paired_owners", [0, 1000])
+def test_both_ways_through_the_links_agree(spark, awkward_dir, monkeypatch, paired_owners):
+    monkeypatch.setattr(facts, "MAX_PAIRED_OWNERS", paired_owners)
+    job = JOBS["monthly_loan_sales"]
+    assert_matches_sql(job(spark, awkward_dir), plain_sql(job), awkward_dir)
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"scheduled_daily_runs"}))

@@ -14,6 +14,7 @@ from loanloom.operators.history import (
     inconsistent_versions,
     require_consistent,
 )
+from loanloom.operators.joins import with_keys_in, without_keys_in
 from loanloom.operators.near_duplicates import one_edit_links
 from loanloom.operators.sequences import walk_groups
 from loanloom.plain_sql import self_contained
@@ -36,6 +37,12 @@ def within_one_edit(a: str, b: str) -> bool:
     return a[1:] == b[1:] or a[1:] == b or a == b[1:]
 
 
+def test_keys_of_different_types_match_by_value(spark):
+    rows, narrow = spark.range(60), spark.range(50).select(F.col("id").cast("int"))
+    assert bag(with_keys_in(rows, narrow, ["id"])) == bag(spark.range(50))
+    assert bag(without_keys_in(rows, narrow, ["id"])) == bag(spark.range(50, 60))
+
+
 @pytest.mark.parametrize("tasks", [8, 500])
 def test_walking_sliced_groups_equals_one_pass_in_order(spark, configure, tasks):
     configure({"spark.sql.shuffle.partitions": tasks})

@@ -227,7 +227,8 @@ def test_operating_day_by_day_equals_one_commit_of_all_days(spark, clean_dir):
     late = term_loan(8, on=1, ingestion_ts=evening(3))
     add_file(clean_dir, "term_loan_feed", [term_loan(4, on=2, term_months=7), corrected, late])
     add_file(clean_dir, "facility_feed", [facility(1, on=3, customer_id="CUST-002")])
-    add_file(clean_dir, "customer_feed", [customer(2, on=3, st="BB")])
+    resent = customer(2, on=3, st="CC", ingestion_ts=evening(3, minute=30))
+    add_file(clean_dir, "customer_feed", [customer(2, on=3, st="BB"), resent])
     daily, at_once = Warehouse(spark), Warehouse(spark)
 
     def operate(warehouse: Warehouse, days_per_commit: int, last_days: list[int]):
@@ -251,13 +252,15 @@ def test_operating_day_by_day_equals_one_commit_of_all_days(spark, clean_dir):
             (3, "term_loan_feed", "late"),
             (3, "term_loan_feed", "missing"),
             (3, "facility_feed", "published"),
-            (3, "customer_feed", "published"),
+            *[(3, "customer_feed", "published")] * 2,
         ]
     )
     loans = {row.loan_id for row in daily.read(CURATED.loan).collect()}
     assert loans == {"L-A-0001", "L-A-0002", "L-A-closed", "F-B-0001", "F-B-0003"}
     owners = dict(daily.read(CURATED.account).select("account_id", "customer_id").collect())
     assert owners == {"ACC-001": "CUST-002", "ACC-002": "CUST-002", "ACC-007": "CUST-002"}
+    states = daily.read(CURATED.customer).select("customer_id", "customer_state_cd")
+    assert dict(states.collect()) == {"CUST-001": "AA", "CUST-002": "CC"}
 
 
 def test_a_blocked_commit_publishes_no_sales_but_keeps_the_journal(spark, warehouse, small_dir):

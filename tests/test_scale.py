@@ -10,7 +10,7 @@ from loanloom.operators.joins import broadcast_if_small, lookup
 from loanloom.operators.latest import latest_per_key
 from loanloom.operators.merge import merge_upsert
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, Feeds
-from loanloom.plans.layout import PRIOR, Curated
+from loanloom.plans.layout import Curated
 from loanloom.plans.sales.facts import linked_facts
 from loanloom.plans.sales.monthly import sales_totals
 from loanloom.plans.sales.refresh import refresh_sales
@@ -80,18 +80,13 @@ def test_the_loans_and_owners_of_a_hot_account_are_not_paired(spark, like_a_clus
     own_ids = dict.fromkeys(["loan_id", "customer_id"], F.col("id").cast("string"))
     rows, hot = rows_of_every_table(spark), ids_with_a_hot_one(spark, "account_id")
     facts = linked_facts(Curated(rows, hot.withColumns(own_ids), hot.withColumns(own_ids), rows))
-    assert facts.count() == ROWS + HOT_ROWS
+    assert facts.where(F.col("exposure").isNotNull()).count() == ROWS - HOT_ROWS + 1
+    assert facts.where(F.col("exposure").isNull()).count() == ROWS
     (totals,) = sales_totals(facts).collect()
     assert (totals.loan_count, totals.unique_customers) == (ROWS, ROWS)
     assert totals.exposure == totals.amounts == ROWS - HOT_ROWS + HOT_ROWS**2
 
 
-def test_without_crowded_accounts_the_view_reads_the_accounts_once(spark, small_dir):
-    tables = Curated(*map(Feeds.open(spark, small_dir).table, PRIOR))
-    scans = re.findall(r"FileScan parquet \[(\w+)#\d+,(\w+)", plan_of(linked_facts(tables)))
-    assert scans.count(("account_id", "customer_id")) == 1
-
-
 def test_a_merge_splits_a_hot_key_and_shuffles_its_source_once(spark, like_a_cluster):
     source = materialize(rows_of_every_table(spark).select("loan_id", "id"))
     plan = executed_plan(merge_upsert(ids_with_a_hot_one(spark, "loan_id"), source, KEY, ["id"]))

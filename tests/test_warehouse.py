@@ -14,14 +14,14 @@ from tests.support import bag
 
 
 def test_a_table_can_be_rewritten_from_itself_under_a_reader(spark, warehouse):
-    table = warehouse.table("numbers")
+    table = warehouse.table("layer/numbers")
     assert table.read_if_exists() is None
     table.replace(spark.range(3), made_by="first")
     earlier = table.read()
     table.replace(earlier.withColumn("id", F.col("id") + 10))
     table.append(spark.range(1), extended=True)
 
-    reopened = Warehouse(spark, warehouse.folder).table("numbers")
+    (reopened,) = Warehouse(spark, warehouse.folder).tables()
     assert bag(reopened.read()) == bag([(0,), (10,), (11,), (12,)])
     assert reopened.notes() == {"made_by": "first", "extended": True}
     assert bag(earlier) == bag(spark.range(3))
@@ -32,7 +32,7 @@ def test_a_table_can_be_rewritten_from_itself_under_a_reader(spark, warehouse):
 
 @pytest.mark.parametrize("write", ["replace", "append"])
 def test_a_write_that_fails_half_way_is_never_seen(spark, warehouse, write):
-    table = warehouse.table("numbers")
+    table = warehouse.table("layer/numbers")
     table.replace(spark.range(3))
     failing = spark.range(100, numPartitions=4).where(F.assert_true(F.col("id") < 99).isNull())
     with pytest.raises(PySparkException):
@@ -44,14 +44,14 @@ def test_rows_that_an_audit_refuses_are_never_seen(spark, warehouse):
     def refuse(written):
         raise ValueError(f"{written.count()} rows are too many")
 
-    table = warehouse.table("numbers")
+    table = warehouse.table("layer/numbers")
     with pytest.raises(ValueError, match="5 rows"):
         table.replace(spark.range(5), audit=refuse)
     assert table.version() == 0
 
 
 def test_the_slower_of_two_writers_fails(spark, warehouse):
-    table = warehouse.table("numbers")
+    table = warehouse.table("layer/numbers")
     with pytest.raises(FileExistsError):
         table.replace(spark.range(5), audit=lambda _: table.replace(spark.range(1)))
     assert table.read().count() == 1
