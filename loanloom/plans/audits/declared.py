@@ -31,7 +31,7 @@ from loanloom.plans.layout import (
     results_table,
 )
 from loanloom.plans.period import OPENING_DATE, RUN_DATE, run_time_of
-from loanloom.plans.sales.facts import linked_facts
+from loanloom.plans.sales.links import linked_facts
 from loanloom.plans.sales.monthly import sales_view
 from loanloom.plans.suites import (
     curated_suite,

@@ -24,7 +24,7 @@ from loanloom.plans.layout import (
     reported_names,
 )
 from loanloom.plans.period import OPENING_DATE
-from loanloom.plans.sales.facts import linked_owners, split_by_links, weighted_by_owners
+from loanloom.plans.sales.links import linked_facts
 from loanloom.plans.suites import curated_suite
 from loanloom.quality.evaluate import failing_rows
 from loanloom.quality.rules import Relationship
@@ -245,18 +245,9 @@ def reconcile_view_totals(
         F.col("exposure_amount").alias("exposure"),
         F.lit(None).alias("unassigned"),
     )
-    owners = (
-        linked_owners(tables)
-        .groupBy("account_id", F.isnotnull("customer").alias("is_listed"))
-        .agg(F.sum("copies").alias("copies"))
-    )
-    linked, unlinked = split_by_links(tables)
-    facts = union_all([weighted_by_owners(linked, owners), unlinked], pad=True)
-    unassigned = F.when(~F.col("is_listed").eqNullSafe(True), F.col("exposure"))
-    view = facts.withColumn("unassigned", unassigned)
     group = ["origination_month", "loan_product"]
     measures = {"exposure": total_or_zero, "unassigned": total_or_zero}
-    return side_by_side({"loan": loans, "view": view}, group, measures).select(
+    return side_by_side({"loan": loans, "view": linked_facts(tables)}, group, measures).select(
         *group,
         "loan_rows",
         "loan_exposure",

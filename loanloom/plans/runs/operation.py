@@ -32,7 +32,7 @@ from loanloom.plans.landing.deliveries import expected_deliveries
 from loanloom.plans.layout import CODE_LISTS, CURATED, continued_warehouse, read_curated
 from loanloom.plans.period import FIRST_DAY, RUN_DATE, RUN_HOUR, run_time_of
 from loanloom.plans.runs.daily import DailyRun, structured_loans
-from loanloom.plans.sales.facts import linked_facts
+from loanloom.plans.sales.links import linked_facts
 from loanloom.plans.suites import structured_suite
 from loanloom.quality.gate import GateBlocked
 from loanloom.quality.screening import screen_deliveries

@@ -1,30 +1,22 @@
 """Facts: loans with the state and industry, or *segment*, of the customer that they count for.
 
 A loan can count for the customer that it names, for the owner of the account that it names, or for
-the owners of the accounts that the link table gives it. All kinds are totalled in the same way.
+the owners of the accounts that it is linked to (see `links`). All are totalled in the same way.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.conditions import none_null
 from loanloom.functions.dates import month_start
-from loanloom.functions.money import TOTAL
-from loanloom.operators.joins import lookup, union_all
-from loanloom.plans.layout import Curated
-from loanloom.sources.scratch import materialize
+from loanloom.operators.joins import lookup
 
 SEGMENT = ("us_region", "industry")
 GROUP = ("origination_month", *SEGMENT, "loan_product")
-_LOAN_GROUP = ("origination_month", "loan_product")
 
 # An optional column of facts: how many loans, each on no other fact of its group, a fact stands for
 # without naming them.
 BUNDLED_LOANS = "bundled_loans"
 
-# The most rows of one account in the account master with which its loans are paired one by one.
-MAX_PAIRED_OWNERS = 16
-
 
 def segments(customers: DataFrame, *carried: str) -> DataFrame:
     """Each customer's state and industry. After a join, `customer` is null where none matched."""
@@ -61,72 +53,3 @@ def owner_facts(loans: DataFrame, accounts: DataFrame, customers: DataFrame) ->
         owners.select("account_id", "customer", *SEGMENT),
         ["account_id"],
     )
-
-
-def _added_up() -> list[Column]:
-    sums = (F.sum(name).alias(name) for name in ("exposure", "amounts"))
-    return [*sums, F.max("batch_date").alias("batch_date")]
-
-
-def split_by_links(tables: Curated[DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The loans once per link with that link's account, and the loans that have no link.
-
-    This is not one outer join, because Spark cannot split a hot key on the optional side of one.
-    """
-    loans = with_sales_columns(tables.loan, "exposure_amount")
-    links = tables.account_loan.select("loan_id", "account_id")
-    folded = loans.where(none_null("loan_id")).groupBy("loan_id", *_LOAN_GROUP).agg(*_added_up())
-    unlinked = folded.join(links.select("loan_id").distinct(), "loan_id", "left_anti")
-    without_id = loans.where(F.isnull("loan_id")).select(folded.columns)
-    return links.join(folded, "loan_id"), unlinked.unionByName(without_id)
-
-
-def linked_owners(tables: Curated[DataFrame]) -> DataFrame:
-    """Each row of the account master with the segments of its customer and their `copies`."""
-    customers = segments(tables.customer)
-    folded = customers.groupBy(customers.columns).agg(F.count("*").alias("copies"))
-    accounts = tables.account.where(none_null("account_id")).select("account_id", "customer_id")
-    return lookup(accounts, folded, ["customer_id"]).fillna(1, ["copies"])
-
-
-def weighted_by_owners(loans: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each loan once per owner of its account, with its amounts times that owner's `copies`."""
-    copies = F.coalesce("copies", F.lit(1))
-    return lookup(loans, owners, ["account_id"]).withColumns(
-        {"exposure": (F.col("exposure") * copies).cast(TOTAL), "amounts": F.col("amounts") * copies}
-    )
-
-
-def _unpaired_facts(loans: DataFrame, owners: DataFrame) -> DataFrame:
-    """Facts with the totals of `weighted_by_owners`, in which no loan is paired with an owner.
-
-    Facts with amounts name no customer, and those of an account's loans that have no other link
-    are bundled. Facts that name a customer stand for a month and product of one of its accounts.
-    """
-    counts = loans.groupBy("loan_id").agg(F.count("*").alias("links"))
-    loan_id, is_shared = F.col("loan_id"), F.col("links") > 1
-    bundles = (
-        lookup(loans, counts, ["loan_id"])
-        .groupBy("account_id", *_LOAN_GROUP, F.when(is_shared, loan_id).alias("loan_id"))
-        .agg(*_added_up(), F.count_if(~is_shared).alias(BUNDLED_LOANS))
-    )
-    per_segment = owners.groupBy("account_id", *SEGMENT).agg(F.sum("copies").alias("copies"))
-    sales = loans.select("account_id", *_LOAN_GROUP).distinct()
-    customers = lookup(owners, sales, ["account_id"], "inner")
-    return union_all([weighted_by_owners(bundles, per_segment), customers], pad=True)
-
-
-def linked_facts(tables: Curated[DataFrame]) -> DataFrame:
-    """Facts in which each loan counts for the owner of every account that it is linked to.
-
-    The tables may repeat keys, and every match counts. Repeats are folded before they are joined,
-    so they multiply a weight instead of the rows.
-    """
-    linked, unlinked = split_by_links(tables)
-    owners = linked_owners(tables)
-    counts = tables.account.where(none_null("account_id")).groupBy("account_id").count()
-    if counts.where(F.col("count") > MAX_PAIRED_OWNERS).isEmpty():
-        facts = weighted_by_owners(linked, owners)
-    else:
-        facts = _unpaired_facts(materialize(linked), materialize(owners))
-    return union_all([facts, unlinked], pad=True)

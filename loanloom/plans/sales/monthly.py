@@ -22,11 +22,11 @@ from loanloom.plans.sales.facts import (
     BUNDLED_LOANS,
     GROUP,
     SEGMENT,
-    linked_facts,
     owner_facts,
     segments,
     with_sales_columns,
 )
+from loanloom.plans.sales.links import linked_facts
 from loanloom.plans.structured.leases import LEASE_FEED, mapped_loans, read_mapping
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse

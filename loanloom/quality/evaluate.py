@@ -1,12 +1,14 @@
 """Counting the failures of a whole suite in a few passes instead of one query per test.
 
 Rules that count rows are the aggregates of one scan per table, which shuffles nothing. Rules that
-compare values between rows share one narrow pass over all tables, in which values are counted per
-rule in the map tasks first, so hot keys and mass failures cost nothing extra.
+compare values between rows share one narrow pass over all tables, in which each key is shuffled
+once however many rules concern it. Its values are counted in the map tasks first, so hot keys and
+mass failures cost nothing extra.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,50 +54,70 @@ def _count_rows(rows: DataFrame, rules: Sequence[Rule]) -> tuple[int, dict[Rule,
     return total, dict(zip(counted, broken, strict=True))
 
 
-def _values(table: str, checks: Sequence[_Check]) -> Iterator[Column]:
-    """For each check that concerns the table, a struct that is null where a row has no say."""
+class _Values(NamedTuple):
+    """The values that a rule looks at in a table. Only those of one `domain` are compared."""
 
-    def value(number: int, given: Column, names: Sequence[str], is_parent: bool = False) -> Column:
-        parts = [F.col(name).cast("string") for name in names]
+    domain: str
+    table: str
+    rule: KeyRule | AcceptedValues
+
+    def of_row(self) -> Column:
+        """A row's value as text, or null if the rule does not look at the row."""
+        if isinstance(self.rule, AcceptedValues):
+            return F.when(self.rule.is_broken(), F.col(self.rule.column).cast("string"))
+        parts = [F.col(name).cast("string") for name in self.rule.key]
         text = parts[0] if len(parts) == 1 else F.to_json(F.array(*parts))
-        check, parent = F.lit(number).alias("check"), F.lit(is_parent).alias("parent")
-        return F.when(given, F.struct(check, text.alias("value"), parent))
+        return F.when(_applies(self.rule), text)
+
+
+def _values_for(model: str, rule: KeyRule | AcceptedValues) -> list[_Values]:
+    """A rule's own values, then any parent's. Rules about the same key get equal ones."""
+    domain = f"{model}.{rule.column}"
+    if isinstance(rule, AcceptedValues):
+        return [_Values(domain, model, rule)]
+    key = KeyRule(rule.column, where=rule.where)
+    if not isinstance(rule, Relationship):
+        return [_Values(domain, model, key)]
+    (parents,) = _values_for(rule.parent, KeyRule(",".join(rule.parent_key)))
+    return [_Values(parents.domain, model, key), parents]
 
-    for number, (model, rule) in enumerate(checks):
-        if isinstance(rule, Relationship) and rule.parent == table:
-            yield value(number, none_null(*rule.parent_key), rule.parent_key, is_parent=True)
-        if model == table and isinstance(rule, KeyRule):
-            yield value(number, _applies(rule), rule.key)
-        elif model == table:
-            yield value(number, rule.is_broken(), [rule.column])
+
+def _failures(rule: Rule, rows: Column, parent_rows: Column | None = None) -> Column:
+    """Aggregate: a rule's failures, from the numbers of rows that have each value."""
+    if isinstance(rule, Relationship):
+        return F.coalesce(F.sum(F.when(parent_rows == 0, rows)), F.lit(0))
+    return F.count_if(rows > 1 if isinstance(rule, Unique) else rows > 0)
 
 
 def _count_values(tables: Mapping[str, DataFrame], checks: Sequence[_Check]) -> dict[_Check, int]:
     if not checks:
         return {}
-    involved = {model for model, _ in checks}
-    involved.update(rule.parent for _, rule in checks if isinstance(rule, Relationship))
-    values = union_all(
-        tables[name].select(F.inline(F.array(*_values(name, checks)))) for name in sorted(involved)
-    )
+    needed = {check: _values_for(*check) for check in checks}
+    kinds = list(dict.fromkeys(chain(*needed.values())))
+    domains = [values.domain for values in kinds]
+
+    def tagged_values(table: str) -> DataFrame:
+        tagged = (
+            F.struct(
+                F.lit(domains.index(values.domain)).alias("domain"),
+                F.lit(number).alias("kind"),
+                values.of_row().alias("value"),
+            )
+            for number, values in enumerate(kinds)
+            if values.table == table
+        )
+        return tables[table].select(F.inline(F.array(*tagged))).where(none_null("value"))
+
     per_value = (
-        values.where(F.col("check").isNotNull())
-        .groupBy("check", "value")
-        .agg(F.count_if(~F.col("parent")).alias("rows"), F.bool_or("parent").alias("has_parent"))
+        union_all(map(tagged_values, sorted({values.table for values in kinds})))
+        .groupBy("domain", "value")
+        .agg(*(F.count_if(F.col("kind") == n).alias(f"rows_{n}") for n in range(len(kinds))))
     )
-
-    def is_a(kind: type[Rule]) -> Column:
-        numbers = [number for number, (_, rule) in enumerate(checks) if isinstance(rule, kind)]
-        return F.col("check").isin(numbers)
-
     failures = (
-        F.when(is_a(Unique), (F.col("rows") > 1).cast("long"))
-        .when(is_a(AcceptedValues), 1)
-        .when(F.col("has_parent"), 0)
-        .otherwise(F.col("rows"))
+        _failures(rule, *(F.col(f"rows_{kinds.index(values)}") for values in own))
+        for (_, rule), own in needed.items()
     )
-    per_check = dict(per_value.groupBy("check").agg(F.sum(failures)).collect())
-    return {check: per_check.get(number, 0) for number, check in enumerate(checks)}
+    return dict(zip(needed, per_value.agg(*failures).first(), strict=True))
 
 
 def count_failures(tables: Mapping[str, DataFrame], suite: Suite) -> list[Count]:

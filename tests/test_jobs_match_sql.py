@@ -7,7 +7,7 @@ import pytest
 from loanloom.concurrency import MAX_CONCURRENT_ACTIONS
 from loanloom.jobs import all_jobs
 from loanloom.plain_sql import plain_sql
-from loanloom.plans.sales import facts
+from loanloom.plans.sales import links
 from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
@@ -49,10 +49,11 @@ def test_job_returns_what_its_sql_states(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("paired_owners", [0, 1000])
-def test_both_ways_through_the_links_agree(spark, awkward_dir, monkeypatch, paired_owners):
-    monkeypatch.setattr(facts, "MAX_PAIRED_OWNERS", paired_owners)
-    job = JOBS["monthly_loan_sales"]
+@pytest.mark.parametrize("name", ["monthly_loan_sales", "reconcile_view_totals"])
+@pytest.mark.parametrize("rows_per_key", [0, 1000])
+def test_both_ways_through_the_links_agree(spark, awkward_dir, monkeypatch, name, rows_per_key):
+    monkeypatch.setattr(links, "MAX_ROWS_PER_KEY", rows_per_key)
+    job = JOBS[name]
     assert_matches_sql(job(spark, awkward_dir), plain_sql(job), awkward_dir)
 
 

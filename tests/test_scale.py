@@ -11,7 +11,7 @@ from loanloom.operators.latest import latest_per_key
 from loanloom.operators.merge import merge_upsert
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, Feeds
 from loanloom.plans.layout import Curated
-from loanloom.plans.sales.facts import linked_facts
+from loanloom.plans.sales.links import has_crowded_key, linked_facts, split_by_links
 from loanloom.plans.sales.monthly import sales_totals
 from loanloom.plans.sales.refresh import refresh_sales
 from loanloom.sources.scratch import materialize
@@ -66,16 +66,32 @@ def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark, like_a_cluster)
     assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
-@pytest.mark.parametrize(("hot", "even"), [("loan_id", "account_id"), ("account_id", "loan_id")])
-def test_a_hot_key_among_the_links_is_split(spark, like_a_cluster, hot, even):
+def tables_with_hot_links(spark, hot: str, even: str) -> Curated[DataFrame]:
     rows = rows_of_every_table(spark)
     links = ids_with_a_hot_one(spark, hot).withColumn(even, F.col("id").cast("string"))
-    totals = sales_totals(linked_facts(Curated(rows, links, rows, rows)))
-    split_joins = re.findall(r"skew=true.*", executed_plan(totals))
-    assert [hot in join for join in split_joins] == [True]
+    return Curated(rows, links, rows, rows)
+
+
+def split_keys(rows: DataFrame) -> list[str]:
+    return re.findall(r"skew=true\) \[(\w+)", executed_plan(rows))
+
+
+def test_a_hot_account_among_the_links_is_split(spark, like_a_cluster):
+    tables = tables_with_hot_links(spark, "account_id", "loan_id")
+    assert not has_crowded_key(tables)
+    totals = sales_totals(linked_facts(tables))
+    assert split_keys(totals) == ["account_id"]
     assert totals.agg(F.sum("loan_count")).first()[0] == ROWS
 
 
+def test_a_hot_loan_among_the_links_is_split(spark, like_a_cluster):
+    tables = tables_with_hot_links(spark, "loan_id", "account_id")
+    assert has_crowded_key(tables)
+    linked, unlinked = split_by_links(tables)
+    assert (split_keys(linked), split_keys(unlinked)) == (["loan_id"], [])
+    assert sales_totals(linked_facts(tables)).agg(F.sum("loan_count")).first()[0] == ROWS
+
+
 def test_the_loans_and_owners_of_a_hot_account_are_not_paired(spark, like_a_cluster):
     own_ids = dict.fromkeys(["loan_id", "customer_id"], F.col("id").cast("string"))
     rows, hot = rows_of_every_table(spark), ids_with_a_hot_one(spark, "account_id")
