@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 
 class LoadReport(NamedTuple):
-    """What a watermark load found. Rows that an earlier load has seen are in neither count."""
+    """What a watermark load found among the rows that have come since the table's newest."""
 
     watermark: dt.date | None
     accepted_rows: int

@@ -38,6 +38,11 @@ class UpsertTable:
     def compact_if_due(self) -> None:
         """Drop the superseded rows once enough batches have piled up."""
         if len(self.table.folders()) > MAX_APPENDED_BATCHES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Drop any superseded rows, so that the table can be read without folding it."""
+        if len(self.table.folders()) > 1:
             self.table.replace(self.read())
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:

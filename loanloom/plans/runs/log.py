@@ -51,7 +51,8 @@ class RunLog:
 
     def record(self, stage: str, status: str, detail: str | None = None) -> None:
         """Append an entry."""
-        logger.info("%s %s: %s %s", self._run_date, stage, status, detail or "")
+        outcome = f"{status} ({detail})" if detail else status
+        logger.info("%s %s: %s", self._run_date, stage, outcome)
         self._entries += 1
         entry = {
             "run_date": str(self._run_date),

@@ -2,17 +2,16 @@
 
 Files are first read as plain lines, so that a broken line can be kept exactly as it was sent and
 an unclosed quote cannot swallow the lines after it. A drop folder holds its files as
-`<feed>/<yyyy-MM-dd>/<name>`.
+`<feed>/<yyyy-MM-dd>/<name>`; those outside a day's folder are ignored.
 """
 
 import datetime as dt
-import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loanloom.functions.conditions import any_of, computed_once
+from loanloom.functions.conditions import any_of, computed_once, none_null
 from loanloom.functions.parsing import parse_date, parse_value
 from loanloom.functions.text import is_blank, matches_wholly, trim_to_null
 from loanloom.sources.raw import MAX_FILES_PER_BATCH
@@ -78,10 +77,6 @@ def _file_columns() -> list[Column]:
     ]
 
 
-def _all_files(drop_dir: str) -> str:
-    return posixpath.join(drop_dir, "*", "????-??-??", "*")
-
-
 def read_drop_folder(spark: SparkSession, drop_dir: str, since: dt.date | None = None) -> DataFrame:
     """Every line of a drop folder, numbered within its file, in the shape of `landed_lines`.
 
@@ -89,12 +84,12 @@ def read_drop_folder(spark: SparkSession, drop_dir: str, since: dt.date | None =
     with one row per block supplies the offsets. `line_id` grows with day, file name and line.
     The files of days before `since` are left out.
     """
-    texts = spark.read.text(_all_files(drop_dir)).select(
+    texts = spark.read.text(drop_dir, recursiveFileLookup=True).select(
         *_file_columns(),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
-    wanted = texts.where(F.col("batch_date") >= since) if since else texts
+    wanted = texts.where(F.col("batch_date") >= since if since else none_null("batch_date"))
     lines = materialize(wanted.withColumn("position", F.monotonically_increasing_id()))
     blocks = lines.groupBy("batch_date", "file_name", "block").agg(
         F.min("position").alias("first_position"), F.count("*").alias("lines")
@@ -126,4 +121,5 @@ def stream_drop_folder(
     whole_lines = spark.readStream.schema("line_text string").options(
         header=True, sep="\uffff", quote="", maxFilesPerTrigger=files_per_batch
     )
-    return whole_lines.csv(_all_files(drop_dir)).select(*_file_columns(), "line_text")
+    lines = whole_lines.csv(drop_dir, recursiveFileLookup=True)
+    return lines.select(*_file_columns(), "line_text").where(none_null("batch_date"))

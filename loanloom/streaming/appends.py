@@ -89,7 +89,8 @@ def stream_drop_resent_rows(
         else:
             days = batch.agg(F.collect_set("batch_date")).first()[0]
             unseen = batch.subtract(stored.where(F.col("batch_date").isin(days)))
-        append_once(table, unseen, batch_id)
+        # Sorted by day, even the files of a long backlog can mostly be skipped by later batches.
+        append_once(table, unseen.sortWithinPartitions("batch_date"), batch_id)
 
     catch_up(rows.select(*TERM_LOANS.fields.names, "batch_date"), table, append_unseen)
     return table.read()

@@ -1,4 +1,8 @@
-"""Streams that keep a table current. Late and repeated rows never displace newer ones."""
+"""Streams that keep a table current. Late and repeated rows never displace newer ones.
+
+Batches are appended, and a job ends by compacting its table to one row per key. One that runs every
+few minutes can leave that out with `compact`; its table must then be read as an `UpsertTable`.
+"""
 
 from functools import partial
 
@@ -40,17 +44,25 @@ def account_table(warehouse: Warehouse) -> UpsertTable:
     return UpsertTable(warehouse.table(STREAMED_ACCOUNTS), fold)
 
 
+def _upsert_stream(rows: DataFrame, target: UpsertTable, compact: bool) -> DataFrame:
+    catch_up(rows, target.table, lambda batch, _: target.upsert(batch))
+    if compact:
+        target.compact()
+    return target.read()
+
+
 def stream_facility_upsert(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int = MAX_FILES_PER_BATCH,
+    compact: bool = True,
 ) -> DataFrame:
     """Keep each facility's latest record in a structured table as its feed streams in."""
     facilities = facility_table(Warehouse(spark, warehouse_dir))
     rows = stream_feeds(spark, data_dir, files_per_batch).rows(FACILITIES)
-    catch_up(rows, facilities.table, lambda batch, _: facilities.upsert(batch))
-    return facilities.read().drop("source_system", "interest_rate", "term_months", "record_id")
+    latest = _upsert_stream(rows, facilities, compact)
+    return latest.drop("source_system", "interest_rate", "term_months", "record_id")
 
 
 def stream_account_merge(
@@ -58,6 +70,7 @@ def stream_account_merge(
     data_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int = MAX_FILES_PER_BATCH,
+    compact: bool = True,
 ) -> DataFrame:
     """Keep each account's latest owner, and which systems have named it, from both loan streams."""
     accounts = account_table(Warehouse(spark, warehouse_dir))
@@ -69,8 +82,7 @@ def stream_account_merge(
         .withColumns(flags)
         .select("account_id", "customer_id", "batch_date", "ingestion_ts", *flags)
     )
-    catch_up(mentions, accounts.table, lambda batch, _: accounts.upsert(batch))
-    return accounts.read()
+    return _upsert_stream(mentions, accounts, compact)
 
 
 def stream_monthly_sales(

@@ -75,6 +75,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     }
     for name, lines in files.items():
         drop_file(tmp_path, name, *lines, ending="\r\n")
+    drop_file(tmp_path, "customers/drafts/a.csv", "not for any day")
     rows = read_drop_folder(spark, str(tmp_path)).orderBy("line_id").collect()
     assert [(row.file_name, row.line_no, row.line_text) for row in rows] == [
         (name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)
@@ -99,6 +100,7 @@ def test_a_stream_takes_each_dropped_file_once(spark, warehouse, empty_dir, tmp_
     drop_file(drops, first, HEADER, GOOD_LINE, "  ", UNCLOSED_QUOTE, GOOD_LINE)
     stream_csv_ingest(spark, empty_dir, warehouse.folder, str(drops))
     drop_file(drops, second, "renamed header", GOOD_LINE)
+    drop_file(drops, "term_loans/drafts/a.csv", HEADER, GOOD_LINE)
     per_file = stream_csv_ingest(spark, empty_dir, warehouse.folder, str(drops))
     assert bag(per_file.drop("feed")) == bag(
         [(first, 2, 1, Decimal("20.02")), (second, 1, 0, Decimal("10.01"))]

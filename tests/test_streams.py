@@ -26,7 +26,16 @@ from loanloom.streaming.upserts import (
     stream_monthly_sales,
 )
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_sql, bag, day, evening, term_loan, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    bag,
+    day,
+    evening,
+    facility,
+    term_loan,
+    write_tables,
+)
 
 # Each stream with the table at whose commit it is made to fail.
 STREAMS = {
@@ -91,6 +100,15 @@ def test_a_stream_can_start_before_the_first_file(spark, warehouse, tmp_path, jo
     assert_matches_sql(job(spark, data_dir, warehouse.folder), plain_sql(job), data_dir)
 
 
+def test_a_compacted_table_has_one_row_per_key_for_any_reader(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "data", facility_feed=[facility(1, on=2)])
+    add_file(data_dir, "facility_feed", [facility(1, on=1)])
+    for compact, stored_rows in ((False, 2), (True, 1)):
+        latest = stream_facility_upsert(spark, data_dir, warehouse.folder, 1, compact)
+        assert bag(latest.select("batch_date")) == bag([(day(2),)])
+        assert warehouse.read(STREAMED_FACILITIES).count() == stored_rows
+
+
 def test_a_late_row_splits_a_stored_period_of_ownership(spark, warehouse, tmp_path):
     early = write_tables(tmp_path / "early", term_loan_feed=[term_loan(1, on=n) for n in (1, 2, 8)])
     transfer = term_loan(1, on=4, customer_id="CUST-002", ingestion_ts=evening(30))
