@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from itertools import count, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +21,24 @@ from loanloom.sources.scratch import materialize
 # How many Arrow batches of edges (10,000 each by default) a task holds in memory at a time.
 _BATCHES_AT_ONCE = 100
 
+_PROPOSAL_SCHEMA = "node string, parent string, rank long"
+
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     """Map each node to the one with the least random rank that any task can reach from it."""
     batches_at_once = _BATCHES_AT_ONCE
 
     # Defined here so that it travels to the executors by value, without this package.
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, batches_at_once)):
-            part = pd.concat(held)
-            ends, nodes = pd.factorize(np.concatenate([part["left"], part["right"]]))
-            ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False)
+            part = pa.Table.from_batches(held)
+            names = pa.concat_arrays(part["left"].chunks + part["right"].chunks).dictionary_encode()
+            ends, nodes = names.indices.to_numpy(), names.dictionary
+            ranks = np.empty(len(nodes), np.int64)
+            ranks[ends] = np.concatenate([part["left_rank"], part["right_rank"]])
+
+            # Nodes are numbered by rank. Hook each edge's greater root under its lesser one and
+            # flatten the trees, until the ends of every edge have the same root.
             by_rank = np.argsort(ranks)
             left, right = np.split(np.argsort(by_rank)[ends], 2)
             root = np.arange(len(nodes))
@@ -41,11 +48,12 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
                 while (root != root[root]).any():
                     root = root[root]
             parent = by_rank[root]
-            yield pd.DataFrame(
-                {"node": nodes[by_rank], "parent": nodes[parent], "rank": ranks[parent] >> 1}
+            yield pa.record_batch(
+                {"node": nodes.take(by_rank), "parent": nodes.take(parent), "rank": ranks[parent]}
             )
 
-    proposals = edges.mapInPandas(propose, "node string, parent string, rank long")
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
+    proposals = edges.withColumns(ranks).mapInArrow(propose, _PROPOSAL_SCHEMA)
     return proposals.groupBy("node").agg(F.min_by("parent", "rank").alias("parent"))
 
 

@@ -6,12 +6,13 @@ function uses a full outer join, because Spark cannot split a hot key in one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.conditions import none_null
 from loanloom.operators.joins import lookup, with_keys_in, without_keys_in
 from loanloom.operators.latest import RECORD_ORDER, latest_per_key
+from loanloom.operators.skew import has_hot_key
 
 
 class RepeatedKeyError(ValueError):
@@ -37,8 +38,13 @@ def last_load_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Every key keeps all rows of the last load that names it. Rows without a key all stay.
     """
     keyed = rows.where(none_null(*keys))
-    last_loads = keyed.groupBy(*keys).agg(F.max("ingestion_ts").alias("ingestion_ts"))
-    survivors = lookup(keyed, last_loads, [*keys, "ingestion_ts"], "left_semi")
+    if has_hot_key(keyed, keys):
+        # Any number of rows can tie for first rank, and a window would send them all to one task.
+        last_loads = keyed.groupBy(*keys).agg(F.max("ingestion_ts").alias("ingestion_ts"))
+        survivors = lookup(keyed, last_loads, [*keys, "ingestion_ts"], "left_semi")
+    else:
+        rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("ingestion_ts")))
+        survivors = keyed.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
     return rows.where(~none_null(*keys)).unionByName(survivors)
 
 

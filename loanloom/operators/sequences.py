@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.conditions import computed_once
 from loanloom.operators.joins import broadcast_if_small
-from loanloom.sources.scratch import materialize
+from loanloom.operators.skew import shuffle_tasks
 
 MIN_SLICE_ROWS = 500
 
@@ -28,8 +28,7 @@ def _slice_long_groups(
     distributed, are the same when a task is repeated, and are as many as the cluster can use
     rather than as many as the table is long.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_TASK * tasks
+    slices = _SLICES_PER_TASK * shuffle_tasks(rows)
     slice_rows = max(rows.count() // slices, min_slice_rows)
 
     position = F.struct(*order)
@@ -58,11 +57,11 @@ def walk_groups(
 
     Each entry of `totals` becomes the sum of its non-null expression up to and including the
     row; summing 1 numbers the rows. The struct `previous` holds the listed columns of the row
-    before, and is null for a group's first row. Keys must not be null, and `order` must tell all
-    rows of a group apart.
+    before, and is null for a group's first row. Keys must not be null, and only copies may tie in
+    `order`. The rows are read several times, so costly ones are best stored first.
     """
     keys, totals = list(keys), totals or {}
-    sliced = _slice_long_groups(materialize(rows), keys, order, min_slice_rows)
+    sliced = _slice_long_groups(rows, keys, order, min_slice_rows)
     remembered = F.struct(*(previous or order))
 
     per_slice = (

@@ -98,7 +98,7 @@ def check_one_term_loan_per_account(spark: SparkSession, data_dir: str) -> DataF
     counts = loans.groupBy("account_id").agg(F.count("*").alias("loans_on_account"))
     crowded = lookup(loans, counts.where(F.col("loans_on_account") > 1), ["account_id"], "inner")
     numbered = walk_groups(
-        crowded.withColumn("undated", F.isnull("origination_date")),
+        materialize(crowded.withColumn("undated", F.isnull("origination_date"))),
         keys=["account_id"],
         order=["undated", "origination_date", "loan_id"],
         totals={"loan_seq": F.lit(1)},

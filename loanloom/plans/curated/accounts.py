@@ -1,6 +1,6 @@
 """The account master: who owns each account."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.latest import first_per_key
@@ -9,16 +9,23 @@ from loanloom.plans.feeds import Feeds
 from loanloom.plans.layout import CURATED, continued_warehouse
 
 
+def owner_first() -> list[Column]:
+    """The order of an account's rows in which the first names its owner.
+
+    The rows of one delivery are equally recent, so the smallest customer id settles a tie.
+    """
+    return [F.desc("batch_date"), F.desc("ingestion_ts"), F.asc_nulls_last("customer_id")]
+
+
 def account_owners(loans: DataFrame, per_day: bool = False) -> DataFrame:
     """Each account with the customer named by its most recent row, overall or on each day.
 
-    The rows of one delivery are equally recent, so the smallest customer id settles a tie. Rows
-    without an account form one group.
+    Rows without an account form one group.
     """
     return first_per_key(
         loans.select("account_id", "customer_id", "batch_date", "ingestion_ts"),
         ["account_id", "batch_date"] if per_day else ["account_id"],
-        [F.desc("batch_date"), F.desc("ingestion_ts"), F.asc_nulls_last("customer_id")],
+        owner_first(),
     )
 
 

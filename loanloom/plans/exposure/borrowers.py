@@ -8,6 +8,7 @@ from loanloom.functions.money import TOTAL, or_zero, ratio, total
 from loanloom.operators.latest import top_per_key
 from loanloom.operators.sequences import walk_groups
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, TERM_LOANS, Feeds, drawn_amount
+from loanloom.sources.scratch import materialize
 
 
 def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,9 @@ def account_running_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's loans in order of origination, with the exposure built up so far."""
     loan = ["source_system", "loan_id", "origination_date", "loan_amount"]
     loans = Feeds.open(spark, data_dir).current_loans()
+    dated = loans.where(none_null("account_id", "origination_date")).select("account_id", *loan)
     walked = walk_groups(
-        loans.where(none_null("account_id", "origination_date")).select("account_id", *loan),
+        materialize(dated),
         keys=["account_id"],
         order=["origination_date", "loan_id", "source_system"],
         totals={"loan_seq": F.lit(1), "running_exposure": or_zero("loan_amount")},

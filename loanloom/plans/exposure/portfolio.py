@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import month_start, months_spanned
 from loanloom.functions.money import share_outstanding, total_or_zero
-from loanloom.operators.latest import RECORD_ORDER, latest_per_key
+from loanloom.operators.latest import RECORD_ORDER, latest_per_period
 from loanloom.plans.feeds import LOAN_KEY, LOAN_SYSTEMS, TERM_LOANS, Feeds, drawn_amount
 from loanloom.plans.period import FIRST_DAY, RUN_DATE
 from loanloom.plans.suites import FIXED_TERMS, loan_rules
@@ -33,7 +33,7 @@ def month_end_exposure(
     as_known = F.greatest(restated, month_start(F.col("ingestion_ts").cast("date")))
     rows = Feeds.open(spark, data_dir).loan_rows()
     dated = rows.withColumns({"restated": restated, "as_known": as_known, "drawn": drawn_amount()})
-    records = latest_per_key(dated, [*LOAN_KEY, *_BASES])
+    records = latest_per_period(dated, LOAN_KEY, _BASES)
 
     newer = (
         Window.partitionBy(*LOAN_KEY)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.operators.deliveries import rows_of_newest_delivery
 from loanloom.operators.joins import union_all
-from loanloom.operators.latest import latest_per_key
+from loanloom.operators.latest import latest_per_key, latest_per_period
 from loanloom.operators.mapping import ColumnMapping, conform
 from loanloom.sources import schemas
 from loanloom.sources.raw import read_table
@@ -153,7 +153,7 @@ class Feeds:
 
     def daily(self, source: Source) -> DataFrame:
         """The latest record of each loan or customer on each business day that reports it."""
-        return latest_per_key(self.rows(source), [source.key, "batch_date"])
+        return latest_per_period(self.rows(source), [source.key])
 
     def newest_file(self, source: Source) -> DataFrame:
         """All rows of a source's newest delivery."""

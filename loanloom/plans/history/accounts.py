@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from loanloom.functions.conditions import none_null
 from loanloom.functions.dates import local_timestamp
 from loanloom.operators.history import type2_history
-from loanloom.operators.joins import lookup
 from loanloom.operators.upserts import UpsertTable
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.feeds import Feeds
@@ -24,7 +23,7 @@ from loanloom.sources.warehouse import Warehouse
 DAILY_OWNERS = "history/account_daily_owners"
 OWNER_HISTORY = "history/account_owners"
 
-_KEY = ("account_id",)
+_KEY = ["account_id"]
 
 
 def _periods(daily_owners: DataFrame) -> DataFrame:
@@ -47,8 +46,9 @@ def update_owner_history(warehouse: Warehouse, loan_rows: DataFrame) -> None:
         history.replace(_periods(daily.read()))
     else:
         named = materialize(reports.select(*_KEY).distinct())
-        rebuilt = _periods(daily.read(lambda days: lookup(days, named, _KEY, "left_semi")))
-        history.replace(lookup(stored, named, _KEY, "left_anti").unionByName(rebuilt))
+        # An account has few rows per day by now, so one shuffle by account serves all that follows.
+        days = daily.read(lambda rows: rows.join(named, _KEY, "left_semi").repartition(*_KEY))
+        history.replace(stored.join(named, _KEY, "left_anti").unionByName(_periods(days)))
 
 
 def scd2_account_owners(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.deliveries import last_delivery_per_day, rows_of
 from loanloom.operators.history import require_consistent, snapshot_changes, type2_history
-from loanloom.operators.latest import latest_per_key
+from loanloom.operators.joins import broadcast_if_small
+from loanloom.operators.latest import latest_per_period
 from loanloom.plans.feeds import CUSTOMERS, Feeds
 from loanloom.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def scd2_customers(
     Files take their place by business day, however late they land. The table is published only
     if its versions have no gaps or overlaps and each customer has one current version.
     """
-    states = latest_per_key(_trimmed_rows(Feeds.open(spark, data_dir)), [*_KEY, "batch_date"])
+    states = latest_per_period(_trimmed_rows(Feeds.open(spark, data_dir)), _KEY)
     table = Warehouse(spark, warehouse_dir).table(CUSTOMER_HISTORY)
     table.replace(
         type2_history(states, _KEY, _TRACKED),
@@ -39,6 +40,6 @@ def scd2_customers(
 def customer_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the successive full customer files into a feed of inserts, updates and deletes."""
     rows = _trimmed_rows(Feeds.open(spark, data_dir))
-    files = last_delivery_per_day(rows)
-    states = latest_per_key(rows_of(rows, files), [*_KEY, "batch_date"])
+    files = broadcast_if_small(last_delivery_per_day(rows))
+    states = latest_per_period(rows_of(rows, files), _KEY)
     return snapshot_changes(states, files, _KEY, _TRACKED)

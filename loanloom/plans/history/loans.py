@@ -38,14 +38,13 @@ def fixed_terms_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each term loan record that changes the start date, amount, rate or term.
 
     These are fixed at origination, so each row is an amendment or an error. Losing or regaining a
-    value is a change too.
+    value is a change too. The second copy of a record changes nothing, and so is never listed.
     """
     records = (
         Feeds.open(spark, data_dir)
         .rows(TERM_LOANS)
         .where(F.col("loan_id").isNotNull())
         .select("loan_id", *RECORD_ORDER, *FIXED_TERMS)
-        .distinct()
     )
     walked = walk_groups(records, ["loan_id"], RECORD_ORDER, previous=FIXED_TERMS)
     sides = {"old": F.col("previous"), "new": F.struct(*FIXED_TERMS)}

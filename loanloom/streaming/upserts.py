@@ -6,13 +6,13 @@ few minutes can leave that out with `compact`; its table must then be read as an
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import union_all
-from loanloom.operators.latest import latest_per_key
+from loanloom.operators.latest import first_per_key, latest_per_key
 from loanloom.operators.upserts import UpsertTable
-from loanloom.plans.curated.accounts import account_owners
+from loanloom.plans.curated.accounts import owner_first
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, LOAN_SYSTEMS
 from loanloom.plans.sales.monthly import sales_report
 from loanloom.plans.sales.refresh import INPUT_COLUMNS, TOTALS, refresh_sales
@@ -37,9 +37,11 @@ def account_table(warehouse: Warehouse) -> UpsertTable:
     """The latest owner of each account that has streamed in, and the systems that named it."""
 
     def fold(mentions: DataFrame) -> DataFrame:
-        named_by = (F.bool_or(flag).alias(flag) for flag in _SYSTEM_FLAGS)
-        systems = mentions.groupBy("account_id").agg(*named_by)
-        return account_owners(mentions).join(systems, "account_id")
+        # One row per combination of systems is left, so the window is short even for a hot account.
+        leaders = first_per_key(mentions, ["account_id", *_SYSTEM_FLAGS], owner_first())
+        account = Window.partitionBy("account_id")
+        named_by = {flag: F.bool_or(flag).over(account) for flag in _SYSTEM_FLAGS}
+        return first_per_key(leaders.withColumns(named_by), ["account_id"], owner_first())
 
     return UpsertTable(warehouse.table(STREAMED_ACCOUNTS), fold)
 

@@ -76,7 +76,7 @@ def test_components_of_chains_and_stars_that_no_task_sees_whole(spark, configure
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 40})
     monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 1)
     rng = random.Random(0)
-    nodes = [f"{n:04d}" for n in range(900)]
+    nodes = [f"{n // 2}\0{n % 2}" for n in range(900)]
     edges = list(itertools.pairwise(nodes[:400])) + [(nodes[400], node) for node in nodes[400:600]]
     edges += [tuple(rng.choices(nodes[600:], k=2)) for _ in range(150)]
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators.history import type2_history
 from loanloom.operators.joins import broadcast_if_small, lookup
-from loanloom.operators.latest import latest_per_key
-from loanloom.operators.merge import merge_upsert
+from loanloom.operators.latest import latest_per_key, latest_per_period
+from loanloom.operators.merge import last_load_per_key, merge_upsert
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, Feeds
 from loanloom.plans.layout import Curated
 from loanloom.plans.sales.links import has_crowded_key, linked_facts, split_by_links
@@ -16,7 +17,7 @@ from loanloom.plans.sales.monthly import sales_totals
 from loanloom.plans.sales.refresh import refresh_sales
 from loanloom.sources.scratch import materialize
 from loanloom.streaming.upserts import facility_table
-from tests.support import day, plan_of
+from tests.support import bag, day, plan_of
 
 KEY = ["loan_id"]
 
@@ -115,6 +116,27 @@ def test_the_latest_record_is_chosen_before_the_shuffle_too(spark, small_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(latest))
 
 
+def records(spark, is_hot: bool) -> DataFrame:
+    rows = ids_with_a_hot_one(spark, "loan_id") if is_hot else rows_of_every_table(spark)
+    delivery = dict.fromkeys(["batch_date", "ingestion_ts"], F.col("id") % 100)
+    return rows.select("loan_id", "id").withColumns({"record_id": F.col("id"), **delivery})
+
+
+@pytest.mark.parametrize(("is_hot", "shuffles"), [(False, 1), (True, 2)])
+def test_only_a_hot_key_costs_a_history_a_second_shuffle(spark, is_hot, shuffles):
+    history = type2_history(latest_per_period(records(spark, is_hot), KEY), KEY, ["id"])
+    assert plan_of(history).count("Exchange") == shuffles
+    assert history.count() == (ROWS - HOT_ROWS + 100 if is_hot else ROWS)
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_the_last_load_of_a_hot_key_is_found_without_a_window(spark, is_hot):
+    survivors = last_load_per_key(records(spark, is_hot), KEY)
+    assert ("Window" in plan_of(survivors)) != is_hot
+    expected = {(99,): HOT_ROWS // 100} if is_hot else {(0,): 1}
+    assert bag(survivors.where("loan_id = '0'").select("ingestion_ts")) == expected
+
+
 def test_the_newest_file_is_found_by_the_scan(spark, configure, small_dir):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     names = Feeds.open(spark, small_dir).newest_file(CUSTOMERS).select("customer_name")
