@@ -15,7 +15,7 @@ from loanloom.operators.mapping import stamp
 from loanloom.plans.feeds import FACILITIES, LOAN_SYSTEMS, TERM_LOANS, Feeds, LoanSystem
 from loanloom.plans.period import RUN_DATE, RUN_TIME
 from loanloom.sources.scratch import materialize
-from loanloom.sources.warehouse import Table, Warehouse
+from loanloom.sources.warehouse import Warehouse
 
 
 def load_system(warehouse: Warehouse, feeds: Feeds, system: LoanSystem) -> DataFrame:
@@ -75,30 +75,28 @@ def full_refresh_structured_loans(
     return union_all(tables).drop("record_id")
 
 
-def backfill(table: Table, feed: DataFrame) -> DataFrame:
-    """Bring a watermark-loaded table up to date with the deliveries that the load dropped.
+def backfill_system(warehouse: Warehouse, feeds: Feeds, system: LoanSystem) -> DataFrame:
+    """Run a system's regular load, and then apply the deliveries that the watermark has dropped.
 
-    Returns the records that were applied, each with the one it `replaced`.
+    A loan never goes back to an older record, so a second backfill finds nothing to do. Returns the
+    records that were applied, each with its `action` and the one it `replaced`.
     """
+    table, feed = warehouse.table(system.table), feeds.rows(system)
+    load_past_watermark(table, feed, [system.key], survivors=latest_per_key)
     flagged = flag_rows_of(feed, deliveries_past_watermark(feed), "accepted")
     dropped = materialize(flagged.where("NOT accepted").drop("accepted"))
-    return load_newer(table, dropped, ["loan_id"])
+    action = F.when(F.isnull("replaced"), "insert").otherwise("update")
+    return load_newer(table, dropped, [system.key]).withColumn("action", action)
 
 
 def backfill_late_deliveries(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Repair the facilities that dropped deliveries left stale or missing, and list the repairs.
-
-    The regular load runs first. A facility never goes back to an older record, so a second
-    backfill finds nothing to do.
-    """
-    feed = Feeds.open(spark, data_dir).rows(FACILITIES)
-    table = Warehouse(spark, warehouse_dir).table(FACILITIES.table)
-    load_past_watermark(table, feed, ["loan_id"], survivors=latest_per_key)
-    return backfill(table, feed).select(
+    """Repair the facilities that dropped deliveries left stale or missing, and list the repairs."""
+    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return backfill_system(warehouse, feeds, FACILITIES).select(
         F.col("loan_id").alias("facility_id"),
-        F.when(F.isnull("replaced"), "insert").otherwise("update").alias("action"),
+        "action",
         F.col("replaced.record_id").alias("old_record_id"),
         F.col("replaced.utilized_amount").alias("old_utilized_amount"),
         "record_id",
@@ -106,3 +104,19 @@ def backfill_late_deliveries(
         F.col("loan_amount").alias("credit_limit"),
         "utilized_amount",
     )
+
+
+def backfill_late_term_loans(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Repair the term loans that dropped deliveries left stale or missing, and list the repairs."""
+    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return backfill_system(warehouse, feeds, TERM_LOANS).select(
+        "loan_id",
+        "action",
+        F.col("replaced.record_id").alias("old_record_id"),
+        F.col("replaced.loan_amount").alias("old_loan_amount"),
+        "record_id",
+        "batch_date",
+        "loan_amount",
+    )

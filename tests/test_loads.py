@@ -17,10 +17,11 @@ from loanloom.operators.merge import RepeatedKeyError
 from loanloom.plans.curated.accounts import insert_new_accounts, merge_accounts
 from loanloom.plans.curated.customers import insert_new_customers
 from loanloom.plans.curated.loans import build_account_loan_links, merge_listed_columns
-from loanloom.plans.feeds import FACILITIES, Feeds
+from loanloom.plans.feeds import FACILITIES, TERM_LOANS, Feeds
 from loanloom.plans.history.loans import FACILITY_SNAPSHOTS, snapshot_history_append
 from loanloom.plans.structured.loans import (
     backfill_late_deliveries,
+    backfill_late_term_loans,
     full_refresh_structured_loans,
     load_term_loans,
 )
@@ -164,13 +165,17 @@ def test_a_resent_day_replaces_only_its_own_files(spark, warehouse, tmp_path):
     )
 
 
-def test_a_backfill_repairs_the_table_once(spark, warehouse, awkward_dir):
-    assert backfill_late_deliveries(spark, awkward_dir, warehouse.folder).count() > 0
-    latest = Feeds.open(spark, awkward_dir).current(FACILITIES)
-    assert bag(warehouse.read(FACILITIES.table)) == bag(latest)
-    version = warehouse.table(FACILITIES.table).version()
-    assert backfill_late_deliveries(spark, awkward_dir, warehouse.folder).isEmpty()
-    assert warehouse.table(FACILITIES.table).version() == version
+@pytest.mark.parametrize(
+    ("backfill", "system"),
+    [(backfill_late_deliveries, FACILITIES), (backfill_late_term_loans, TERM_LOANS)],
+)
+def test_a_backfill_repairs_the_table_once(spark, warehouse, awkward_dir, backfill, system):
+    assert backfill(spark, awkward_dir, warehouse.folder).count() > 0
+    latest = Feeds.open(spark, awkward_dir).current(system)
+    assert bag(warehouse.read(system.table)) == bag(latest)
+    version = warehouse.table(system.table).version()
+    assert backfill(spark, awkward_dir, warehouse.folder).isEmpty()
+    assert warehouse.table(system.table).version() == version
 
 
 def test_links_are_stored_in_account_order(spark, configure, medium_dir):
