@@ -13,7 +13,8 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # On tables this small, the JVM's optimizing compiler takes more time than it saves.
