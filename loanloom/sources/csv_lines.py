@@ -47,9 +47,12 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     if a field is unfit for its type; then `raw_line` holds its text and its fields mean nothing.
     Values are space-trimmed, and empty ones are null.
     """
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
     well_formed = matches_wholly("line_text", f"{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}")
-    fields = F.when(well_formed, F.from_csv("line_text", as_text.toDDL(), QUOTING))
+    # The parser drops a byte order mark from whichever line a task happens to read first. An extra
+    # field in front keeps the values independent of that.
+    as_text = StructType([StructField(name, StringType()) for name in ["_front", *schema.names]])
+    shifted = F.concat(F.lit(","), "line_text")
+    fields = F.when(well_formed, F.from_csv(shifted, as_text.toDDL(), QUOTING))
 
     text = {name: trim_to_null(F.col("_fields")[name]) for name in schema.names}
     values = {field.name: parse_value(text[field.name], field.dataType) for field in schema}

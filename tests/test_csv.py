@@ -66,6 +66,12 @@ def test_all_short_lines_are_split_like_by_hand(spark):
             assert (row.status, row.raw_line) == ("malformed", row.text)
 
 
+def test_a_byte_order_mark_is_kept_on_the_first_line_of_a_task_too(spark):
+    lines = literal_rows(spark, [("\ufeffa,b",)] * 2, "line_text string").repartition(1)
+    parsed = parse_lines(lines, StructType.fromDDL("a string, b string"))
+    assert [row.a for row in parsed.collect()] == ["\ufeffa"] * 2
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1})
     files = {
