@@ -41,12 +41,24 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and any missing ones above it."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -4,6 +4,8 @@ import logging
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from loanloom.sources import files
 logger = logging.getLogger(__name__)
 
 _SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,6 +41,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that lasts as long as the application."""
+    folder = _unused_path(spark, purpose)
+    files.make_folder(spark, folder)
+    files.remove_at_exit(spark, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet files that outlive any executor, and read those.
 
@@ -49,3 +60,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files go when the block ends. Nothing lazy may outlive it."""
+    spark = rows.sparkSession
+    folder = _unused_path(spark, "step")
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        files.remove(spark, folder)
+
+
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action frees its shuffle files as it ends.
+
+    Spark otherwise keeps them until it happens to collect garbage, so a job of several large steps
+    would need the disk for all of them at once.
+    """
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
