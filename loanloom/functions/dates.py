@@ -5,6 +5,14 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A business day is processed at this hour of the next day.
+RUN_HOUR = 12
+
+
+def business_day_of(moment: Column) -> Column:
+    """The business day whose run is the first after a local time."""
+    return (moment - F.make_dt_interval(hours=F.lit(RUN_HOUR))).cast("date")
+
 
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""

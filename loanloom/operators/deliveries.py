@@ -54,7 +54,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     Such a load takes deliveries in order of arrival, and each one that it accepts raises the
     watermark to its day. So a delivery gets through exactly if nothing for its own or a later day
     arrived before it, and any backlog is decided at once. `first_rows` counts the delivery's rows
-    and `rows` those of the whole day.
+    and `rows` those of the whole day, up to its `last_arrival`.
     """
     days = (
         feed.groupBy(*DELIVERY)
@@ -64,6 +64,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
             F.min("ingestion_ts").alias("ingestion_ts"),
             F.min_by("count", "ingestion_ts").alias("first_rows"),
             F.sum("count").alias("rows"),
+            F.max("ingestion_ts").alias("last_arrival"),
         )
     )
     first_from_day_on = F.min("ingestion_ts").over(Window.orderBy(F.desc("batch_date")))
@@ -75,12 +76,9 @@ def deliveries_past_watermark(feed: DataFrame) -> DataFrame:
     return first_deliveries(feed).where("in_time").select(*DELIVERY)
 
 
-def watermark_before(counted: str = "true") -> Column:
-    """On a list of deliveries: the greatest `batch_date` that the same `feed` delivered earlier.
-
-    Only deliveries that meet the Spark SQL condition `counted` raise the watermark.
-    """
+def watermark_before() -> Column:
+    """On a list of deliveries: the greatest `batch_date` that the same `feed` delivered earlier."""
     return F.expr(
-        f"max(if({counted}, batch_date, NULL)) OVER (PARTITION BY feed ORDER BY ingestion_ts"
+        "max(batch_date) OVER (PARTITION BY feed ORDER BY ingestion_ts"
         " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
     )

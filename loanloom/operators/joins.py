@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -42,6 +42,14 @@ def lookup(facts: DataFrame, index: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*key_bit)
 
 
+def lookup_where(
+    facts: DataFrame, index: DataFrame, key: str, condition: Column, how: str = "left"
+) -> DataFrame:
+    """Like `lookup`, among those rows of the index that also meet a condition on both sides."""
+    same_key = (F.col(key) == F.col("_key")) & ((F.hash(key) > 0) == (F.hash("_key") > 0))
+    return facts.join(index.withColumnRenamed(key, "_key"), same_key & condition, how).drop("_key")
+
+
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, however often. A null key occurs nowhere."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi").select(rows.columns)

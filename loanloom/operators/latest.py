@@ -11,6 +11,15 @@ from loanloom.operators.skew import partitioned_unless_hot
 # Which of two records about the same thing is the newer one.
 RECORD_ORDER = ("batch_date", "ingestion_ts", "record_id")
 
+# Where a row that was stamped with a run keeps the day and time of its own delivery.
+SOURCE_STAMPS = {"batch_date": "source_batch_date", "ingestion_ts": "source_ingestion_ts"}
+
+
+def as_delivered(rows: DataFrame) -> DataFrame:
+    """The rows with the day and time of their own delivery, by which their age is judged."""
+    kept = {name: source for name, source in SOURCE_STAMPS.items() if source in rows.columns}
+    return rows.withColumns({name: F.coalesce(source, name) for name, source in kept.items()})
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str

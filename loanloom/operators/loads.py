@@ -12,6 +12,7 @@ from loanloom.functions.dates import local_timestamp
 from loanloom.operators import merge
 from loanloom.operators.deliveries import DELIVERY, first_deliveries, last_delivery_per_day, rows_of
 from loanloom.operators.joins import broadcast_if_small
+from loanloom.operators.latest import as_delivered
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Table
 
@@ -33,9 +34,28 @@ class _Progress(NamedTuple):
     loaded_until: dt.datetime | None = None
 
     @classmethod
-    def of(cls, stored: DataFrame | None) -> "_Progress":
-        """The greatest business day and landing time among the stored rows."""
-        return cls() if stored is None else cls(*stored.agg(*map(F.max, DELIVERY)).first())
+    def of(cls, table: Table) -> "_Progress":
+        """What the last load has noted. If another job has written since, the rows are asked."""
+        if noted := table.last_notes().get("progress"):
+            return cls._parse(noted)
+        if (stored := table.read_if_exists()) is None:
+            return cls()
+        counted_until = cls._parse(table.notes().get("progress", [None, None])).loaded_until
+        return cls(*stored.agg(*map(F.max, DELIVERY)).first()).advanced(None, counted_until)
+
+    @classmethod
+    def _parse(cls, note: list[str | None]) -> "_Progress":
+        day, time = note
+        return cls(day and dt.date.fromisoformat(day), time and dt.datetime.fromisoformat(time))
+
+    def as_note(self) -> list[str | None]:
+        """The form in which a load commits its progress."""
+        return [value and value.isoformat() for value in self]
+
+    def advanced(self, day: dt.date | None, time: dt.datetime | None) -> "_Progress":
+        """The progress once deliveries up to the given day and time have been dealt with too."""
+        pairs = zip(self, (day, time), strict=True)
+        return _Progress(*(max(filter(None, pair), default=None) for pair in pairs))
 
     def is_recent(self) -> Column:
         """Whether a row's business day is past the watermark."""
@@ -61,23 +81,36 @@ def load_past_watermark(
     takes one pass. `survivors` picks what stays of the accepted rows. An empty table has no
     watermark and accepts everything; without `load_if_empty` it accepts nothing, as a SQL
     comparison with the null watermark would.
+
+    Stored rows are neither read nor rewritten. The counts and the progress are committed even if
+    all new rows are late, so each late row is counted once.
     """
-    target = table.read_if_exists()
-    progress = _Progress.of(target)
-    is_empty = target is not None and progress.watermark is None
+    exists, progress = table.read_if_exists() is not None, _Progress.of(table)
+    is_empty = exists and progress.watermark is None
     is_recent = progress.is_recent() if load_if_empty or not is_empty else F.lit(False)
 
     days = broadcast_if_small(first_deliveries(feed.where(progress.is_unseen())))
     is_accepted = F.col("in_time") & is_recent
-    totals = days.agg(F.sum(F.when(is_accepted, F.col("first_rows"))), F.sum("rows")).first()
-    accepted_rows, all_rows = (count or 0 for count in totals)
+    *counts, last_day, last_arrival = days.agg(
+        F.sum(F.when(is_accepted, F.col("first_rows"))),
+        F.sum("rows"),
+        F.max(F.when(is_accepted, F.col("batch_date"))),
+        F.max("last_arrival"),
+    ).first()
+    accepted_rows, all_rows = (count or 0 for count in counts)
     report = LoadReport(progress.watermark, accepted_rows, all_rows - accepted_rows)
     logger.info("%s: accepted %d rows and dropped %d as late", table.name, *report[1:])
 
-    if report.accepted_rows or target is None:
+    notes = {
+        "accepted_rows": report.accepted_rows,
+        "late_rows": report.late_rows,
+        "progress": progress.advanced(last_day, last_arrival).as_note(),
+    }
+    if report.accepted_rows or not exists:
         fresh = survivors(rows_of(feed.where(is_recent), days.where(is_accepted)), keys)
-        loaded = fresh if target is None else merge.replace_keys(target, materialize(fresh), keys)
-        table.replace(loaded, accepted_rows=report.accepted_rows, late_rows=report.late_rows)
+        table.replace_keys(fresh, keys, **notes)
+    elif report.late_rows:
+        table.annotate(**notes)
     return report
 
 
@@ -91,21 +124,19 @@ def load_unseen_deliveries(table: Table, feed: DataFrame, keys: Sequence[str]) -
 
     Earlier deliveries are not read again, and without a new one the table is not rewritten.
     """
-    stored = table.read_if_exists()
-    unseen = feed.where(_Progress.of(stored).is_unseen())
-    if stored is None or not unseen.isEmpty():
+    unseen = feed.where(_Progress.of(table).is_unseen())
+    if table.version() == 0 or not unseen.isEmpty():
         load_latest(table, unseen, keys)
 
 
 def load_newer(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply the few records that are newer than the table's, which is rewritten only if any are.
+    """Apply the few records that are newer than the table's, whose files stay as they are.
 
     Returns those records, each with the one it `replaced`.
     """
-    stored = table.read()
-    newer = materialize(merge.newer_records(stored, rows, keys))
+    newer = materialize(merge.newer_records(as_delivered(table.read()), rows, keys))
     if not newer.isEmpty():
-        table.replace(merge.replace_keys(stored, newer.drop("replaced"), keys))
+        table.replace_keys(newer.drop("replaced"), keys)
     return newer
 
 

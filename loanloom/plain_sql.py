@@ -1,7 +1,7 @@
 """What the jobs return, stated in plain SQL for checking them with DuckDB.
 
 A job's statement is `sql/<job>.sql` beside its module. Statements are written for clarity, not
-for scale, and may use the relations defined in `plans/sql`.
+for scale, and may use the relations defined in `plans/sql` and the results of other jobs.
 """
 
 import re
@@ -9,13 +9,17 @@ from collections.abc import Callable
 from importlib import resources
 
 
+def _definition(name: str) -> str | None:
+    plans = resources.files("loanloom.plans")
+    candidates = (folder / "sql" / f"{name}.sql" for folder in (plans, *plans.iterdir()))
+    return next((file.read_text() for file in candidates if file.is_file()), None)
+
+
 def _shared_relations(statement: str) -> dict[str, str]:
     """The definitions that a statement needs, each after those that it needs itself."""
     needed = {}
     for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
-        file = resources.files("loanloom.plans") / "sql" / f"{name}.sql"
-        if file.is_file():
-            definition = file.read_text()
+        if definition := _definition(name):
             needed |= _shared_relations(definition) | {name: definition}
     return needed
 

@@ -21,7 +21,6 @@ from loanloom.operators.joins import union_all
 from loanloom.operators.merge import last_load_per_key
 from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, Feeds, LoanSystem
 from loanloom.plans.layout import (
-    CODE_LISTS,
     CURATED,
     SALES_VIEW,
     Curated,
@@ -31,15 +30,8 @@ from loanloom.plans.layout import (
     results_table,
 )
 from loanloom.plans.period import OPENING_DATE, RUN_DATE, run_time_of
-from loanloom.plans.sales.links import linked_facts
-from loanloom.plans.sales.monthly import sales_view
-from loanloom.plans.suites import (
-    curated_suite,
-    customer_rules,
-    governance_suite,
-    loan_rules,
-    sales_rules,
-)
+from loanloom.plans.sales.links import linked_sales
+from loanloom.plans.suites import curated_suite, customer_rules, loan_rules, sales_rules
 from loanloom.quality.evaluate import all_failing_rows
 from loanloom.quality.gate import pass_gate, run_suite
 from loanloom.quality.rules import Suite
@@ -66,6 +58,7 @@ def dq_structured_loans(
     warehouse_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
     blocking: bool = False,
+    exact_ids: bool = False,
 ) -> DataFrame:
     """Test the keys, formats and ranges of both systems' loans as watermark loads leave them."""
     feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
@@ -77,7 +70,7 @@ def dq_structured_loans(
         accepted = rows_of(rows, deliveries_past_watermark(rows))
         return materialize(last_load_per_key(accepted, [system.key]))
 
-    suite = {system.code: loan_rules(system, run_date) for system in LOAN_SYSTEMS}
+    suite = {system.code: loan_rules(system, run_date, exact_ids) for system in LOAN_SYSTEMS}
     loaded = run_together(spark, [partial(as_loaded, system) for system in LOAN_SYSTEMS])
     tables = dict(zip(suite, loaded, strict=True))
     store = warehouse.table(results_table("structured_loans"))
@@ -127,36 +120,12 @@ def dq_monthly_sales(
 ) -> DataFrame:
     """Test the monthly view for orphaned loans and impossible totals before reports use it."""
     warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
-    view = sales_view(linked_facts(read_curated(warehouse)), run_time_of(run_date))
+    view = linked_sales(read_curated(warehouse), run_time_of(run_date))
     store = warehouse.table(results_table(SALES_VIEW))
     results = _test({SALES_VIEW: view}, {SALES_VIEW: sales_rules()}, store, run_date, blocking)
     return results.select(*_OUTCOME)
 
 
-def dq_governance_rules(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    run_date: dt.date = RUN_DATE,
-    blocking: bool = False,
-) -> DataFrame:
-    """Count the breaches of the business rules that are documented but that no gate enforces.
-
-    This is the overview; the `check_` and `reconcile_` jobs list the rows behind each count.
-    """
-    feeds = Feeds.open(spark, data_dir)
-    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
-    current = {"loans": feeds.current_loans(), "customers": feeds.current(CUSTOMERS)}
-    stored = run_together(spark, [partial(materialize, rows) for rows in current.values()])
-    tables = {
-        **dict(zip(current, stored, strict=True)),
-        **{name: feeds.table(name) for name in CODE_LISTS},
-        **{name: warehouse.read(name) for name in CURATED},
-    }
-    store = warehouse.table(results_table("governance"))
-    return _test(tables, governance_suite(), store, run_date, blocking).select("model", *_OUTCOME)
-
-
 def dq_failing_rows(
     spark: SparkSession,
     data_dir: str,

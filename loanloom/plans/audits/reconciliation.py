@@ -14,7 +14,6 @@ from loanloom.operators.compare import side_by_side
 from loanloom.operators.joins import lookup, union_all, with_keys_in, without_keys_in
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.curated.customers import CUSTOMER_COLUMNS, with_place_names
-from loanloom.plans.curated.loans import ExposureBasis, curated_loans
 from loanloom.plans.feeds import CUSTOMERS, Feeds
 from loanloom.plans.layout import (
     CODE_LISTS,
@@ -28,6 +27,7 @@ from loanloom.plans.sales.links import linked_facts
 from loanloom.plans.suites import curated_suite
 from loanloom.quality.evaluate import failing_rows
 from loanloom.quality.rules import Relationship
+from loanloom.sources.raw import read_table
 
 
 def orphan_references(
@@ -169,16 +169,13 @@ def reconcile_link_dates(
 
 
 def reconcile_link_exposure(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    basis: ExposureBasis = "limit",
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List the accounts that hold a loan at another exposure than the one in the loan table.
+    """List the stored links whose own copy of the exposure is not the one in the loan table.
 
-    The link table stores no amounts, so the links are taken with theirs from the source systems.
+    Those copies were taken over in `prior_link_exposure`; the links that loads write keep none.
     """
-    links = curated_loans(Feeds.open(spark, data_dir).current_loans(), basis)
+    links = read_table(spark, data_dir, "prior_link_exposure")
     loans = continued_warehouse(spark, data_dir, warehouse_dir).read(CURATED.loan)
     return disagreeing_links(links, loans, "exposure_amount", "exposure")
 

@@ -35,6 +35,17 @@ def check_utilization_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_utilization_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find facilities whose latest record does not say how much is drawn."""
+    facilities = Feeds.open(spark, data_dir).current(FACILITIES)
+    return facilities.where(F.isnull("utilized_amount")).select(
+        F.col("loan_id").alias("facility_id"),
+        F.col("account_id").alias("acct_id"),
+        F.col("loan_amount").alias("credit_limit"),
+        "batch_date",
+    )
+
+
 def check_customer_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers whose country, or in the US whose state, is missing or not listed."""
     feeds = Feeds.open(spark, data_dir)

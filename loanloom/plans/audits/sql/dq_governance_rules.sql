@@ -1,40 +1,36 @@
-WITH counts (model, test, column_name, failures) AS (
-    SELECT 'loans', 'expression', 'utilized_amount', count(*)
-    FROM current_loans WHERE utilized_amount < 0 OR utilized_amount > loan_amount
-    UNION ALL
-    SELECT 'loans', 'unique', 'loan_id', count(*)
-    FROM (SELECT loan_id FROM current_loans GROUP BY loan_id HAVING count(*) > 1)
-    UNION ALL
-    SELECT 'loans', 'unique', 'account_id', count(account_id)
-    FROM (SELECT account_id FROM current_loans WHERE source_system = 'A'
-          GROUP BY account_id HAVING count(*) > 1)
-    UNION ALL
-    SELECT 'loans', 'relationships', 'customer_id', count(customer_id)
-    FROM current_loans ANTI JOIN current_customers ON cust_code = customer_id
-    UNION ALL
-    SELECT 'customers', 'relationships', 'customer_country_cd', count(nation)
-    FROM current_customers ANTI JOIN country_ref ON country_cd = nation
-    UNION ALL
-    SELECT 'customers', 'relationships', 'customer_country_cd,customer_state_cd', count(st)
-    FROM current_customers ANTI JOIN country_state_ref ON country_cd = nation AND state_cd = st
-    WHERE nation = 'US'
-    UNION ALL
-    SELECT 'customers', 'expression', 'customer_state_cd', count(*)
-    FROM current_customers WHERE nation = 'US' AND st IS NULL
-    UNION ALL
-    SELECT 'curated/loan', 'relationships', 'loan_id', count(loan_id)
-    FROM prior_loan ANTI JOIN prior_account_loan USING (loan_id)
-    UNION ALL
-    SELECT 'curated/account', 'relationships', 'account_id', count(account_id)
-    FROM prior_account ANTI JOIN prior_account_loan USING (account_id)
-    UNION ALL
-    SELECT 'curated/account_loan', 'unique', 'account_id,loan_id', count(account_id || loan_id)
-    FROM (SELECT account_id, loan_id FROM prior_account_loan GROUP BY ALL HAVING count(*) > 1)
-    UNION ALL
-    SELECT 'curated/account_loan', 'relationships', 'loan_id,origination_date', count(loan_id)
-    FROM prior_account_loan ANTI JOIN prior_loan USING (loan_id, origination_date)
-    WHERE origination_date IS NOT NULL
+WITH counts (rule, listed_by, failures) AS (VALUES
+    ('values_fit_their_fields', 'check_field_lengths',
+     (SELECT sum(too_long) FROM check_field_lengths)),
+    ('one_term_loan_per_account', 'check_one_term_loan_per_account',
+     (SELECT count(*) FROM check_one_term_loan_per_account)),
+    ('utilization_given', 'check_utilization_present',
+     (SELECT count(*) FROM check_utilization_present)),
+    ('utilization_within_limit', 'check_utilization_bounds',
+     (SELECT count(*) FROM check_utilization_bounds)),
+    ('valid_country', 'check_customer_geography',
+     (SELECT count(*) FROM check_customer_geography WHERE problem LIKE '%country')),
+    ('state_given_in_us', 'check_customer_geography',
+     (SELECT count(*) FROM check_customer_geography WHERE problem = 'missing_state')),
+    ('valid_state_in_us', 'check_customer_geography',
+     (SELECT count(*) FROM check_customer_geography WHERE problem = 'unknown_state')),
+    ('id_in_one_system', 'check_cross_system_loan_ids',
+     (SELECT count(*) FROM check_cross_system_loan_ids)),
+    ('borrower_is_listed', 'check_loan_customers_exist',
+     (SELECT count(*) FROM check_loan_customers_exist)),
+    ('all_loans_present', 'reconcile_loans',
+     (SELECT count(*) FROM reconcile_loans WHERE problem = 'missing')),
+    ('account_has_a_loan', 'reconcile_accounts',
+     (SELECT count(*) FROM reconcile_accounts WHERE problem = 'no_loan')),
+    ('all_accounts_present', 'reconcile_accounts',
+     (SELECT count(*) FROM reconcile_accounts WHERE problem = 'not_in_master')),
+    ('latest_customer_record', 'reconcile_customers',
+     (SELECT count(*) FROM reconcile_customers WHERE problem IN ('repeated', 'stale'))),
+    ('link_is_unique', 'check_link_fanout',
+     (SELECT coalesce(sum(repeated_pairs), 0) FROM check_link_fanout)),
+    ('link_has_its_loans_exposure', 'reconcile_link_exposure',
+     (SELECT count(*) FROM reconcile_link_exposure)),
+    ('all_links_present', 'reconcile_links',
+     (SELECT count(*) FROM reconcile_links WHERE problem = 'missing'))
 )
-SELECT model, test, column_name, 'error' AS severity, failures,
-       if(failures = 0, 'pass', 'error') AS status
+SELECT rule, listed_by, failures::BIGINT AS failures, if(failures = 0, 'pass', 'error') AS status
 FROM counts

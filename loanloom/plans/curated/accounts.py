@@ -33,8 +33,9 @@ def merge_accounts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Upsert each account's latest owner across both loan systems into the account master."""
-    table = continued_warehouse(spark, data_dir, warehouse_dir).table(CURATED.account)
-    owners = account_owners(Feeds.open(spark, data_dir).current_loans())
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    feeds, table = Feeds.open(spark, data_dir, warehouse), warehouse.table(CURATED.account)
+    owners = account_owners(feeds.current_loans())
     merge_into(table, owners, ["account_id"], check_keys=False)
     return table.read()
 
@@ -43,6 +44,7 @@ def insert_new_accounts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add the accounts that the account master lacks, and leave known ones as they are."""
-    table = continued_warehouse(spark, data_dir, warehouse_dir).table(CURATED.account)
-    insert_into(table, account_owners(Feeds.open(spark, data_dir).current_loans()), ["account_id"])
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    feeds, table = Feeds.open(spark, data_dir, warehouse), warehouse.table(CURATED.account)
+    insert_into(table, account_owners(feeds.current_loans()), ["account_id"])
     return table.read()

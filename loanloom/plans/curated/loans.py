@@ -62,8 +62,9 @@ def build_loan_table(
     basis: ExposureBasis = "limit",
 ) -> DataFrame:
     """Rebuild the table that holds term loans and facilities under one exposure measure."""
-    table = Warehouse(spark, warehouse_dir).table(CURATED.loan)
-    table.replace(curated_loans(Feeds.open(spark, data_dir).current_loans(), basis))
+    warehouse = Warehouse(spark, warehouse_dir)
+    feeds, table = Feeds.open(spark, data_dir, warehouse), warehouse.table(CURATED.loan)
+    table.replace(curated_loans(feeds.current_loans(), basis))
     return table.read().drop("account_id")
 
 
@@ -71,8 +72,9 @@ def build_account_loan_links(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the table that links each loan to its latest account, stored in account order."""
-    table = Warehouse(spark, warehouse_dir).table(CURATED.account_loan)
-    table.replace(in_account_order(account_links(Feeds.open(spark, data_dir).current_loans())))
+    warehouse = Warehouse(spark, warehouse_dir)
+    feeds, table = Feeds.open(spark, data_dir, warehouse), warehouse.table(CURATED.account_loan)
+    table.replace(in_account_order(account_links(feeds.current_loans())))
     return table.read()
 
 
@@ -86,7 +88,8 @@ def merge_listed_columns(
 
     All other columns keep their values, and are null for facilities that the table lacked.
     """
-    table = continued_warehouse(spark, data_dir, warehouse_dir).table(CURATED.loan)
-    source = curated_loans(Feeds.open(spark, data_dir).current(FACILITIES))
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    feeds, table = Feeds.open(spark, data_dir, warehouse), warehouse.table(CURATED.loan)
+    source = curated_loans(feeds.current(FACILITIES))
     merge_into(table, source.select("loan_id", *columns), ["loan_id"], columns)
     return table.read()

@@ -1,20 +1,23 @@
 """The source systems, and their feeds under canonical column names."""
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.functions.conditions import any_of
+from loanloom.functions.dates import local_timestamp
 from loanloom.operators.deliveries import rows_of_newest_delivery
 from loanloom.operators.joins import union_all
 from loanloom.operators.latest import latest_per_key, latest_per_period
 from loanloom.operators.mapping import ColumnMapping, conform
 from loanloom.sources import schemas
 from loanloom.sources.raw import read_table
+from loanloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -30,9 +33,9 @@ class Source:
     due_hour: int
     delivers_daily: bool
 
-    def is_due(self, day: dt.date) -> bool:
+    def is_due(self, day: dt.date, all_daily: bool = False) -> bool:
         """Whether a delivery is expected for the day: each day, or on the last of each month."""
-        return self.delivers_daily or (day + dt.timedelta(days=1)).day == 1
+        return all_daily or self.delivers_daily or (day + dt.timedelta(days=1)).day == 1
 
 
 @dataclass(frozen=True)
@@ -112,6 +115,9 @@ SOURCES = (*LOAN_SYSTEMS, CUSTOMERS)
 # Systems number their loans independently, so an id alone does not identify a loan.
 LOAN_KEY = ("loan_id", "source_system")
 
+# The table in which a warehouse lists the deliveries that were taken back out of it.
+WITHDRAWN = "runs/withdrawn_deliveries"
+
 
 def drawn_amount() -> Column:
     """What a loan's borrower has taken: all of a term loan, the utilized part of a facility."""
@@ -124,16 +130,40 @@ class Feeds:
     """What the sources have delivered. `table` gives a raw table by name when it is needed."""
 
     table: Callable[[str], DataFrame]
+    withdrawn: Sequence[Row] = ()
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Feeds":
-        """All deliveries in a data folder."""
-        return cls(partial(read_table, spark, data_dir))
+    def open(cls, spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> "Feeds":
+        """All deliveries in a data folder, but for those withdrawn from the `target` of a load."""
+        feeds = cls(partial(read_table, spark, data_dir))
+        return feeds.without_withdrawn(target) if target else feeds
+
+    def without_withdrawn(self, warehouse: Warehouse) -> "Feeds":
+        """Leave out what the warehouse lists as withdrawn: a few deliveries, picked by hand."""
+        listed = warehouse.table(WITHDRAWN).read_if_exists()
+        if listed is None:
+            return self
+        marked = replace(self, withdrawn=listed.collect())
+        gone = {source.feed: marked.is_withdrawn(source) for source in SOURCES}
+        return replace(marked, table=lambda n: self.table(n).where(~gone.get(n, F.lit(False))))
+
+    def is_withdrawn(self, source: Source) -> Column:
+        """Whether a row of the source came with a withdrawn delivery."""
+        return any_of(
+            (F.col("batch_date") == delivery.batch_date)
+            & (F.col("ingestion_ts") == local_timestamp(delivery.ingestion_ts))
+            for delivery in self.withdrawn
+            if delivery.feed == source.feed
+        )
+
+    def withdrawn_days(self, source: Source) -> list[dt.date]:
+        """The business days for which the source may send a correction, however late."""
+        return [delivery.batch_date for delivery in self.withdrawn if delivery.feed == source.feed]
 
     def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> "Feeds":
         """The rows that `choose` picks from each source's feed. Code lists stay whole."""
-        feeds = {source.feed for source in SOURCES}
-        return Feeds(lambda name: choose(self.table(name)) if name in feeds else self.table(name))
+        feeds, table = {source.feed for source in SOURCES}, self.table
+        return replace(self, table=lambda n: choose(table(n)) if n in feeds else table(n))
 
     def where(self, condition: Column) -> "Feeds":
         """The rows of each feed that meet a condition on `batch_date` or `ingestion_ts`."""

@@ -16,7 +16,8 @@ from loanloom.functions.dates import local_timestamp
 from loanloom.operators.history import type2_history
 from loanloom.operators.upserts import UpsertTable
 from loanloom.plans.curated.accounts import account_owners
-from loanloom.plans.feeds import Feeds
+from loanloom.plans.feeds import LOAN_SYSTEMS, Feeds
+from loanloom.plans.progress import backlog_of
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ def _periods(daily_owners: DataFrame) -> DataFrame:
     return history.select("account_id", "valid_from", "valid_to", "customer_id", "is_current")
 
 
-def update_owner_history(warehouse: Warehouse, loan_rows: DataFrame) -> None:
+def update_owner_history(warehouse: Warehouse, loan_rows: DataFrame, **notes) -> None:
     """Work loan rows of any age into the history; only the accounts they name are rebuilt.
 
     Applying the same rows again, also after a failure, changes no period.
@@ -43,12 +44,12 @@ def update_owner_history(warehouse: Warehouse, loan_rows: DataFrame) -> None:
     history = warehouse.table(OWNER_HISTORY)
     stored = history.read_if_exists()
     if stored is None:
-        history.replace(_periods(daily.read()))
+        history.replace(_periods(daily.read()), **notes)
     else:
         named = materialize(reports.select(*_KEY).distinct())
         # An account has few rows per day by now, so one shuffle by account serves all that follows.
         days = daily.read(lambda rows: rows.join(named, _KEY, "left_semi").repartition(*_KEY))
-        history.replace(stored.join(named, _KEY, "left_anti").unionByName(_periods(days)))
+        history.replace(stored.join(named, _KEY, "left_anti").unionByName(_periods(days)), **notes)
 
 
 def scd2_account_owners(
@@ -57,14 +58,20 @@ def scd2_account_owners(
     warehouse_dir: str | None = None,
     ingested_since: dt.datetime = dt.datetime(2025, 4, 1),
 ) -> DataFrame:
-    """Update the type 2 history of account owners with the rows ingested since a point in time.
+    """Update the type 2 history of account owners with the deliveries that it has not taken in.
 
-    A warehouse without the history first gets it from the rows ingested before. Late rows may
-    change the past; the outcome is that of building the history at once.
+    A warehouse without the history first gets it from the rows ingested before `ingested_since`.
+    Late rows may change the past; the outcome is that of building the history at once.
     """
-    rows, warehouse = Feeds.open(spark, data_dir).loan_rows(), Warehouse(spark, warehouse_dir)
-    is_new = F.col("ingestion_ts") >= local_timestamp(ingested_since)
-    if warehouse.table(OWNER_HISTORY).version() == 0:
-        update_owner_history(warehouse, rows.where(~is_new))
-    update_owner_history(warehouse, rows.where(is_new))
-    return warehouse.read(OWNER_HISTORY)
+    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    history = warehouse.table(OWNER_HISTORY)
+
+    def take_in(delivered: Feeds) -> None:
+        backlog = backlog_of(history, delivered, LOAN_SYSTEMS)
+        if backlog or not history.version():
+            update_owner_history(warehouse, backlog.of(delivered).loan_rows(), **backlog.notes)
+
+    if not history.version():
+        take_in(feeds.where(F.col("ingestion_ts") < local_timestamp(ingested_since)))
+    take_in(feeds)
+    return history.read()

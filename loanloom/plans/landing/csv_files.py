@@ -4,60 +4,55 @@ The jobs take the files' lines from the table `landed_lines` or, given a `drop_d
 files themselves.
 """
 
-import datetime as dt
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.text import ascii_lower, is_blank
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, SOURCES, TERM_LOANS, Source
-from loanloom.sources.csv_lines import HEADER_LINE, OK, data_lines, parse_lines, read_drop_folder
+from loanloom.sources.csv_lines import HEADER_LINE, OK, data_lines, parse_lines
+from loanloom.sources.drops import list_drops, read_drops
 from loanloom.sources.raw import read_table
 from loanloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def landed_lines(
-    spark: SparkSession, data_dir: str, drop_dir: str | None, since: dt.date | None = None
+    spark: SparkSession, data_dir: str, drop_dir: str | None, sources: Sequence[Source] = ()
 ) -> DataFrame:
-    """The lines of all landed files, or of those for the business days from `since` on."""
-    if drop_dir:
-        return read_drop_folder(spark, drop_dir, since)
-    lines = read_table(spark, data_dir, "landed_lines")
-    return lines.where(F.col("batch_date") >= since) if since else lines
-
-
-def typed_lines_table(source: Source) -> str:
-    """The table of a source's readable lines."""
+    """The lines of all landed files, or of those of some sources. No other file is opened."""
+    is_wanted = F.col("feed").isin([s.csv_folder for s in sources]) if sources else F.lit(True)
+    if not drop_dir:
+        return read_table(spark, data_dir, "landed_lines").where(is_wanted)
+    drops = list_drops(spark, drop_dir)
+    unplaced, example = drops.where(F.isnull("feed")).agg(F.count("*"), F.min("file_name")).first()
+    if unplaced:
+        logger.warning("%d files, such as %s, are for no known feed and day", unplaced, example)
+    return read_drops(drops.where(is_wanted), drop_dir)
+
+
+def lines_table(source: Source) -> str:
+    """The table of a source's parsed lines, in which each `status` has files of its own."""
     return f"landing/{source.csv_folder}"
 
 
-def ingest_csv(
-    lines: DataFrame, source: Source, warehouse: Warehouse
-) -> tuple[DataFrame, DataFrame]:
-    """Parse a source's files by its declared schema; store and return typed rows and rejects.
-
-    Both writes parse the lines, which costs less than an intermediate copy of them would.
-    """
-    own_lines = data_lines(lines.where(F.col("feed") == source.csv_folder))
-    is_ok = F.col("status") == OK
+def ingest_csv(lines: DataFrame, source: Source, warehouse: Warehouse) -> DataFrame:
+    """Parse a source's files by its declared schema, and store typed rows and rejects apart."""
+    parsed = parse_lines(data_lines(lines.where(F.col("feed") == source.csv_folder)), source.fields)
+    values = (F.when(F.col("status") == OK, F.col(n)).alias(n) for n in source.fields.names)
     origin = ["line_id", "file_name", "line_no", "batch_date"]
-    parsed = parse_lines(own_lines, source.fields)
-    typed, rejected = typed_lines_table(source), f"quarantine/{source.csv_folder}_lines"
-    warehouse.replace_all(
-        {
-            typed: parsed.where(is_ok).select(*origin, *source.fields.names),
-            rejected: parsed.where(~is_ok).select(*origin, "status", "raw_line"),
-        }
-    )
-    return warehouse.read(typed), warehouse.read(rejected)
+    table = warehouse.table(lines_table(source))
+    table.replace(parsed.select(*origin, "status", *values, "raw_line"), partition_by="status")
+    return table.read()
 
 
 def _line_outcomes(lines: DataFrame, source: Source, warehouse: Warehouse) -> DataFrame:
-    typed, rejected = ingest_csv(lines, source, warehouse)
-    both = typed.withColumn("status", F.lit(OK)).unionByName(rejected, allowMissingColumns=True)
-    return both.select("line_id", "status", *source.fields.names, "raw_line")
+    return ingest_csv(lines, source, warehouse).drop("file_name", "line_no", "batch_date")
 
 
 def read_term_loan_csv(
@@ -70,7 +65,7 @@ def read_term_loan_csv(
 
     Returns each data line with its `status`, and with its text if it could not be read.
     """
-    lines = landed_lines(spark, data_dir, drop_dir)
+    lines = landed_lines(spark, data_dir, drop_dir, [TERM_LOANS])
     return _line_outcomes(lines, TERM_LOANS, Warehouse(spark, warehouse_dir))
 
 
@@ -84,7 +79,7 @@ def read_facility_csv(
 
     Returns each data line with its `status`, and with its text if it could not be read.
     """
-    lines = landed_lines(spark, data_dir, drop_dir)
+    lines = landed_lines(spark, data_dir, drop_dir, [FACILITIES])
     return _line_outcomes(lines, FACILITIES, Warehouse(spark, warehouse_dir))
 
 
@@ -98,7 +93,7 @@ def read_customer_csv(
 
     Returns each data line with its `status`, and with its text if it could not be read.
     """
-    lines = landed_lines(spark, data_dir, drop_dir)
+    lines = landed_lines(spark, data_dir, drop_dir, [CUSTOMERS])
     outcomes = _line_outcomes(lines, CUSTOMERS, Warehouse(spark, warehouse_dir))
     return outcomes.withColumnsRenamed(dict(CUSTOMERS.mapping.renames))
 
@@ -109,7 +104,8 @@ def audit_landed_files(
     """List each landed file with the state of its header and its blank and repeated lines.
 
     Files are read by position, so a changed header is the only sign that columns have moved. A
-    header is `equivalent` if only case, spaces or a byte order mark set it apart.
+    header is `equivalent` if only case, spaces or a byte order mark set it apart. A file whose path
+    tells no feed or no day is listed without a feed.
     """
     headers = [(source.csv_folder, ",".join(source.fields.names)) for source in SOURCES]
     expected = F.create_map(*(F.lit(text) for pair in headers for text in pair))[F.col("feed")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.deliveries import DELIVERY, watermark_before
 from loanloom.operators.joins import broadcast_if_small, lookup, union_all, without_keys_in
 from loanloom.plans.feeds import LOAN_SYSTEMS, SOURCES, Feeds, Source
-from loanloom.plans.period import FIRST_DAY, RUN_DATE
+from loanloom.plans.period import FIRST_DAY, RUN_DATE, days_from
 from loanloom.plans.suites import structured_suite
 from loanloom.quality.evaluate import all_failing_rows
 from loanloom.quality.rules import RowRule
@@ -16,13 +16,15 @@ from loanloom.sources.literal import literal_rows
 from loanloom.sources.scratch import materialize
 
 
-def expected_deliveries(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> DataFrame:
+def expected_deliveries(
+    spark: SparkSession, first_day: dt.date, last_day: dt.date, daily_customers: bool = False
+) -> DataFrame:
     """One row per `feed` and `batch_date` that should be delivered, with the time it is `due`."""
-    days = [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
     schedule = (
         (source.feed, day, dt.datetime.combine(day, dt.time(source.due_hour)))
         for source in SOURCES
-        for day in filter(source.is_due, days)
+        for day in days_from(first_day, last_day)
+        if source.is_due(day, daily_customers)
     )
     return literal_rows(spark, schedule, "feed string, batch_date date, due timestamp_ntz")
 
@@ -44,12 +46,14 @@ def feed_arrival_check(
     data_dir: str,
     first_day: dt.date = FIRST_DAY,
     last_day: dt.date = RUN_DATE,
+    daily_customers: bool = False,
 ) -> DataFrame:
     """Tell for each feed and day whether its delivery was on time, late, missing or unexpected.
 
-    Loans are due every evening, and the customer file on the last evening of each month.
+    Loans are due every evening, and the customer file on the last evening of each month or, with
+    `daily_customers`, on every one.
     """
-    expected = expected_deliveries(spark, first_day, last_day)
+    expected = expected_deliveries(spark, first_day, last_day, daily_customers)
     both = expected.join(arrivals(Feeds.open(spark, data_dir)), ["feed", "batch_date"], "full")
     status = (
         F.when(F.isnull("due"), "unexpected")

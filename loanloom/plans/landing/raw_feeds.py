@@ -1,30 +1,43 @@
 """Turning the dropped CSV files into the raw feeds that all other jobs read.
 
-A feed is only ever appended to. Its rows keep the name of their file, so the feed itself tells
-which files are done. It is partitioned by business day, so that loads skip the days they have.
+A feed only grows, by one folder per delivery. A ledger lists every drop that has been seen, that is
+every version of a file, and what became of it:
+
+- `landed`: the first version of a file for its business day
+- `changed`: a further version for that day, which is landed as a delivery of its own
+- `unchanged`: the same lines once more, which are not landed again
+- `unplaced`: a path that tells no feed or no day
+
+Deliveries are written aside, entered in the ledger and then moved into the feed, each in one step.
+A run that finds such moves undone completes them first, so no failure loses or doubles a row.
 """
 
 import datetime as dt
+import posixpath
+import uuid
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
-from loanloom.operators.compare import side_by_side
-from loanloom.operators.joins import broadcast_if_small, lookup, union_all
-from loanloom.operators.mapping import stamp
+from loanloom.functions.dates import local_timestamp
+from loanloom.operators.deliveries import DELIVERY
+from loanloom.operators.joins import lookup, union_all
 from loanloom.plans.feeds import SOURCES, Source
-from loanloom.plans.landing.csv_files import landed_lines
 from loanloom.plans.period import RUN_TIME
 from loanloom.sources import files
 from loanloom.sources.csv_lines import OK, data_lines, parse_lines
-from loanloom.sources.literal import literal_rows
-from loanloom.sources.raw import table_path
-from loanloom.sources.scratch import fresh_folder
+from loanloom.sources.drops import DROP, UNPLACED, list_drops, placement, read_drops
+from loanloom.sources.raw import read_table, table_path
+from loanloom.sources.scratch import fresh_folder, materialize
+from loanloom.sources.warehouse import Table, Warehouse
+
+LEDGER = "landing/ledger"
 
-_FILE = ("file_name", "batch_date")
-_ORIGIN_SCHEMA = "file_name string, record_id bigint, batch_date date"
+_TAKEN = ("landed", "changed")
+_TICK = dt.timedelta(microseconds=1)
 
 
 def rejects_table(source: Source) -> str:
@@ -32,41 +45,117 @@ def rejects_table(source: Source) -> str:
     return f"{source.feed}_rejects"
 
 
-def _origins(spark: SparkSession, path: str) -> DataFrame:
-    """The file and record id of each row that has been appended to a folder."""
-    if not files.exists(spark, path):
-        return literal_rows(spark, [], _ORIGIN_SCHEMA)
-    return spark.read.schema(_ORIGIN_SCHEMA).parquet(path)
-
-
-def _of_other_files(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return lookup(rows, broadcast_if_small(stored.select(*_FILE).distinct()), _FILE, "left_anti")
-
-
-def land_source(
-    lines: DataFrame, source: Source, feed_dir: str, landed_at: dt.datetime
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Add the struct `drop`, inside which the nulls of an unplaced file match each other."""
+    return rows.withColumn("drop", F.struct(*DROP))
+
+
+def _complete_moves(ledger: Table, feed_dir: str) -> None:
+    """Move the last run's deliveries into their tables, oldest first, unless that has been done."""
+    if draft := ledger.notes().get("draft"):
+        folder = posixpath.join(ledger.folder, draft)
+        for path in files.matching_paths(ledger.spark, posixpath.join(folder, "*/*=*/*=*")):
+            table, *delivery = path.parts[-3:]
+            target = posixpath.join(table_path(feed_dir, table), *delivery)
+            files.move(ledger.spark, posixpath.join(folder, table, *delivery), target)
+
+
+def _judge(new: DataFrame, lines: DataFrame, ledger: Table) -> DataFrame:
+    """Each new `drop` with the `digest` of its lines and its `status`."""
+    digest = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(20, 0)")).alias("digest")
+    drops = new.select("drop").join(lines.groupBy("drop").agg(digest), "drop", "left")
+    drops = drops.withColumn("is_new", F.lit(True))
+    if ledger.version():
+        drops = drops.unionByName(ledger.read().select("drop", "digest"), allowMissingColumns=True)
+
+    versions = Window.partitionBy("drop.feed", "drop.file_name", "drop.batch_date")
+    previous = F.lag("digest").over(versions.orderBy("is_new", "drop.dropped_ts"))
+    is_placed = F.col("drop.feed").isin([source.csv_folder for source in SOURCES])
+    status = (
+        F.when(~is_placed.eqNullSafe(True), UNPLACED)
+        .when(previous.isNull(), "landed")
+        .when(previous == F.col("digest"), "unchanged")
+        .otherwise("changed")
+    )
+    return drops.withColumn("status", status).where("is_new").drop("is_new")
+
+
+def _write_deliveries(records: DataFrame, source: Source, draft_dir: str) -> DataFrame:
+    """Parse a source's lines into a draft of its feed and its rejects, and return their status."""
+    own = records.where(F.col("feed") == source.csv_folder)
+    parsed = materialize(parse_lines(own, source.fields))
+    origin, is_ok = ["file_name", "line_no", "record_id", *DELIVERY], F.col("status") == OK
+    parts = {
+        source.feed: parsed.where(is_ok).select(*origin, *source.fields.names),
+        rejects_table(source): parsed.where(~is_ok).select(*origin, "status", "raw_line"),
+    }
+    for name, rows in parts.items():
+        rows.write.parquet(posixpath.join(draft_dir, name), partitionBy=list(DELIVERY))
+    return parsed.select("drop", "record_id", is_ok.alias("is_ok"))
+
+
+def land_drops(
+    drops: DataFrame,
+    read_lines: Callable[[DataFrame], DataFrame],
+    feed_dir: str | None,
+    landed_at: dt.datetime | None,
 ) -> DataFrame:
-    """Append a source's new files to its feed, and return the outcome of all its files so far."""
-    spark = lines.sparkSession
-    feed, rejects = (table_path(feed_dir, name) for name in (source.feed, rejects_table(source)))
-    landed = _origins(spark, feed)
-    new_lines = _of_other_files(lines.where(F.col("feed") == source.csv_folder), landed)
-
-    # Record ids keep the order of the lines, and lie above all ids that the feed already has.
-    overlap = landed.agg(F.max("record_id")).scalar() - new_lines.agg(F.min("line_id")).scalar() + 1
-    record_id = F.col("line_id") + F.greatest(overlap, F.lit(0))
-    records = stamp(data_lines(new_lines).withColumn("record_id", record_id), landed_at)
-    parsed = parse_lines(records, source.fields)
-    origin, is_ok = [*_FILE, "line_no", "record_id", "ingestion_ts"], F.col("status") == OK
-
-    # The feed comes last: until a file is in it, a later run takes the file up again.
-    unreadable = _of_other_files(parsed.where(~is_ok), _origins(spark, rejects))
-    unreadable.select(*origin, "status", "raw_line").write.parquet(rejects, "append", "batch_date")
-    typed = parsed.where(is_ok).select(*origin, *source.fields.names)
-    typed.write.parquet(feed, "append", "batch_date")
+    """Land those of the listed drops that the ledger lacks, and return the whole ledger.
 
-    sides = {"landed": _origins(spark, feed), "rejected": _origins(spark, rejects)}
-    return side_by_side(sides, _FILE).select(F.lit(source.feed).alias("feed"), "*")
+    `read_lines` is asked for the lines of these alone. Without `landed_at`, a delivery is ingested
+    at the time of its drop. With it, the drops for one day are one delivery, and the days are
+    ingested a microsecond apart from then on, after any that have landed before.
+    """
+    spark = drops.sparkSession
+    feed_dir = feed_dir or fresh_folder(spark, "feed")
+    ledger = Warehouse(spark, feed_dir).table(LEDGER)
+    _complete_moves(ledger, feed_dir)
+    for source in SOURCES:
+        files.make_folder(spark, table_path(feed_dir, source.feed))
+
+    new, last_record, last_time = _keyed(drops), None, None
+    if ledger.version():
+        new = new.join(ledger.read(), "drop", "left_anti")
+        last_record, last_time = ledger.read().agg(F.max("last_record"), F.max(DELIVERY[1])).first()
+    new = materialize(new)
+
+    if not ledger.version() or not new.isEmpty():
+        lines = _keyed(read_lines(new.where(F.col("feed").isNotNull())))
+        ingestion_ts = F.col("drop.dropped_ts")
+        if landed_at:
+            start = max(landed_at, last_time + _TICK) if last_time else landed_at
+            by_day = Window.partitionBy("drop.feed").orderBy("drop.batch_date")
+            ingestion_ts = local_timestamp(start) + F.lit(_TICK) * (F.dense_rank().over(by_day) - 1)
+        is_taken = F.col("status").isin(*_TAKEN)
+        judged = _judge(new, lines, ledger).withColumn(DELIVERY[1], F.when(is_taken, ingestion_ts))
+        judged = materialize(judged)
+
+        # Record ids keep the order of the lines, and lie above all ids that the feeds have.
+        first_line = lines.agg(F.min("line_id")).first()[0] or 0
+        shift = 0 if last_record is None else max(last_record + 1 - first_line, 0)
+        taken = judged.where(is_taken).select("drop", "ingestion_ts")
+        records = lookup(data_lines(lines), taken, ["drop"], "inner")
+        records = records.withColumn("record_id", F.col("line_id") + shift)
+
+        draft = f"draft-{uuid.uuid4().hex}"
+        write = partial(_write_deliveries, records, draft_dir=posixpath.join(ledger.folder, draft))
+        outcomes = union_all(run_together(spark, [partial(write, source) for source in SOURCES]))
+        counts = outcomes.groupBy("drop").agg(
+            F.count_if("is_ok").alias("landed_rows"),
+            F.count_if(~F.col("is_ok")).alias("rejected_rows"),
+            F.max("record_id").alias("last_record"),
+        )
+        entries = judged.join(counts, "drop", "left").fillna(0, ["landed_rows", "rejected_rows"])
+        ledger.replace_keys(entries, ["drop"], draft=draft)
+        _complete_moves(ledger, feed_dir)
+    return ledger.read().select("drop.*", "status", "landed_rows", "rejected_rows")
+
+
+def _land_lines(lines: DataFrame, feed_dir: str | None, landed_at: dt.datetime | None) -> DataFrame:
+    def lines_of(drops: DataFrame) -> DataFrame:
+        return lookup(_keyed(lines), drops.select("drop"), ["drop"], "left_semi")
+
+    return land_drops(lines.select(*DROP).distinct(), lines_of, feed_dir, landed_at)
 
 
 def land_csv_files(
@@ -77,13 +166,29 @@ def land_csv_files(
     since: dt.date | None = None,
     landed_at: dt.datetime = RUN_TIME,
 ) -> DataFrame:
-    """Append each CSV file once to the raw feeds in `feed_dir`, keeping unreadable lines apart.
+    """Add each new or changed CSV file to the raw feeds in `feed_dir`, and report on every file.
 
     That folder is then the data folder of the other jobs. The files that one run finds for a day
-    are one delivery, ingested at `landed_at`; a correction must come under a new name. `since`
-    spares looking at older days. Returns the rows landed and rejected of each file.
+    are one delivery, and the days are ingested in order from `landed_at` on. Files that have landed
+    are not opened again, and unreadable lines are kept apart. `since` leaves out earlier days.
     """
-    lines = landed_lines(spark, data_dir, drop_dir, since)
-    feed_dir = feed_dir or fresh_folder(spark, "feed")
-    landings = [partial(land_source, lines, source, feed_dir, landed_at) for source in SOURCES]
-    return union_all(run_together(spark, landings))
+    is_wanted = ~(F.col("batch_date") < F.lit(since)).eqNullSafe(True)
+    if drop_dir:
+        drops = list_drops(spark, drop_dir).where(is_wanted)
+        return land_drops(drops, partial(read_drops, drop_dir=drop_dir), feed_dir, landed_at)
+    lines = read_table(spark, data_dir, "landed_lines").where(is_wanted)
+    undated = lines.withColumn("dropped_ts", F.lit(None).cast("timestamp_ntz"))
+    return _land_lines(undated, feed_dir, landed_at)
+
+
+def replay_dropped_files(
+    spark: SparkSession, data_dir: str, feed_dir: str | None = None
+) -> DataFrame:
+    """Build the raw feeds from an archive of files that were dropped daily under the same names.
+
+    The archive is the table `dropped_lines`. Each monthly or rolling file becomes a delivery for
+    the day on which it was written, ingested at that time. Returns what became of every drop.
+    """
+    archived = read_table(spark, data_dir, "dropped_lines")
+    placed = placement(F.col("path"), F.col("dropped_ts"))
+    return _land_lines(archived.select(*placed, "line_id", "line_no", "line_text"), feed_dir, None)

@@ -1,12 +1,11 @@
-WITH lines AS (
-    SELECT if(is_term_loan, 'term_loan_feed', 'facility_feed') AS feed, file_name, batch_date,
-           status = 'ok' AS is_ok
-    FROM loan_lines
+WITH verdicts AS (
+    SELECT line_id, status = 'ok' AS is_ok FROM loan_lines
     UNION ALL
-    SELECT 'customer_feed', file_name, batch_date, len(fields) IS NOT DISTINCT FROM 5
-    FROM line_fields WHERE feed = 'customers'
+    SELECT line_id, len(fields) IS NOT DISTINCT FROM 5 FROM line_fields WHERE feed = 'customers'
 )
-SELECT feed, file_name, batch_date, count(*) FILTER (is_ok) AS landed_rows,
-       count(*) FILTER (NOT is_ok) AS rejected_rows
-FROM lines
-GROUP BY ALL
+SELECT feed, file_name, batch_date, NULL::TIMESTAMP AS dropped_ts,
+       if(feed IN ('term_loans', 'facilities', 'customers'), 'landed', 'unplaced') AS status,
+       count(*) FILTER (is_ok) AS landed_rows, count(*) FILTER (NOT is_ok) AS rejected_rows
+FROM landed_lines
+LEFT JOIN verdicts USING (line_id)
+GROUP BY feed, file_name, batch_date

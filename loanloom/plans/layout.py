@@ -68,4 +68,4 @@ def reported_names(warehouse: Warehouse) -> Curated[str]:
 def publish_tables(warehouse: Warehouse) -> None:
     """Make every written table available to the session's SQL: `curated/loan` as `curated_loan`."""
     for table in warehouse.tables():
-        warehouse.publish_view(table.name.replace("/", "_"), [table.name], lambda rows: rows)
+        warehouse.publish_view(table.name.replace("/", "_"), f"SELECT * FROM {table.publish()}")

@@ -1,8 +1,9 @@
 """Noticing unusual deliveries, such as half a file, amounts in cents or one with extra zeros.
 
 Each delivery is reduced to a few metrics. What is normal for a metric is the median of the feed's
-preceding deliveries, and its usual spread is the median deviation from that. Medians keep the
-opening full extract and earlier accidents from distorting the picture.
+preceding deliveries, and its usual spread is their median deviation from what was normal for them.
+Medians keep the opening full extract and earlier accidents from distorting the picture. No score
+depends on a later delivery.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,14 +66,14 @@ def learn_delivery_anomalies(
         [*delivery, "row_count", "passed_tests"], list(_LEAST_SPREAD), "metric", "observed"
     )
 
-    series = Window.partitionBy("feed", "metric")
-    preceding = series.orderBy("ingestion_ts", "batch_date").rowsBetween(-_MEMORY, -1)
+    series = Window.partitionBy("feed", "metric").orderBy("ingestion_ts", "batch_date")
+    preceding = series.rowsBetween(-_MEMORY, -1)
     has_history = F.count("observed").over(preceding) >= _MIN_HISTORY
     expected = F.when(has_history, F.percentile("observed", 0.5).over(preceding))
     deviation = F.abs(F.col("observed") - F.col("expected"))
     least_spread = F.create_map(*(F.lit(x) for pair in _LEAST_SPREAD.items() for x in pair))
     spread = F.greatest(
-        _MAD_TO_SIGMA * F.percentile(deviation, 0.5).over(series), least_spread[F.col("metric")]
+        _MAD_TO_SIGMA * F.percentile(deviation, 0.5).over(preceding), least_spread[F.col("metric")]
     )
     scored = metrics.withColumn("expected", expected).withColumn("score", deviation / spread)
 

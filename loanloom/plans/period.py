@@ -2,18 +2,22 @@
 
 import datetime as dt
 
+from loanloom.functions.dates import RUN_HOUR
+
 # The curated tables were taken over on the opening date, and deliveries began the day after.
 OPENING_DATE = dt.date(2024, 12, 31)
 FIRST_DAY = dt.date(2025, 1, 1)
 RUN_DATE = dt.date(2025, 6, 30)
 
-# A business day is processed at this hour of the next day.
-RUN_HOUR = 12
-
 
 def run_time_of(run_date: dt.date) -> dt.datetime:
     """When the run for a business day is scheduled."""
     return dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time(RUN_HOUR))
 
 
+def days_from(first_day: dt.date, last_day: dt.date) -> list[dt.date]:
+    """All days from the first through the last."""
+    return [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+
+
 RUN_TIME = run_time_of(RUN_DATE)

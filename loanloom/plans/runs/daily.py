@@ -12,14 +12,10 @@ from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
 from loanloom.functions.conditions import none_null
-from loanloom.operators.joins import union_all
-from loanloom.operators.latest import latest_per_key
-from loanloom.operators.loads import (
-    insert_into,
-    load_past_watermark,
-    load_unseen_deliveries,
-    merge_into,
-)
+from loanloom.operators.joins import union_all, with_keys_in
+from loanloom.operators.latest import as_delivered, latest_per_key
+from loanloom.operators.loads import insert_into, load_unseen_deliveries, merge_into
+from loanloom.plans.audits.controls import check_new_keys, let_keys_through
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.curated.customers import curated_customers
 from loanloom.plans.curated.loans import (
@@ -48,8 +44,9 @@ from loanloom.plans.runs.log import (
     read_run_log,
 )
 from loanloom.plans.sales.facts import owner_facts
-from loanloom.plans.sales.monthly import in_report_order, sales_view
+from loanloom.plans.sales.monthly import in_report_order, publish_stored_sales, sales_view
 from loanloom.plans.structured.customers import load_code_lists
+from loanloom.plans.structured.loans import load_system
 from loanloom.plans.suites import curated_suite, sales_rules, structured_suite
 from loanloom.quality.gate import Result, pass_gate, run_suite
 from loanloom.quality.rules import Suite
@@ -73,7 +70,7 @@ class RunStopped(RuntimeError):
 
 def structured_loans(warehouse: Warehouse) -> DataFrame:
     """The stored loans of all systems."""
-    return union_all(warehouse.read(system.table) for system in LOAN_SYSTEMS)
+    return union_all((warehouse.read(system.table) for system in LOAN_SYSTEMS), pad=True)
 
 
 def published_sales(warehouse: Warehouse) -> DataFrame:
@@ -97,9 +94,12 @@ class DailyRun:
     blocking: bool = True
     basis: ExposureBasis = "limit"
     insert_only: bool = False
-    tolerance: float = 0
+    daily_customers: bool = False
+    exact_ids: bool = False
 
     STAGES: ClassVar[Sequence[str]] = tuple(chain(*LAYER_STAGES.values()))
+    # Whether loading drops null and repeated ids unseen, so that they are tested on the raw rows.
+    GATES_RAW_KEYS: ClassVar[bool] = True
 
     def execute(
         self,
@@ -155,8 +155,15 @@ class DailyRun:
         )
 
     def test_structured(self) -> str | None:
-        """Test the structured tables."""
-        return self._gate("structured", self._test_stored(structured_suite(self.run_date)))
+        """Test the structured tables, and the ids of the deliveries that are new to them."""
+        test_tables = partial(self._test_stored, structured_suite(self.run_date, self.exact_ids))
+        if not self.GATES_RAW_KEYS:
+            return self._gate("structured", test_tables())
+        test_keys = partial(check_new_keys, self.warehouse, self.feeds, self.run_date)
+        of_tables, of_keys = self.together(test_tables, test_keys)
+        remark = self._gate("structured", of_tables + of_keys)
+        let_keys_through(self.warehouse, self.run_date)
+        return remark
 
     def run_curated(self) -> None:
         """Rebuild loans and links, and bring accounts and customers up to date."""
@@ -170,26 +177,29 @@ class DailyRun:
 
     def run_views(self) -> None:
         """Publish the monthly sales. They are stored, so a blocked run leaves the last ones."""
-        self.warehouse.table(PUBLISHED_SALES).replace(self._sales)
-        self.warehouse.publish_view(SALES_VIEW, [PUBLISHED_SALES], in_report_order)
+        publish_stored_sales(self.warehouse, self._sales)
 
     # The steps that other kinds of run override
 
     def due_sources(self) -> Sequence[Source]:
         """The sources without which the run is incomplete."""
-        return [source for source in SOURCES if source.is_due(self.run_date)]
+        return [source for source in SOURCES if source.is_due(self.run_date, self.daily_customers)]
 
     def load(self, source: Source) -> None:
         """Load loans past the watermark, and customers from every file not seen before."""
-        table, rows = self.warehouse.table(source.table), self.feeds.rows(source)
         if source in LOAN_SYSTEMS:
-            load_past_watermark(table, rows, [source.key], survivors=latest_per_key)
+            load_system(self.warehouse, self.feeds, source, latest_per_key)
         else:
-            load_unseen_deliveries(table, rows, [source.key])
+            table = self.warehouse.table(source.table)
+            load_unseen_deliveries(table, self.feeds.rows(source), [source.key])
+
+    def loans(self) -> DataFrame:
+        """The structured loans that the curated tables are built from."""
+        return structured_loans(self.warehouse)
 
     def rebuild_loans(self) -> None:
         """Replace the loan table and the links by what the structured layer holds."""
-        loans = structured_loans(self.warehouse)
+        loans = self.loans()
         self.warehouse.replace_all(
             {
                 CURATED.loan: curated_loans(loans, self.basis),
@@ -198,9 +208,26 @@ class DailyRun:
         )
 
     def update_accounts(self) -> None:
-        """Give each account the customer of its most recently reported loan."""
-        owners = account_owners(structured_loans(self.warehouse).where(none_null("account_id")))
-        self.update_master(CURATED.account, owners, "account_id")
+        """Give each account the customer of its most recently reported loan.
+
+        While the loan tables have only had keys replaced since the last time, the accounts that
+        those loans have entered or left are all that is looked at and written.
+        """
+        master, key = self.warehouse.table(CURATED.account), ["account_id"]
+        tables = [self.warehouse.table(system.table) for system in LOAN_SYSTEMS]
+        versions = [table.version() for table in tables]
+        applied = master.last_notes().get("loan_versions", [0] * len(tables))
+        touched = [table.touched_since(n) for table, n in zip(tables, applied, strict=True)]
+
+        loans = as_delivered(self.loans()).where(none_null(*key))
+        if self.insert_only or any(rows is None for rows in touched):
+            self.update_master(CURATED.account, account_owners(loans), *key)
+            if not self.insert_only:
+                master.annotate(loan_versions=versions)
+        elif applied != versions:
+            named = materialize(union_all(rows.select(key) for rows in touched).distinct())
+            owners = account_owners(with_keys_in(loans, named, key))
+            master.replace_keys(owners, key, loan_versions=versions)
 
     def update_customers(self) -> None:
         """Give each customer its latest record, with the names of its state and country."""
@@ -230,10 +257,10 @@ class DailyRun:
         return materialize(sales_view(self.sales_facts(), run_time_of(self.run_date)))
 
     def _test_stored(self, suite: Suite) -> list[Result]:
-        return run_suite({name: self.warehouse.read(name) for name in suite}, suite, self.tolerance)
+        return run_suite({name: self.warehouse.read(name) for name in suite}, suite)
 
     def _test_sales(self) -> list[Result]:
-        return run_suite({SALES_VIEW: self._sales}, {SALES_VIEW: sales_rules()}, self.tolerance)
+        return run_suite({SALES_VIEW: self._sales}, {SALES_VIEW: sales_rules()})
 
     def _gate(self, layer: str, results: Sequence[Result]) -> str | None:
         store = self.warehouse.table(results_table(layer))
@@ -265,6 +292,8 @@ def daily_warehouse_run(
     basis: ExposureBasis = "limit",
     insert_only: bool = False,
     full_refresh: bool = False,
+    daily_customers: bool = False,
+    exact_ids: bool = False,
 ) -> DataFrame:
     """Catch up on all deliveries, through all layers or one, and publish monthly loan sales.
 
@@ -272,13 +301,18 @@ def daily_warehouse_run(
     never changed once known. A `full_refresh` rebuilds all of them instead. `skip_later_days`
     leaves out deliveries for days after the run date, for replaying the past. A second run changes
     no data. Returns the published sales, or the run log after a layer that publishes none.
+
+    `daily_customers` expects the customer file every day instead of at month ends, and `exact_ids`
+    allows ids no more digits than their least number.
     """
-    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    feeds = Feeds.open(spark, data_dir, warehouse)
     if skip_later_days:
         feeds = feeds.where(F.col("batch_date") <= run_date)
     kind = FullRefreshRun if full_refresh else DailyRun
     stages = LAYER_STAGES[layer] if layer else kind.STAGES
-    kind(warehouse, feeds, run_date, blocking, basis, insert_only).execute(stages, resume)
+    run = kind(warehouse, feeds, run_date, blocking, basis, insert_only, daily_customers, exact_ids)
+    run.execute(stages, resume)
     if "run_views" not in stages:
         return read_run_log(warehouse, run_date)
     return published_sales(warehouse).drop("ingestion_ts")

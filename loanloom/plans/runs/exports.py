@@ -6,16 +6,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.operators.latest import latest_per_key
 from loanloom.operators.mapping import conform, stamp
 from loanloom.plans.curated.loans import ExposureBasis
 from loanloom.plans.feeds import SOURCES, Feeds, Source
-from loanloom.plans.landing.csv_files import ingest_csv, landed_lines, typed_lines_table
+from loanloom.plans.landing.csv_files import ingest_csv, landed_lines, lines_table
 from loanloom.plans.layout import CODE_LISTS, LAYERS, PRIOR, PUBLISHED_SALES, SALES_VIEW
 from loanloom.plans.period import RUN_DATE, run_time_of
 from loanloom.plans.runs.daily import FullRefreshRun
-from loanloom.sources.csv_export import export_layers, read_export
+from loanloom.sources.csv_export import ExportError, export_layers, read_export
+from loanloom.sources.csv_lines import OK
 from loanloom.sources.raw import read_table
 from loanloom.sources.scratch import fresh_folder
 from loanloom.sources.warehouse import Warehouse
@@ -45,21 +47,27 @@ class FileToFileRun(FullRefreshRun):
         "run_views",
         "export",
     )
+    GATES_RAW_KEYS = False
 
     def read_files(self) -> None:
         """Parse each source's files into a typed table, and keep the unreadable lines."""
         self.together(*(partial(ingest_csv, self.lines, s, self.warehouse) for s in SOURCES))
 
     def export(self) -> str:
-        """Export all layers, and store the report with each table's number of rows."""
+        """Export all layers and store the report. The run fails if a table could not be written."""
         warehouse = self.warehouse
         report = export_layers(warehouse.spark, LAYERS, warehouse.read, self.export_dir)
         warehouse.table(EXPORT_REPORT).replace(report)
-        return ", ".join(f"{e.table_name}: {e.error or e.row_count}" for e in report.collect())
+        exports = report.collect()
+        remark = ", ".join(f"{e.table_name}: {e.error or e.row_count}" for e in exports)
+        if any(export.error for export in exports):
+            raise ExportError(remark)
+        return remark
 
     def load(self, source: Source) -> None:
         """Store the last line about each loan or customer."""
-        lines = stamp(self.warehouse.read(typed_lines_table(source)), run_time_of(self.run_date))
+        readable = self.warehouse.read(lines_table(source)).where(F.col("status") == OK)
+        lines = stamp(readable, run_time_of(self.run_date))
         rows = conform(lines.withColumnRenamed("line_id", "record_id"), source.mapping)
         last_lines = latest_per_key(rows, [source.key], order=["record_id"])
         self.warehouse.table(source.table).replace(last_lines)

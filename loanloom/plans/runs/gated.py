@@ -24,6 +24,8 @@ class SingleDayRun(DailyRun):
     Repeated and missing ids are loaded as they come, so that the gates see them.
     """
 
+    GATES_RAW_KEYS = False
+
     def due_sources(self) -> Sequence[Source]:
         """All sources, since nothing is carried over from earlier days."""
         return SOURCES

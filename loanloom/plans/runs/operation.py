@@ -1,136 +1,347 @@
 """Operating the warehouse day after day, starting from the tables that were taken over.
 
-Each day's run looks at what has landed since the run before. A delivery is dropped as `late` if
-its day is not past the feed's watermark; only the newest customer file may be sent again. It is
-`held` if it fails the structured tests; held rows never reach a table and do not move the
-watermark, so a corrected resend gets through. What is `published` replaces loans by id and is
-merged into accounts and customers. The curated tests then decide whether new monthly sales are
-published.
-
-Verdicts depend only on earlier verdicts, and the merges give the same tables in any grouping. So
-several days can share one commit, which spares rewriting every table for every day of a backlog.
+Every day has a run of its own, and each step that fails ends it:
+
+1. `check_feeds`: all feeds that are due have delivered for the day. If not, what has landed waits
+   for the next run that gets further.
+2. Loan deliveries that are not past the watermark are dropped. Rows that break a row test or repeat
+   an id go to quarantine, and the others replace loans and customers. Then `test_structured`.
+3. Loans and links are replaced by id, and accounts and customers merged. Then `test_curated`, which
+   includes the monthly sales. An account whose customer has not come yet fails it.
+4. The monthly sales are published.
+
+No test forgives a single row. Yet a span of days is not run one by one: the tables are held as
+timelines (see `operators.timelines`), on which each day's failures are counted in one pass, and
+only their last states are stored. The outcome is the same however the days are split into calls.
 """
 
 import datetime as dt
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import local_timestamp
-from loanloom.operators.deliveries import DELIVERY, rows_of, watermark_before
-from loanloom.operators.joins import union_all, with_keys_in
-from loanloom.operators.loads import load_latest
-from loanloom.operators.merge import replace_keys
-from loanloom.plans.curated.accounts import account_owners
+from loanloom.concurrency import run_together
+from loanloom.functions.dates import business_day_of
+from loanloom.functions.money import ratio
+from loanloom.operators import timelines
+from loanloom.operators.deliveries import DELIVERY, watermark_before
+from loanloom.operators.joins import broadcast_if_small, lookup, union_all
+from loanloom.operators.latest import RECORD_ORDER, as_delivered
+from loanloom.operators.timelines import (
+    ALWAYS,
+    FOREVER,
+    as_of,
+    lasting,
+    leading_rows,
+    superseded_by,
+)
+from loanloom.plans.curated.accounts import owner_first
 from loanloom.plans.curated.customers import CUSTOMER_COLUMNS, with_place_names
-from loanloom.plans.curated.loans import account_links, curated_loans, in_account_order
+from loanloom.plans.curated.loans import exposure, in_account_order
 from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, SOURCES, Feeds, Source
-from loanloom.plans.landing.deliveries import expected_deliveries
-from loanloom.plans.layout import CODE_LISTS, CURATED, continued_warehouse, read_curated
-from loanloom.plans.period import FIRST_DAY, RUN_DATE, RUN_HOUR, run_time_of
-from loanloom.plans.runs.daily import DailyRun, structured_loans
-from loanloom.plans.sales.links import linked_facts
-from loanloom.plans.suites import structured_suite
-from loanloom.quality.gate import GateBlocked
-from loanloom.quality.screening import screen_deliveries
+from loanloom.plans.layout import (
+    CODE_LISTS,
+    CURATED,
+    PRIOR,
+    SALES_VIEW,
+    Curated,
+    continued_warehouse,
+    results_table,
+)
+from loanloom.plans.period import FIRST_DAY, RUN_DATE, days_from, run_time_of
+from loanloom.plans.runs.log import FAILED, SKIPPED, SUCCESS
+from loanloom.plans.runs.takeover import take_over
+from loanloom.plans.sales.facts import GROUP, SEGMENT, segments, with_sales_columns
+from loanloom.plans.sales.links import linked_sales
+from loanloom.plans.sales.monthly import publish_stored_sales
+from loanloom.plans.structured.customers import load_code_lists
+from loanloom.plans.suites import (
+    curated_suite,
+    loan_rules,
+    reportable_customer_rules,
+    sales_rules,
+    structured_suite,
+)
+from loanloom.quality.evaluate import count_daily_failures
+from loanloom.quality.gate import GateBlocked, errors_among, result_of, store_results
+from loanloom.quality.rules import Suite
+from loanloom.quality.screening import IS_SOUND, mark_repeats, with_broken_rules
+from loanloom.sources.literal import literal_rows
+from loanloom.sources.schemas import INPUT_TABLES
 from loanloom.sources.scratch import materialize
+from loanloom.sources.warehouse import Warehouse
+
+JOURNAL = "runs/daily_journal"
+GATES = ("check_feeds", "test_structured", "test_curated")
 
-JOURNAL = "runs/delivery_journal"
+_TABLES = (*(source.table for source in SOURCES), *CURATED)
+_SPAN = ["since", "until"]
+_COUNTS = ("late_rows", "quarantined_rows", "loaded_rows")
+_JOURNAL_SCHEMA = ", ".join(
+    [
+        "run_date date",
+        *(f"{gate} string" for gate in GATES),
+        "sales_published boolean, cause string",
+        *(f"{name} long" for name in _COUNTS),
+    ]
+)
 
-# The share of a customer file's rows that may fail a test. The file is the whole master, so
-# holding it for a few bad rows would keep every new customer out. Loan deliveries must be clean.
-CUSTOMER_FILE_TOLERANCE = 0.05
+# Timelines by the name of their table, and the gate and cause that have ended a day's run.
+_Timelines = Mapping[str, DataFrame]
+_Stops = dict[dt.date, tuple[str, str]]
 
-_PUBLISHED = "published"
-_ONE_DAY = dt.timedelta(days=1)
 
+def quarantine_table(source: Source) -> str:
+    """The table of a source's rows that the daily runs have set aside."""
+    return f"quarantine/{source.feed}"
 
-@dataclass(kw_only=True)
-class OperatingRun(DailyRun):
-    """The runs of the days from `first_day` through the run date, committed together."""
 
-    first_day: dt.date
+def _next_of(days: Sequence[dt.date], day: Column) -> Column:
+    """The first of the ascending days that is not before the given one; null if there is none."""
+    if not days:
+        return F.lit(None).cast("date")
+    following = [next(d for d in days if d >= today) for today in days_from(days[0], days[-1])]
+    listed = F.split(F.lit(" ".join(map(str, following))), " ").cast("array<date>")
+    return F.when(day <= days[0], days[0]).otherwise(F.get(listed, F.datediff(day, F.lit(days[0]))))
 
-    STAGES = ("test_deliveries", "run_structured", "run_curated", "test_curated", "run_views")
 
-    def test_deliveries(self) -> str:
-        """Decide on every delivery of these days."""
-        return str(dict(self.verdicts.groupBy("status").count().collect()))
+def _sales_timeline(tables: Curated[DataFrame]) -> DataFrame:
+    """The monthly view's groups on every day, as far as its tests look.
+
+    Those ask of the counts only whether they are positive and of the dates whether there are any,
+    so plain counts stand in for distinct ones, and the day itself for the dates.
+    """
+    customers = timelines.narrowed(segments(tables.customer, *_SPAN), ["customer", *SEGMENT])
+    owners = timelines.left_join(
+        timelines.narrowed(tables.account, ["account_id", "customer_id"]),
+        customers.withColumn("customer_id", F.col("customer")),
+        "customer_id",
+    )
+    links = tables.account_loan.select("loan_id", "account_id", *_SPAN)
+    loans = with_sales_columns(tables.loan.drop("account_id"), "exposure_amount")
+    linked = timelines.left_join(loans, links, "loan_id")
+    facts = timelines.left_join(linked, materialize(owners), "account_id")
 
-    @cached_property
-    def verdicts(self) -> DataFrame:
-        """One row per delivery that landed in these days, or was due and did not."""
-        screened = union_all(map(self._screen, SOURCES))
-        journal = self.warehouse.table(JOURNAL).read_if_exists()
-        if journal is not None:
-            earlier = journal.where(F.col("status") == _PUBLISHED).select("feed", *DELIVERY)
-            screened = union_all([screened, earlier.withColumn("passed", F.lit(True))], pad=True)
-        day, watermark = F.col("batch_date"), F.col("watermark")
-        is_late = (day < watermark) | ((day == watermark) & (F.col("feed") != CUSTOMERS.feed))
-        status = F.when(is_late, "late").when(F.col("passed"), _PUBLISHED).otherwise("held")
-        landed = (
-            screened.withColumn("watermark", watermark_before(counted="passed"))
-            .where(F.col("run_date").isNotNull())
-            .withColumn("status", status)
-            .drop("passed")
+    counted = {"loan_count": "loan_id", "unique_customers": "customer", "dated": "batch_date"}
+    amounts = {name: F.col(column).isNotNull().cast("long") for name, column in counted.items()}
+    amounts |= {"facts": F.lit(1), "exposure": F.col("exposure"), "amounts": F.col("amounts")}
+    groups = timelines.running_totals(facts, GROUP, amounts).where(F.col("facts") > 0)
+    return groups.withColumns(
+        {
+            "total_exposure": F.when(F.col("amounts") > 0, F.col("exposure")),
+            "avg_exposure": ratio(F.col("exposure"), F.col("amounts")),
+            "batch_date": F.when(F.col("dated") > 0, F.col("since")),
+            "ingestion_ts": F.col("since"),
+        }
+    )
+
+
+@dataclass
+class DailyRuns:
+    """The runs of some consecutive `days`, which find the tables at their `opening` versions.
+
+    What was due by `loaded_through` has been dealt with by earlier runs.
+    """
+
+    warehouse: Warehouse
+    feeds: Feeds
+    days: list[dt.date]
+    opening: Mapping[str, int]
+    loaded_through: dt.date
+    await_customers: bool
+
+    def execute(self) -> None:
+        """Work out all runs, store what the last ones leave, and add the days to the journal."""
+        deliveries = broadcast_if_small(self._deliveries())
+        stops = self._check_feeds(deliveries)
+        loading, counts = [day for day in self.days if day not in stops], {}
+        if loading:
+            structured, counts = self._load(deliveries, loading)
+            stops |= self._gate("structured", structured, structured_suite(loading[-1]), loading)
+            self._build_on(structured, loading[-1], stops)
+
+        def entry(day: dt.date) -> tuple:
+            gate, cause = stops.get(day, (None, None))
+            n_passed = GATES.index(gate) if gate else len(GATES)
+            outcomes = [*[SUCCESS] * n_passed, FAILED, *[SKIPPED] * len(GATES)][: len(GATES)]
+            return day, *outcomes, gate is None, cause, *counts.get(day, [0] * len(_COUNTS))
+
+        self.warehouse.table(JOURNAL).append(
+            literal_rows(self.warehouse.spark, map(entry, self.days), _JOURNAL_SCHEMA).coalesce(1),
+            next_day=str(self.days[-1] + dt.timedelta(days=1)),
+            loaded_through=str(max([self.loaded_through, *loading])),
         )
-        due = expected_deliveries(self.warehouse.spark, self.first_day, self.run_date).select(
-            F.col("batch_date").alias("run_date"), "feed", "batch_date"
+
+    def _deliveries(self) -> DataFrame:
+        """Each delivery, whether it `is_late`, and the first run that it is `due` for."""
+        rows = union_all(
+            self.feeds.raw(source).select(
+                F.lit(source.feed).alias("feed"),
+                *DELIVERY,
+                F.col("batch_date").isin(self.feeds.withdrawn_days(source)).alias("corrects"),
+            )
+            for source in SOURCES
         )
-        both = landed.join(due, due.columns, "full")
-        return materialize(both.fillna(0).fillna("missing", ["status"]))
-
-    def _screen(self, source: Source) -> DataFrame:
-        rules = structured_suite()[source.table]
-        tolerance = CUSTOMER_FILE_TOLERANCE if source is CUSTOMERS else 0
-        faults = F.col("bad_rows") + F.col("repeated_ids")
-        next_run = (F.col("ingestion_ts") - F.make_dt_interval(hours=F.lit(RUN_HOUR))).cast("date")
-        return screen_deliveries(self.feeds.rows(source), rules, source.key).select(
-            F.greatest(next_run, F.lit(self.first_day)).alias("run_date"),
-            F.lit(source.feed).alias("feed"),
-            "*",
-            (faults <= tolerance * F.col("row_count")).alias("passed"),
+        is_behind = (F.col("batch_date") <= watermark_before()).eqNullSafe(True)
+        sizes = rows.groupBy(rows.columns).count()
+        return sizes.withColumns(
+            {
+                "is_late": is_behind & (F.col("feed") != CUSTOMERS.feed) & ~F.col("corrects"),
+                "due": F.greatest(business_day_of(F.col("ingestion_ts")), "batch_date"),
+            }
         )
 
-    def _published(self, source: Source) -> DataFrame:
-        own = self.verdicts.where(F.col("feed") == source.feed)
-        return rows_of(self.feeds.rows(source), own.where(F.col("status") == _PUBLISHED))
+    def _check_feeds(self, deliveries: DataFrame) -> _Stops:
+        in_time = deliveries.where(F.col("due") == F.col("batch_date"))
+        present = set(in_time.select("feed", "batch_date").distinct().collect())
+        stops = {}
+        for day in self.days:
+            due = [source.feed for source in SOURCES if source.is_due(day)]
+            if missing := [feed for feed in due if (feed, day) not in present]:
+                stops[day] = "check_feeds", f"no delivery from {', '.join(missing)}"
+        return stops
+
+    def _screen(self, source: Source, deliveries: DataFrame) -> DataFrame:
+        """The rows of the source's listed deliveries, with their `broken_rules` and when `due`."""
+        own = deliveries.where(F.col("feed") == source.feed).select(*DELIVERY, "due")
+        first_day = own.agg(F.min("batch_date")).first()[0] or FOREVER
+        rows = self.feeds.rows(source).where(F.col("batch_date") >= first_day)
+        rows = rows.join(own, list(DELIVERY)).select(*rows.columns, "due")
+        rules = reportable_customer_rules() if source is CUSTOMERS else loan_rules(source)
+        marked = with_broken_rules(rows, rules)
+        return mark_repeats(marked, [*DELIVERY, source.key], [F.desc("record_id")])
+
+    def _load(self, deliveries: DataFrame, days: list[dt.date]) -> tuple[_Timelines, dict]:
+        """The timeline of each structured table, and each day's counts of rows."""
+        dated = deliveries.withColumn("since", _next_of(days, F.col("due")))
+        is_new = (F.col("due") > self.loaded_through) & F.col("since").isNotNull()
+
+        # A row that has waited for its customer can be from any earlier delivery.
+        taken = (dated if self.await_customers else dated.where(is_new)).where("NOT is_late")
+        *loans, customers = self._together(partial(self._screen, s, taken) for s in SOURCES)
+        if self.await_customers:
+            loans = [_after_their_customers(rows, customers) for rows in loans]
+        screened = [
+            rows.withColumn("since", _next_of(days, F.col("due"))).where(is_new).drop("due")
+            for rows in (*loans, customers)
+        ]
 
-    def load(self, source: Source) -> None:
-        """Replace loans or customers by their published records."""
-        load_latest(self.warehouse.table(source.table), self._published(source), [source.key])
+        def load(source: Source, rows: DataFrame) -> DataFrame:
+            rows = rows.where(IS_SOUND).drop("broken_rules")
+            if (stored := self._stored(source.table)) is not None:
+                stored = as_delivered(stored).withColumn("since", F.lit(ALWAYS))
+                rows = rows.unionByName(stored.select(rows.columns))
+            return materialize(leading_rows(rows, source.key, [*map(F.desc, RECORD_ORDER)]))
 
-    def rebuild_loans(self) -> None:
-        """Loans that were taken over and that no feed reports, such as closed ones, are kept."""
+        def set_aside(source: Source, rows: DataFrame) -> None:
+            broken = rows.where(f"NOT {IS_SOUND}").withColumnRenamed("since", "run_date")
+            self.warehouse.table(quarantine_table(source)).replace_keys(broken, ["record_id"])
 
-        def replaced(name: str, rows: DataFrame) -> DataFrame:
-            return replace_keys(self.warehouse.table(name).read_if_exists(), rows, ["loan_id"])
+        def count() -> dict:
+            late = dated.where(is_new & F.col("is_late")).withColumnRenamed("count", _COUNTS[0])
+            both = union_all([late.select("since", _COUNTS[0]), *screened], pad=True)
+            broken = F.array_size("broken_rules")
+            sums = F.sum(_COUNTS[0]), F.count_if(broken > 0), F.count_if(broken == 0)
+            by_day = both.groupBy("since").agg(*sums).collect()
+            return {day: [n or 0 for n in numbers] for day, *numbers in by_day}
 
-        reported = structured_loans(self.warehouse)
-        loans = replaced(CURATED.loan, curated_loans(reported, self.basis))
-        links = in_account_order(replaced(CURATED.account_loan, account_links(reported)))
-        self.warehouse.replace_all({CURATED.loan: loans, CURATED.account_loan: links})
+        pairs = list(zip(SOURCES, screened, strict=True))
+        steps = [partial(step, *pair) for step in (load, set_aside) for pair in pairs]
+        counts, *loaded = self._together([count, *steps])
+        return {source.table: rows for source, rows in zip(SOURCES, loaded)}, counts
 
-    def update_accounts(self) -> None:
-        """Every published row counts, also one whose loan has since moved to another account."""
-        reports = union_all(map(self._published, LOAN_SYSTEMS))
-        stored = self.warehouse.table(CURATED.account).read_if_exists()
-        if stored is not None:
-            reports = union_all([with_keys_in(stored, reports, ["account_id"]), reports], pad=True)
-        self.update_master(CURATED.account, account_owners(reports), "account_id")
+    def _build_on(self, structured: _Timelines, last_load: dt.date, stops: _Stops) -> None:
+        """Take the days that have not stopped through the curated layer, and store all tables."""
+        tables = {name: as_of(rows, last_load) for name, rows in structured.items()}
+        steps = [partial(load_code_lists, self.warehouse, self.feeds)]
+        if days := [day for day in self.days if day not in stops]:
+            curated = self._curate(structured, days)
+            tested = dict(zip(CURATED, curated)) | {SALES_VIEW: _sales_timeline(curated)}
+            suite = {**curated_suite(days[-1]), SALES_VIEW: sales_rules()}
+            stops |= self._gate("curated", tested, suite, days)
+            tables |= {name: as_of(rows, days[-1]) for name, rows in zip(CURATED, curated)}
+            tables[CURATED.account_loan] = in_account_order(tables[CURATED.account_loan])
+        if days := [day for day in self.days if day not in stops]:
+            then = Curated(*(as_of(rows, days[-1]) for rows in curated))
+            sales = linked_sales(then, run_time_of(days[-1]))
+            steps.append(partial(publish_stored_sales, self.warehouse, sales))
+        self._together([*steps, partial(self.warehouse.replace_all, tables)])
 
-    def update_customers(self) -> None:
-        """Customers keep the time of their own file, which does not depend on the grouping."""
-        code_lists = map(self.warehouse.read, CODE_LISTS.values())
-        named = with_place_names(self.warehouse.read(CUSTOMERS.table), *code_lists)
-        self.update_master(CURATED.customer, named.select(*CUSTOMER_COLUMNS), "customer_id")
+    def _curate(self, structured: _Timelines, days: list[dt.date]) -> Curated[DataFrame]:
+        """The timelines of the curated tables, which change only on the given days.
 
-    def sales_facts(self) -> DataFrame:
-        """Loans that were taken over reach their accounts only through the link table."""
-        return linked_facts(read_curated(self.warehouse))
+        Loans that no feed reports, such as closed ones, stay. An account keeps the customer of its
+        latest report, also if that loan has since moved to another account.
+        """
+
+        def seen(name: str) -> DataFrame:
+            ends = {end: F.coalesce(_next_of(days, F.col(end)), F.lit(FOREVER)) for end in _SPAN}
+            return structured[name].withColumns(ends).where(F.col("since") < F.col("until"))
+
+        def replaced(name: str, rows: DataFrame, key: str) -> DataFrame:
+            stored = lasting(self._stored(name))
+            return superseded_by(stored, rows.select(stored.columns), key)
+
+        loans = union_all(seen(system.table) for system in LOAN_SYSTEMS)
+        loans = loans.withColumn("exposure_amount", exposure("limit"))
+        customers = with_place_names(seen(CUSTOMERS.table), *map(self.feeds.table, CODE_LISTS))
+        accounts = self._stored(CURATED.account).withColumn("since", F.lit(ALWAYS))
+        reports = accounts.unionByName(loans.select(accounts.columns))
+        curated = Curated(
+            replaced(CURATED.loan, loans, "loan_id"),
+            replaced(CURATED.account_loan, loans, "loan_id"),
+            leading_rows(reports, "account_id", owner_first()),
+            replaced(CURATED.customer, customers.select(*CUSTOMER_COLUMNS, *_SPAN), "customer_id"),
+        )
+        return Curated(*self._together(partial(materialize, rows) for rows in curated))
+
+    def _gate(self, layer: str, tables: _Timelines, suite: Suite, days: list[dt.date]) -> _Stops:
+        """Store each day's results, and return the days that fail.
+
+        One suite serves all days: no row is loaded before its batch date or starts after it.
+        """
+        counts = count_daily_failures(tables, suite, days)
+        results = {day: [result_of(*count) for count in counts[day]] for day in days}
+        store_results(self.warehouse.table(results_table(layer)), results)
+        failed = {day: errors for day in days if (errors := errors_among(results[day]))}
+        return {day: (f"test_{layer}", str(GateBlocked(errors))) for day, errors in failed.items()}
+
+    def _stored(self, name: str) -> DataFrame | None:
+        return self.warehouse.table(name).read_if_exists(self.opening[name])
+
+    def _together(self, steps: Iterable[Callable[[], object]]) -> list:
+        return run_together(self.warehouse.spark, steps)
+
+
+def _after_their_customers(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Make each sound loan row due no earlier than the first sound record of its customer."""
+    known = customers.where(IS_SOUND).groupBy("customer_id").agg(F.min("due").alias("known"))
+    delayed = F.greatest("due", F.coalesce("known", F.lit(FOREVER)))
+    due = F.when(F.expr(IS_SOUND), delayed).otherwise(F.col("due"))
+    return lookup(loans, known, ["customer_id"]).withColumn("due", due).select(loans.columns)
+
+
+def _opening_versions(warehouse: Warehouse, first_day: dt.date) -> dict[str, int]:
+    """Note the versions that a call starts from, so that one that fails can start there again."""
+    journal = warehouse.table(JOURNAL)
+    if not journal.version():
+        found = {name: warehouse.table(name).version() for name in CURATED}
+        journal.replace(literal_rows(warehouse.spark, [], _JOURNAL_SCHEMA), inherited=found)
+    notes = journal.last_notes()
+    if "inherited" in notes:
+        found = (warehouse.table(name).read_if_exists(n) for name, n in notes["inherited"].items())
+        tables = (
+            literal_rows(warehouse.spark, [], INPUT_TABLES[prior]) if rows is None else rows
+            for prior, rows in zip(PRIOR, found, strict=True)
+        )
+        take_over(warehouse, Curated(*tables), first_day)
+    if "opening" not in notes:
+        notes["opening"] = {name: warehouse.table(name).version() for name in _TABLES}
+        journal.annotate(opening=notes["opening"])
+    return notes["opening"]
 
 
 def scheduled_daily_runs(
@@ -139,33 +350,21 @@ def scheduled_daily_runs(
     warehouse_dir: str | None = None,
     first_day: dt.date = FIRST_DAY,
     last_day: dt.date = RUN_DATE,
-    days_per_commit: int = 61,
-    tolerance: float = 0.15,
+    await_customers: bool = False,
 ) -> DataFrame:
-    """Operate the warehouse through a span of days, and return the journal of all deliveries.
+    """Operate the warehouse day by day behind blocking gates, and show how far each day's run got.
 
-    A warehouse continues after the last day in its journal. The tables that were taken over
-    have always failed some tests, so a curated test blocks only when more than the share
-    `tolerance` of a table's rows fail it. `sales_published` tells whether the day's commit got
-    past that gate.
+    A warehouse continues after the last day in its journal. Each day's test results are stored,
+    and so are the inherited and delivered rows that were set aside. With `await_customers`, a loan
+    row is loaded only once its customer has been, instead of blocking every day until then.
     """
-    feeds = Feeds.open(spark, data_dir)
     warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
-    journal = warehouse.table(JOURNAL)
-
-    start = dt.date.fromisoformat(journal.notes().get("next_day", str(first_day)))
-    while start <= last_day:
-        end = min(start + (days_per_commit - 1) * _ONE_DAY, last_day)
-        has_landed = F.col("ingestion_ts") < local_timestamp(run_time_of(end))
-        if journal.version():
-            has_landed &= F.col("ingestion_ts") >= local_timestamp(run_time_of(start - _ONE_DAY))
-        landed = feeds.where(has_landed)
-        run = OperatingRun(warehouse, landed, end, tolerance=tolerance, first_day=start)
-        published = False
-        with suppress(GateBlocked):
-            run.execute()
-            published = True
-        outcome = {"committed_with": F.lit(end), "sales_published": F.lit(published)}
-        start = end + _ONE_DAY
-        journal.append(run.verdicts.withColumns(outcome), next_day=str(start))
+    feeds, journal = Feeds.open(spark, data_dir, warehouse), warehouse.table(JOURNAL)
+    start, loaded_through = (
+        dt.date.fromisoformat(journal.notes().get(name, str(default)))
+        for name, default in (("next_day", first_day), ("loaded_through", ALWAYS))
+    )
+    if days := days_from(start, last_day):
+        opening = _opening_versions(warehouse, start)
+        DailyRuns(warehouse, feeds, days, opening, loaded_through, await_customers).execute()
     return journal.read()

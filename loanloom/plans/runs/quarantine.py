@@ -16,8 +16,7 @@ from loanloom.plans.runs.daily import DailyRun, published_sales, structured_loan
 from loanloom.plans.sales.facts import borrower_facts
 from loanloom.plans.structured.customers import load_code_lists
 from loanloom.plans.structured.screened import split_loan_rows
-from loanloom.plans.suites import customer_rules, loan_rules
-from loanloom.quality.rules import NotNull
+from loanloom.plans.suites import loan_rules, reportable_customer_rules
 from loanloom.quality.screening import breaks_any, split_by_rules
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
@@ -66,6 +65,7 @@ class QuarantiningRun(DailyRun):
         "test_curated",
         "run_views",
     )
+    GATES_RAW_KEYS = False
 
     def run_structured(self) -> None:
         """Store each loan's latest valid record if its customer is usable, and set the rest aside.
@@ -75,7 +75,7 @@ class QuarantiningRun(DailyRun):
         uncoded = self.feeds.rows(CUSTOMERS).where(F.isnull("customer_id"))
         customers, unusable = split_by_rules(
             materialize(self.feeds.current(CUSTOMERS).unionByName(uncoded)),
-            [*customer_rules(), NotNull("customer_state_cd")],
+            reportable_customer_rules(),
         )
         valid, invalid = split_loan_rows(self.feeds, self.run_date)
         usable = customers.select("customer_id", F.lit(True).alias("usable"))
@@ -133,5 +133,5 @@ def daily_run_with_quarantine(
     customer that it names itself, since that is the one that was checked.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    QuarantiningRun(warehouse, Feeds.open(spark, data_dir), run_date).execute()
+    QuarantiningRun(warehouse, Feeds.open(spark, data_dir, warehouse), run_date).execute()
     return published_sales(warehouse).drop("batch_date", "ingestion_ts")

@@ -13,10 +13,6 @@ from loanloom.operators.joins import lookup
 SEGMENT = ("us_region", "industry")
 GROUP = ("origination_month", *SEGMENT, "loan_product")
 
-# An optional column of facts: how many loans, each on no other fact of its group, a fact stands for
-# without naming them.
-BUNDLED_LOANS = "bundled_loans"
-
 
 def segments(customers: DataFrame, *carried: str) -> DataFrame:
     """Each customer's state and industry. After a join, `customer` is null where none matched."""

@@ -1,118 +1,111 @@
 """Following curated loans through links and accounts to their customers.
 
-Nothing enforces the tables' keys, and every match counts. While keys repeat only a few times, three
-left joins do. A *crowded* key would multiply their rows without bound and keep one task busy for
-all, so tables that have one take a longer way to the same totals.
+Nothing enforces the tables' keys, and every match counts. Three plain joins would multiply the rows
+of a key that repeats on both sides. Here each side is added up before it is joined, and no loan is
+ever paired with a customer. The statements are in SQL so that a view can be defined by them.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import datetime as dt
 
-from loanloom.functions.conditions import none_null
-from loanloom.functions.money import TOTAL
-from loanloom.operators.joins import lookup, union_all
-from loanloom.plans.layout import Curated
-from loanloom.plans.sales.facts import BUNDLED_LOANS, SEGMENT, segments, with_sales_columns
-from loanloom.sources.scratch import materialize
-
-# A key is crowded if it is on more rows than this of the table in which it is looked up.
-MAX_ROWS_PER_KEY = 16
-
-_MONTH_AND_PRODUCT = ("origination_month", "loan_product")
-
-
-def linked_facts(tables: Curated[DataFrame]) -> DataFrame:
-    """Facts in which each loan counts for the owner of every account that it is linked to.
-
-    `unassigned` is the part of a fact's exposure that reaches no customer.
-    """
-    return _bundled_facts(tables) if has_crowded_key(tables) else _joined_facts(tables)
+from pyspark.sql import DataFrame
 
+from loanloom.plans.layout import Curated
 
-def has_crowded_key(tables: Curated[DataFrame]) -> bool:
-    """Whether a loan has many links, or an account or customer many rows in its master."""
-    looked_up = {
-        "loan_id": tables.account_loan,
-        "account_id": tables.account,
-        "customer_id": tables.customer,
-    }
-    # Hashes are quicker to count than texts, and a collision can only make the count too high.
-    keys = union_all(
-        rows.where(none_null(name)).select(F.xxhash64(F.lit(name), name).alias("key"))
-        for name, rows in looked_up.items()
-    )
-    return not keys.groupBy("key").count().where(F.col("count") > MAX_ROWS_PER_KEY).isEmpty()
+# A join by <=> gets shuffles of its own, in which Spark can split a hot key on either side.
+_FACTS = """
+WITH loans AS (
+    SELECT loan_id, trunc(origination_date, 'month') AS origination_month, loan_product,
+           sum(exposure_amount) AS exposure, count(exposure_amount) AS amounts,
+           max(batch_date) AS batch_date
+    FROM {loan}
+    GROUP BY ALL
+),
+link AS (SELECT loan_id, account_id FROM {account_loan}),
+link_counts AS (
+    SELECT loan_id, count(*) AS links, min(account_id) AS account_id FROM link GROUP BY loan_id
+),
+-- An account's loans by month and product. Only a loan with several links keeps its id.
+bundles AS (
+    SELECT account_id, origination_month, loan_product, NULL AS shared_loan,
+           count(loan_id) AS own_loans, sum(exposure) AS exposure, sum(amounts) AS amounts,
+           max(batch_date) AS batch_date
+    FROM loans
+    LEFT JOIN link_counts USING (loan_id)
+    WHERE coalesce(links, 0) <= 1
+    GROUP BY account_id, origination_month, loan_product
+    UNION ALL
+    SELECT link.account_id, origination_month, loan_product, link.loan_id, 0, exposure, amounts,
+           loans.batch_date
+    FROM loans
+    JOIN link_counts USING (loan_id)
+    JOIN link ON link.loan_id <=> loans.loan_id
+    WHERE links > 1
+),
+accounts AS (SELECT account_id, customer_id FROM {account} WHERE account_id IS NOT NULL),
+customers AS (
+    SELECT customer_id AS customer, customer_state_cd AS us_region, customer_industry AS industry,
+           count(*) AS copies
+    FROM {customer}
+    WHERE customer_id IS NOT NULL
+    GROUP BY ALL
+),
+-- For each account and segment, a row that says how often its loans count there, and a row that
+-- adds nothing for each of its customers.
+shares AS (
+    SELECT account_id, us_region, industry, customer, grouping(customer) = 1 AS counts,
+           sum(coalesce(copies, 1)) AS copies, count_if(copies IS NULL) AS unlisted
+    FROM accounts
+    LEFT JOIN customers ON customer <=> customer_id
+    GROUP BY account_id, us_region, industry, ROLLUP (customer)
+),
+facts AS (
+    SELECT origination_month, us_region, industry, loan_product, customer,
+           if(counts, shared_loan, NULL) AS shared_loan, if(counts, own_loans, 0) AS own_loans,
+           if(counts, exposure * copies, NULL)::DECIMAL(25, 2) AS exposure,
+           if(counts, exposure * unlisted, NULL)::DECIMAL(25, 2) AS unassigned,
+           if(counts, amounts * copies, 0) AS amounts, batch_date
+    FROM bundles
+    JOIN shares ON shares.account_id <=> bundles.account_id
+    UNION ALL
+    SELECT origination_month, NULL, NULL, loan_product, NULL, shared_loan, own_loans,
+           exposure::DECIMAL(25, 2), exposure::DECIMAL(25, 2), amounts, batch_date
+    FROM bundles
+    ANTI JOIN (SELECT DISTINCT account_id FROM accounts) AS listed
+        ON listed.account_id <=> bundles.account_id
+)
+"""
 
+_SALES = """
+SELECT origination_month, us_region, industry, loan_product,
+       sum(own_loans) + count(shared_loan) AS loan_count,
+       sum(exposure)::DECIMAL(25, 2) AS total_exposure,
+       try_divide(sum(exposure)::DOUBLE, sum(amounts)) AS avg_exposure,
+       count(customer) AS unique_customers, max(batch_date) AS batch_date,
+       TIMESTAMP_NTZ '{run_time}' AS ingestion_ts
+FROM (
+    SELECT origination_month, us_region, industry, loan_product, shared_loan, customer,
+           sum(own_loans) AS own_loans, sum(exposure) AS exposure, sum(amounts) AS amounts,
+           max(batch_date) AS batch_date
+    FROM facts
+    GROUP BY ALL
+)
+GROUP BY origination_month, us_region, industry, loan_product
+"""
 
-def _joined_facts(tables: Curated[DataFrame]) -> DataFrame:
-    owner = ["customer", *SEGMENT]
-    accounts = tables.account.join(segments(tables.customer), "customer_id", "left")
-    links = tables.account_loan.join(accounts.select("account_id", *owner), "account_id", "left")
-    return (
-        with_sales_columns(tables.loan, "exposure_amount")
-        .join(links.select("loan_id", *owner), "loan_id", "left")
-        .withColumn("unassigned", F.when(F.isnull("customer"), F.col("exposure")))
-    )
 
+def sales_statement(run_time: dt.datetime) -> str:
+    """The monthly view in Spark SQL, with each field of `Curated` in braces for its table."""
+    return _FACTS + _SALES.format(run_time=run_time)
 
-def _bundled_facts(tables: Curated[DataFrame]) -> DataFrame:
-    """Facts in which no loan is paired with a customer.
 
-    Those with amounts are bundles of an account's loans in each segment of its owners. Those that
-    name a customer stand for a month and product of one of its accounts.
-    """
-    linked, unlinked = split_by_links(tables)
-    bundles, owners = materialize(_bundles(materialize(linked))), materialize(_owners(tables))
-    per_segment = owners.groupBy("account_id", *SEGMENT).agg(
-        F.sum("copies").alias("copies"), F.count_if(F.isnull("customer")).alias("unlisted")
-    )
-    copies, unlisted = (F.coalesce(name, F.lit(1)) for name in ("copies", "unlisted"))
-    amounts = lookup(bundles, per_segment, ["account_id"]).withColumns(
-        {
-            "exposure": (F.col("exposure") * copies).cast(TOTAL),
-            "unassigned": (F.col("exposure") * unlisted).cast(TOTAL),
-            "amounts": F.col("amounts") * copies,
-        }
-    )
-    sales = bundles.select("account_id", *_MONTH_AND_PRODUCT).distinct()
-    customers = lookup(owners, sales, ["account_id"], "inner")
-    unassigned = unlinked.withColumn("unassigned", F.col("exposure"))
-    return union_all([amounts, customers, unassigned], pad=True)
+def linked_sales(tables: Curated[DataFrame], run_time: dt.datetime) -> DataFrame:
+    """The rows of the monthly view over the given tables."""
+    return tables.loan.sparkSession.sql(sales_statement(run_time), **tables._asdict())
 
 
-def split_by_links(tables: Curated[DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The loans once per link with that link's account, and the loans that have no link.
+def linked_facts(tables: Curated[DataFrame]) -> DataFrame:
+    """Facts in which each loan counts for the owner of every account that it is linked to.
 
-    A loan's repeated rows are added up first. This is not one outer join, because Spark cannot
-    split a hot key on the optional side of one.
+    `unassigned` is the part of a fact's exposure that reaches no customer.
     """
-    loans = with_sales_columns(tables.loan, "exposure_amount")
-    links = tables.account_loan.select("loan_id", "account_id")
-    folded = loans.groupBy("loan_id", *_MONTH_AND_PRODUCT).agg(*_added_up())
-    unlinked = folded.join(links.select("loan_id").distinct(), "loan_id", "left_anti")
-    return links.join(folded, "loan_id"), unlinked
-
-
-def _bundles(linked: DataFrame) -> DataFrame:
-    """Each account's loans by month and product. One with several links keeps its id and row."""
-    counts = linked.groupBy("loan_id").agg(F.count("*").alias("links"))
-    is_shared = F.col("links") > 1
-    shared_id = F.when(is_shared, F.col("loan_id")).alias("loan_id")
-    return (
-        lookup(linked, counts, ["loan_id"])
-        .groupBy("account_id", *_MONTH_AND_PRODUCT, shared_id)
-        .agg(*_added_up(), F.count_if(~is_shared).alias(BUNDLED_LOANS))
-    )
-
-
-def _owners(tables: Curated[DataFrame]) -> DataFrame:
-    """Each row of the account master with the segments of its customer and their `copies`."""
-    customers = segments(tables.customer)
-    folded = customers.groupBy(customers.columns).agg(F.count("*").alias("copies"))
-    accounts = tables.account.where(none_null("account_id")).select("account_id", "customer_id")
-    return lookup(accounts, folded, ["customer_id"]).fillna(1, ["copies"])
-
-
-def _added_up() -> list[Column]:
-    sums = (F.sum(name).alias(name) for name in ("exposure", "amounts"))
-    return [*sums, F.max("batch_date").alias("batch_date")]
+    return tables.loan.sparkSession.sql(f"{_FACTS} SELECT * FROM facts", **tables._asdict())

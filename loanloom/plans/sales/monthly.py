@@ -11,34 +11,27 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import ratio, total
 from loanloom.operators.history import type2_history
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup_where
 from loanloom.operators.mapping import stamp
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.curated.loans import ExposureBasis, exposure
 from loanloom.plans.feeds import CUSTOMERS, Feeds
-from loanloom.plans.layout import CURATED, SALES_VIEW, Curated, continued_warehouse
+from loanloom.plans.layout import CURATED, PUBLISHED_SALES, SALES_VIEW, Curated, continued_warehouse
 from loanloom.plans.period import RUN_TIME
-from loanloom.plans.sales.facts import (
-    BUNDLED_LOANS,
-    GROUP,
-    SEGMENT,
-    owner_facts,
-    segments,
-    with_sales_columns,
-)
-from loanloom.plans.sales.links import linked_facts
+from loanloom.plans.sales.facts import GROUP, SEGMENT, owner_facts, segments, with_sales_columns
+from loanloom.plans.sales.links import sales_statement
 from loanloom.plans.structured.leases import LEASE_FEED, mapped_loans, read_mapping
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
+_REPORT_ORDER = ("origination_month", "total_exposure")
+_ORDER_CLAUSE = ", ".join(f"{name} DESC" for name in _REPORT_ORDER)
+
 
 def sales_totals(facts: DataFrame) -> DataFrame:
     """The counts and sums of each group. Nulls form groups, so loans without a customer stay."""
-    loan_count = F.count_distinct("loan_id")
-    if BUNDLED_LOANS in facts.columns:
-        loan_count += F.coalesce(F.sum(BUNDLED_LOANS), F.lit(0))
     return facts.groupBy(*GROUP).agg(
-        loan_count.alias("loan_count"),
+        F.count_distinct("loan_id").alias("loan_count"),
         total("exposure").alias("exposure"),
         F.sum("amounts").alias("amounts"),
         F.count_distinct("customer").alias("unique_customers"),
@@ -65,16 +58,21 @@ def sales_view(facts: DataFrame, run_time: dt.datetime) -> DataFrame:
 
 def in_report_order(sales: DataFrame) -> DataFrame:
     """The latest month first, and within it the largest exposure."""
-    return sales.orderBy(F.desc("origination_month"), F.desc("total_exposure"))
+    return sales.orderBy(*map(F.desc, _REPORT_ORDER))
 
 
 def publish_sales_view(warehouse: Warehouse, run_time: dt.datetime) -> DataFrame:
     """Register the monthly view over a warehouse's curated tables, and return its rows."""
+    names = Curated(*(warehouse.table(name).publish() for name in CURATED))
+    statement = sales_statement(run_time).format(**names._asdict())
+    return warehouse.publish_view(SALES_VIEW, f"{statement} ORDER BY {_ORDER_CLAUSE}")
 
-    def define(*tables: DataFrame) -> DataFrame:
-        return in_report_order(sales_view(linked_facts(Curated(*tables)), run_time))
 
-    return warehouse.publish_view(SALES_VIEW, CURATED, define)
+def publish_stored_sales(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Store tested monthly sales, and make the monthly view show those and no untested tables."""
+    table = warehouse.table(PUBLISHED_SALES)
+    table.replace(sales)
+    warehouse.publish_view(SALES_VIEW, f"SELECT * FROM {table.publish()} ORDER BY {_ORDER_CLAUSE}")
 
 
 def monthly_loan_sales(
@@ -139,5 +137,5 @@ def monthly_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame
     has_started = (F.col("version") == 1) | (F.col("valid_from") <= began)
     has_ended = (F.col("valid_to") <= began).eqNullSafe(True)
     loans = with_sales_columns(feeds.current_loans(), "loan_amount")
-    facts = lookup(loans, periods, ["customer_id"])
-    return sales_report(sales_totals(facts.where(F.isnull("version") | (has_started & ~has_ended))))
+    facts = lookup_where(loans, periods, "customer_id", has_started & ~has_ended)
+    return sales_report(sales_totals(facts))

@@ -27,7 +27,8 @@ from loanloom.operators.joins import union_all, with_keys_in
 from loanloom.operators.latest import RECORD_ORDER, latest_per_key
 from loanloom.operators.merge import newer_records
 from loanloom.operators.upserts import UpsertTable
-from loanloom.plans.feeds import CUSTOMERS, LOAN_KEY, Feeds
+from loanloom.plans.feeds import CUSTOMERS, LOAN_KEY, SOURCES, Feeds
+from loanloom.plans.progress import backlog_of
 from loanloom.plans.sales.facts import GROUP, borrower_facts
 from loanloom.plans.sales.monthly import sales_totals
 from loanloom.sources.scratch import materialize
@@ -122,7 +123,7 @@ def _corrections(warehouse: Warehouse, refresh: int) -> DataFrame:
 
 
 def refresh_sales(
-    warehouse: Warehouse, loan_rows: DataFrame, customer_rows: DataFrame
+    warehouse: Warehouse, loan_rows: DataFrame, customer_rows: DataFrame, **notes
 ) -> DataFrame:
     """Apply structured rows, in any order and however late, and return the stored totals."""
     totals = warehouse.table(TOTALS)
@@ -137,7 +138,7 @@ def refresh_sales(
         parts = totals.read().unionByName(_corrections(warehouse, refresh))
         groups = parts.groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in _MEASURES))
     remaining = groups.where(F.col("loan_count") > 0)
-    totals.replace(remaining.withColumn("exposure", F.col("exposure").cast(TOTAL)))
+    totals.replace(remaining.withColumn("exposure", F.col("exposure").cast(TOTAL)), **notes)
 
     # Only now have the superseded records been retracted, and can be dropped.
     run_together(warehouse.spark, [loans.compact_if_due, customers.compact_if_due])
@@ -171,15 +172,22 @@ def monthly_sales_incremental_refresh(
     warehouse_dir: str | None = None,
     loaded_through: dt.date = dt.date(2025, 5, 31),
 ) -> DataFrame:
-    """Refresh the stored monthly aggregate with later deliveries, and list the changed groups.
+    """Refresh the stored monthly aggregate with new deliveries, and list the changed groups.
 
-    A warehouse without the aggregate first gets it from the days through `loaded_through`.
+    New is whatever the aggregate has not taken in, for however early a day. A warehouse without
+    the aggregate first gets it from the days through `loaded_through`.
     """
     feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
-    is_later = F.col("batch_date") > loaded_through
-    old = warehouse.table(TOTALS).read_if_exists()
+    totals = warehouse.table(TOTALS)
+
+    def take_in(delivered: Feeds) -> DataFrame:
+        backlog = backlog_of(totals, delivered, SOURCES)
+        if backlog or not totals.version():
+            new = backlog.of(delivered)
+            refresh_sales(warehouse, new.loan_rows(), new.rows(CUSTOMERS), **backlog.notes)
+        return totals.read()
+
+    old = totals.read_if_exists()
     if old is None:
-        earlier = feeds.where(~is_later)
-        old = refresh_sales(warehouse, earlier.loan_rows(), earlier.rows(CUSTOMERS))
-    later = feeds.where(is_later)
-    return changed_groups(old, refresh_sales(warehouse, later.loan_rows(), later.rows(CUSTOMERS)))
+        old = take_in(feeds.where(F.col("batch_date") <= loaded_through))
+    return changed_groups(old, take_in(feeds))

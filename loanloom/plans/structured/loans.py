@@ -1,6 +1,7 @@
 """Loading the loan systems: incrementally, in full, and to repair what the watermark dropped."""
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +10,31 @@ from pyspark.sql import functions as F
 from loanloom.concurrency import run_together
 from loanloom.operators.deliveries import deliveries_past_watermark, flag_rows_of
 from loanloom.operators.joins import union_all
-from loanloom.operators.latest import latest_per_key
+from loanloom.operators.latest import SOURCE_STAMPS, latest_per_key
 from loanloom.operators.loads import load_newer, load_past_watermark
 from loanloom.operators.mapping import stamp
+from loanloom.operators.merge import last_load_per_key
 from loanloom.plans.feeds import FACILITIES, LOAN_SYSTEMS, TERM_LOANS, Feeds, LoanSystem
 from loanloom.plans.period import RUN_DATE, RUN_TIME
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
 
-def load_system(warehouse: Warehouse, feeds: Feeds, system: LoanSystem) -> DataFrame:
+def load_system(
+    warehouse: Warehouse,
+    feeds: Feeds,
+    system: LoanSystem,
+    survivors: Callable[[DataFrame, Sequence[str]], DataFrame] = last_load_per_key,
+) -> DataFrame:
     """Continue a system's table from its watermark, and return the table.
 
-    Nothing is cleaned: an id that a delivery repeats stays repeated, for the tests to find.
+    By default nothing is cleaned: an id that a delivery repeats stays repeated, for the tests to
+    find. The correction of a withdrawn day is applied even if the watermark has moved on.
     """
-    table = warehouse.table(system.table)
-    load_past_watermark(table, feeds.rows(system), [system.key])
+    table, rows = warehouse.table(system.table), feeds.rows(system)
+    report = load_past_watermark(table, rows, [system.key], survivors)
+    if report.watermark and (reopened := feeds.withdrawn_days(system)):
+        load_newer(table, rows.where(F.col("batch_date").isin(reopened)), [system.key])
     return table.read()
 
 
@@ -36,7 +46,8 @@ def load_term_loans(
     Late and resent deliveries are dropped; their rows are counted in the log and in the table's
     note `late_rows`. Returns the table.
     """
-    loans = load_system(Warehouse(spark, warehouse_dir), Feeds.open(spark, data_dir), TERM_LOANS)
+    warehouse = Warehouse(spark, warehouse_dir)
+    loans = load_system(warehouse, Feeds.open(spark, data_dir, warehouse), TERM_LOANS)
     return loans.drop("source_system", "utilized_amount", "record_id")
 
 
@@ -48,7 +59,8 @@ def load_facilities(
     Late and resent deliveries are dropped; their rows are counted in the log and in the table's
     note `late_rows`. Returns the table.
     """
-    loans = load_system(Warehouse(spark, warehouse_dir), Feeds.open(spark, data_dir), FACILITIES)
+    warehouse = Warehouse(spark, warehouse_dir)
+    loans = load_system(warehouse, Feeds.open(spark, data_dir, warehouse), FACILITIES)
     return loans.drop("source_system", "record_id")
 
 
@@ -61,18 +73,19 @@ def full_refresh_structured_loans(
 ) -> DataFrame:
     """Rebuild both loan tables from all deliveries, late ones too, and stamp them with the run.
 
-    `source_batch_date` keeps the day on which each loan was last reported.
+    `source_batch_date` keeps the day on which each loan was last reported. The tables keep the time
+    too, so that later runs can still tell which of an account's loans names its owner.
     """
-    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    feeds = Feeds.open(spark, data_dir, warehouse)
 
     def refresh(system: LoanSystem) -> DataFrame:
-        loans = feeds.current(system).drop("ingestion_ts")
-        loans = loans.withColumnRenamed("batch_date", "source_batch_date")
+        loans = feeds.current(system).withColumnsRenamed(SOURCE_STAMPS)
         warehouse.table(system.table).replace(stamp(loans, run_time, run_date))
         return warehouse.read(system.table)
 
     tables = run_together(spark, [partial(refresh, system) for system in LOAN_SYSTEMS])
-    return union_all(tables).drop("record_id")
+    return union_all(tables).drop("record_id", "source_ingestion_ts")
 
 
 def backfill_system(warehouse: Warehouse, feeds: Feeds, system: LoanSystem) -> DataFrame:
@@ -82,7 +95,7 @@ def backfill_system(warehouse: Warehouse, feeds: Feeds, system: LoanSystem) -> D
     records that were applied, each with its `action` and the one it `replaced`.
     """
     table, feed = warehouse.table(system.table), feeds.rows(system)
-    load_past_watermark(table, feed, [system.key], survivors=latest_per_key)
+    load_system(warehouse, feeds, system, latest_per_key)
     flagged = flag_rows_of(feed, deliveries_past_watermark(feed), "accepted")
     dropped = materialize(flagged.where("NOT accepted").drop("accepted"))
     action = F.when(F.isnull("replaced"), "insert").otherwise("update")
@@ -93,7 +106,8 @@ def backfill_late_deliveries(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Repair the facilities that dropped deliveries left stale or missing, and list the repairs."""
-    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    feeds = Feeds.open(spark, data_dir, warehouse)
     return backfill_system(warehouse, feeds, FACILITIES).select(
         F.col("loan_id").alias("facility_id"),
         "action",
@@ -110,7 +124,8 @@ def backfill_late_term_loans(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Repair the term loans that dropped deliveries left stale or missing, and list the repairs."""
-    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    feeds = Feeds.open(spark, data_dir, warehouse)
     return backfill_system(warehouse, feeds, TERM_LOANS).select(
         "loan_id",
         "action",

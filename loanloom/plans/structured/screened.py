@@ -2,11 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.compare import side_by_side
-from loanloom.operators.deliveries import DELIVERY, rows_of
+from loanloom.operators.deliveries import DELIVERY, last_delivery_per_day, rows_of
 from loanloom.operators.joins import union_all, without_keys_in
 from loanloom.operators.latest import latest_per_key
 from loanloom.operators.loads import load_newer
@@ -21,6 +21,7 @@ from loanloom.sources.warehouse import Warehouse
 CLEAN_LOANS = "structured/clean_loan_records"
 QUARANTINED_LOANS = "quarantine/loan_records"
 HELD_FACILITIES = "quarantine/facility_deliveries"
+RELEASED_DELIVERIES = "runs/released_deliveries"
 
 
 def split_loan_rows(feeds: Feeds, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
@@ -50,15 +51,32 @@ def quarantine_loan_rows(
     )
 
 
+def _sound_rows(rows: DataFrame) -> DataFrame:
+    """The rows that pass every row test and whose delivery has no other record for their id."""
+    key = [*DELIVERY, "loan_id"]
+    records = rows.groupBy(key).agg((F.min("record_id") != F.max("record_id")).alias("conflict"))
+    sound = rows.where(~breaks_any(loan_rules(FACILITIES)))
+    return without_keys_in(sound, records.where("conflict"), key)
+
+
 def publish_clean_deliveries(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
-    """Rebuild the facility table and the held deliveries, and return which deliveries `passed`."""
+    """Rebuild the facility table and the held deliveries, and return which deliveries `passed`.
+
+    What has been released stays in the table until a later delivery for its day passes or is
+    released in turn.
+    """
     rows = feeds.rows(FACILITIES)
     screened = screen_deliveries(rows, loan_rules(FACILITIES), "loan_id")
     is_clean = (F.col("bad_rows") == 0) & (F.col("repeated_ids") == 0)
     verdicts = materialize(screened.withColumn("passed", is_clean))
+    passed = verdicts.where("passed").select(*DELIVERY)
+    published = rows_of(rows, passed)
+    if (released := warehouse.table(RELEASED_DELIVERIES).read_if_exists()) is not None:
+        in_force = last_delivery_per_day(passed.unionByName(released)).intersect(released)
+        published = published.unionByName(_sound_rows(rows_of(rows, in_force)))
     warehouse.replace_all(
         {
-            FACILITIES.table: latest_per_key(rows_of(rows, verdicts.where("passed")), ["loan_id"]),
+            FACILITIES.table: latest_per_key(published, ["loan_id"]),
             HELD_FACILITIES: rows_of(feeds.raw(FACILITIES), verdicts.where("NOT passed")),
         }
     )
@@ -74,7 +92,7 @@ def gated_facility_load(
     number of facilities whose current row it supplies.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    verdicts = publish_clean_deliveries(warehouse, Feeds.open(spark, data_dir))
+    verdicts = publish_clean_deliveries(warehouse, Feeds.open(spark, data_dir, warehouse))
     in_use = warehouse.read(FACILITIES.table).groupBy(*DELIVERY).count()
     return verdicts.join(in_use, list(DELIVERY), "left").select(
         *verdicts.drop("passed").columns,
@@ -88,21 +106,27 @@ def release_held_deliveries(
 ) -> DataFrame:
     """Salvage the sound rows of held facility deliveries, for when no correction is going to come.
 
-    A row is released if it passes every row test and its delivery has no other record for its id.
-    It enters the facility table only where it is newer than the stored row, so releasing again
-    changes nothing. A warehouse without held deliveries first gets the gated load. Returns each
-    held delivery with its released rows, those that remain held and those that were applied.
+    The gated load runs first. A delivery that has been `resent` releases nothing, since the later
+    one takes its place. Of any other, a row is released if it passes every row test and the
+    delivery has no other record for its id. It enters the facility table where it is newer than
+    the stored row, and later gated loads keep it. Returns each held delivery with its released
+    rows, those that remain held and those that this run has applied.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    if warehouse.table(HELD_FACILITIES).version() == 0:
-        publish_clean_deliveries(warehouse, Feeds.open(spark, data_dir))
+    verdicts = publish_clean_deliveries(warehouse, Feeds.open(spark, data_dir, warehouse))
+    last_of_day = F.max("ingestion_ts").over(Window.partitionBy("batch_date"))
+    deliveries = verdicts.withColumn("resent", F.col("ingestion_ts") < last_of_day)
+    releases = warehouse.table(RELEASED_DELIVERIES)
+    earlier = releases.read_if_exists()
+    releases.replace(deliveries.where("NOT passed AND NOT resent").select(*DELIVERY))
+
     held = conform(warehouse.read(HELD_FACILITIES), FACILITIES.mapping)
-    key = [*DELIVERY, "loan_id"]
-    records = held.groupBy(key).agg((F.min("record_id") != F.max("record_id")).alias("conflict"))
-    sound = held.where(~breaks_any(loan_rules(FACILITIES)))
-    released = materialize(without_keys_in(sound, records.where("conflict"), key))
+    released = materialize(_sound_rows(rows_of(held, releases.read())))
     applied = load_newer(warehouse.table(FACILITIES.table), released, ["loan_id"])
+    if earlier is not None and not earlier.subtract(releases.read()).isEmpty():
+        publish_clean_deliveries(warehouse, Feeds.open(spark, data_dir, warehouse))
 
     counts = side_by_side({"all": held, "released": released, "applied": applied}, DELIVERY)
     still_held = (F.col("all_rows") - F.col("released_rows")).alias("held_rows")
-    return counts.select(*DELIVERY, "released_rows", still_held, "applied_rows")
+    outcomes = counts.join(deliveries, list(DELIVERY))
+    return outcomes.select(*DELIVERY, "resent", "released_rows", still_held, "applied_rows")

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Collection
 
-from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, TERM_LOANS, LoanSystem
+from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, LoanSystem
 from loanloom.plans.layout import CURATED, Curated
 from loanloom.quality.rules import (
     ERROR,
@@ -44,15 +44,24 @@ def _positive(column: str) -> Rule:
     return Expression(column, f"{column} > 0")
 
 
-def loan_rules(system: LoanSystem, as_of: dt.date | None = None) -> list[Rule]:
-    """The tests of one system's loans. None may start after `as_of`, or else its batch date."""
+def _id_format(column: str, pattern: str, exact: bool) -> Rule:
+    return Format(column, pattern.replace(",}", "}") if exact else pattern)
+
+
+def loan_rules(
+    system: LoanSystem, as_of: dt.date | None = None, exact_ids: bool = False
+) -> list[Rule]:
+    """The tests of one system's loans. None may start after `as_of`, or else its batch date.
+
+    With `exact_ids`, an id must have just the least number of digits that its format allows.
+    """
     rules = [
         *_required("loan_id", "account_id", "customer_id", "origination_date"),
         *_required("loan_product", "loan_amount", "batch_date", "ingestion_ts"),
         Unique("loan_id"),
-        Format("loan_id", system.id_pattern),
-        Format("account_id", ACCOUNT_ID_PATTERN),
-        Format("customer_id", CUSTOMER_ID_PATTERN),
+        _id_format("loan_id", system.id_pattern, exact_ids),
+        _id_format("account_id", ACCOUNT_ID_PATTERN, exact_ids),
+        _id_format("customer_id", CUSTOMER_ID_PATTERN, exact_ids),
         _not_after("origination_date", as_of),
         AcceptedValues("loan_product", (system.product,)),
         _positive("loan_amount"),
@@ -85,9 +94,14 @@ def customer_rules() -> list[Rule]:
     ]
 
 
-def structured_suite(as_of: dt.date | None = None) -> Suite:
+def reportable_customer_rules() -> list[Rule]:
+    """What a customer needs for its loans to pass the tests of the monthly view: also a state."""
+    return [*customer_rules(), NotNull("customer_state_cd")]
+
+
+def structured_suite(as_of: dt.date | None = None, exact_ids: bool = False) -> Suite:
     """The tests of the structured layer: keys, formats and ranges."""
-    loans = {system.table: loan_rules(system, as_of) for system in LOAN_SYSTEMS}
+    loans = {system.table: loan_rules(system, as_of, exact_ids) for system in LOAN_SYSTEMS}
     return {**loans, CUSTOMERS.table: customer_rules()}
 
 
@@ -129,34 +143,6 @@ def curated_suite(as_of: dt.date, names: Curated[str] = CURATED) -> Suite:
     }
 
 
-def governance_suite() -> Suite:
-    """The business rules that no gate enforces.
-
-    They concern the current `loans` and `customers` of the sources, and the curated tables.
-    """
-    at_home = f"customer_country_cd = '{HOME_COUNTRY}'"
-    place = "customer_country_cd,customer_state_cd"
-    return {
-        "loans": [
-            utilization_rule(),
-            Unique("loan_id"),
-            Unique("account_id", where=f"source_system = '{TERM_LOANS.code}'"),
-            Relationship("customer_id", "customers"),
-        ],
-        "customers": [
-            Relationship("customer_country_cd", "country_ref", "country_cd"),
-            Relationship(place, "country_state_ref", "country_cd,state_cd", where=at_home),
-            Expression("customer_state_cd", f"NOT ({at_home} AND customer_state_cd IS NULL)"),
-        ],
-        CURATED.loan: [Relationship("loan_id", CURATED.account_loan)],
-        CURATED.account: [Relationship("account_id", CURATED.account_loan)],
-        CURATED.account_loan: [
-            Unique("account_id,loan_id"),
-            Relationship("loan_id,origination_date", CURATED.loan),
-        ],
-    }
-
-
 def sales_rules() -> list[Rule]:
     """The tests of the monthly view. A null region or no customers reveals orphaned loans."""
     measures = ("loan_count", "total_exposure", "avg_exposure", "unique_customers")

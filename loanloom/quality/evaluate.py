@@ -6,17 +6,19 @@ once however many rules concern it. Its values are counted in the map tasks firs
 mass failures cost nothing extra.
 """
 
-from collections.abc import Mapping, Sequence
+import datetime as dt
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
 from loanloom.functions.conditions import any_of, none_null
 from loanloom.operators.joins import lookup, union_all, without_keys_in
+from loanloom.operators.timelines import as_changes
 from loanloom.quality.rules import (
     AcceptedValues,
     KeyRule,
@@ -32,12 +34,11 @@ _Check = tuple[str, Rule]
 
 
 class Count(NamedTuple):
-    """How often a rule fails on the table `model`, and how many rows that table has."""
+    """How often a rule fails on the table `model`."""
 
     model: str
     rule: Rule
     failures: int
-    rows: int
 
 
 def _compares_values(rule: Rule) -> bool:
@@ -48,10 +49,10 @@ def _applies(rule: KeyRule) -> Column:
     return none_null(*rule.key) & F.expr(rule.where)
 
 
-def _count_rows(rows: DataFrame, rules: Sequence[Rule]) -> tuple[int, dict[Rule, int]]:
+def _count_rows(rows: DataFrame, rules: Sequence[Rule]) -> dict[Rule, int]:
     counted = [rule for rule in rules if not _compares_values(rule)]
-    total, *broken = rows.agg(F.count("*"), *(F.count_if(r.is_broken()) for r in counted)).first()
-    return total, dict(zip(counted, broken, strict=True))
+    broken = counted and rows.agg(*(F.count_if(rule.is_broken()) for rule in counted)).first()
+    return dict(zip(counted, broken, strict=True))
 
 
 class _Values(NamedTuple):
@@ -83,63 +84,130 @@ def _values_for(model: str, rule: KeyRule | AcceptedValues) -> list[_Values]:
 
 
 def _failures(rule: Rule, rows: Column, parent_rows: Column | None = None) -> Column:
-    """Aggregate: a rule's failures, from the numbers of rows that have each value."""
+    """A rule's failures on one value, from the numbers of rows that have it."""
     if isinstance(rule, Relationship):
-        return F.coalesce(F.sum(F.when(parent_rows == 0, rows)), F.lit(0))
-    return F.count_if(rows > 1 if isinstance(rule, Unique) else rows > 0)
-
-
-def _count_values(tables: Mapping[str, DataFrame], checks: Sequence[_Check]) -> dict[_Check, int]:
-    if not checks:
-        return {}
-    needed = {check: _values_for(*check) for check in checks}
-    kinds = list(dict.fromkeys(chain(*needed.values())))
-    domains = [values.domain for values in kinds]
-
-    def tagged_values(table: str) -> DataFrame:
-        tagged = (
-            F.struct(
-                F.lit(domains.index(values.domain)).alias("domain"),
-                F.lit(number).alias("kind"),
-                values.of_row().alias("value"),
+        return F.when(parent_rows == 0, rows).otherwise(0)
+    return (rows > 1 if isinstance(rule, Unique) else rows > 0).cast("long")
+
+
+class _Comparison:
+    """The one pass that serves all rules that compare values between rows."""
+
+    def __init__(self, suite: Suite):
+        checks = [(model, rule) for model, rules in suite.items() for rule in rules]
+        self.needed = {check: _values_for(*check) for check in checks if _compares_values(check[1])}
+        self._kinds = list(dict.fromkeys(chain(*self.needed.values())))
+
+    def tally(self, tables: Mapping[str, DataFrame], weight: Column, *by: str) -> DataFrame:
+        """For each `domain` and `value`, the weight of its rows of each kind, as `rows_<kind>`."""
+        domains = [values.domain for values in self._kinds]
+
+        def tagged_values(table: str) -> DataFrame:
+            tagged = (
+                F.struct(
+                    F.lit(domains.index(values.domain)).alias("domain"),
+                    F.lit(number).alias("kind"),
+                    values.of_row().alias("value"),
+                )
+                for number, values in enumerate(self._kinds)
+                if values.table == table
             )
-            for number, values in enumerate(kinds)
-            if values.table == table
+            return tables[table].select(*by, weight.alias("weight"), F.inline(F.array(*tagged)))
+
+        sums = (
+            F.sum(F.when(F.col("kind") == n, F.col("weight")).otherwise(0)).alias(f"rows_{n}")
+            for n in range(len(self._kinds))
         )
-        return tables[table].select(F.inline(F.array(*tagged))).where(none_null("value"))
+        tagged = union_all(map(tagged_values, sorted({values.table for values in self._kinds})))
+        return tagged.where(none_null("value")).groupBy("domain", "value", *by).agg(*sums)
 
-    per_value = (
-        union_all(map(tagged_values, sorted({values.table for values in kinds})))
-        .groupBy("domain", "value")
-        .agg(*(F.count_if(F.col("kind") == n).alias(f"rows_{n}") for n in range(len(kinds))))
-    )
-    failures = (
-        _failures(rule, *(F.col(f"rows_{kinds.index(values)}") for values in own))
-        for (_, rule), own in needed.items()
-    )
-    return dict(zip(needed, per_value.agg(*failures).first(), strict=True))
+    def failures(self, rows_in: Callable[[str], Column]) -> list[Column]:
+        """Each rule's failures on one value, given the number of rows for a column of the tally."""
+        return [
+            _failures(rule, *(rows_in(f"rows_{self._kinds.index(values)}") for values in own))
+            for (_, rule), own in self.needed.items()
+        ]
+
+
+def _count_values(tables: Mapping[str, DataFrame], suite: Suite) -> dict[_Check, int]:
+    comparison = _Comparison(suite)
+    if not comparison.needed:
+        return {}
+    totals = comparison.tally(tables, F.lit(1)).agg(*map(F.sum, comparison.failures(F.col))).first()
+    return {check: total or 0 for check, total in zip(comparison.needed, totals, strict=True)}
 
 
 def count_failures(tables: Mapping[str, DataFrame], suite: Suite) -> list[Count]:
     """The failures of each rule. A table is read up to twice, so a costly one is best stored."""
     if not suite:
         return []
-    checks = [(model, rule) for model, rules in suite.items() for rule in rules]
-    comparing = [(model, rule) for model, rule in checks if _compares_values(rule)]
     by_value, *by_row = run_together(
         next(iter(tables.values())).sparkSession,
         [
-            partial(_count_values, tables, comparing),
+            partial(_count_values, tables, suite),
             *(partial(_count_rows, tables[model], rules) for model, rules in suite.items()),
         ],
     )
     return [
-        Count(model, rule, by_value[model, rule] if _compares_values(rule) else broken[rule], rows)
-        for (model, rules), (rows, broken) in zip(suite.items(), by_row, strict=True)
+        Count(model, rule, by_value[model, rule] if _compares_values(rule) else broken[rule])
+        for (model, rules), broken in zip(suite.items(), by_row, strict=True)
         for rule in rules
     ]
 
 
+def _daily_steps(steps: DataFrame, checks: Sequence[_Check], amounts: Sequence[Column]) -> dict:
+    """By rule and day, the sum of the amounts by which the rule's failures change."""
+    if not checks:
+        return {}
+    named = steps.select("day", *(amount.alias(f"step_{n}") for n, amount in enumerate(amounts)))
+    sums = named.groupBy("day").sum().collect()
+    return {(check, day): step for day, *row in sums for check, step in zip(checks, row)}
+
+
+def _row_steps(changes: DataFrame, model: str, rules: Sequence[Rule]) -> dict:
+    counted = [rule for rule in rules if not _compares_values(rule)]
+    amounts = [F.when(rule.is_broken(), F.col("sign")).otherwise(0) for rule in counted]
+    return _daily_steps(changes, [(model, rule) for rule in counted], amounts)
+
+
+def _value_steps(changes: Mapping[str, DataFrame], suite: Suite) -> dict:
+    comparison = _Comparison(suite)
+    if not comparison.needed:
+        return {}
+    # A value has one row per day by now, however many rows of the tables hold it.
+    so_far = Window.partitionBy("domain", "value").orderBy("day")
+    after = comparison.failures(lambda name: F.sum(name).over(so_far))
+    before = comparison.failures(lambda name: F.sum(name).over(so_far) - F.col(name))
+    amounts = [new - old for new, old in zip(after, before, strict=True)]
+    return _daily_steps(comparison.tally(changes, F.col("sign"), "day"), comparison.needed, amounts)
+
+
+def count_daily_failures(
+    timelines: Mapping[str, DataFrame], suite: Suite, days: Sequence[dt.date]
+) -> dict[dt.date, list[Count]]:
+    """What `count_failures` would find on each of the days, in the passes that it takes for one.
+
+    Each row counts in on its first day and out after its last, so the cost grows with the changes
+    to the tables and not with the number of days.
+    """
+    changes = {name: as_changes(rows) for name, rows in timelines.items()}
+    parts = run_together(
+        next(iter(timelines.values())).sparkSession,
+        [
+            partial(_value_steps, changes, suite),
+            *(partial(_row_steps, changes[model], model, rules) for model, rules in suite.items()),
+        ],
+    )
+    steps = {(model, rule): {} for model, rules in suite.items() for rule in rules}
+    for (check, day), step in chain.from_iterable(part.items() for part in parts):
+        steps[check][day] = step
+
+    def count_on(day: dt.date, check: _Check) -> Count:
+        return Count(*check, sum(step for since, step in steps[check].items() if since <= day))
+
+    return {day: [count_on(day, check) for check in steps] for day in days}
+
+
 def failing_rows(tables: Mapping[str, DataFrame], model: str, rule: Rule) -> DataFrame:
     """The whole rows of the table `model` that make a rule fail."""
     if isinstance(rule, RowRule):

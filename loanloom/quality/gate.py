@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from loanloom.quality.evaluate import count_failures
-from loanloom.quality.rules import ERROR, PASS, WARN, Suite
+from loanloom.quality.rules import ERROR, PASS, Rule, Suite
 from loanloom.sources.literal import literal_rows
 from loanloom.sources.warehouse import Table
 
@@ -40,17 +40,28 @@ class GateBlocked(RuntimeError):
         super().__init__(f"gate blocked by {', '.join(causes)}")
 
 
-def run_suite(tables: Mapping[str, DataFrame], suite: Suite, tolerance: float = 0) -> list[Result]:
-    """The result of every rule.
+def result_of(model: str, rule: Rule, failures: int) -> Result:
+    """The outcome of a rule: a single failure is enough for its severity to apply."""
+    status = rule.severity if failures else PASS
+    return Result(model, rule.test, rule.column, rule.severity, failures, status)
 
-    An error-level rule only warns while its failures are at most the share `tolerance` of its
-    table's rows.
-    """
-    results = []
-    for model, rule, failures, rows in count_failures(tables, suite):
-        status = PASS if failures == 0 else WARN if failures <= tolerance * rows else rule.severity
-        results.append(Result(model, rule.test, rule.column, rule.severity, failures, status))
-    return results
+
+def run_suite(tables: Mapping[str, DataFrame], suite: Suite) -> list[Result]:
+    """The result of every rule."""
+    return [result_of(*count) for count in count_failures(tables, suite)]
+
+
+def errors_among(results: Sequence[Result]) -> list[Result]:
+    """The results that close a gate."""
+    return [result for result in results if result.status == ERROR]
+
+
+def store_results(store: Table, by_run_date: Mapping[dt.date, Sequence[Result]]) -> None:
+    """Store the results of some run dates, in place of any earlier ones for those dates."""
+    passed = {day: not errors_among(results) for day, results in by_run_date.items()}
+    rows = [(*result, passed[day], day) for day in by_run_date for result in by_run_date[day]]
+    one_file_each = literal_rows(store.spark, rows, _RESULT_SCHEMA).coalesce(1)
+    store.replace_partitions(one_file_each, "run_date")
 
 
 def pass_gate(results: Sequence[Result], store: Table, run_date: dt.date, blocking: bool) -> bool:
@@ -58,10 +69,8 @@ def pass_gate(results: Sequence[Result], store: Table, run_date: dt.date, blocki
 
     A gate that is not passed raises `GateBlocked` if it is blocking, and else logs that error.
     """
-    errors = [result for result in results if result.status == ERROR]
-    rows = [(*result, not errors, run_date) for result in results]
-    one_file = literal_rows(store.spark, rows, _RESULT_SCHEMA).coalesce(1)
-    store.replace_partitions(one_file, "run_date")
+    store_results(store, {run_date: results})
+    errors = errors_among(results)
     if errors and blocking:
         raise GateBlocked(errors)
     if errors:

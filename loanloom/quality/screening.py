@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.conditions import any_of, none_null
 from loanloom.operators.deliveries import DELIVERY
+from loanloom.operators.joins import broadcast_if_small, lookup
+from loanloom.operators.latest import first_per_key
 from loanloom.quality.rules import Rule, blocking_row_rules
+from loanloom.sources.scratch import materialize
+
+# The condition for a row whose `broken_rules` are none.
+IS_SOUND = "size(broken_rules) = 0"
 
 
 def breaks_any(rules: Sequence[Rule]) -> Column:
@@ -15,18 +21,41 @@ def breaks_any(rules: Sequence[Rule]) -> Column:
     return any_of(rule.is_broken() for rule in blocking_row_rules(rules)).eqNullSafe(True)
 
 
-def split_by_rules(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """The rows that break no error-level row rule, and the others with their `broken_rules`.
-
-    A broken rule reads `<column>:missing` or `<column>:invalid`.
-    """
+def with_broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the error-level row rules that a row breaks: `<column>:missing` or `<column>:invalid`."""
     labels = (
         F.when(rule.is_broken(), f"{rule.column}:{rule.problem}")
         for rule in blocking_row_rules(rules)
     )
+    return rows.withColumn("broken_rules", F.array_compact(F.array(*labels)))
+
+
+def split_by_rules(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """The rows that break no error-level row rule, and the others with their `broken_rules`."""
     fails = breaks_any(rules)
-    failing = rows.where(fails).withColumn("broken_rules", F.array_compact(F.array(*labels)))
-    return rows.where(~fails), failing
+    return rows.where(~fails), with_broken_rules(rows.where(fails), rules)
+
+
+def mark_broken(rows: DataFrame, condition: Column, label: str) -> DataFrame:
+    """Give the label to those rows that have no `broken_rules` yet and meet the condition."""
+    labels = F.when(F.expr(IS_SOUND) & condition, F.lit([label])).otherwise(F.col("broken_rules"))
+    return rows.withColumn("broken_rules", labels)
+
+
+def mark_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Mark all of a key's sound rows but the first in `order` as `<last key column>:repeated`.
+
+    The rows are stored with a number, which tells copies apart. Only the keys that do repeat are
+    ranked, so a hot one sends no more than one row from each task.
+    """
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    sound = numbered.where(IS_SOUND)
+    repeated = sound.groupBy(*keys).count().where(F.col("count") > 1)
+    contenders = lookup(sound, broadcast_if_small(repeated), keys, "left_semi")
+    firsts = first_per_key(contenders, keys, order).select(*keys, F.col("_row").alias("_first"))
+    compared = lookup(numbered, broadcast_if_small(firsts), keys)
+    marked = mark_broken(compared, F.col("_row") != F.col("_first"), f"{keys[-1]}:repeated")
+    return marked.select(rows.columns)
 
 
 def screen_deliveries(

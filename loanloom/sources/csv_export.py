@@ -1,12 +1,13 @@
 """Exporting tables as CSV, one folder per layer and table.
 
-Each export of a table is a new numbered folder, `<layer>/<table>/<number>/`, and the newest
-complete one is the table's export. An export thus replaces the one before it in one step, and
-one that fails leaves it in place.
+`<layer>/<table>/` holds the files of the table's current export and nothing else. A new export is
+written and checked under `_drafts` and then moved there, so one that fails changes nothing. The one
+before it is kept under `_replaced`. Spark skips both folders, as their names start with `_`.
 """
 
 import logging
 import posixpath
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -28,7 +29,6 @@ _REPORT_SCHEMA = (
     "layer string, table_name string, status string, row_count bigint, text_chars bigint, "
     "error string"
 )
-_COMPLETE_MARKER = "_COMPLETE"
 
 # Values may hold line breaks, so a file is read by one task. This keeps the files small.
 _MAX_ROWS_PER_FILE = 2_000_000
@@ -47,19 +47,12 @@ class ExportError(RuntimeError):
     """The exported files do not hold what the tables hold."""
 
 
-def _read_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_export(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The rows of a table's export, with nulls and empty texts told apart."""
     # A null is written as nothing and an empty text as "". The reader tells them apart only if
     # its own word for null is something else; U+FFFF is reserved never to occur in text.
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue="\uffffnull")
-    return reader.csv(folder)
-
-
-def read_export(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """The rows of the newest complete export in a table's folder."""
-    marker = files.last_match(spark, posixpath.join(table_dir, "*", _COMPLETE_MARKER))
-    if marker is None:
-        raise FileNotFoundError(f"{table_dir} holds no complete export")
-    return _read_files(spark, posixpath.dirname(marker), schema)
+    return reader.csv(table_dir)
 
 
 def export_table(rows: DataFrame, table_dir: str) -> tuple[int, int]:
@@ -68,9 +61,9 @@ def export_table(rows: DataFrame, table_dir: str) -> tuple[int, int]:
     The export takes effect only if reading it back gives the numbers that were written.
     """
     spark = rows.sparkSession
-    previous = files.last_match(spark, posixpath.join(table_dir, "[0-9]*"))
-    number = int(posixpath.basename(previous)) + 1 if previous else 1
-    folder = posixpath.join(table_dir, f"{number:06d}")
+    layer_dir, name = posixpath.split(table_dir.rstrip("/"))
+    version = f"{name}-{uuid.uuid4().hex}"
+    folder = posixpath.join(layer_dir, "_drafts", version)
 
     texts = [field.name for field in rows.schema if field.dataType == StringType()]
     measures = [
@@ -80,10 +73,12 @@ def export_table(rows: DataFrame, table_dir: str) -> tuple[int, int]:
     written = Observation()
     writer = rows.observe(written, *measures).write
     writer.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(folder)
-    read_back = _read_files(spark, folder, rows.schema).agg(*measures).first()
+    read_back = read_export(spark, folder, rows.schema).agg(*measures).first()
     if read_back.asDict() != written.get:
         raise ExportError(f"wrote {written.get} but read back {read_back.asDict()}")
-    files.publish_text(spark, posixpath.join(folder, _COMPLETE_MARKER), "")
+    if files.exists(spark, table_dir):
+        files.move(spark, table_dir, posixpath.join(layer_dir, "_replaced", version))
+    files.move(spark, folder, table_dir)
     return read_back.row_count, read_back.text_chars
 
 

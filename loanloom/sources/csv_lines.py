@@ -1,21 +1,16 @@
-"""CSV files as lines, and lines as typed records.
+"""Lines of CSV files as typed records.
 
 Files are first read as plain lines, so that a broken line can be kept exactly as it was sent and
-an unclosed quote cannot swallow the lines after it. A drop folder holds its files as
-`<feed>/<yyyy-MM-dd>/<name>`; those outside a day's folder are ignored.
+an unclosed quote cannot swallow the lines after it.
 """
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loanloom.functions.conditions import any_of, computed_once, none_null
-from loanloom.functions.parsing import parse_date, parse_value
+from loanloom.functions.conditions import any_of, computed_once
+from loanloom.functions.parsing import parse_value
 from loanloom.functions.text import is_blank, matches_wholly, trim_to_null
-from loanloom.sources.raw import MAX_FILES_PER_BATCH
-from loanloom.sources.scratch import materialize
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -31,9 +26,6 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # U+0000 for a second escape character and drop it; U+FFFF is reserved never to occur in text.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
 
-# A line's number within its file takes the lower bits of its id.
-_LINE_NO_BITS = 32
-
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor blank."""
@@ -69,60 +61,3 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("raw_line", F.when(F.col("status") != OK, F.col("line_text")))
         .drop("_fields", "line_text")
     )
-
-
-def _file_columns() -> list[Column]:
-    parts = F.slice(F.split("_metadata.file_path", "/"), -3, 3)
-    return [
-        parts[0].alias("feed"),
-        F.array_join(parts, "/").alias("file_name"),
-        parse_date(parts[1]).alias("batch_date"),
-    ]
-
-
-def read_drop_folder(spark: SparkSession, drop_dir: str, since: dt.date | None = None) -> DataFrame:
-    """Every line of a drop folder, numbered within its file, in the shape of `landed_lines`.
-
-    Large files are read in blocks by many tasks. Each block numbers its own lines, and a table
-    with one row per block supplies the offsets. `line_id` grows with day, file name and line.
-    The files of days before `since` are left out.
-    """
-    texts = spark.read.text(drop_dir, recursiveFileLookup=True).select(
-        *_file_columns(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
-    wanted = texts.where(F.col("batch_date") >= since if since else none_null("batch_date"))
-    lines = materialize(wanted.withColumn("position", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("batch_date", "file_name", "block").agg(
-        F.min("position").alias("first_position"), F.count("*").alias("lines")
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    offsets = blocks.select(
-        "file_name",
-        "block",
-        (lines_so_far - F.col("lines") - F.col("first_position") + 1).alias("offset"),
-        F.dense_rank().over(Window.orderBy("batch_date", "file_name")).alias("file_no"),
-    )
-    line_no = F.col("position") + F.col("offset")
-    return lines.join(materialize(offsets), ["file_name", "block"]).select(
-        (F.shiftleft(F.col("file_no").cast("long"), _LINE_NO_BITS) + line_no).alias("line_id"),
-        "feed",
-        "file_name",
-        "batch_date",
-        line_no.cast("int").alias("line_no"),
-        "line_text",
-    )
-
-
-def stream_drop_folder(
-    spark: SparkSession, drop_dir: str, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """The data lines of a drop folder as a stream that picks up each file once."""
-    # With quoting off and a separator that no line holds, Spark's CSV reader yields whole lines
-    # while it still skips blank lines and the header of each file, however the file is split.
-    whole_lines = spark.readStream.schema("line_text string").options(
-        header=True, sep="\uffff", quote="", maxFilesPerTrigger=files_per_batch
-    )
-    lines = whole_lines.csv(drop_dir, recursiveFileLookup=True)
-    return lines.select(*_file_columns(), "line_text").where(none_null("batch_date"))

@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, in the form that Spark gives for the files that it reads."""
+    file_system, location = _locate(spark, path)
+    unescaped = file_system.makeQualified(location).toString()
+    return _locate(spark, unescaped)[1].toUri().toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is not a folder."""
     file_system, location = _locate(spark, path)
@@ -47,6 +54,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free; in one step where the file system can."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, path)

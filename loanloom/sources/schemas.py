@@ -94,6 +94,9 @@ INPUT_TABLES = {
     "landed_lines": _columns(
         line_id=LONG, feed=TEXT, file_name=TEXT, batch_date=DATE, line_no=INT, line_text=TEXT
     ),
+    "dropped_lines": _columns(
+        line_id=LONG, path=TEXT, dropped_ts=TIMESTAMP, line_no=INT, line_text=TEXT
+    ),
     "country_ref": _columns(country_cd=TEXT, country_name=TEXT),
     "country_state_ref": _columns(
         country_cd=TEXT, country_name=TEXT, state_cd=TEXT, state_name=TEXT
@@ -116,6 +119,7 @@ INPUT_TABLES = {
         batch_date=DATE,
         ingestion_ts=TIMESTAMP,
     ),
+    "prior_link_exposure": _columns(account_id=TEXT, loan_id=TEXT, exposure_amount=MONEY),
     "prior_account": _columns(
         account_id=TEXT, customer_id=TEXT, batch_date=DATE, ingestion_ts=TIMESTAMP
     ),

@@ -6,28 +6,36 @@ that make up the table. Readers follow the newest manifest and never see a write
 or has failed. A table has one writer at a time. Nothing is ever deleted here.
 """
 
+import hashlib
 import json
 import posixpath
-import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.concurrency import run_together
+from loanloom.operators.joins import lookup, with_keys_in, without_keys_in
 from loanloom.sources import files
 from loanloom.sources.scratch import fresh_folder
 
+# A table that is changed by key is rewritten once it has this many folders.
+MAX_FOLDERS = 20
+
 
 @dataclass(frozen=True)
 class _Manifest:
-    version: int
     schema: dict
     folders: list[str]
-    notes: dict
+    # If there are keys, each folder's rows take the place of earlier ones with the same key.
+    keys: list[str] = field(default_factory=list)
+    version: int = 0
+    notes: dict = field(default_factory=dict)
+    new_notes: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -44,6 +52,11 @@ class Table:
         manifest = self._manifest()
         return manifest.notes if manifest else {}
 
+    def last_notes(self) -> dict:
+        """The notes of the newest commit, which alone are sure to describe the present rows."""
+        manifest = self._manifest()
+        return {name: manifest.notes[name] for name in manifest.new_notes} if manifest else {}
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not disturb the returned DataFrame."""
         rows = self.read_if_exists()
@@ -51,11 +64,28 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         return rows
 
-    def read_if_exists(self) -> DataFrame | None:
-        """The rows as of now. Before the first write, the table's opening rows or None."""
-        manifest = self._manifest()
+    def read_if_exists(self, version: int | None = None) -> DataFrame | None:
+        """The rows as of now, or of a version. Before the first, the opening rows or None."""
+        manifest = self._manifest(version)
         return self._rows(manifest) if manifest else self._warehouse.opening_rows(self.name)
 
+    def read_partitions(self, column: str, values: Iterable) -> DataFrame:
+        """The rows that `replace_partitions` stored for some values. No other folder is listed."""
+        manifest, wanted = self._manifest(), {f"{column}={value}" for value in values}
+        folders = [path for path in manifest.folders if posixpath.basename(path) in wanted]
+        return self._rows(replace(manifest, folders=folders))
+
+    def touched_since(self, version: int) -> DataFrame | None:
+        """The former and present rows of the keys replaced since a version; None if rewritten."""
+        then, now = self._manifest(version), self._manifest()
+        if then is None or now.folders[: len(then.folders)] != then.folders:
+            return None
+        added = self._rows(_Manifest(now.schema, now.folders[len(then.folders) :]))
+        if now.folders == then.folders:
+            return added
+        all_versions = self._rows(replace(now, keys=[]))
+        return with_keys_in(all_versions, added, now.keys) if now.keys else None
+
     def version(self) -> int:
         """The number of commits so far."""
         manifest = self._manifest()
@@ -73,26 +103,56 @@ class Table:
         written = files.matching_paths(self.spark, self._path("write=*"))
         return [self._path(path.name) for path in written if path.name not in in_use]
 
+    def publish(self) -> str:
+        """Give the table a name in SQL that all sessions share, and that every commit repoints."""
+        self.read().createOrReplaceGlobalTempView(self._sql_name().partition(".")[2])
+        return self._sql_name()
+
     def replace(
-        self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None, **notes
+        self,
+        rows: DataFrame,
+        audit: Callable[[DataFrame], None] | None = None,
+        partition_by: str | None = None,
+        **notes,
     ) -> None:
         """Make the rows the whole table. They may be derived from the table itself.
 
         `audit` is shown the written rows before any reader is, and can refuse them by raising.
         """
         before = self._manifest()
-        written = self._write(rows)
+        after = _Manifest(rows.schema.jsonValue(), [self._write(rows, partition_by)])
         if audit:
-            audit(self.spark.read.schema(rows.schema).parquet(self._path(written)))
-        self._commit(before, rows.schema, [written], notes)
+            audit(self._rows(after))
+        self._commit(before, after, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add the rows without rewriting those already stored."""
         before = self._manifest()
-        if before is None and (opening := self._warehouse.opening_rows(self.name)) is not None:
-            rows = opening.unionByName(rows)
-        kept = before.folders if before else []
-        self._commit(before, rows.schema, [*kept, self._write(rows)], notes)
+        if before and not before.keys:
+            folders = [*before.folders, self._write(rows)]
+            self._commit(before, _Manifest(rows.schema.jsonValue(), folders), notes)
+        else:
+            stored = self.read_if_exists()
+            self.replace(rows if stored is None else stored.unionByName(rows), **notes)
+
+    def replace_keys(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
+        """Add the rows in place of the stored ones with their keys. A null key replaces nothing.
+
+        Only the new rows are written, and readers leave out the replaced ones. Every so often the
+        table is rewritten without them.
+        """
+        before, stored, keys = self._manifest(), self.read_if_exists(), list(keys)
+        if stored is None:
+            return self.replace(rows, **notes)
+        rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        added = _Manifest(rows.schema.jsonValue(), [self._write(rows)], keys)
+        n_folders = len(before.folders) if before else 0
+        if n_folders == 1 or (1 < n_folders < MAX_FOLDERS and before.keys == keys):
+            self._commit(before, replace(added, folders=before.folders + added.folders), notes)
+        else:
+            rows = self._rows(added)
+            kept = without_keys_in(stored, rows, keys)
+            self.replace(kept.unionByName(rows, allowMissingColumns=True), **notes)
 
     def replace_partitions(self, rows: DataFrame, column: str, **notes) -> None:
         """Replace the values of `column` that the rows hold, leaving all other files untouched."""
@@ -101,37 +161,54 @@ class Table:
         new = files.matching_paths(self.spark, self._path(written, f"{column}=*"))
         partitions = {posixpath.basename(path): path for path in (before.folders if before else [])}
         partitions.update({path.name: posixpath.join(written, path.name) for path in new})
-        self._commit(before, rows.schema, list(partitions.values()), notes)
+        self._commit(before, _Manifest(rows.schema.jsonValue(), list(partitions.values())), notes)
+
+    def annotate(self, **notes) -> None:
+        """Commit notes to a table that has been written, and leave its rows as they are."""
+        before = self._manifest()
+        self._commit(before, before, notes)
 
     def _path(self, *parts: str) -> str:
         return posixpath.join(self.folder, *parts)
 
-    def _manifest(self) -> _Manifest | None:
-        newest = files.last_match(self.spark, self._path("_manifests", "*.json"))
-        return _Manifest(**json.loads(files.read_text(self.spark, newest))) if newest else None
+    def _sql_name(self) -> str:
+        place = hashlib.sha256(files.qualified(self.spark, self.folder).encode()).hexdigest()
+        database = self.spark.conf.get("spark.sql.globalTempDatabase")
+        return f"{database}.{self.name.replace('/', '_')}_{place[:12]}"
+
+    def _manifest(self, version: int | None = None) -> _Manifest | None:
+        name = "*" if version is None else f"{version:010d}"
+        path = files.last_match(self.spark, self._path("_manifests", f"{name}.json"))
+        return _Manifest(**json.loads(files.read_text(self.spark, path))) if path else None
 
     def _rows(self, manifest: _Manifest) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
+        schema, paths = StructType.fromJson(manifest.schema), [*map(self._path, manifest.folders)]
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, manifest.folders)).select(schema.names)
+        rows = reader.parquet(*paths)
+        if manifest.keys and len(paths) > 1:
+            # Spark broadcasts the later keys while their files are small, and shuffles nothing.
+            number = F.array_position(F.lit(manifest.folders), F.concat(F.lit("write="), "write"))
+            later = reader.parquet(*paths[1:]).groupBy(manifest.keys)
+            rows = lookup(rows, later.agg(F.max(number).alias("_last")), manifest.keys)
+            rows = rows.where(F.isnull("_last") | (F.col("_last") == number))
+        return rows.select(schema.names)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = f"write={uuid.uuid4()}"
         rows.write.parquet(self._path(name), partitionBy=partition_by)
         return name
 
-    def _commit(
-        self, before: _Manifest | None, schema: StructType, folders: list[str], notes: dict
-    ) -> None:
-        manifest = _Manifest(
+    def _commit(self, before: _Manifest | None, content: _Manifest, notes: dict) -> None:
+        manifest = replace(
+            content,
             version=before.version + 1 if before else 1,
-            schema=schema.jsonValue(),
-            folders=folders,
             notes={**before.notes, **notes} if before else notes,
+            new_notes=list(notes),
         )
         path = self._path("_manifests", f"{manifest.version:010d}.json")
         files.publish_text(self.spark, path, json.dumps(asdict(manifest)))
-        _refresh_views_of(self)
+        if self.spark.catalog.tableExists(self._sql_name()):
+            self.publish()
 
 
 class Warehouse:
@@ -173,41 +250,14 @@ class Warehouse:
         writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
         run_together(self.spark, writes)
 
-    def publish_view(
-        self, name: str, tables: Sequence[str], define: Callable[..., DataFrame]
-    ) -> DataFrame:
-        """Register `define`, applied to the tables' rows, as a session view, and return its rows.
+    def publish_view(self, name: str, statement: str) -> DataFrame:
+        """Make a query over published tables the view `name`, and return its rows.
 
-        The view follows every later write of this session to those tables. What another
-        application writes is seen once the view is published again.
+        Other sessions find it in `global_temp`. Spark resolves the query whenever it is read, so it
+        follows the commits of all sessions of this application. Those of another application are
+        seen once the tables are published again.
         """
-        view = _View(name, [self.table(table) for table in tables], define)
-        with _views_lock:
-            _views[name] = view
-            return view.register()
-
-
-@dataclass(frozen=True)
-class _View:
-    name: str
-    tables: list[Table]
-    define: Callable[..., DataFrame]
-
-    def reads(self, table: Table) -> bool:
-        return any((own.spark, own.folder) == (table.spark, table.folder) for own in self.tables)
-
-    def register(self) -> DataFrame:
-        rows = self.define(*(table.read() for table in self.tables))
-        rows.createOrReplaceTempView(self.name)
+        rows = self.spark.sql(statement)
+        for scope in ("GLOBAL TEMPORARY", "TEMPORARY"):
+            self.spark.sql(f"CREATE OR REPLACE {scope} VIEW {name} AS {statement}")
         return rows
-
-
-_views: dict[str, _View] = {}
-_views_lock = threading.Lock()
-
-
-def _refresh_views_of(table: Table) -> None:
-    with _views_lock:
-        for view in _views.values():
-            if view.reads(table):
-                view.register()

@@ -10,7 +10,8 @@ from loanloom.functions.money import total_or_zero
 from loanloom.operators.compare import side_by_side
 from loanloom.operators.joins import union_all
 from loanloom.plans.feeds import LOAN_SYSTEMS, TERM_LOANS, LoanSystem
-from loanloom.sources.csv_lines import OK, data_lines, parse_lines, stream_drop_folder
+from loanloom.sources.csv_lines import OK, data_lines, parse_lines
+from loanloom.sources.drops import UNPLACED, stream_drop_folder
 from loanloom.sources.raw import MAX_FILES_PER_BATCH, stream_table
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
@@ -31,7 +32,8 @@ def stream_csv_ingest(
     """Append the rows of newly landed loan files to one table and their bad lines to another.
 
     The lines come from the table `landed_lines` or, given a `drop_dir`, from the CSV files
-    themselves. Returns what has been loaded and rejected of each file.
+    themselves. A stream takes each path once, so files that are dropped again under their name need
+    `land_csv_files`. Returns what has been loaded and rejected of each file.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     loaded, rejected = warehouse.table(LOADED_LINES), warehouse.table(REJECTED_LINES)
@@ -50,6 +52,8 @@ def stream_csv_ingest(
         parsed = materialize(union_all((parse(batch, s) for s in LOAN_SYSTEMS), pad=True))
         good = parsed.where(is_ok).drop("status", "raw_line")
         bad = parsed.where(~is_ok).select(*origin, "status", "raw_line")
+        strays = batch.where(F.isnull("feed")).withColumnRenamed("line_text", "raw_line")
+        bad = bad.unionByName(strays.withColumn("status", F.lit(UNPLACED)))
         appends = [(loaded, good), (rejected, bad)]
         run_together(spark, [partial(append_once, *append, batch_id) for append in appends])
 
@@ -77,20 +81,17 @@ def stream_drop_resent_rows(
     """Append each distinct term loan report to the history once, however late a copy comes.
 
     The history itself is the memory of what has been seen, so the stream holds no state that
-    grows. A batch is compared only with the stored business days that it mentions.
+    grows. It has one folder per business day, and a batch opens and renews only those of the days
+    that it mentions. Applying a batch twice changes no row.
     """
     table = Warehouse(spark, warehouse_dir).table(TERM_LOAN_REPORTS)
     rows = stream_feeds(spark, data_dir, files_per_batch).raw(TERM_LOANS)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read_if_exists()
-        if stored is None:
-            unseen = batch.distinct()
-        else:
+        if table.version():
             days = batch.agg(F.collect_set("batch_date")).first()[0]
-            unseen = batch.subtract(stored.where(F.col("batch_date").isin(days)))
-        # Sorted by day, even the files of a long backlog can mostly be skipped by later batches.
-        append_once(table, unseen.sortWithinPartitions("batch_date"), batch_id)
+            batch = batch.unionByName(table.read_partitions("batch_date", days))
+        table.replace_partitions(batch.distinct().hint("rebalance", "batch_date"), "batch_date")
 
     catch_up(rows.select(*TERM_LOANS.fields.names, "batch_date"), table, append_unseen)
     return table.read()

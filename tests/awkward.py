@@ -138,6 +138,18 @@ def _landed_lines(rng: random.Random) -> list[dict]:
     return [*lines, lines[0] | {"line_id": next(line_ids), "feed": "unheard_of"}]
 
 
+def _dropped_lines(lines: list[dict]) -> list[dict]:
+    """The landed files as successive versions of one rolling file per feed."""
+    return [
+        line
+        | {
+            "path": "{feed}/{feed}.csv".format(**line),
+            "dropped_ts": dt.datetime.combine(line["batch_date"], dt.time(22)),
+        }
+        for line in lines
+    ]
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all input tables."""
     rng = random.Random(seed)
@@ -147,7 +159,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         **{name: _feed(rng, name, 300) for name in INPUT_TABLES if name.endswith("_feed")},
         **{n: _with_copies(rng, _rows(rng, n, 70)) for n in INPUT_TABLES if n.startswith("prior_")},
-        "landed_lines": _landed_lines(rng),
+        "landed_lines": (lines := _landed_lines(rng)),
+        "dropped_lines": _dropped_lines(lines),
         "country_ref": [dict(zip(names, place, strict=True)) for place in places],
         "country_state_ref": [dict(zip(names, state, strict=True)) for state in states],
     }

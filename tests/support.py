@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanloom.sources.literal import literal_rows
 from loanloom.sources.schemas import INPUT_TABLES
+from loanloom.sources.warehouse import Warehouse
 
 _record_ids = itertools.count(1)
 
@@ -105,6 +106,11 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def versions(warehouse: Warehouse) -> dict[str, int]:
+    """How often each table has been committed."""
+    return {table.name: table.version() for table in warehouse.tables()}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, which is the adapted one if the rows have been collected."""
     with redirect_stdout(io.StringIO()) as text:
@@ -115,10 +121,9 @@ def plan_of(rows: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """DuckDB's result for a statement over the input tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

@@ -1,23 +1,28 @@
 """Reading and exporting CSV. The broken lines and odd texts are made up for the tests."""
 
 import csv
+import datetime as dt
 import itertools
+import os
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanloom.plans.landing.csv_files import audit_landed_files, read_term_loan_csv
-from loanloom.plans.landing.raw_feeds import land_csv_files
+from loanloom.plans.landing.csv_files import audit_landed_files, landed_lines, read_term_loan_csv
+from loanloom.plans.landing.raw_feeds import land_csv_files, replay_dropped_files
 from loanloom.plans.structured.loans import load_term_loans
+from loanloom.sources import files
 from loanloom.sources.csv_export import export_layers, export_table, read_export
-from loanloom.sources.csv_lines import parse_lines, read_drop_folder
+from loanloom.sources.csv_lines import parse_lines
 from loanloom.sources.literal import literal_rows
 from loanloom.sources.raw import read_table
-from loanloom.streaming.appends import REJECTED_LINES, stream_csv_ingest
-from tests.support import bag, day, evening
+from loanloom.streaming.appends import REJECTED_LINES, stream_csv_ingest, stream_drop_resent_rows
+from tests.support import bag, day, evening, write_tables
 
 HEADER = (
     "loan_id,account_id,customer_id,origination_date,loan_product,loan_amount,interest_rate,"
@@ -47,10 +52,11 @@ def split_by_hand(line: str) -> list[str | None] | None:
     return values
 
 
-def drop_file(drop_dir: Path, name: str, *lines: str, ending: str = "\n") -> None:
+def drop_file(drop_dir: Path, name: str, *lines: str, ending: str = "\n", on: int = 1) -> None:
     path = drop_dir / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(line + ending for line in lines).encode())
+    os.utime(path, (0, evening(on).replace(tzinfo=dt.UTC).timestamp()))
 
 
 def test_all_short_lines_are_split_like_by_hand(spark):
@@ -74,17 +80,18 @@ def test_a_byte_order_mark_is_kept_on_the_first_line_of_a_task_too(spark):
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1})
-    files = {
+    contents = {
         "customers/2025-01-01/b.csv": [f"line {n}" * (n % 4) for n in range(200)],
         "term_loans/2025-01-01/a.csv": ["x" * 1000, "y"],
         "customers/2025-01-02/a.csv": ["only a header"],
     }
-    for name, lines in files.items():
+    for name, lines in contents.items():
         drop_file(tmp_path, name, *lines, ending="\r\n")
     drop_file(tmp_path, "customers/drafts/a.csv", "not for any day")
-    rows = read_drop_folder(spark, str(tmp_path)).orderBy("line_id").collect()
+    stray, *rows = landed_lines(spark, "", str(tmp_path)).orderBy("line_id").collect()
+    assert (stray.feed, stray.file_name, stray.batch_date) == (None, "customers/drafts/a.csv", None)
     assert [(row.file_name, row.line_no, row.line_text) for row in rows] == [
-        (name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)
+        (name, *line) for name, lines in contents.items() for line in enumerate(lines, start=1)
     ]
     assert (rows[-1].feed, rows[-1].batch_date) == ("customers", day(2))
 
@@ -93,9 +100,10 @@ def test_an_unclosed_quote_in_a_file_costs_only_its_line(spark, warehouse, empty
     name, drops = "term_loans/2025-01-31/loans.csv", tmp_path / "drops"
     drop_file(drops, name, HEADER.upper(), UNCLOSED_QUOTE, GOOD_LINE, "")
     read_term_loan_csv(spark, empty_dir, warehouse.folder, str(drops))
-    typed = warehouse.read("landing/term_loans").select("account_id", "customer_id", "loan_amount")
+    stored = warehouse.read("landing/term_loans")
+    typed = stored.where("status = 'ok'").select("account_id", "customer_id", "loan_amount")
     assert bag(typed) == bag([("ACC-001", 'CUST,"1"', Decimal("10.01"))])
-    (rejected,) = warehouse.read("quarantine/term_loans_lines").collect()
+    (rejected,) = stored.where("status != 'ok'").collect()
     assert (rejected.file_name, rejected.line_no, rejected.raw_line) == (name, 2, UNCLOSED_QUOTE)
     audit = audit_landed_files(spark, empty_dir, str(drops))
     assert bag(audit) == bag([("term_loans", name, "equivalent", 2, 1, 0)])
@@ -106,12 +114,13 @@ def test_a_stream_takes_each_dropped_file_once(spark, warehouse, empty_dir, tmp_
     drop_file(drops, first, HEADER, GOOD_LINE, "  ", UNCLOSED_QUOTE, GOOD_LINE)
     stream_csv_ingest(spark, empty_dir, warehouse.folder, str(drops))
     drop_file(drops, second, "renamed header", GOOD_LINE)
-    drop_file(drops, "term_loans/drafts/a.csv", HEADER, GOOD_LINE)
+    drop_file(drops, stray := "term_loans/drafts/a.csv", HEADER, GOOD_LINE)
     per_file = stream_csv_ingest(spark, empty_dir, warehouse.folder, str(drops))
     assert bag(per_file.drop("feed")) == bag(
-        [(first, 2, 1, Decimal("20.02")), (second, 1, 0, Decimal("10.01"))]
+        [(first, 2, 1, Decimal("20.02")), (second, 1, 0, Decimal("10.01")), (stray, 0, 1, 0)]
     )
-    assert warehouse.read(REJECTED_LINES).first().raw_line == UNCLOSED_QUOTE
+    rejected = warehouse.read(REJECTED_LINES).select("status", "raw_line")
+    assert bag(rejected) == bag([("malformed", UNCLOSED_QUOTE), ("unplaced", GOOD_LINE)])
 
 
 def test_dropped_files_become_a_feed_once_each(spark, warehouse, empty_dir, tmp_path):
@@ -137,6 +146,97 @@ def test_dropped_files_become_a_feed_once_each(spark, warehouse, empty_dir, tmp_
     assert bag(loans) == bag([("L-A-0001", 20), ("L-A-0003", Decimal("10.01"))])
 
 
+def test_monthly_and_rolling_files_land_whenever_they_change(spark, warehouse, tmp_path):
+    drops, feeds = tmp_path / "drop area+", str(tmp_path / "feeds")
+    january, february = (f"loan_sys_a/credit_loans_2025_0{month}.csv" for month in (1, 2))
+    customers, stray = "customers/customers.csv", "loan_sys_a/credit_loans_2025_01 [1].csv"
+
+    def land() -> Counter:
+        report = land_csv_files(spark, "", feeds, str(drops))
+        return bag(report.select("file_name", F.dayofyear("batch_date"), "status", "landed_rows"))
+
+    drop_file(drops, january, HEADER, GOOD_LINE, on=33)
+    drop_file(drops, february, HEADER, GOOD_LINE.replace("10.005", "20"), on=33)
+    drop_file(drops, customers, "header", "CUST-001,One,Farming,US,AA", on=33)
+    drop_file(drops, stray, HEADER, GOOD_LINE, on=33)
+    first = [(january, 31, "landed", 1), (february, 33, "landed", 1), (customers, 33, "landed", 1)]
+    assert land() == bag([*first, (stray, None, "unplaced", 0)])
+    assert bag(load_term_loans(spark, feeds, warehouse.folder).select("loan_amount")) == {(20,): 1}
+
+    drop_file(drops, january, HEADER, GOOD_LINE, on=34)
+    drop_file(drops, february, HEADER, GOOD_LINE.replace("10.005", "30"), on=34)
+    assert bag([(january, 31, "unchanged", 0), (february, 34, "landed", 1)]) < land()
+    drop_file(drops, january, HEADER, GOOD_LINE, GOOD_LINE, on=35)
+    assert bag([*first, (january, 31, "changed", 2)]) < land()
+    assert bag(load_term_loans(spark, feeds, warehouse.folder).select("loan_amount")) == {(30,): 1}
+    assert audit_landed_files(spark, "", str(drops)).where("feed IS NULL").first()[1] == stray
+
+
+def test_other_feeds_and_landed_files_are_not_opened(spark, tmp_path, monkeypatch):
+    drops, opened, read_text = tmp_path / "drops", [], DataFrameReader.text
+
+    def recording(reader: DataFrameReader, paths: list[str]):
+        opened.append(sorted(Path(path).name for path in paths))
+        return read_text(reader, paths)
+
+    monkeypatch.setattr(DataFrameReader, "text", recording)
+    drop_file(drops, f"customers/{day(1)}/a.csv", "header")
+    for name in ("b.csv", "c.csv"):
+        drop_file(drops, f"term_loans/{day(1)}/{name}", HEADER, GOOD_LINE)
+        land_csv_files(spark, "", str(tmp_path / "feeds"), str(drops))
+    read_term_loan_csv(spark, "", drop_dir=str(drops))
+    assert opened == [["a.csv", "b.csv"], ["c.csv"], ["b.csv", "c.csv"]]
+
+
+def test_a_landing_that_stops_half_way_is_completed_by_the_next(spark, tmp_path):
+    drops, feeds, move = tmp_path / "drops", str(tmp_path / "feeds"), files.move
+
+    def move_and_fail(*arguments) -> None:
+        move(*arguments)
+        raise OSError("power cut")
+
+    for number in (1, 2, 3):
+        drop_file(drops, f"term_loans/{day(number)}/a.csv", HEADER, GOOD_LINE)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(files, "move", move_and_fail)
+        land_csv_files(spark, "", feeds, str(drops))
+    assert bag(read_table(spark, feeds, "term_loan_feed").select("batch_date")) == {(day(1),): 1}
+    land_csv_files(spark, "", feeds, str(drops))
+    assert read_table(spark, feeds, "term_loan_feed").count() == 3
+    assert bag(load_term_loans(spark, feeds).select("batch_date")) == {(day(3),): 1}
+    assert stream_drop_resent_rows(spark, feeds).count() == 3
+
+
+def test_archived_drops_become_deliveries_for_the_day_they_were_written(spark, tmp_path):
+    monthly = "loan_sys_a/credit_loans_2025_01.csv"
+    after_midnight = evening(2) + dt.timedelta(hours=4)
+    drops = [
+        (monthly, evening(1), [GOOD_LINE]),
+        (monthly, evening(1, minute=5), [GOOD_LINE]),
+        (monthly, evening(2), []),
+        (monthly, after_midnight, [GOOD_LINE, UNCLOSED_QUOTE]),
+        (f"{monthly}.tmp", evening(2), [GOOD_LINE]),
+    ]
+    lines = [
+        {"path": path, "dropped_ts": at, "line_id": 10 * n + no, "line_no": no, "line_text": text}
+        for n, (path, at, texts) in enumerate(drops)
+        for no, text in enumerate([HEADER, *texts], start=1)
+    ]
+    data_dir, feeds = write_tables(tmp_path / "data", dropped_lines=lines), str(tmp_path / "feeds")
+    for _ in range(2):
+        assert bag(replay_dropped_files(spark, data_dir, feeds).drop("feed", "file_name")) == bag(
+            [
+                (day(1), evening(1), "landed", 1, 0),
+                (day(1), evening(1, minute=5), "unchanged", 0, 0),
+                (day(2), evening(2), "landed", 0, 0),
+                (day(2), after_midnight, "changed", 1, 1),
+                (None, evening(2), "unplaced", 0, 0),
+            ]
+        )
+    deliveries = read_table(spark, feeds, "term_loan_feed").select("batch_date", "ingestion_ts")
+    assert bag(deliveries) == bag([(day(1), evening(1)), (day(2), after_midnight)])
+
+
 def test_any_text_survives_an_export(spark, tmp_path):
     texts = ["".join(t) for n in range(4) for t in itertools.product('a", \n\r\\#\t\0é', repeat=n)]
     rows = literal_rows(spark, [(text, text) for text in [*texts, None]], "a string, b string")
@@ -144,7 +244,7 @@ def test_any_text_survives_an_export(spark, tmp_path):
     assert bag(read_export(spark, str(tmp_path), rows.schema)) == bag(rows)
 
     records = []
-    for path in tmp_path.glob("*/*.csv"):
+    for path in tmp_path.glob("*.csv"):
         with path.open(newline="") as file:
             records += [(record["a"], record["b"]) for record in csv.DictReader(file)]
     assert bag(records) == bag((text, text) for text in [*texts, ""])
@@ -167,5 +267,5 @@ def test_an_export_replaces_the_one_before_unless_it_fails(spark, tmp_path):
     assert (good.status, good.row_count, good.error) == ("exported", 2, None)
     assert (bad.status, bad.row_count) == ("failed", None)
     assert "no more" in bad.error
-    exports = (read_export(spark, f"{tmp_path}/layer/{name}", failing.schema) for name in tables)
+    exports = (spark.read.csv(f"{tmp_path}/layer/{name}", header=True) for name in tables)
     assert [rows.count() for rows in exports] == [2, 3]

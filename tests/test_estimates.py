@@ -134,3 +134,13 @@ def test_alerts_are_raised_for_odd_deliveries_that_pass_their_tests(spark, tmp_p
             (day(35), "log_largest", True),
         ]
     )
+
+
+def test_later_deliveries_leave_earlier_scores_alone(spark, tmp_path):
+    def scores(last_day: int):
+        sizes = {on: 40 + on * on % 17 * (1 + on // 15) for on in range(1, last_day + 1)}
+        loans = [term_loan(n, on=on) for on, size in sizes.items() for n in range(size)]
+        data_dir = write_tables(tmp_path / str(last_day), term_loan_feed=loans)
+        return bag(learn_delivery_anomalies(spark, data_dir).where(f"batch_date <= '{day(14)}'"))
+
+    assert scores(14) == scores(60)

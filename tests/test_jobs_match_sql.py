@@ -7,12 +7,11 @@ import pytest
 from loanloom.concurrency import MAX_CONCURRENT_ACTIONS
 from loanloom.jobs import all_jobs
 from loanloom.plain_sql import plain_sql
-from loanloom.plans.sales import links
 from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
 
-# Estimates, models and the day-by-day operation are tested by their own means elsewhere.
+# Estimates, models and the jobs that go through time are tested by their own means elsewhere.
 WITHOUT_SQL = {
     "approx_exposure_quantiles",
     "approx_feed_profile",
@@ -21,6 +20,7 @@ WITHOUT_SQL = {
     "learn_interest_rate",
     "learn_missing_industry",
     "master_duplicate_customers",
+    "replay_dropped_files",
     "scheduled_daily_runs",
 }
 
@@ -49,14 +49,6 @@ def test_job_returns_what_its_sql_states(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", ["monthly_loan_sales", "reconcile_view_totals"])
-@pytest.mark.parametrize("rows_per_key", [0, 1000])
-def test_both_ways_through_the_links_agree(spark, awkward_dir, monkeypatch, name, rows_per_key):
-    monkeypatch.setattr(links, "MAX_ROWS_PER_KEY", rows_per_key)
-    job = JOBS[name]
-    assert_matches_sql(job(spark, awkward_dir), plain_sql(job), awkward_dir)
-
-
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"scheduled_daily_runs"}))
 def test_job_keeps_its_columns_without_rows(spark, awkward_dir, empty_dir, name):
     with_rows, without = (JOBS[name](spark, folder) for folder in (awkward_dir, empty_dir))

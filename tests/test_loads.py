@@ -23,6 +23,7 @@ from loanloom.plans.structured.loans import (
     backfill_late_deliveries,
     backfill_late_term_loans,
     full_refresh_structured_loans,
+    load_facilities,
     load_term_loans,
 )
 from loanloom.sources.literal import literal_rows
@@ -73,11 +74,30 @@ def test_late_and_resent_rows_are_dropped_and_counted(table, feed):
     resent = term_loan(1, on=2, ingestion_ts=evening(4))
     report = load_past_watermark(table, feed(*first, late, resent, term_loan(2, on=5)), KEY)
     assert report == (day(2), 1, 2)
-    assert table.notes() == {"accepted_rows": 1, "late_rows": 2}
+    assert (table.notes()["accepted_rows"], table.notes()["late_rows"]) == (1, 2)
     loans = table.read().select("loan_id", "ingestion_ts")
     assert bag(loans) == bag([("L-A-0001", evening(2)), ("L-A-0002", evening(5))])
 
 
+def test_a_load_of_only_late_rows_counts_them_once(table, feed):
+    rows = [term_loan(1, on=2), term_loan(2, on=1, ingestion_ts=evening(3))]
+    load_past_watermark(table, feed(rows[0]), KEY)
+    reports = [load_past_watermark(table, feed(*rows), KEY) for _ in range(2)]
+    assert [report.late_rows for report in reports] == [1, 0]
+    assert (table.notes()["late_rows"], table.version()) == (1, 2)
+
+
+def test_one_more_delivery_leaves_the_stored_files_in_place(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "data", facility_feed=[facility(n) for n in range(50)])
+    before = set(load_facilities(spark, data_dir, warehouse.folder).inputFiles())
+    add_file(data_dir, "facility_feed", [facility(n, on=2) for n in (49, 50)])
+    loans = load_facilities(spark, data_dir, warehouse.folder)
+    added = set(loans.inputFiles()) - before
+    assert before < set(loans.inputFiles())
+    assert sum(pq.read_metadata(path).num_rows for path in added) == 2
+    assert bag(loans.select("batch_date")) == {(day(1),): 49, (day(2),): 2}
+
+
 @pytest.mark.parametrize(("load_if_empty", "rows"), [(True, 1), (False, 0)])
 def test_an_empty_table_has_no_watermark(table, feed, load_if_empty, rows):
     table.replace(feed())

@@ -1,11 +1,15 @@
 """Declared tests, gates and screened loads. The malformed ids are made up for the tests."""
 
+import random
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from loanloom.plans.audits.declared import dq_structured_customers
+from loanloom.jobs import all_jobs
+from loanloom.operators.timelines import FOREVER, as_of
+from loanloom.plans.audits.declared import dq_structured_customers, dq_structured_loans
+from loanloom.plans.audits.governance import dq_governance_rules
 from loanloom.plans.feeds import FACILITIES, Feeds
 from loanloom.plans.layout import results_table
 from loanloom.plans.structured.screened import (
@@ -17,18 +21,21 @@ from loanloom.plans.structured.screened import (
     release_held_deliveries,
 )
 from loanloom.plans.suites import curated_suite, sales_rules, structured_suite
-from loanloom.quality.evaluate import failing_rows
+from loanloom.quality.evaluate import count_daily_failures, count_failures, failing_rows
 from loanloom.quality.gate import GateBlocked, run_suite
-from loanloom.quality.rules import (
-    AcceptedValues,
-    Expression,
-    Format,
-    NotNull,
-    Relationship,
-    Unique,
-)
+from loanloom.quality.rules import AcceptedValues, Expression, Format, NotNull, Relationship, Unique
 from loanloom.sources.literal import literal_rows
-from tests.support import bag, customer, day, evening, facility, frame, write_tables
+from tests.support import (
+    add_file,
+    bag,
+    customer,
+    day,
+    evening,
+    facility,
+    frame,
+    term_loan,
+    write_tables,
+)
 
 # Each rule with its failures and its failing rows in the table below.
 EXPECTED = {
@@ -66,9 +73,48 @@ def test_each_rule_gives_its_failing_rows(tables, rule):
     assert (rows.columns, rows.count()) == (["code", "number"], EXPECTED[rule][1])
 
 
-def test_failures_within_the_tolerance_only_warn(tables):
-    suite = {"child": [NotNull("code"), Expression("number", "number < 4")]}
-    assert [result.status for result in run_suite(tables, suite, 0.25)] == ["warn", "error"]
+def test_one_failing_row_among_many_is_an_error(spark):
+    results = run_suite({"t": spark.range(10**6)}, {"t": [Expression("id", "id > 0")]})
+    assert [(result.failures, result.status) for result in results] == [(1, "error")]
+
+
+def test_daily_failures_are_those_of_testing_each_day(spark):
+    pick, days = random.Random(0), [day(n) for n in range(1, 6)]
+
+    def timeline(key: str):
+        codes, numbers = ["A1", "B2", "xA1", None], [1, 2, 3, 4, 5, None]
+        spans = (sorted(pick.sample([*days, FOREVER], 2)) for _ in range(14))
+        rows = [(pick.choice(codes), pick.choice(numbers), *span) for span in spans]
+        return literal_rows(spark, rows, f"{key} string, number int, since date, until date")
+
+    timelines, suite = {"child": timeline("code"), "parent": timeline("id")}, {"child": [*EXPECTED]}
+    daily = count_daily_failures(timelines, suite, days)
+    for today in days:
+        tables = {name: as_of(rows, today) for name, rows in timelines.items()}
+        assert daily[today] == count_failures(tables, suite)
+
+
+def test_ids_can_be_held_to_their_exact_width(spark, tmp_path):
+    data_dir = write_tables(tmp_path, term_loan_feed=[term_loan(1), term_loan(12345)])
+    for exact_ids, columns in ((False, []), (True, ["loan_id", "account_id", "customer_id"])):
+        failed = dq_structured_loans(spark, data_dir, exact_ids=exact_ids).where("failures > 0")
+        assert bag(failed.select("column_name", "failures")) == bag((name, 1) for name in columns)
+
+
+def test_each_governance_count_is_that_of_its_listing_job(spark, medium_dir):
+    overview = {row.rule: row for row in dq_governance_rules(spark, medium_dir).collect()}
+    listed = {
+        "utilization_given": "true",
+        "borrower_is_listed": "true",
+        "all_loans_present": "problem = 'missing'",
+        "account_has_a_loan": "problem = 'no_loan'",
+        "link_has_its_loans_exposure": "true",
+    }
+    jobs = all_jobs()
+    assert {row.listed_by for row in overview.values()} <= set(jobs)
+    for rule, condition in listed.items():
+        rows = jobs[overview[rule].listed_by](spark, medium_dir).where(condition)
+        assert overview[rule].failures == rows.count() > 0
 
 
 def test_the_warehouse_declares_91_tests():
@@ -116,11 +162,27 @@ def test_released_rows_never_displace_newer_ones_and_apply_once(spark, warehouse
     data_dir = write_tables(tmp_path, facility_feed=published + sound + unsound)
     for applied in (2, 0):
         outcome = release_held_deliveries(spark, data_dir, warehouse.folder)
-        assert bag(outcome) == bag([(day(3), evening(3), 4, 3, applied)])
+        assert bag(outcome) == bag([(day(3), evening(3), False, 4, 3, applied)])
     table = warehouse.read(FACILITIES.table).select("loan_id", "batch_date")
     assert bag(table) == bag([("F-B-0001", day(3)), ("F-B-0002", day(5)), ("F-B-0003", day(3))])
 
 
+def test_a_release_lasts_until_its_day_is_corrected(spark, warehouse, tmp_path):
+    def stored() -> set[str]:
+        return {row.loan_id for row in warehouse.read(FACILITIES.table).collect()}
+
+    faulty = [facility(1), facility(2), facility(3, credit_limit=None)]
+    data_dir = write_tables(tmp_path / "data", facility_feed=faulty)
+    for job in (gated_facility_load, release_held_deliveries, gated_facility_load):
+        job(spark, data_dir, warehouse.folder)
+    assert stored() == {"F-B-0001", "F-B-0002"}
+
+    add_file(data_dir, "facility_feed", [facility(n, ingestion_ts=evening(2)) for n in (1, 3)])
+    outcome = release_held_deliveries(spark, data_dir, warehouse.folder)
+    assert bag(outcome) == bag([(day(1), evening(1), True, 0, 3, 0)])
+    assert stored() == {"F-B-0001", "F-B-0003"}
+
+
 def test_one_bad_row_holds_its_whole_delivery(spark, warehouse, tmp_path):
     published = [facility(1, on=2), facility(1, ingestion_ts=evening(9)), facility(2, on=5)]
     held = [facility(1, on=3), facility(3, on=3, credit_limit=Decimal(0))]

@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.concurrency import run_together
 from loanloom.plain_sql import plain_sql
 from loanloom.plans.audits.declared import (
     dq_curated_tables,
@@ -34,18 +33,16 @@ from loanloom.plans.layout import (
     results_table,
 )
 from loanloom.plans.period import RUN_DATE
-from loanloom.plans.runs.daily import LAYER_STAGES, daily_warehouse_run
+from loanloom.plans.runs.daily import LAYER_STAGES, FeedMissing, daily_warehouse_run
 from loanloom.plans.runs.exports import EXPORT_REPORT, csv_rebuild_and_export, export_layers_csv
 from loanloom.plans.runs.gated import daily_run_gated
 from loanloom.plans.runs.log import read_run_log
-from loanloom.plans.runs.operation import scheduled_daily_runs
-from loanloom.plans.runs.quarantine import (
-    SET_ASIDE_LOANS,
-    QuarantiningRun,
-    RowsUnaccountedFor,
-)
+from loanloom.plans.runs.quarantine import SET_ASIDE_LOANS, QuarantiningRun, RowsUnaccountedFor
 from loanloom.plans.runs.restart import daily_run_restart
+from loanloom.plans.runs.withdrawal import withdraw_bad_deliveries
+from loanloom.plans.structured.loans import full_refresh_structured_loans
 from loanloom.quality.gate import GateBlocked
+from loanloom.sources.csv_export import ExportError
 from loanloom.sources.warehouse import Warehouse
 from tests.support import (
     add_file,
@@ -71,6 +68,10 @@ def written(warehouse: Warehouse) -> tuple[str, ...]:
     return tuple(name for name in ALL_TABLES if warehouse.table(name).version())
 
 
+def owners_in(warehouse: Warehouse) -> dict[str, str]:
+    return dict(warehouse.read(CURATED.account).select("account_id", "customer_id").collect())
+
+
 def log_of(warehouse: Warehouse, run_date: dt.date) -> list:
     return read_run_log(warehouse, run_date).orderBy("attempt", "entry").collect()
 
@@ -221,54 +222,52 @@ def test_a_file_to_file_run_exports_all_ten_tables(spark, warehouse, small_dir):
         assert list(Path(warehouse.path("export", row.layer, row.table_name)).rglob("*.csv"))
 
 
-def test_operating_day_by_day_equals_one_commit_of_all_days(spark, clean_dir):
-    add_file(clean_dir, "prior_loan", [{"loan_id": "L-A-0001"}, {"loan_id": "L-A-closed"}])
-    corrected = term_loan(2, on=2, account_id="ACC-007", ingestion_ts=evening(2, minute=30))
-    late = term_loan(8, on=1, ingestion_ts=evening(3))
-    add_file(clean_dir, "term_loan_feed", [term_loan(4, on=2, term_months=7), corrected, late])
-    add_file(clean_dir, "facility_feed", [facility(1, on=3, customer_id="CUST-002")])
-    resent = customer(2, on=3, st="CC", ingestion_ts=evening(3, minute=30))
-    add_file(clean_dir, "customer_feed", [customer(2, on=3, st="BB"), resent])
-    daily, at_once = Warehouse(spark), Warehouse(spark)
-
-    def operate(warehouse: Warehouse, days_per_commit: int, last_days: list[int]):
-        for last in last_days:
-            journal = scheduled_daily_runs(
-                spark, clean_dir, warehouse.folder, day(1), day(last), days_per_commit, 0.5
-            )
-        return journal.drop("committed_with")
-
-    journals = run_together(
-        spark, [partial(operate, daily, 1, [1, 3]), partial(operate, at_once, 3, [3])]
-    )
-    assert bag(journals[0]) == bag(journals[1])
-    assert contents(daily) == contents(at_once)
-    assert bag(journals[0].select(F.day("run_date"), "feed", "status")) == bag(
-        [
-            *((1, source.feed, "published") for source in SOURCES),
-            (2, "term_loan_feed", "held"),
-            (2, "term_loan_feed", "published"),
-            (2, "facility_feed", "missing"),
-            (3, "term_loan_feed", "late"),
-            (3, "term_loan_feed", "missing"),
-            (3, "facility_feed", "published"),
-            *[(3, "customer_feed", "published")] * 2,
-        ]
-    )
-    loans = {row.loan_id for row in daily.read(CURATED.loan).collect()}
-    assert loans == {"L-A-0001", "L-A-0002", "L-A-closed", "F-B-0001", "F-B-0003"}
-    owners = dict(daily.read(CURATED.account).select("account_id", "customer_id").collect())
-    assert owners == {"ACC-001": "CUST-002", "ACC-002": "CUST-002", "ACC-007": "CUST-002"}
-    states = daily.read(CURATED.customer).select("customer_id", "customer_state_cd")
-    assert dict(states.collect()) == {"CUST-001": "AA", "CUST-002": "CC"}
+def test_a_failed_export_fails_the_run_instead_of_returning_old_rows(spark, warehouse, empty_dir):
+    csv_rebuild_and_export(spark, empty_dir, warehouse.folder)
+    drafts = Path(warehouse.path("export", "view_layer", "_drafts"))
+    drafts.rmdir()
+    drafts.write_text("a file where the export needs a folder")
+    with pytest.raises(ExportError):
+        csv_rebuild_and_export(spark, empty_dir, warehouse.folder)
+    assert log_of(warehouse, RUN_DATE)[-1].status == "failed"
 
 
-def test_a_blocked_commit_publishes_no_sales_but_keeps_the_journal(spark, warehouse, small_dir):
-    journal = scheduled_daily_runs(
-        spark, small_dir, warehouse.folder, days_per_commit=181, tolerance=0
-    )
-    assert bag(journal.select("sales_published").distinct()) == bag([(False,)])
-    assert PUBLISHED_SALES not in written(warehouse)
-    feeds = Feeds.open(spark, small_dir)
-    delivered = sum(feeds.raw(source).count() for source in SOURCES)
-    assert journal.agg(F.sum("row_count"), F.count_distinct("run_date")).first() == (delivered, 181)
+def test_a_day_rewrites_only_the_accounts_that_it_touches(spark, warehouse, clean_dir):
+    run = partial(daily_warehouse_run, spark, clean_dir, warehouse.folder)
+    add_file(clean_dir, "term_loan_feed", [term_loan(4, on=2, account_id="ACC-001")])
+    run(day(2))
+    (first_write,) = warehouse.table(CURATED.account).folders()
+    add_file(clean_dir, "term_loan_feed", [term_loan(4, on=3)])
+    run(day(3))
+
+    kept, added = warehouse.table(CURATED.account).folders()
+    assert (kept, spark.read.parquet(added).count()) == (first_write, 2)
+    assert owners_in(warehouse) == {f"ACC-00{n}": f"CUST-00{n}" for n in (1, 2, 4)}
+
+
+def test_a_run_after_a_full_refresh_finds_the_true_owners(spark, warehouse, clean_dir):
+    add_file(clean_dir, "facility_feed", [facility(1, on=2, customer_id="CUST-002")])
+    full_refresh_structured_loans(spark, clean_dir, warehouse.folder)
+    daily_warehouse_run(spark, clean_dir, warehouse.folder)
+    assert owners_in(warehouse) == {"ACC-001": "CUST-002", "ACC-002": "CUST-002"}
+
+
+def test_null_and_repeated_ids_block_until_their_delivery_is_withdrawn(spark, warehouse, clean_dir):
+    run = partial(daily_warehouse_run, spark, clean_dir, warehouse.folder, day(2), blocking=True)
+    faulty = [term_loan(1, on=2), term_loan(1, on=2), term_loan(2, on=2, loan_id=None)]
+    add_file(clean_dir, "term_loan_feed", faulty)
+    add_file(clean_dir, "facility_feed", [facility(1, on=2)])
+    for _ in range(2):
+        with pytest.raises(GateBlocked, match=r"term_loans.loan_id key_gate \(2\)"):
+            run()
+    assert written(warehouse) == STRUCTURED
+
+    withdraw_bad_deliveries(spark, clean_dir, warehouse.folder, day(2), ["term_loan_feed"])
+    add_file(clean_dir, "term_loan_feed", [term_loan(1, on=2, ingestion_ts=evening(3))])
+    assert run().agg(F.sum("loan_count"), F.max("batch_date")).first() == (4, day(2))
+
+
+def test_the_customer_file_can_be_expected_daily(spark, tmp_path):
+    data_dir = write_tables(tmp_path, term_loan_feed=[term_loan(1)], facility_feed=[facility(1)])
+    with pytest.raises(FeedMissing, match="customer_feed"):
+        daily_warehouse_run(spark, data_dir, None, day(1), blocking=True, daily_customers=True)

@@ -12,8 +12,8 @@ from loanloom.operators.latest import latest_per_key, latest_per_period
 from loanloom.operators.merge import last_load_per_key, merge_upsert
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, Feeds
 from loanloom.plans.layout import Curated
-from loanloom.plans.sales.links import has_crowded_key, linked_facts, split_by_links
-from loanloom.plans.sales.monthly import sales_totals
+from loanloom.plans.period import RUN_TIME
+from loanloom.plans.sales.links import linked_facts, linked_sales
 from loanloom.plans.sales.refresh import refresh_sales
 from loanloom.sources.scratch import materialize
 from loanloom.streaming.upserts import facility_table
@@ -74,34 +74,39 @@ def tables_with_hot_links(spark, hot: str, even: str) -> Curated[DataFrame]:
 
 
 def split_keys(rows: DataFrame) -> list[str]:
-    return re.findall(r"skew=true\) \[(\w+)", executed_plan(rows))
+    return re.findall(r"skew=true\) \[(?:coalesce\()?(\w+)", executed_plan(rows))
 
 
-def test_a_hot_account_among_the_links_is_split(spark, like_a_cluster):
+def test_a_hot_account_among_the_links_is_added_up_before_it_is_joined(spark, like_a_cluster):
     tables = tables_with_hot_links(spark, "account_id", "loan_id")
-    assert not has_crowded_key(tables)
-    totals = sales_totals(linked_facts(tables))
-    assert split_keys(totals) == ["account_id"]
-    assert totals.agg(F.sum("loan_count")).first()[0] == ROWS
+    assert linked_facts(tables).where(F.col("exposure").isNotNull()).count() == ROWS - HOT_ROWS + 1
+    assert linked_sales(tables, RUN_TIME).agg(F.sum("loan_count")).first()[0] == ROWS
 
 
 def test_a_hot_loan_among_the_links_is_split(spark, like_a_cluster):
-    tables = tables_with_hot_links(spark, "loan_id", "account_id")
-    assert has_crowded_key(tables)
-    linked, unlinked = split_by_links(tables)
-    assert (split_keys(linked), split_keys(unlinked)) == (["loan_id"], [])
-    assert sales_totals(linked_facts(tables)).agg(F.sum("loan_count")).first()[0] == ROWS
+    totals = linked_sales(tables_with_hot_links(spark, "loan_id", "account_id"), RUN_TIME)
+    assert set(split_keys(totals)) == {"loan_id"}
+    assert totals.agg(F.sum("loan_count")).first()[0] == ROWS
+
+
+def test_a_hot_customer_among_the_accounts_is_split(spark, like_a_cluster):
+    rows, hot = rows_of_every_table(spark), ids_with_a_hot_one(spark, "customer_id")
+    accounts = hot.withColumn("account_id", F.col("id").cast("string"))
+    totals = linked_sales(Curated(rows, rows, accounts, rows), RUN_TIME)
+    assert split_keys(totals) == ["customer_id"]
+    assert totals.first().unique_customers == ROWS - HOT_ROWS + 1
 
 
 def test_the_loans_and_owners_of_a_hot_account_are_not_paired(spark, like_a_cluster):
     own_ids = dict.fromkeys(["loan_id", "customer_id"], F.col("id").cast("string"))
     rows, hot = rows_of_every_table(spark), ids_with_a_hot_one(spark, "account_id")
-    facts = linked_facts(Curated(rows, hot.withColumns(own_ids), hot.withColumns(own_ids), rows))
+    tables = Curated(rows, hot.withColumns(own_ids), hot.withColumns(own_ids), rows)
+    facts = linked_facts(tables)
     assert facts.where(F.col("exposure").isNotNull()).count() == ROWS - HOT_ROWS + 1
     assert facts.where(F.col("exposure").isNull()).count() == ROWS
-    (totals,) = sales_totals(facts).collect()
+    (totals,) = linked_sales(tables, RUN_TIME).collect()
     assert (totals.loan_count, totals.unique_customers) == (ROWS, ROWS)
-    assert totals.exposure == totals.amounts == ROWS - HOT_ROWS + HOT_ROWS**2
+    assert (totals.total_exposure, totals.avg_exposure) == (ROWS - HOT_ROWS + HOT_ROWS**2, 1)
 
 
 def test_a_merge_splits_a_hot_key_and_shuffles_its_source_once(spark, like_a_cluster):

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 from loanloom.operators import upserts
 from loanloom.plain_sql import plain_sql
 from loanloom.plans.feeds import Feeds
-from loanloom.plans.history.accounts import OWNER_HISTORY, update_owner_history
-from loanloom.plans.sales.refresh import TOTALS
+from loanloom.plans.history.accounts import OWNER_HISTORY, scd2_account_owners, update_owner_history
+from loanloom.plans.sales.refresh import TOTALS, monthly_sales_incremental_refresh
 from loanloom.sources.warehouse import Table
 from loanloom.streaming.appends import (
     REJECTED_LINES,
@@ -34,6 +34,7 @@ from tests.support import (
     evening,
     facility,
     term_loan,
+    versions,
     write_tables,
 )
 
@@ -122,3 +123,44 @@ def test_a_late_row_splits_a_stored_period_of_ownership(spark, warehouse, tmp_pa
             (day(8), None, "CUST-001", True),
         ]
     )
+
+
+def test_the_owner_history_continues_from_what_it_has_taken_in(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "data", term_loan_feed=[term_loan(1), term_loan(1, on=120)])
+    scd2_account_owners(spark, data_dir, warehouse.folder)
+    before = versions(warehouse)
+    scd2_account_owners(spark, data_dir, warehouse.folder)
+    assert versions(warehouse) == before
+
+    add_file(data_dir, "facility_feed", [facility(1, on=4, customer_id="CUST-002")])
+    assert bag(scd2_account_owners(spark, data_dir, warehouse.folder).drop("account_id")) == bag(
+        [
+            (day(1), day(4), "CUST-001", False),
+            (day(4), day(120), "CUST-002", False),
+            (day(120), None, "CUST-001", True),
+        ]
+    )
+
+
+def test_a_sales_refresh_takes_in_a_late_delivery_once(spark, warehouse, tmp_path):
+    def refresh():
+        changes = monthly_sales_incremental_refresh(spark, data_dir, warehouse.folder)
+        return bag(changes.select("old_loans", "new_loans", "old_exposure", "new_exposure"))
+
+    data_dir = write_tables(tmp_path / "data", term_loan_feed=[term_loan(1), term_loan(2, on=170)])
+    assert refresh() == bag([(1, 2, 1000, 2000)])
+    add_file(data_dir, "term_loan_feed", [term_loan(3, on=150, ingestion_ts=evening(160))])
+    assert refresh() == bag([(2, 3, 2000, 3000)])
+    before = versions(warehouse)
+    assert (refresh(), versions(warehouse)) == ({}, before)
+
+
+def test_a_batch_of_reports_renews_only_the_days_that_it_mentions(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "data", term_loan_feed=[term_loan(1, on=n) for n in (1, 2)])
+    table = warehouse.table(TERM_LOAN_REPORTS)
+    stream_drop_resent_rows(spark, data_dir, warehouse.folder)
+    first_day, second_day = table.folders()
+    add_file(data_dir, "term_loan_feed", [term_loan(n, on=2) for n in (1, 2)])
+    assert stream_drop_resent_rows(spark, data_dir, warehouse.folder).count() == 3
+    assert [folder in table.folders() for folder in (first_day, second_day)] == [True, False]
+    assert len(table.folders()) == 2

@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loanloom.concurrency import run_together
 from loanloom.plans.layout import CURATED, SALES_VIEW, continued_warehouse
 from loanloom.plans.sales.monthly import monthly_loan_sales
+from loanloom.sources.literal import literal_rows
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 from tests.support import bag
@@ -64,10 +66,34 @@ def test_the_sales_view_follows_its_tables(spark, small_dir, warehouse):
     order = [pair for pair in order if None not in pair]
     assert order == sorted(order, reverse=True)
 
-    loans = continued_warehouse(spark, small_dir, warehouse.folder).table(CURATED.loan)
+    other_session = spark.newSession()
+    loans = continued_warehouse(other_session, small_dir, warehouse.folder).table(CURATED.loan)
     loans.replace(loans.read().where("loan_product = 'REVOLVER'"))
-    products = spark.sql(f"SELECT DISTINCT loan_product FROM {SALES_VIEW}")
-    assert bag(products) == bag([("REVOLVER",)])
+    for session, name in ((spark, SALES_VIEW), (other_session, f"global_temp.{SALES_VIEW}")):
+        assert bag(session.sql(f"SELECT DISTINCT loan_product FROM {name}")) == bag([("REVOLVER",)])
+
+
+def test_publishing_the_sales_view_starts_no_job(spark, small_dir):
+    def publish() -> None:
+        spark.sparkContext.setJobGroup("publishing", "")
+        monthly_loan_sales(spark, small_dir)
+
+    run_together(spark, [publish])
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("publishing")
+
+
+def test_replaced_keys_are_hidden_at_first_and_dropped_in_time(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("loanloom.sources.warehouse.MAX_FOLDERS", 3)
+    table, expected = warehouse.table("layer/keyed"), []
+    batches = [["a", "b", "b", None], ["b", "c", None], ["c", "c"], ["a"], ["d"]]
+    for number, (keys, n_folders) in enumerate(zip(batches, [1, 2, 3, 1, 2], strict=True)):
+        rows = [(key, number) for key in keys]
+        table.replace_keys(literal_rows(spark, rows, "key string, batch int"), ["key"])
+        expected = [row for row in expected if row[0] is None or row[0] not in keys] + rows
+        assert (bag(table.read()), len(table.folders())) == (bag(expected), n_folders)
+        if number == 2:
+            assert bag(table.touched_since(2)) == bag([("c", 1), ("c", 2), ("c", 2)])
+    assert table.touched_since(3) is None
 
 
 def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
