@@ -80,8 +80,9 @@ def reconcile_loans(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """List the loans that the loan table lacks, adds, repeats or holds at another exposure."""
-    current = Feeds.open(spark, data_dir).current_loans()
-    stored = continued_warehouse(spark, data_dir, warehouse_dir).read(CURATED.loan)
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    current = Feeds.open(spark, data_dir, warehouse).current_loans()
+    stored = warehouse.read(CURATED.loan)
     sides = {
         "source": current.withColumnRenamed("loan_amount", "exposure"),
         "stored": stored.withColumnRenamed("exposure_amount", "exposure"),
@@ -127,9 +128,10 @@ def reconcile_links(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """List the account and loan pairs whose counts in the link table and the sources differ."""
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
     sides = {
-        "source": Feeds.open(spark, data_dir).current_loans(),
-        "stored": continued_warehouse(spark, data_dir, warehouse_dir).read(CURATED.account_loan),
+        "source": Feeds.open(spark, data_dir, warehouse).current_loans(),
+        "stored": warehouse.read(CURATED.account_loan),
     }
     shortfall = F.col("source_rows") - F.col("stored_rows")
     return (
@@ -226,8 +228,9 @@ def reconcile_account_owners(
 
     Insert-only loads never change a known account, so they leave every transferred one stale.
     """
-    owners = account_owners(Feeds.open(spark, data_dir).current_loans())
-    master = continued_warehouse(spark, data_dir, warehouse_dir).read(CURATED.account)
+    warehouse = continued_warehouse(spark, data_dir, warehouse_dir)
+    owners = account_owners(Feeds.open(spark, data_dir, warehouse).current_loans())
+    master = warehouse.read(CURATED.account)
     return master_differences(owners, master, "account_id", ["customer_id"]).drop("stale_columns")
 
 

@@ -22,8 +22,9 @@ def snapshot_history_append(
     A resent delivery replaces its day and a late one takes its own place. Each day is a
     partition, so no other day's files are touched.
     """
-    table = Warehouse(spark, warehouse_dir).table(FACILITY_SNAPSHOTS)
-    load_snapshots(table, Feeds.open(spark, data_dir).rows(FACILITIES))
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.table(FACILITY_SNAPSHOTS)
+    load_snapshots(table, Feeds.open(spark, data_dir, warehouse).rows(FACILITIES))
     days = table.read().groupBy("batch_date")
     return days.agg(
         F.max("ingestion_ts").alias("ingestion_ts"),

@@ -101,8 +101,6 @@ def quarantine_table(source: Source) -> str:
 
 def _next_of(days: Sequence[dt.date], day: Column) -> Column:
     """The first of the ascending days that is not before the given one; null if there is none."""
-    if not days:
-        return F.lit(None).cast("date")
     following = [next(d for d in days if d >= today) for today in days_from(days[0], days[-1])]
     listed = F.split(F.lit(" ".join(map(str, following))), " ").cast("array<date>")
     return F.when(day <= days[0], days[0]).otherwise(F.get(listed, F.datediff(day, F.lit(days[0]))))

@@ -38,7 +38,7 @@ def quarantine_loan_rows(
 ) -> DataFrame:
     """Store each loan record as either clean or quarantined, and list every rule that is broken."""
     warehouse = Warehouse(spark, warehouse_dir)
-    clean, failing = split_loan_rows(Feeds.open(spark, data_dir), run_date)
+    clean, failing = split_loan_rows(Feeds.open(spark, data_dir, warehouse), run_date)
     warehouse.replace_all({CLEAN_LOANS: clean.distinct(), QUARANTINED_LOANS: failing.distinct()})
     broken = warehouse.read(QUARANTINED_LOANS).withColumn("rule", F.explode("broken_rules"))
     return broken.select(

@@ -241,6 +241,10 @@ class Warehouse:
         manifests = files.matching_paths(self.spark, self.path("*", "*", "_manifests"))
         return [self.table(posixpath.join(*path.parts[-3:-1])) for path in manifests]
 
+    def superseded_folders(self) -> list[str]:
+        """The replaced and failed writes of all tables, for a retention job to remove."""
+        return [folder for table in self.tables() for folder in table.superseded_folders()]
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table as of now."""
         return self.table(name).read()

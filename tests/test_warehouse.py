@@ -27,7 +27,7 @@ def test_a_table_can_be_rewritten_from_itself_under_a_reader(spark, warehouse):
     assert bag(reopened.read()) == bag([(0,), (10,), (11,), (12,)])
     assert reopened.notes() == {"made_by": "first", "extended": True}
     assert bag(earlier) == bag(spark.range(3))
-    (superseded,) = reopened.superseded_folders()
+    (superseded,) = warehouse.superseded_folders()
     assert all(superseded in path for path in earlier.inputFiles())
     assert not any(superseded in path for path in reopened.read().inputFiles())
 
