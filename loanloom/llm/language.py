@@ -38,6 +38,7 @@ MAX_LANGUAGES = 256
 _FEATURE_BITS = 15
 
 _LONGEST_GRAM = 4
+_GRAMS_AT_ONCE = 1 << 18
 _HASH_MULTIPLIER = 0x9E3779B1
 
 # Besides each sampled text, excerpts of so many words are learned from, for the sake of short ones.
@@ -59,10 +60,14 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     kept = is_letter | np.concatenate([[True], is_letter[:-1]])
     codes = np.where(is_letter, codes, ord(" "))[kept]
 
-    grams = [codes * _HASH_MULTIPLIER]
-    for length in range(1, _LONGEST_GRAM):
-        grams.append((grams[-1][:-1] ^ codes[length:]) * _HASH_MULTIPLIER)
-    counts = np.bincount(np.concatenate(grams) >> 32 - _FEATURE_BITS)
+    counts = np.zeros(2**_FEATURE_BITS, np.int64)
+    for start in range(0, len(codes), _GRAMS_AT_ONCE):
+        part = codes[start : start + _GRAMS_AT_ONCE + _LONGEST_GRAM - 1]
+        grams = [part * _HASH_MULTIPLIER]
+        for length in range(1, _LONGEST_GRAM):
+            grams.append((grams[-1][:-1] ^ part[length:]) * _HASH_MULTIPLIER)
+        hashes = np.concatenate([of_length[:_GRAMS_AT_ONCE] for of_length in grams])
+        counts += np.bincount(hashes >> 32 - _FEATURE_BITS, minlength=len(counts))
     indices = np.flatnonzero(counts > 0)
     counts = counts[indices]
     return indices, np.sqrt(counts / counts.sum())

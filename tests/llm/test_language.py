@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.llm.language import keep_identified, train_language_model, with_language
+from loanloom.llm.language import features, keep_identified, train_language_model, with_language
 from loanloom.llm.queries import document_languages
 from loanloom.sources.literal import literal_rows
 from tests.llm.support import documents_of, sample_rows, with_extras
@@ -59,6 +59,12 @@ def test_labels_of_held_out_documents_have_no_effect(spark, small_dir, tmp_path)
     assert bag(document_languages(spark, str(tmp_path))) == expected
 
 
+def test_a_long_text_has_the_same_features_when_counted_in_parts(monkeypatch):
+    whole = features(text_in("da", 0))
+    monkeypatch.setattr("loanloom.llm.language._GRAMS_AT_ONCE", 7)
+    np.testing.assert_equal(features(text_in("da", 0)), whole)
+
+
 def test_there_is_a_machine_for_each_family_and_each_pair_within_one(model):
     assert model.languages == (("da", "no", "sv"), ("es", "pt"), ("xx",))
     assert model.family_weights.shape[1] == 3
