@@ -109,6 +109,11 @@ def _in_hex(column: str) -> Column:
     return F.lower(F.lpad(F.hex(column), 16, "0"))
 
 
+def _identity() -> dict[str, Column]:
+    """What tells a row from all but its repeats, in the order in which rows rank."""
+    return dict(zip(["unnamed", "id", "text_hash"], [F.isnull("doc_id"), *document_key()]))
+
+
 def _grouped(
     documents: DataFrame, shingle_words: int, radius: int, slice_rows: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -121,10 +126,7 @@ def _grouped(
         return [np.array(values, np.uint64).view(np.int64)]
 
     hashed = with_computed(documents, fingerprints, [text_bytes("text")], "bits long")
-    doc_id, text_hash = document_key()
-    member = F.struct(
-        F.isnull("doc_id").alias("unnamed"), doc_id.alias("id"), text_hash.alias("text_hash")
-    )
+    member = F.struct(*(column.alias(name) for name, column in _identity().items()))
     rows = materialize(hashed.select(member.alias("member"), "bits"))
     distinct = materialize(rows.groupBy("bits").agg(F.min("member").alias("first")))
 
@@ -165,7 +167,6 @@ def drop_near_duplicates(
     and of rows that are equal in both, any one stays.
     """
     *_, firsts = _grouped(documents, shingle_words, radius, slice_rows)
-    on = [spare_name(documents, name) for name in ("id", "text_hash")]
-    keepers = firsts.select("first.id", "first.text_hash").toDF(*on)
-    keyed = documents.withColumns(dict(zip(on, document_key())))
-    return keyed.dropDuplicates(on).join(keepers, on).drop(*on)
+    on = {spare_name(documents, name): column for name, column in _identity().items()}
+    keepers = firsts.select("first.*").toDF(*on)
+    return documents.withColumns(on).dropDuplicates([*on]).join(keepers, [*on]).drop(*on)

@@ -89,10 +89,11 @@ def test_one_row_of_each_group_stays(spark):
     text = prose(4, 2000)
     rows = [(5, text), (3, text + " more"), (None, text.upper()), (None, "alone"), (8, None)]
     rows += [(9, " "), (7, "twice"), (7, "twice"), (7, "the same id for another text")]
+    rows += [(None, "zero is an id"), (0, "zero is an id")]
     documents = with_extras(documents_of(spark, rows), "id", "text_hash", "first")
     kept = drop_near_duplicates(documents, 4, 4)
     assert kept.columns == documents.columns
-    expected = [rows[n] for n in (1, 3, 4, 6, 8)]
+    expected = [rows[n] for n in (1, 3, 4, 6, 8, 10)]
     assert bag(kept) == bag((*row, "id", "text_hash", "first", "odd.name") for row in expected)
 
 
