@@ -1,7 +1,7 @@
 """Removing every passage that occurs more than once in a corpus, found by recompression.
 
 Equal windows of words have the same anchor symbol (see `recompression`). Consecutive windows mostly
-share theirs and form a stretch, so about one row per ten words is shuffled:
+share theirs and form a stretch, so with windows of 35 words one row per seven is shuffled:
 
 1. A stretch whose anchor is found nowhere else holds no repeat.
 2. If all stretches with an anchor have the same words, all their windows are repeats.
@@ -107,7 +107,7 @@ def _with_unique_windows(shared: DataFrame, texts: DataFrame, window: int) -> Da
     """
     doubtful = shared.where(F.size("unsettled") > 0).select(*_KEY, "unsettled")
     windows = (
-        lookup(texts, doubtful.hint("shuffle_hash"), _KEY, "inner")
+        texts.join(doubtful.hint("shuffle_hash"), _KEY)
         .select("text", *_KEY, "unsettled")
         .mapInArrow(partial(_unsettled_windows, window), _WINDOW_SCHEMA)
     )
@@ -172,7 +172,7 @@ def remove_repeats(documents: DataFrame, window: int, report: str = "repeats") -
     repeats = repeats.select(*_KEY, F.concat("settled", "unsettled"), "unique")
     # A hash join spares the texts a sort. Its table holds one partition of the far smaller repeats.
     repeats = repeats.toDF(*on, stretches, unique).hint("shuffle_hash")
-    marked = lookup(documents.withColumns(dict(zip(on, document_key()))), repeats, on)
+    marked = documents.withColumns(dict(zip(on, document_key()))).join(repeats, on, "left")
     inputs = [F.col("text").cast("binary"), F.col(stretches), F.coalesce(unique, F.array())]
     schema = f"text binary, `{report}` {_REPORT_TYPE}"
     cut = with_computed(marked, partial(_cut, window), inputs, schema)

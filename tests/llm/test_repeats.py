@@ -74,7 +74,7 @@ def test_odd_rows_and_a_hot_passage_agree_with_brute_force(spark):
     rows += [(None, prose(32, 40)), (None, f"start {hot}"), (33, prose(33, 150_000) + " " + hot)]
     rows += [(40 + n, f"x{n} {one_short} y{n} {just_enough} z{n}") for n in range(2)]
     rows += [(100 + n, f"{prose(100 + n, n)}\n{hot}\t{prose(300 + n, 9)}") for n in range(100)]
-    documents = with_extras(documents_of(spark, rows), "id", "ALL", "once", "first", "repeats")
+    documents = with_extras(documents_of(spark, rows), "id", "ALL", "once", "_key_bit", "repeats")
     cleaned = remove_repeats(documents, 35)
     assert cleaned.columns == documents.columns
 
