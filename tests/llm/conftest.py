@@ -9,12 +9,17 @@ from loanloom.llm.queries import training_vocabulary
 
 
 @pytest.fixture(scope="session")
-def vocabulary():
-    return training_vocabulary()
+def tokenizer_dir() -> str:
+    return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
 
 
 @pytest.fixture(scope="session")
-def library_ids():
+def vocabulary(tokenizer_dir):
+    return training_vocabulary(tokenizer_dir)
+
+
+@pytest.fixture(scope="session")
+def library_ids(tokenizer_dir):
     """The ids of a whole text, straight from the library."""
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

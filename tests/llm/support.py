@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two  words ",
-    "It's 3.14, isn't it?  \n\n'Tis so.  \x85 End\x1c ",
-    "ÄÖÜ straße 東京タワー \U0001f642\U0001f9ea é ▁marker \x00nul",
+    "It's 3.14, isn't it?  \n\n'Tis\u00a0so.\u2003 \x85 End\x1c ",
+    "ÄÖÜ straße 東京タワー \U0001f642\U0001f9ea e\u0301 ▁marker \x00nul",
     "before<|endoftext|> after <|endoftext|>.",
     "12345 67890 !!!",
     "a" * 3000,

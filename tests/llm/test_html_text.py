@@ -19,7 +19,7 @@ LAYOUTS = {
     "<p><b>open<br><p>next": "open\n\nnext",
     "a</p>b</br>c</div>d": "a\n\nb\ncd",
     "<h1>one<h2>two</h1>three": "one\n\ntwo\n\nthree",
-    "&lt;&amp;&#65;&copy 1 < 2&nbsp;&nbsp;x": "<&A© 1 < 2  x",
+    "&lt;&amp;&#65;&copy 1 < 2&nbsp;&nbsp;x": "<&A© 1 < 2\u00a0\u00a0x",
     "<pre>\n a  b\r\n\n  <b>c</b></pre>d": " a  b\n\n  c\n\nd",
     "<div style='white-space: pre-line'>a  b\n c</div>": "a b\nc",
     "a<span style='display:block'>b</span><div style='display:inline'>c</div>d": "a\nb\ncd",

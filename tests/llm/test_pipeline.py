@@ -14,6 +14,8 @@ from tests.llm.test_packing import assert_packed_by_best_fit
 from tests.llm.test_repeats import brute_force as without_repeats
 from tests.llm.test_simhash import brute_force as simhash_groups
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 

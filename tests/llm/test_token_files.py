@@ -18,7 +18,8 @@ from loanloom.llm.token_files import Shard, read_token_files, write_token_files
 from loanloom.llm.vocabulary import Vocabulary
 from tests.llm.support import ODD_TEXTS, documents_of, id_list, prose, sample_rows, with_extras
 
-FRAGMENTS = [*" \n\t\r  \x85\x1f.,!?\")'stdÄé7東", "  ", "'ll", "the", "<|endoftext|>"]
+SPACES = " \n\t\r\x1f\x85\xa0\N{LINE SEPARATOR}"
+FRAGMENTS = [*SPACES, *".,!?\")'stdÄé7東", "  ", "'ll", "the", "<|endoftext|>"]
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8)
 
 
@@ -29,9 +30,9 @@ def test_cutting_and_remembering_chunks_changes_no_id(vocabulary, library_ids, t
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == list(map(library_ids, texts))
 
 
-def test_a_tokenizer_that_normalizes_is_refused():
+def test_a_tokenizer_that_normalizes_is_refused(tokenizer_dir):
     with pytest.raises(ValueError):
-        ByteLevelBpe(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        ByteLevelBpe(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
 
 
 @settings(database=None, deadline=None)
