@@ -14,8 +14,7 @@ from loanloom.llm.projected_search import nearest_by_cosine
 from loanloom.llm.repeats import remove_repeats
 from loanloom.llm.simhash import near_duplicate_groups
 from loanloom.llm.token_files import read_token_files, write_token_files
-from loanloom.llm.unigram import UnigramModel, with_decoded_text
-from loanloom.llm.vocabulary import with_token_ids
+from loanloom.llm.unigram import UnigramModel, with_round_trip
 from loanloom.sources.raw import table_path
 from loanloom.sources.scratch import working_folder
 
@@ -115,8 +114,7 @@ def sentencepiece_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, with checksums of both and whether the text came back."""
     model = UnigramModel.from_file(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    encoded = with_token_ids(read_corpus_table(spark, data_dir, "documents"), model)
-    return with_decoded_text(encoded, model, "decoded").select(
+    return with_round_trip(read_corpus_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         "n_tokens",
         F.crc32("ids").alias("ids_crc32"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from loanloom.llm.arrays import binary_array, flat_bytes, offsets_of, portions, ranges
-from loanloom.llm.columns import with_computed
+from loanloom.llm.columns import valid_text, with_computed
 from loanloom.llm.double_array import DoubleArrayTrie
 from loanloom.llm.sharing import share
 from loanloom.llm.vocabulary import ID_TYPE, Vocabulary
@@ -86,7 +86,10 @@ class UnigramModel(Vocabulary):
         # The last score is the one that `_IN_BYTES` selects.
         self._scores = np.full(len(texts) + 1, min(log_scores.values()) - _FALLBACK_PENALTY)
         self._scores[list(log_scores)] = list(log_scores.values())
-        self._spans_words = any(b" " in texts[number].lstrip(b" ") for number in log_scores)
+        # No path crosses between two characters whose bytes are neighbours in no piece.
+        neighbours = [a << 8 | b for number in log_scores for a, b in pairwise(texts[number])]
+        self._is_seam = np.arange(1 << 16) & 0xC0 != 0x80
+        self._is_seam[neighbours] = False
 
     @classmethod
     def from_file(cls, path: str) -> "UnigramModel":
@@ -107,7 +110,7 @@ class UnigramModel(Vocabulary):
         return cls(texts, dict(zip(ordinary, scores.tolist())), byte_ids)
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
-        return (data[1:] == _SPACE) & (data[:-1] != _SPACE) & (not self._spans_words)
+        return self._is_seam[data[:-1].astype(np.uint16) << 8 | data[1:]]
 
     def _viterbi(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the chunks, and how many each has."""
@@ -165,3 +168,20 @@ def with_decoded_text(rows: DataFrame, model: UnigramModel, name: str = "text")
     whole_ids = F.substring("ids", 1, F.length("ids") - F.length("ids") % ID_TYPE.itemsize)
     decoded = with_computed(rows, decode, [whole_ids], f"`{name}` binary")
     return decoded.withColumn(name, F.make_valid_utf8(F.col(name).cast("string")))
+
+
+def with_round_trip(documents: DataFrame, model: UnigramModel) -> DataFrame:
+    """Add each `text`'s `ids` and `n_tokens`, and the text `decoded` from them, to verify them.
+
+    The result is that of `with_token_ids` and then `with_decoded_text`: columns of these names are
+    replaced, and a null text comes back empty. But a task needs one Python worker instead of two.
+    """
+    shared = share(documents.sparkSession, model)
+
+    def encode_and_decode(texts: pa.Array) -> list:
+        ids, offsets = shared.value.encode(texts)
+        decoded = shared.value.decode(ids, offsets).cast(pa.string())
+        return [binary_array(ids, offsets), np.diff(offsets), decoded]
+
+    schema = "ids binary, n_tokens long, decoded string"
+    return with_computed(documents, encode_and_decode, [valid_text("text")], schema)

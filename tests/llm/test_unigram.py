@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from loanloom.llm.double_array import DoubleArrayTrie
 from loanloom.llm.queries import sentencepiece_round_trip
-from loanloom.llm.unigram import MARKER, UnigramModel, with_decoded_text
+from loanloom.llm.unigram import MARKER, UnigramModel, with_decoded_text, with_round_trip
 from loanloom.llm.vocabulary import with_token_ids
 from loanloom.sources.literal import literal_rows
 from tests.llm.support import ODD_TEXTS, documents_of, prose, sample_rows, with_extras
@@ -21,8 +21,8 @@ from tests.support import bag
 
 
 @pytest.fixture(scope="module")
-def model_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def model_path(tokenizer_dir) -> str:
+    return os.path.join(tokenizer_dir, "piece_bpe_32k.model")
 
 
 @pytest.fixture(scope="module")
@@ -91,8 +91,8 @@ def test_sample_texts_agree_with_plain_viterbi_and_the_library(model, library, s
     assert [library.decode(ids) for ids in all_ids] == texts
 
 
-def test_sample_documents_come_back(spark, small_dir):
-    rows = sentencepiece_round_trip(spark, small_dir).collect()
+def test_sample_documents_come_back(spark, small_dir, tokenizer_dir):
+    rows = sentencepiece_round_trip(spark, small_dir, tokenizer_dir).collect()
     assert len(rows) == len(sample_rows(small_dir, "documents"))
     assert all(row.restored and row.n_tokens > 0 for row in rows)
 
@@ -103,13 +103,15 @@ def test_odd_rows_come_back(spark, model):
     decoded = with_decoded_text(with_token_ids(documents, model, end_id=2), model)
     expected = [(doc_id, text or "", "computed") for doc_id, text in rows]
     assert bag(decoded.select("doc_id", "text", "computed")) == bag(expected)
+    in_one_go = with_round_trip(documents, model)
+    assert bag(in_one_go.select("doc_id", "decoded", "computed")) == bag(expected)
 
 
 def test_ids_that_no_text_gives_are_decoded_too(spark, model, library):
     sequences = [[1, library[f"{MARKER}the"], 2], [library["a"], 0, 99_999], [library["<0xE2>"]]]
     rows = [(np.array(ids, "<u4").tobytes(),) for ids in sequences] + [(None,), (b"\1\2",)]
     decoded = with_decoded_text(literal_rows(spark, rows, "ids binary").coalesce(1), model)
-    assert [row.text for row in decoded.collect()] == ["the", "a ⁇  ⁇ ", "�", None, ""]
+    assert [row.text for row in decoded.collect()] == ["the", "a ⁇  ⁇ ", "\ufffd", None, ""]
 
 
 def test_an_empty_table_stays_empty(spark, model):
