@@ -187,7 +187,8 @@ def train_language_model(
         _examples,
         "lang string, place long, number long, indices array<short>, values array<float>",
     )
-    by_machine = examples.join(F.broadcast(sides), "lang").groupBy("machine")
+    signed = examples.join(F.broadcast(sides), "lang")
+    by_machine = signed.repartitionById(max(len(machines), 1), "machine").groupBy("machine")
     weights = np.zeros((2**_FEATURE_BITS, len(machines)), np.float32)
     for n, fitted in by_machine.applyInArrow(_fit_machine, "machine int, weights binary").collect():
         weights[:, n] = np.frombuffer(fitted, np.float32)
