@@ -4,6 +4,8 @@ Each stage takes the documents that the one before has kept. Its result is writt
 and read from there by the next, so a lost executor never repeats an earlier stage.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from loanloom.llm.language import keep_identified, train_language_model
 from loanloom.llm.packing import cut_into_pieces, pack_best_fit
 from loanloom.llm.repeats import drop_repeated_passages
 from loanloom.llm.simhash import drop_near_duplicates
-from loanloom.sources.scratch import dropping_shuffle_files, materialize
+from loanloom.sources.scratch import dropping_shuffle_files, materialize, materialized
 
 # Below this, neither the family nor the language is better than a guess. A text that mixes two
 # known languages scores about a half, and stays.
@@ -60,9 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` of a data folder through all stages. No documents give no pieces."""
+    """Take the `documents` of a data folder through all stages. No documents give no pieces.
+
+    A stage's files are removed as soon as those of the next have been written.
+    """
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    with dropping_shuffle_files(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with dropping_shuffle_files(spark), ExitStack() as stored:
+        for stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
