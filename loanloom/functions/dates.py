@@ -1,6 +1,7 @@
 """Calendar expressions that give the same result in every session time zone."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ def business_day_of(moment: Column) -> Column:
     return (moment - F.make_dt_interval(hours=F.lit(RUN_HOUR))).cast("date")
 
 
+def is_on(column: str, days: Iterable[dt.date | str]) -> Column:
+    """Whether a date is one of the days. Unlike `isin`, this takes one call into Spark for all."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

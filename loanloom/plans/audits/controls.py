@@ -5,21 +5,23 @@ totals do, and their key gate can stop a run.
 """
 
 import datetime as dt
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
-from loanloom.functions.money import MONEY, total_or_zero
+from loanloom.functions.dates import is_on
+from loanloom.functions.money import total_or_zero
 from loanloom.operators.compare import side_by_side
-from loanloom.operators.deliveries import DELIVERY, deliveries_past_watermark, flag_rows_of
-from loanloom.operators.joins import union_all
-from loanloom.operators.latest import as_delivered, latest_per_key
-from loanloom.plans.feeds import LOAN_SYSTEMS, SOURCES, Feeds, LoanSystem, Source
+from loanloom.operators.deliveries import DELIVERY, watermark_before
+from loanloom.operators.joins import broadcast_if_small, union_all
+from loanloom.operators.latest import RECORD_ORDER, as_delivered, latest_per_key
+from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, SOURCES, Feeds, LoanSystem, Source
 from loanloom.plans.layout import results_table
 from loanloom.plans.period import RUN_DATE
-from loanloom.plans.progress import Backlog, backlog_of
+from loanloom.plans.progress import backlog_of
 from loanloom.plans.structured.loans import load_system
 from loanloom.quality.gate import Result, pass_gate
 from loanloom.quality.rules import ERROR, PASS
@@ -30,91 +32,110 @@ CONTROL_TOTALS = results_table("control_totals")
 _KEY = ["feed", *DELIVERY]
 
 
-def control_totals(feeds: Feeds, source: Source) -> DataFrame:
-    """One row per delivery, in which each raw row is counted by what becomes of it."""
-    rows, is_loan = feeds.rows(source), isinstance(source, LoanSystem)
-    if is_loan:
-        rows = flag_rows_of(rows, deliveries_past_watermark(rows), "in_time")
-        corrects = F.col("batch_date").isin(feeds.withdrawn_days(source))
-        rows = rows.withColumn("in_time", F.col("in_time") | corrects)
-    else:
-        rows = rows.withColumns({"in_time": F.lit(True), "loan_amount": F.lit(None).cast(MONEY)})
+def _raw_records(feeds: Feeds) -> DataFrame:
+    """The rows of all feeds with their `id` and `amount`, and whether they came too `late`."""
 
+    def records(source: Source) -> DataFrame:
+        is_loan = isinstance(source, LoanSystem)
+        corrects = F.col("batch_date").isin(feeds.withdrawn_days(source))
+        return feeds.rows(source).select(
+            F.lit(source.feed).alias("feed"),
+            *RECORD_ORDER,
+            F.col(source.key).alias("id"),
+            (F.col("loan_amount") if is_loan else F.lit(None)).alias("amount"),
+            (F.lit(is_loan) & ~corrects).alias("has_watermark"),
+        )
+
+    rows = union_all(map(records, SOURCES))
+    deliveries = rows.where("has_watermark").select(_KEY).distinct()
+    late = deliveries.withColumn("late", F.col("batch_date") <= watermark_before()).where("late")
+    return rows.join(broadcast_if_small(late), _KEY, "left").fillna(False, ["late"])
+
+
+def control_totals(feeds: Feeds) -> DataFrame:
+    """One row per feed and delivery, in which each raw row is counted by what becomes of it."""
     # An id has one row per delivery after this, which bounds the window.
-    per_id = rows.groupBy(source.key, *DELIVERY, "in_time").agg(
+    per_id = _raw_records(feeds).groupBy("id", *_KEY, "late")
+    per_id = per_id.agg(
         F.count("*").alias("rows"),
-        F.sum("loan_amount").alias("amount"),
-        F.max_by("loan_amount", "record_id").alias("last_amount"),
+        F.sum("amount").alias("amount"),
+        F.max_by("amount", "record_id").alias("last_amount"),
     )
-    newest_first = Window.partitionBy(source.key, "in_time").orderBy(*map(F.desc, DELIVERY))
+    newest_first = Window.partitionBy("feed", "id", "late").orderBy(*map(F.desc, DELIVERY))
     per_id = per_id.withColumn("is_newest", F.row_number().over(newest_first) == 1)
 
     def rows_if(condition: Column, less: int = 0) -> Column:
         return F.sum(F.when(condition, F.col("rows") - less).otherwise(0))
 
-    in_time = F.col("in_time")
-    is_loaded = in_time & F.col(source.key).isNotNull()
+    def loan_total(amount: Column) -> Column:
+        return F.when(F.col("feed") != CUSTOMERS.feed, total_or_zero(amount))
+
+    late = F.col("late")
+    is_loaded = ~late & F.col("id").isNotNull()
     is_kept = is_loaded & F.col("is_newest")
-    amounts = {"raw_amount": F.col("amount"), "kept_amount": F.when(is_kept, F.col("last_amount"))}
-    faults = rows_if(in_time & ~is_loaded), rows_if(is_loaded, less=1)
-    key_gate = F.when(~in_time, "skipped").when(sum(faults) > 0, "failed").otherwise("passed")
-    totals = per_id.groupBy(F.lit(source.feed).alias("feed"), *DELIVERY, in_time).agg(
+    null_ids, repeats = rows_if(~late & F.isnull("id")), rows_if(is_loaded, less=1)
+    key_gate = F.when(late, "skipped").when(null_ids + repeats > 0, "failed").otherwise("passed")
+    totals = per_id.groupBy(*_KEY, late).agg(
         F.sum("rows").alias("raw_rows"),
-        rows_if(~in_time).alias("late_rows"),
-        faults[0].alias("null_id_rows"),
-        faults[1].alias("repeated_rows"),
+        rows_if(late).alias("late_rows"),
+        null_ids.alias("null_id_rows"),
+        repeats.alias("repeated_rows"),
         F.count_if(is_loaded & ~is_kept).alias("superseded_rows"),
         F.count_if(is_kept).alias("kept_rows"),
-        *(F.when(F.lit(is_loan), total_or_zero(x)).alias(name) for name, x in amounts.items()),
+        loan_total(F.col("amount")).alias("raw_amount"),
+        loan_total(F.when(is_kept, F.col("last_amount"))).alias("kept_amount"),
         key_gate.alias("key_gate"),
     )
-    return totals.drop("in_time")
+    return totals.drop("late")
 
 
-def _result(source: Source, test: str, failures: int) -> Result:
-    return Result(source.table, test, source.key, ERROR, failures, ERROR if failures else PASS)
+def update_control_totals(warehouse: Warehouse, feeds: Feeds, run_date: dt.date) -> None:
+    """Store the totals of new deliveries, and note the days that the run has to answer for.
 
-
-def check_new_keys(warehouse: Warehouse, feeds: Feeds, run_date: dt.date) -> list[Result]:
-    """Update the stored totals, and count the null and repeated ids that a run has to answer for.
-
-    Those are the ids of all days with deliveries that no run for an earlier date has let through.
-    Totals are counted anew from the first such day on; earlier ones stay as they were at the time.
+    Those are all days with deliveries that no run for another date has let through the key gate.
+    Totals are counted anew from the first new day on; earlier ones stay as they were at the time.
     """
     table = warehouse.table(CONTROL_TOTALS)
     backlog, notes = backlog_of(table, feeds, SOURCES), table.notes()
     is_settled = notes.get("let_through_on") not in (None, str(run_date))
+    if notes and not backlog and not is_settled:
+        return
     waiting = {} if is_settled else notes.get("days_at_gate", {})
-    days = {feed: {*map(str, new), *waiting.get(feed, ())} for feed, new in backlog.days.items()}
-    if backlog or is_settled or not notes:
-        at_gate = {feed: sorted(own) for feed, own in days.items()}
-        notes = {"days_at_gate": at_gate, "let_through_on": None, **backlog.notes}
-        table.replace_keys(_totals_from(feeds, backlog), _KEY, **notes)
+    days = {feed: [*{*map(str, new), *waiting.get(feed, ())}] for feed, new in backlog.days.items()}
+
+    def recent(feed: str) -> DataFrame:
+        # Whether a row is late or superseded depends on no earlier business day.
+        first_day = min(backlog.days[feed], default=dt.date.max)
+        return feeds.table(feed).where(F.col("batch_date") >= first_day)
+
+    totals = control_totals(replace(feeds, table=recent))
+    table.replace_keys(totals, _KEY, days_at_gate=days, let_through_on=None, **backlog.notes)
+
+
+def key_gate_results(warehouse: Warehouse, feeds: Feeds) -> list[Result]:
+    """Each source's null and repeated ids on the days at the gate, withdrawn deliveries aside."""
+    table = warehouse.table(CONTROL_TOTALS)
+    if not (days := table.notes().get("days_at_gate")):
+        return []
 
     def faults(source: Source) -> Column:
-        is_at_gate = F.col("batch_date").cast("string").isin(list(days[source.feed]))
-        own = (F.col("feed") == source.feed) & is_at_gate & ~feeds.is_withdrawn(source)
-        return F.sum(F.when(own, F.col("null_id_rows") + F.col("repeated_rows")))
+        is_at_gate = (F.col("feed") == source.feed) & is_on("batch_date", days[source.feed])
+        counts = is_at_gate & ~feeds.is_withdrawn(source)
+        return F.sum(F.when(counts, F.col("null_id_rows") + F.col("repeated_rows")))
 
-    counts = table.read().agg(*map(faults, SOURCES)).first()
-    return [_result(source, "key_gate", n or 0) for source, n in zip(SOURCES, counts, strict=True)]
+    failures = table.read().agg(*map(faults, SOURCES)).first()
+    return [_result(source, "key_gate", n or 0) for source, n in zip(SOURCES, failures)]
 
 
 def let_keys_through(warehouse: Warehouse, run_date: dt.date) -> None:
     """Note that a run has gone on past the key gate, so that later ones start afresh."""
     table = warehouse.table(CONTROL_TOTALS)
-    if table.notes()["let_through_on"] is None:
+    if table.notes().get("let_through_on", run_date) is None:
         table.annotate(let_through_on=str(run_date))
 
 
-def _totals_from(feeds: Feeds, backlog: Backlog) -> DataFrame:
-    def totals(source: Source) -> DataFrame:
-        # Whether a row is late or superseded depends on no earlier business day.
-        first_day = min(backlog.days[source.feed], default=dt.date.max)
-        return control_totals(feeds.where(F.col("batch_date") >= first_day), source)
-
-    spark = feeds.raw(SOURCES[0]).sparkSession
-    return union_all(run_together(spark, [partial(totals, source) for source in SOURCES]))
+def _result(source: Source, test: str, failures: int) -> Result:
+    return Result(source.table, test, source.key, ERROR, failures, ERROR if failures else PASS)
 
 
 def tie_out(warehouse: Warehouse, system: LoanSystem) -> Result:
@@ -143,7 +164,7 @@ def load_control_totals(
     feeds, table = Feeds.open(spark, data_dir, warehouse), warehouse.table(CONTROL_TOTALS)
 
     def count() -> None:
-        table.replace(union_all(control_totals(feeds, source) for source in SOURCES))
+        table.replace(control_totals(feeds))
 
     loads = [partial(load_system, warehouse, feeds, s, latest_per_key) for s in LOAN_SYSTEMS]
     run_together(spark, [count, *loads])

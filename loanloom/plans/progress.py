@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
+from loanloom.functions.dates import is_on
 from loanloom.operators.joins import union_all
 from loanloom.plans.feeds import Feeds, Source
 from loanloom.sources.warehouse import Table
@@ -27,8 +28,7 @@ class Backlog(NamedTuple):
 
     def of(self, feeds: Feeds) -> Feeds:
         """All rows of those days. Some may have been applied before, which must do no harm."""
-        day = F.col("batch_date")
-        return Feeds(lambda name: feeds.table(name).where(day.isin(self.days[name])))
+        return Feeds(lambda name: feeds.table(name).where(is_on("batch_date", self.days[name])))
 
 
 def backlog_of(table: Table, feeds: Feeds, sources: Sequence[Source]) -> Backlog:

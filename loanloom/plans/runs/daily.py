@@ -15,7 +15,7 @@ from loanloom.functions.conditions import none_null
 from loanloom.operators.joins import union_all, with_keys_in
 from loanloom.operators.latest import as_delivered, latest_per_key
 from loanloom.operators.loads import insert_into, load_unseen_deliveries, merge_into
-from loanloom.plans.audits.controls import check_new_keys, let_keys_through
+from loanloom.plans.audits.controls import key_gate_results, let_keys_through, update_control_totals
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.curated.customers import curated_customers
 from loanloom.plans.curated.loans import (
@@ -148,18 +148,18 @@ class DailyRun:
         return remark
 
     def run_structured(self) -> None:
-        """Load the two loan tables, the customers and the two code lists."""
-        self.together(
-            *(partial(self.load, source) for source in SOURCES),
-            partial(load_code_lists, self.warehouse, self.feeds),
-        )
+        """Load the two loan tables, the customers and the code lists, and account for raw rows."""
+        steps = [partial(self.load, source) for source in SOURCES]
+        if self.GATES_RAW_KEYS:
+            steps.append(partial(update_control_totals, self.warehouse, self.feeds, self.run_date))
+        self.together(*steps, partial(load_code_lists, self.warehouse, self.feeds))
 
     def test_structured(self) -> str | None:
         """Test the structured tables, and the ids of the deliveries that are new to them."""
         test_tables = partial(self._test_stored, structured_suite(self.run_date, self.exact_ids))
         if not self.GATES_RAW_KEYS:
             return self._gate("structured", test_tables())
-        test_keys = partial(check_new_keys, self.warehouse, self.feeds, self.run_date)
+        test_keys = partial(key_gate_results, self.warehouse, self.feeds)
         of_tables, of_keys = self.together(test_tables, test_keys)
         remark = self._gate("structured", of_tables + of_keys)
         let_keys_through(self.warehouse, self.run_date)

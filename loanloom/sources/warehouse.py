@@ -261,7 +261,6 @@ class Warehouse:
         follows the commits of all sessions of this application. Those of another application are
         seen once the tables are published again.
         """
-        rows = self.spark.sql(statement)
-        for scope in ("GLOBAL TEMPORARY", "TEMPORARY"):
-            self.spark.sql(f"CREATE OR REPLACE {scope} VIEW {name} AS {statement}")
-        return rows
+        creations = (f"CREATE OR REPLACE {scope} TEMP VIEW {name} AS" for scope in ("GLOBAL", ""))
+        steps = [partial(self.spark.sql, f"{head} {statement}") for head in ("", *creations)]
+        return run_together(self.spark, steps)[0]
