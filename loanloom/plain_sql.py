@@ -4,9 +4,11 @@ A job's statement is `sql/<job>.sql` beside its module. Statements are written f
 for scale, and may use the relations defined in `plans/sql` and the results of other jobs.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 
 def _definition(name: str) -> str | None:
@@ -33,6 +35,5 @@ def self_contained(statement: str) -> str:
 
 def plain_sql(job: Callable) -> str | None:
     """The job's result as one statement over the input tables, or None if SQL cannot state it."""
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return self_contained(file.read_text()) if file.is_file() else None
