@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from loanloom.llm.arrays import portions
 # A task works on this much text at a time, or on one text if that is longer.
 PORTION_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A column name that the table does not use."""
@@ -44,11 +46,29 @@ def document_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("text")]
 
 
-def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches, which Spark sizes by rows, down by the bytes in their first column."""
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a portion at a time, unless the session has its own setting.
+
+    The default of 64 MB is held several times over on both sides. Plans run after the operator has
+    returned, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PORTION_BYTES)
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy()
         yield from (batch[portion] for portion in portions(sizes, PORTION_BYTES))
+    pa.default_memory_pool().release_unused()
+
+
+def map_portions(
+    rows: DataFrame, function: Callable[[Iterator], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` over non-empty batches that are bounded by the bytes in their first column."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(_in_portions(batches)), schema)
 
 
 def with_computed(
@@ -59,11 +79,12 @@ def with_computed(
     `compute` gets one Arrow array per input, of which the first is text or binary, and returns one
     array or list per new column. Only the inputs travel to Python.
     """
+    _use_small_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in in_portions(map(pa.RecordBatch.from_struct_array, structs)):
+        for batch in _in_portions(map(pa.RecordBatch.from_struct_array, structs)):
             results = zip(compute(*batch.columns), fields, strict=True)
             arrays = [pa.array(values, field.type) for values, field in results]
             yield pa.StructArray.from_arrays(arrays, fields=fields)

@@ -11,10 +11,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.columns import in_portions, spare_name, valid_text, with_computed
+from loanloom.llm.columns import map_portions, spare_name, valid_text, with_computed
 from loanloom.llm.sharing import share
 from loanloom.sources.literal import literal_rows
 
@@ -127,7 +128,7 @@ def _sample(labelled: DataFrame, sample_texts: int) -> tuple[DataFrame, list[str
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The features of each text, and of some excerpts from its middle."""
-    for batch in in_portions(batches):
+    for batch in batches:
         examples = []
         for text, language, place in zip(*(column.to_pylist() for column in batch.columns)):
             words = text.split()
@@ -142,14 +143,16 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
     """Train one machine by dual coordinate descent (Hsieh et al., 2008)."""
-    order = [(name, "ascending") for name in ("lang", "place", "number")]
-    examples = examples.sort_by(order)
+    order = pc.sort_indices(examples, [(name, "ascending") for name in ("lang", "place", "number")])
     signs = examples["sign"].to_pylist()
-    indices, values = (examples[name].to_numpy() for name in ("indices", "values"))
+    indices, values = (
+        [row for chunk in examples[name].chunks for row in chunk.to_numpy(zero_copy_only=False)]
+        for name in ("indices", "values")
+    )
     weights, duals = np.zeros(2**_FEATURE_BITS, np.float32), [0.0] * len(signs)
     random = np.random.default_rng(0)
     for _ in range(_EPOCHS):
-        for n in random.permutation(len(signs)).tolist():
+        for n in random.permutation(order.to_numpy()).tolist():
             # Examples have unit length, so the step is the shortfall from the margin itself.
             shortfall = 1 - signs[n] * float(weights.take(indices[n]) @ values[n])
             dual = min(max(duals[n] + shortfall, 0.0), _PENALTY)
@@ -183,7 +186,8 @@ def train_language_model(
     sides = [(n, *side) for n, machine in enumerate(machines) for side in machine.items()]
     sides = literal_rows(labelled.sparkSession, sides, "machine int, lang string, sign int")
 
-    examples = sample.mapInArrow(
+    examples = map_portions(
+        sample,
         _examples,
         "lang string, place long, number long, indices array<short>, values array<float>",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import binary_array, ranges
-from loanloom.llm.columns import in_portions, valid_text
+from loanloom.llm.columns import map_portions, valid_text
 from loanloom.llm.sharing import share
 from loanloom.llm.vocabulary import Vocabulary
 from loanloom.operators.skew import shuffle_tasks
@@ -83,7 +83,7 @@ def cut_into_pieces(
     shared = share(documents.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
+        for batch in batches:
             ids, offsets = shared.value.encode(batch["text"], end_id)
             sizes = np.diff(offsets)
             n_pieces = -(-sizes // capacity)
@@ -102,7 +102,7 @@ def cut_into_pieces(
             )
 
     texts = documents.select(valid_text("text").alias("text"), F.col("doc_id").cast("long"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_portions(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _with_rank(items: DataFrame, histogram: Mapping[int, int]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import hash_spans, offsets_of, ranges
-from loanloom.llm.columns import document_key, in_portions, spare_name, text_bytes, with_computed
+from loanloom.llm.columns import document_key, map_portions, spare_name, text_bytes, with_computed
 from loanloom.llm.recompression import window_anchors
 from loanloom.operators.joins import lookup
 from loanloom.sources.scratch import dropping_shuffle_files, materialize, materialized
@@ -47,7 +47,7 @@ def _located(batch: pa.RecordBatch, row: np.ndarray, first: np.ndarray) -> dict:
 
 
 def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches):
+    for batch in batches:
         words, offsets = _word_names(batch["text"])
         anchors, positions = window_anchors(words, window)
         # The windows that do not run from one text into the next.
@@ -67,7 +67,7 @@ def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _unsettled_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches):
+    for batch in batches:
         words, offsets = _word_names(batch["text"])
         stretches = batch["unsettled"]
         firsts, counts = (field.to_numpy() for field in stretches.flatten().flatten())
@@ -106,11 +106,8 @@ def _with_unique_windows(shared: DataFrame, texts: DataFrame, window: int) -> Da
     The one place of such a window comes out of the count itself, so nothing is joined back.
     """
     doubtful = shared.where(F.size("unsettled") > 0).select(*_KEY, "unsettled")
-    windows = (
-        texts.join(doubtful.hint("shuffle_hash"), _KEY)
-        .select("text", *_KEY, "unsettled")
-        .mapInArrow(partial(_unsettled_windows, window), _WINDOW_SCHEMA)
-    )
+    wanted = texts.join(doubtful.hint("shuffle_hash"), _KEY).select("text", *_KEY, "unsettled")
+    windows = map_portions(wanted, partial(_unsettled_windows, window), _WINDOW_SCHEMA)
     place = [F.min(name).alias(name) for name in (*_KEY, "first")]
     counted = windows.groupBy("name", "second_name").agg(F.count("*").alias("uses"), *place)
     once = counted.where(F.col("uses") == 1).groupBy(*_KEY)
@@ -163,8 +160,9 @@ def remove_repeats(documents: DataFrame, window: int, report: str = "repeats") -
         raise ValueError("a window has at least one word")
     key = [column.alias(name) for column, name in zip(document_key(), _KEY)]
     texts = documents.select(text_bytes("text").alias("text"), *key)
+    parsed = map_portions(texts, partial(_stretches, window), _STRETCH_SCHEMA)
     with dropping_shuffle_files(documents.sparkSession):
-        with materialized(texts.mapInArrow(partial(_stretches, window), _STRETCH_SCHEMA)) as found:
+        with materialized(parsed) as found:
             shared = materialize(_shared_stretches(found))
         repeats = materialize(_with_unique_windows(shared, texts, window))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm import simple8b
 from loanloom.llm.arrays import binary_array, offsets_of, portions
-from loanloom.llm.columns import in_portions, valid_text
+from loanloom.llm.columns import map_portions, valid_text
 from loanloom.llm.sharing import share
 from loanloom.llm.simple8b import BLOCK_VALUES
 from loanloom.llm.task_files import create_file, create_folder, list_files, open_file
@@ -136,8 +136,7 @@ def write_token_files(
     spark = documents.sparkSession
     shared = share(spark, vocabulary)
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = in_portions(batches)
+    def write_shard(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(parts, None)) is None:
             return
         name = f"tokens-{TaskContext.get().partitionId():08d}.s8b"
@@ -153,9 +152,8 @@ def write_token_files(
     order = [F.col("doc_id"), F.xxhash64("text")]
     texts = documents.select(F.col("text").cast("string"), F.col("doc_id").cast("long"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = ordered.withColumn("text", valid_text("text")).mapInArrow(
-        write_shard, "file string, n_documents long, n_tokens long, n_bytes long"
-    )
+    schema = "file string, n_documents long, n_tokens long, n_bytes long"
+    shards = map_portions(ordered.withColumn("text", valid_text("text")), write_shard, schema)
     create_folder(folder)
     with dropping_shuffle_files(spark):
         return materialize(shards)

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.columns import text_bytes
+from loanloom.llm.columns import map_portions, text_bytes
 from loanloom.llm.task_files import create_file, create_folder
 from loanloom.sources.scratch import materialize
 
@@ -78,10 +78,10 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> DataFram
                 places = {"file": [name] * len(batch), "offset": offsets, "length": lengths}
                 yield pa.record_batch({"page_id": batch["page_id"], **places})
 
-    records = pages.select(F.col("page_id").cast("long"), _record(captured_at).alias("record"))
+    records = pages.select(_record(captured_at).alias("record"), F.col("page_id").cast("long"))
     create_folder(folder)
     schema = "page_id long, file string, offset long, length long"
-    return materialize(records.mapInArrow(write_file, schema))
+    return materialize(map_portions(records, write_file, schema))
 
 
 def _parse_header(start: bytes) -> tuple[dict[str, str], int] | None:
