@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from loanloom.concurrency import run_together
 from loanloom.operators.joins import lookup, with_keys_in, without_keys_in
 from loanloom.sources import files
-from loanloom.sources.scratch import fresh_folder
+from loanloom.sources.scratch import working_folder
 
 # A table that is changed by key is rewritten once it has this many folders.
 MAX_FOLDERS = 20
@@ -212,7 +212,7 @@ class Table:
 
 
 class Warehouse:
-    """The tables under one folder; without a folder, a new one in shared scratch space.
+    """The tables under one folder; without a folder, in scratch space until the application ends.
 
     `opening_rows` gives, for a table's name, what it holds until it is first written. Tables
     taken over from an earlier system are thus used in place rather than copied.
@@ -225,7 +225,7 @@ class Warehouse:
         opening_rows: Callable[[str], DataFrame | None] = lambda name: None,
     ):
         self.spark = spark
-        self.folder = folder or fresh_folder(spark, "warehouse")
+        self.folder = folder or working_folder(spark, "warehouse")
         self.opening_rows = opening_rows
 
     def path(self, *parts: str) -> str:

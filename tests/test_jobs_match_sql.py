@@ -1,12 +1,18 @@
-"""Every job against its plain SQL, on realistic, awkward and empty tables."""
+"""Every job against its plain SQL, on realistic, awkward and empty tables.
 
+A job that stores tables is also run a second time on what it has stored.
+"""
+
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from loanloom.concurrency import MAX_CONCURRENT_ACTIONS
 from loanloom.jobs import all_jobs
 from loanloom.plain_sql import plain_sql
+from loanloom.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
@@ -24,6 +30,18 @@ WITHOUT_SQL = {
     "scheduled_daily_runs",
 }
 
+# These return what they have changed or, as merges, insert rows without a key every time. Their
+# second runs are tested elsewhere.
+DIFFERENT_NEXT_TIME = {
+    "backfill_late_deliveries",
+    "backfill_late_term_loans",
+    "merge_accounts",
+    "merge_customers",
+    "monthly_sales_incremental_refresh",
+    "release_held_deliveries",
+    "withdraw_bad_deliveries",
+}
+
 
 def test_no_other_job_lacks_sql():
     assert {name for name, job in JOBS.items() if plain_sql(job) is None} == WITHOUT_SQL
@@ -34,8 +52,17 @@ def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
     """The comparisons of all selected jobs, started ahead because one alone leaves cores idle."""
 
     def compare(name: str) -> None:
-        for data_dir in (small_dir, awkward_dir, empty_dir):
-            assert_matches_sql(JOBS[name](spark, data_dir), plain_sql(JOBS[name]), data_dir)
+        job, sql = JOBS[name], plain_sql(JOBS[name])
+        for data_dir in (small_dir, empty_dir):
+            assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+        warehouse = Warehouse(spark)
+        # Given a warehouse, the export would take that in place of the data folder.
+        if "warehouse_dir" in inspect.signature(job).parameters and name != "export_layers_csv":
+            job = partial(job, warehouse_dir=warehouse.folder)
+        assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+        if warehouse.tables() and name not in DIFFERENT_NEXT_TIME:
+            assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
     tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
     names = [test.callspec.params["name"] for test in tests]

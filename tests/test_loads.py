@@ -15,7 +15,7 @@ from loanloom.operators.loads import (
 )
 from loanloom.operators.merge import RepeatedKeyError
 from loanloom.plans.curated.accounts import insert_new_accounts, merge_accounts
-from loanloom.plans.curated.customers import insert_new_customers
+from loanloom.plans.curated.customers import insert_new_customers, merge_customers
 from loanloom.plans.curated.loans import build_account_loan_links, merge_listed_columns
 from loanloom.plans.feeds import FACILITIES, TERM_LOANS, Feeds
 from loanloom.plans.history.loans import FACILITY_SNAPSHOTS, snapshot_history_append
@@ -168,6 +168,13 @@ def test_a_second_load_changes_nothing(spark, warehouse, small_dir, job):
     assert bag(job(spark, small_dir, warehouse.folder)) == once
 
 
+@pytest.mark.parametrize("job", [merge_accounts, merge_customers])
+def test_a_second_merge_adds_only_the_rows_without_a_key(spark, warehouse, awkward_dir, job):
+    once, twice = (bag(job(spark, awkward_dir, warehouse.folder)) for _ in range(2))
+    assert once < twice
+    assert {key for key, *_ in twice - once} == {None}
+
+
 def test_a_resent_day_replaces_only_its_own_files(spark, warehouse, tmp_path):
     def stored_files() -> set[str]:
         snapshot_history_append(spark, data_dir, warehouse.folder)
