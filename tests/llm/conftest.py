@@ -1,12 +1,23 @@
-"""The tokenizers that the tests of the corpus operators share."""
+"""The settings and tokenizers that the tests of the corpus operators share."""
 
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from loanloom.llm.queries import training_vocabulary
 
+# Generated cases are the same in every run, and a busy machine fails none of them.
+settings.register_profile(
+    "corpus",
+    max_examples=500,
+    derandomize=True,
+    deadline=None,
+    suppress_health_check=[HealthCheck.too_slow],
+)
+settings.load_profile("corpus")
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> str:

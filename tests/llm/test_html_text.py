@@ -4,7 +4,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from loanloom.llm.html_text import render_text, with_visible_text
@@ -63,7 +63,6 @@ def test_what_a_browser_hides_is_left_out(markup):
     assert render_text(markup) == "yes"
 
 
-@settings(database=None, deadline=None, max_examples=500)
 @given(
     st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS)), max_size=30),
     st.sampled_from([1, 40]),
@@ -74,7 +73,6 @@ def test_any_nesting_of_tags_shows_every_word_once(tags, times):
     assert numbers == list(range(len(tags) * times))
 
 
-@settings(database=None, deadline=None)
 @given(st.text("<>/!-[]&#;='\" abpx0"))
 def test_any_markup_gives_a_text(markup):
     assert isinstance(render_text(markup), str)

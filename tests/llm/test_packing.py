@@ -5,7 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from loanloom.llm.packing import cut_into_pieces, pack_best_fit, plan_slots
@@ -41,7 +41,6 @@ def assert_packed_by_best_fit(rows, capacity: int) -> None:
     assert fills == best_fit_decreasing([row.length for row in rows], capacity)
 
 
-@settings(database=None, deadline=None)
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_the_plan_on_counts_is_best_fit_decreasing(histogram):
     places = [

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from loanloom.llm import recompression
@@ -37,7 +37,6 @@ def summary(cleaned) -> list[tuple]:
     ]
 
 
-@settings(database=None, deadline=None, max_examples=300)
 @given(PERIODS, st.integers(1, 40), st.integers(0, 1000))
 def test_an_anchor_depends_on_its_window_alone(periods, window, alphabet):
     words = NAMES[[alphabet + word for period, times in periods for word in period * times]]

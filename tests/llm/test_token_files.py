@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
@@ -23,7 +23,6 @@ FRAGMENTS = [*SPACES, *".,!?\")'stdÄé7東", "  ", "'ll", "the", "<|endoftext|>
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8)
 
 
-@settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=5))
 def test_cutting_and_remembering_chunks_changes_no_id(vocabulary, library_ids, texts):
     ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
@@ -35,7 +34,6 @@ def test_a_tokenizer_that_normalizes_is_refused(tokenizer_dir):
         ByteLevelBpe(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
 
 
-@settings(database=None, deadline=None)
 @given(RUNS)
 def test_every_block_decodes_on_its_own(runs):
     random = np.random.default_rng(0)

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -56,7 +56,6 @@ def plain_viterbi(text: str, pieces: dict[str, tuple[int, float]], first_byte_id
     return best[-1][1]
 
 
-@settings(database=None, deadline=None)
 @given(st.sets(st.binary(min_size=1, max_size=4), max_size=60), st.binary(max_size=5))
 def test_the_trie_finds_every_occurrence_of_every_key(keys, noise):
     entries, text = {key: n for n, key in enumerate(keys)}, noise.join(keys)
@@ -68,7 +67,6 @@ def test_the_trie_finds_every_occurrence_of_every_key(keys, noise):
     assert sorted(zip(*found)) == sorted(expected)
 
 
-@settings(database=None, deadline=None)
 @given(
     st.dictionaries(st.text("ab é", min_size=1, max_size=4), st.integers(-6, -1), min_size=1),
     st.lists(st.text("abc é", max_size=30), max_size=4),
