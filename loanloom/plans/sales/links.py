@@ -1,9 +1,9 @@
 """Following curated loans through links and accounts to their customers.
 
 Nothing enforces the tables' keys, and every match counts. Three plain joins would multiply the rows
-of a key that repeats on both sides. Here each side is added up before it is joined, so such a key is
-multiplied only by its months and products or by its segments, and only a loan with several links is
-paired with customers. The statements are in SQL so that a view can be defined by them.
+of a key that repeats on both sides. Here each side is added up before it is joined, so such a key
+is multiplied only by its months and products or by its segments, and only a loan with several links
+is paired with customers. The statements are in SQL so that a view can be defined by them.
 """
 
 import datetime as dt
