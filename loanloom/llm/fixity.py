@@ -2,10 +2,11 @@
 
 Each file of each replica gets a tree. Its leaves are the hashes of the stored records. The nodes of
 the lowest level each hash, in order, the records that start in one range of offsets, and those of
-any higher level a fixed number of ranges. The shape thus follows from offsets alone, and a lost or
-damaged record changes no node but those above it.
+any higher level a fixed number of ranges. The shape thus follows from offsets alone, and a record
+that is damaged in place changes no node but those above it.
 
-Replicas are compared at their roots, and further down only below nodes on which they differ.
+Replicas are compared at their roots, and further down only below nodes on which they differ. Lost
+or inserted bytes move all later records, so the leaves that are reached are first matched by hash.
 """
 
 from collections.abc import Iterator, Mapping
@@ -106,6 +107,29 @@ def mismatching_branches(levels: Mapping[int, DataFrame], n_replicas: int) -> li
     return visited
 
 
+def _with_shift(leaves: DataFrame, n_replicas: int) -> DataFrame:
+    """Add `shift`: how far a record that all replicas hold lies behind where most of them have it.
+
+    Equal records are matched in their order. No window reaches beyond the replicas of one file.
+    """
+    nth = F.row_number().over(Window.partitionBy("file", "digest", "replica").orderBy("offset"))
+    record = ["file", "digest", "nth"]
+    votes = F.count("*").over(Window.partitionBy(*record, "offset"))
+    counted = leaves.repartition("file", "digest").withColumn("nth", nth).withColumn("votes", votes)
+
+    holders = Window.partitionBy(*record)
+    is_intact = F.col("readable") & (F.count("*").over(holders) == n_replicas)
+    shift = F.col("offset") - F.first("offset").over(holders.orderBy(F.desc("votes"), "replica"))
+    return counted.withColumn("shift", F.when(is_intact, shift)).drop("nth", "votes")
+
+
+def _shifted(leaves: DataFrame) -> DataFrame:
+    """One finding for all the records of a file that a replica has moved by the same distance."""
+    moved = leaves.where(F.col("shift") != 0).groupBy("file", "replica", "shift")
+    spans = moved.agg(F.min("offset").alias("offset"), F.sum("length").alias("length"))
+    return spans.withColumn("status", F.lit("shifted"))
+
+
 def _findings(leaves: DataFrame, replicas: list[str]) -> DataFrame:
     """Vote on what belongs at each offset, and list the replicas that hold something else."""
     place = ["file", "offset"]
@@ -153,15 +177,17 @@ def audit_replicas(
     """Locate where copies of a WARC collection differ, given the folder of each by its name.
 
     Returns `file`, `offset`, `length`, `status`, `replica`, `repair_from` (a replica that has the
-    right record), `record_id`, `url` and the SHA-256 `digest` of what was found. A file whose roots
-    agree has one row, `identical`, with that root. Any other has one for each fault:
+    right record), `record_id`, `url`, the SHA-256 `digest` of what was found, and `shift`. A file
+    whose roots agree has one row, `identical`, with that root. Any other has one for each fault:
 
     - `unreadable`: the bytes are no whole record, or fail their gzip checksum
     - `altered`, `missing`, `unexpected`: the record differs from what most replicas have there
     - `disputed`: the replicas are evenly split between well-formed records
+    - `shifted`: intact records, `length` bytes in all, lie `shift` bytes later than in most
+      replicas, or on a tie than in the one whose name sorts first
 
-    An absent or empty file misses all its records, and empty folders give no rows. Equal records
-    are told apart by their offsets, so records that have shifted count as missing and unexpected.
+    An absent or empty file misses all its records, and empty folders give no rows. Repeated records
+    each count. A record that some replica lacks or has changed is judged by its offset alone.
     """
     if len(replicas) < 2:
         raise ValueError("an audit compares at least two replicas")
@@ -172,6 +198,7 @@ def audit_replicas(
     identical = roots.join(agreed, "file", "left_semi").drop("replica").distinct()
     suspects = materialize(suspects)
     differing = _compared(suspects, len(replicas)).where(~F.col("agree"))
-    faults = _findings(suspects.join(differing, ["file", "offset"], "left_semi"), list(replicas))
-    report = faults.unionByName(identical.withColumn("status", F.lit("identical")), True)
-    return report.withColumn("digest", F.lower(F.hex("digest")))
+    leaves = _with_shift(suspects.join(differing, ["file", "offset"], "left_semi"), len(replicas))
+    faults = _findings(leaves.where(F.isnull("shift")), list(replicas))
+    parts = [faults, _shifted(leaves), identical.withColumn("status", F.lit("identical"))]
+    return union_all(parts, pad=True).withColumn("digest", F.lower(F.hex("digest")))

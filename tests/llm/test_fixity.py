@@ -96,6 +96,42 @@ def test_each_kind_of_fault_is_located(spark, tmp_path):
     )
 
 
+def test_records_that_have_only_moved_are_not_taken_for_damaged_ones(spark, tmp_path):
+    size, good = len(record(0)), [record(n) for n in range(50)]
+    sound = dict.fromkeys(["lost.warc", "padded.warc", "swapped.warc"], good)
+    sound["repeated.warc"] = [good[0], good[1], good[0], good[0], good[2]]
+    damaged = {
+        "lost.warc": [*good[:10], *good[11:]],
+        "padded.warc": [*good[:20], b"???", *good[20:]],
+        "swapped.warc": [good[1], good[0], *good[2:]],
+        "repeated.warc": [good[1], good[0], good[0], good[2]],
+    }
+    replicas = replicas_of(tmp_path, a=damaged, b=sound, c=sound)
+    report = audit_replicas(spark, replicas, range_bytes=4 * size, fanout=4)
+    assert bag(report.select("file", "replica", "status", "offset", "length", "shift")) == bag(
+        [
+            ("lost.warc", "a", "missing", 10 * size, size, None),
+            ("lost.warc", "a", "shifted", 10 * size, 39 * size, -size),
+            ("padded.warc", "a", "unreadable", 20 * size, 3, None),
+            ("padded.warc", "a", "shifted", 20 * size + 3, 30 * size, 3),
+            ("swapped.warc", "a", "shifted", 0, size, -size),
+            ("swapped.warc", "a", "shifted", size, size, size),
+            ("repeated.warc", "a", "missing", 3 * size, size, None),
+            ("repeated.warc", "a", "shifted", 0, 2 * size, -size),
+            ("repeated.warc", "a", "shifted", size, size, size),
+        ]
+    )
+
+
+def test_of_two_replicas_only_the_one_that_lost_a_record_needs_repair(spark, tmp_path):
+    good = [gzip.compress(record(n, "page" * n), mtime=0) for n in range(20)]
+    replicas = replicas_of(tmp_path, a={"1.warc.gz": good}, b={"1.warc.gz": good[:5] + good[6:]})
+    report = audit_replicas(spark, replicas).select("replica", "status", "repair_from", "record_id")
+    assert bag(report) == bag(
+        [("b", "missing", "a", "<urn:test:0005>"), ("b", "shifted", None, None)]
+    )
+
+
 def test_only_mismatching_branches_are_descended(spark, tmp_path):
     size, good = len(record(0)), [record(n) for n in range(256)]
     bad = [*good[:100], record(100, "PAGE"), *good[101:]]
