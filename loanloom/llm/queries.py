@@ -112,12 +112,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode and decode every document, with checksums of both and whether the text came back."""
+    """Every document's token ids, the text decoded from them, and whether that is the original."""
     model = UnigramModel.from_file(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    return with_round_trip(read_corpus_table(spark, data_dir, "documents"), model).select(
-        "doc_id",
-        "n_tokens",
-        F.crc32("ids").alias("ids_crc32"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
-    )
+    coded = with_round_trip(read_corpus_table(spark, data_dir, "documents"), model)
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "n_tokens", "ids", "decoded", restored.alias("restored"))

@@ -89,10 +89,14 @@ def test_sample_texts_agree_with_plain_viterbi_and_the_library(model, library, s
     assert [library.decode(ids) for ids in all_ids] == texts
 
 
-def test_sample_documents_come_back(spark, small_dir, tokenizer_dir):
+def test_sample_documents_come_back(spark, library, small_dir, tokenizer_dir):
     rows = sentencepiece_round_trip(spark, small_dir, tokenizer_dir).collect()
-    assert len(rows) == len(sample_rows(small_dir, "documents"))
-    assert all(row.restored and row.n_tokens > 0 for row in rows)
+    texts = bag((row["doc_id"], row["text"]) for row in sample_rows(small_dir, "documents"))
+    assert bag((row.doc_id, row.decoded) for row in rows) == texts
+    for row in rows:
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert row.restored and row.n_tokens == len(ids) > 0
+        assert library.decode(ids) == row.decoded
 
 
 def test_odd_rows_come_back(spark, model):
