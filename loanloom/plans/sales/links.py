@@ -1,9 +1,10 @@
 """Following curated loans through links and accounts to their customers.
 
 Nothing enforces the tables' keys, and every match counts. Three plain joins would multiply the rows
-of a key that repeats on both sides. Here each side is added up before it is joined, so such a key
-is multiplied only by its months and products or by its segments, and only a loan with several links
-is paired with customers. The statements are in SQL so that a view can be defined by them.
+of a key that repeats on both sides. Here loans are added up by account and then by customer before
+the next join, so such a key is multiplied only by its months, products and segments. Only a loan
+with several links, and an account with several owners, is followed on its own. The statements are
+in SQL so that a view can be defined by them.
 """
 
 import datetime as dt
@@ -43,6 +44,23 @@ bundles AS (
     WHERE links > 1
 ),
 accounts AS (SELECT account_id, customer_id FROM {account} WHERE account_id IS NOT NULL),
+owners AS (
+    SELECT account_id, count(*) AS listings, min(customer_id) AS customer_id,
+           count(customer_id) > 0
+               AND (count(customer_id) < count(*) OR min(customer_id) < max(customer_id)) AS joint
+    FROM accounts
+    GROUP BY account_id
+),
+-- A customer's loans in the accounts that have no other owner. Unlisted accounts have the null one.
+holdings AS (
+    SELECT customer_id, origination_month, loan_product, shared_loan, sum(own_loans) AS own_loans,
+           sum(exposure * coalesce(listings, 1)) AS exposure,
+           sum(amounts * coalesce(listings, 1)) AS amounts, max(batch_date) AS batch_date
+    FROM bundles
+    LEFT JOIN owners ON owners.account_id <=> bundles.account_id
+    WHERE joint IS NOT TRUE
+    GROUP BY ALL
+),
 customers AS (
     SELECT customer_id AS customer, customer_state_cd AS us_region, customer_industry AS industry,
            count(*) AS copies
@@ -50,29 +68,35 @@ customers AS (
     WHERE customer_id IS NOT NULL
     GROUP BY ALL
 ),
--- For each account and segment, a row that says how often its loans count there, and a row that
--- adds nothing for each of its customers.
+-- For each joint account and segment, a row that says how often its loans count there, and a row
+-- that adds nothing for each of its customers.
 shares AS (
     SELECT account_id, us_region, industry, customer, grouping(customer) = 1 AS counts,
            sum(coalesce(copies, 1)) AS copies, count_if(copies IS NULL) AS unlisted
     FROM accounts
+    SEMI JOIN owners ON owners.account_id <=> accounts.account_id AND joint
     LEFT JOIN customers ON customer <=> customer_id
     GROUP BY account_id, us_region, industry, ROLLUP (customer)
 ),
+-- No fact names both a shared loan and a customer, so one grouping can count each of them once.
 facts AS (
     SELECT origination_month, us_region, industry, loan_product, customer,
            if(counts, shared_loan, NULL) AS shared_loan, if(counts, own_loans, 0) AS own_loans,
            if(counts, exposure * copies, NULL)::DECIMAL(25, 2) AS exposure,
            if(counts, exposure * unlisted, NULL)::DECIMAL(25, 2) AS unassigned,
            if(counts, amounts * copies, 0) AS amounts, batch_date
-    FROM bundles
-    JOIN shares ON shares.account_id <=> bundles.account_id
-    UNION ALL
-    SELECT origination_month, NULL, NULL, loan_product, NULL, shared_loan, own_loans,
-           exposure::DECIMAL(25, 2), exposure::DECIMAL(25, 2), amounts, batch_date
-    FROM bundles
-    ANTI JOIN (SELECT DISTINCT account_id FROM accounts) AS listed
-        ON listed.account_id <=> bundles.account_id
+    FROM (
+        SELECT bundles.* EXCEPT (account_id), shares.* EXCEPT (account_id)
+        FROM bundles
+        JOIN shares ON shares.account_id <=> bundles.account_id
+        UNION ALL
+        SELECT holdings.* EXCEPT (customer_id), us_region, industry,
+               if(counts AND shared_loan IS NOT NULL, NULL, customer), counts, coalesce(copies, 1),
+               if(copies IS NULL, 1, 0)
+        FROM holdings
+        LEFT JOIN customers ON customer <=> customer_id
+        LATERAL VIEW explode(if(shared_loan IS NULL, array(true), array(true, false))) AS counts
+    )
 )
 """
 

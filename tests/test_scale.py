@@ -89,12 +89,32 @@ def test_a_hot_loan_among_the_links_is_split(spark, like_a_cluster):
     assert totals.agg(F.sum("loan_count")).first()[0] == ROWS
 
 
-def test_a_hot_customer_among_the_accounts_is_split(spark, like_a_cluster):
-    rows, hot = rows_of_every_table(spark), ids_with_a_hot_one(spark, "customer_id")
-    accounts = hot.withColumn("account_id", F.col("id").cast("string"))
-    totals = linked_sales(Curated(rows, rows, accounts, rows), RUN_TIME)
+def accounts_with_a_hot_customer(spark) -> DataFrame:
+    hot = ids_with_a_hot_one(spark, "customer_id")
+    return hot.select(F.col("id").cast("string").alias("account_id"), "customer_id")
+
+
+def test_a_hot_customer_among_the_joint_accounts_is_split(spark, like_a_cluster):
+    rows, accounts = rows_of_every_table(spark), accounts_with_a_hot_customer(spark)
+    unlisted_partners = accounts.withColumn("customer_id", F.concat(F.lit("x"), "customer_id"))
+    totals = linked_sales(Curated(rows, rows, accounts.union(unlisted_partners), rows), RUN_TIME)
     assert split_keys(totals) == ["customer_id"]
-    assert totals.first().unique_customers == ROWS - HOT_ROWS + 1
+    assert totals.where("industry = 'x'").first().unique_customers == ROWS - HOT_ROWS + 1
+
+
+def test_the_accounts_and_segments_of_a_hot_customer_are_not_paired(spark, like_a_cluster):
+    n_segments, rows = 500, rows_of_every_table(spark)
+    customers = ids_with_a_hot_one(spark, "customer_id").withColumns(
+        {"customer_state_cd": F.lit("x"), "customer_industry": F.col("id") % n_segments}
+    )
+    tables = Curated(rows, rows, accounts_with_a_hot_customer(spark), customers)
+    assert linked_facts(tables).count() == ROWS - HOT_ROWS + n_segments
+
+    others, copies = (ROWS - HOT_ROWS) // n_segments, HOT_ROWS // n_segments
+    totals = linked_sales(tables, RUN_TIME)
+    assert bag(totals.select("loan_count", "total_exposure", "unique_customers")) == bag(
+        [(others + HOT_ROWS, others + HOT_ROWS * copies, others + 1)] * n_segments
+    )
 
 
 def test_the_loans_and_owners_of_a_hot_account_are_not_paired(spark, like_a_cluster):
@@ -103,7 +123,7 @@ def test_the_loans_and_owners_of_a_hot_account_are_not_paired(spark, like_a_clus
     tables = Curated(rows, hot.withColumns(own_ids), hot.withColumns(own_ids), rows)
     facts = linked_facts(tables)
     assert facts.where(F.col("exposure").isNotNull()).count() == ROWS - HOT_ROWS + 1
-    assert facts.where(F.col("exposure").isNull()).count() == ROWS
+    assert facts.where(F.col("exposure").isNull()).count() == HOT_ROWS
     (totals,) = linked_sales(tables, RUN_TIME).collect()
     assert (totals.loan_count, totals.unique_customers) == (ROWS, ROWS)
     assert (totals.total_exposure, totals.avg_exposure) == (ROWS - HOT_ROWS + HOT_ROWS**2, 1)
