@@ -20,8 +20,12 @@ from loanloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, E
 # A longer line runs over its column instead of widening it, so padding stays in proportion.
 MAX_COLUMN_WIDTH = 80
 
+# Past so many columns, cells span nothing, and past so many characters they are not lined up. A few
+# bytes of markup could otherwise ask for any amount of padding. No text is lost by either.
+_SPANNED_COLUMNS = 256
+_ALIGNED_WIDTH = 1024
+
 _COLUMN_GAP = 2
-_MAX_SPAN = 1000
 _SET_OFF = HEADINGS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _INDENTED = {"blockquote", "dd"}
 _GRID_CHILDREN = {"table": ROW_GROUPS, "tr": CELLS}
@@ -44,7 +48,7 @@ def _width(line: str) -> int:
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
-    match = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute) or "")
+    match = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(match[1]) if match else default
 
 
@@ -60,10 +64,11 @@ def _place_cells(rows: list[Element]) -> list[list[_Cell]]:
         column = 0
         for cell in _children(row, CELLS):
             column = next(n for n in count(column) if free_from_row[n] <= number)
-            end = column + min(max(_number(cell, "colspan", 1), 1), _MAX_SPAN)
+            spanned_end = min(column + max(_number(cell, "colspan", 1), 1), _SPANNED_COLUMNS)
             end_row = number + (_number(cell, "rowspan", 1) or len(rows))
-            free_from_row.update(dict.fromkeys(range(column, end), end_row))
-            alignment = cell.style.get("text-align") or (cell.attributes.get("align") or "").lower()
+            free_from_row.update(dict.fromkeys(range(column, spanned_end), end_row))
+            end = max(spanned_end, column + 1)
+            alignment = cell.style.get("text-align") or cell.attributes.get("align", "").lower()
             grid[-1].append(_Cell(column, end, _Flow(cell).lines(), alignment))
             column = end
     return [[cell for cell in row if cell.lines] for row in grid]
@@ -85,7 +90,8 @@ def _table_lines(grid: list[list[_Cell]]) -> Iterable[str]:
             for n, line in enumerate(lines):
                 spare = max(edges[end] - edges[first] - _COLUMN_GAP - _width(line), 0)
                 start = edges[first] + {"right": spare, "center": spare // 2}.get(alignment, 0)
-                padding = max(start - reached[n], _COLUMN_GAP if reached[n] else 0)
+                least_gap = _COLUMN_GAP if reached[n] else 0
+                padding = max(min(start, _ALIGNED_WIDTH) - reached[n], least_gap)
                 parts[n] += [" " * padding, line]
                 reached[n] += padding + _width(line)
         yield from ("".join(line).rstrip(" ") for line in parts)
@@ -202,8 +208,8 @@ def with_visible_text(pages: DataFrame) -> DataFrame:
     Scripts, styles, the title, comments, templates, closed dialogs and details, and whatever the
     `hidden` attribute or an inline style hides are left out; style sheets are not applied. Menus
     and footers are visible and stay. Null gives null, a page with nothing to see the empty text,
-    and broken markup is read as far as a browser would. Each row is rendered on its own, repeated
-    or not, and keeps its other columns. Nothing is shuffled.
+    and broken markup is read as far as a browser would, in time that is linear in its length. Each
+    row is rendered on its own, repeated or not, and keeps its other columns. Nothing is shuffled.
     """
 
     def render(pages: pa.Array) -> list[list[str | None]]:

@@ -3,7 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+
+from loanloom.llm.html_tokens import Tag, tokens
 
 # Deeper elements become siblings, as in browsers, which keeps recursion and indentation bounded.
 MAX_DEPTH = 100
@@ -52,7 +53,7 @@ class Element:
     """`style` holds the keywords of the inline style, and those that the element inherits."""
 
     tag: str
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     style: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
 
@@ -70,14 +71,26 @@ def _is_folded(element: Element) -> bool:
     return element.tag == "details" and "open" not in element.attributes
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Elements that are not shown are opened and closed like any other, but attached nowhere."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.root = Element("body")
         self._open, self._open_tags = [self.root], Counter()
 
+    def add(self, token: Tag | str) -> None:
+        if isinstance(token, str):
+            self._add_text(token)
+        elif token.is_end:
+            self._end(token.name)
+        else:
+            self._start(token.name, token.attributes)
+            if token.is_self_closing and self._may_close_itself(token.name):
+                self._end(token.name)
+
+    def _may_close_itself(self, tag: str) -> bool:
+        return tag not in _VOID and (tag in _NEVER_SHOWN or any(map(self._open_tags.get, _FOREIGN)))
+
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             self._open_tags[self._open.pop().tag] -= 1
@@ -92,14 +105,14 @@ class _TreeBuilder(HTMLParser):
             if self._open[depth].tag in barriers:
                 return
 
-    def _insert(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _insert(self, tag: str, attributes: dict[str, str]) -> None:
         if len(self._open) > MAX_DEPTH and _is_shown(*self._open[:-3:-1]):
             self._close_from(len(self._open) - 1)
         parent = self._open[-1]
         style = {k: v for k, v in parent.style.items() if k in ("visibility", "white-space")}
         if tag in PREFORMATTED:
             style["white-space"] = "pre"
-        style.update(_DECLARATION.findall((attributes.get("style") or "").lower()))
+        style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
 
         element = Element(tag, attributes, style)
         if _is_shown(element, parent):
@@ -108,7 +121,7 @@ class _TreeBuilder(HTMLParser):
             self._open.append(element)
             self._open_tags[tag] += 1
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         # Nothing that belongs in the head is ever shown, so the outermost tags make no difference.
         if tag in ("body", "colgroup", "head", "html"):
             return
@@ -120,7 +133,7 @@ class _TreeBuilder(HTMLParser):
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _TABLE_PARTS:
             self._open_table_parents(tag)
-        self._insert(tag, dict(reversed(attrs)))
+        self._insert(tag, attributes)
 
     def _open_table_parents(self, tag: str) -> None:
         """Leave whatever stands loose in a table, and supply a missing body and row."""
@@ -131,12 +144,7 @@ class _TreeBuilder(HTMLParser):
         if self._open[-1].tag in ROW_GROUPS and tag in CELLS:
             self._insert("tr", {})
 
-    def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID and (tag in _NEVER_SHOWN or any(map(self._open_tags.get, _FOREIGN))):
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag == "br" or (tag == "p" and not self._open_tags["p"]):
             self._insert(tag, {})
         if tag in _NEVER_SHOWN:
@@ -146,20 +154,16 @@ class _TreeBuilder(HTMLParser):
         else:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         parent = self._open[-1]
         if parent.style.get("visibility") not in ("collapse", "hidden") and not _is_folded(parent):
             is_first = parent.tag in PREFORMATTED and not parent.children
             parent.children.append(data.removeprefix("\n") if is_first else data)
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        # To a browser, "<![" starts a comment. Some versions of the parser raise instead.
-        return self.parse_bogus_comment(i)
-
 
 def visible_tree(html: str) -> Element:
     """Parse any string as a browser would, and keep what it would show."""
     builder = _TreeBuilder()
-    builder.feed(re.sub("\r\n?", "\n", html.removeprefix("\ufeff")).replace("\0", ""))
-    builder.close()
+    for token in tokens(re.sub("\r\n?", "\n", html.removeprefix("\ufeff")).replace("\0", "")):
+        builder.add(token)
     return builder.root

@@ -20,6 +20,9 @@ LAYOUTS = {
     "a</p>b</br>c</div>d": "a\n\nb\ncd",
     "<h1>one<h2>two</h1>three": "one\n\ntwo\n\nthree",
     "&lt;&amp;&#65;&copy 1 < 2&nbsp;&nbsp;x": "<&A© 1 < 2\u00a0\u00a0x",
+    "<A title='1 > 0' HREF=/x/>a</A ><?pi?><!-->b<!--->c<!-- > --!>d</>e</": "abcde</",
+    "<textarea><b>&lt;</TEXTAREA ><xmp><i>&lt;</xmp><plaintext></p>": "<b><\n<i>&lt;\n</p>",
+    "<ol start=3 START=5><li>a<li value='&#55;'>b": "3. a\n7. b",
     "<pre>\n a  b\r\n\n  <b>c</b></pre>d": " a  b\n\n  c\n\nd",
     "<div style='white-space: pre-line'>a  b\n c</div>": "a b\nc",
     "a<span style='display:block'>b</span><div style='display:inline'>c</div>d": "a\nb\ncd",
@@ -48,6 +51,8 @@ HIDDEN = [
     "<div style='visibility:hidden'>no<b>no</b><b style='visibility:visible'>yes</b></div>",
     "<details>no<summary>yes</summary><p>no</details><dialog>no</dialog>",
     "<template><table><td>no</template><noscript>no</noscript><svg><title>no</title><g/></svg>yes",
+    "<script src=/a/>no</scripts><!--</SCRIPT>yes<a title='no>no",
+    "<title><!--</title><iframe><script></iframe>yes<!-- no <p>no",
     "<div>" * 500 + "<div hidden><p>no</p></div>yes",
 ]
 TAGS = "a b blockquote caption dd div dl h1 li ol option p pre table tbody td thead tr ul".split()
@@ -83,6 +88,24 @@ def test_one_huge_cell_does_not_pad_all_rows():
     assert len(text) < 200_000
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "</a", "<!--", "<![", "<?", "<script>"])
+def test_markup_that_never_ends_is_read_only_once(opening):
+    assert render_text("yes" + opening * 300_000) == "yes"
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    assert render_text(f"&#{'0' * 5000}65;<a b='&#{'1' * 5000}'>&#{'9' * 5000};") == "A\ufffd"
+
+
+@pytest.mark.parametrize("columns", [1, 999])
+def test_huge_spans_lose_no_text_and_add_bounded_padding(columns):
+    wide = "x" * 80
+    first_row = f"<td colspan={columns} rowspan=0>{wide}" * 2000
+    text = render_text("<table>" + first_row + "<tr><td>y" * 2000)
+    assert text.split() == [wide] * 2000 + ["y"] * 2000
+    assert len(text) < 2_500_000
+
+
 def test_sample_pages_show_exactly_the_words_of_their_bodies(spark, small_dir):
     texts = {row.page_id: row.text for row in page_texts(spark, small_dir).collect()}
     for page in sample_rows(small_dir, "pages"):
