@@ -5,7 +5,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,15 +75,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value for the actions within the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, an action frees its shuffle files as it ends.
 
     Spark otherwise keeps them until it happens to collect garbage, so a job of several large steps
     would need the disk for all of them at once.
     """
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return session_setting(spark, _DROP_SHUFFLE_FILES, "true")
