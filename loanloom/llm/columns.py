@@ -1,5 +1,7 @@
 """Adding computed columns to a table without disturbing the ones that it has."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -56,11 +58,18 @@ def _use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, PORTION_BYTES)
 
 
+def _release_freed_memory() -> None:
+    """A worker outlives its tasks, and would else keep all that the largest of them has needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy()
         yield from (batch[portion] for portion in portions(sizes, PORTION_BYTES))
-    pa.default_memory_pool().release_unused()
+    _release_freed_memory()
 
 
 def map_portions(

@@ -25,13 +25,22 @@ from loanloom.llm.arrays import hash_spans, offsets_of, ranges
 from loanloom.llm.columns import document_key, map_portions, spare_name, text_bytes, with_computed
 from loanloom.llm.recompression import window_anchors
 from loanloom.operators.joins import lookup
-from loanloom.sources.scratch import dropping_shuffle_files, materialize, materialized
+from loanloom.sources.scratch import (
+    dropping_shuffle_files,
+    materialize,
+    materialized,
+    session_setting,
+)
 
 _KEY = ["id", "text_hash"]
 _STRETCH_SCHEMA = "id long, text_hash long, first int, count int, anchor long, name long"
 _WINDOW_SCHEMA = "id long, text_hash long, first int, name long, second_name long"
 _REPORT_TYPE = "struct<n_words long, n_removed long, spans array<struct<start long, end long>>>"
 
+# Nearly every row that is counted has a key of its own, so a task's hash table is several times the
+# bytes that it fetches. Spark would merge partitions up to 64 MB.
+_SMALL_TASKS = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+
 
 def _word_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit name for each word of all texts, and the texts' offsets among the words."""
@@ -100,10 +109,10 @@ def _shared_stretches(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _with_unique_windows(shared: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Add `unique`: the windows of unsettled stretches that turn out to occur only once.
+def _verified_repeats(shared: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """For each document with a repeat, its shared `stretches` and their `unique` windows.
 
-    The one place of such a window comes out of the count itself, so nothing is joined back.
+    The one place of a unique window comes out of the count itself, so nothing is joined back.
     """
     doubtful = shared.where(F.size("unsettled") > 0).select(*_KEY, "unsettled")
     wanted = texts.join(doubtful.hint("shuffle_hash"), _KEY).select("text", *_KEY, "unsettled")
@@ -111,7 +120,13 @@ def _with_unique_windows(shared: DataFrame, texts: DataFrame, window: int) -> Da
     place = [F.min(name).alias(name) for name in (*_KEY, "first")]
     counted = windows.groupBy("name", "second_name").agg(F.count("*").alias("uses"), *place)
     once = counted.where(F.col("uses") == 1).groupBy(*_KEY)
-    return shared.join(once.agg(F.collect_list("first").alias("unique")), _KEY, "left")
+    verified = shared.join(once.agg(F.collect_list("first").alias("unique")), _KEY, "left").select(
+        *_KEY,
+        F.concat("settled", "unsettled").alias("stretches"),
+        F.coalesce("unique", F.array()).alias("unique"),
+    )
+    n_windows = F.aggregate("stretches.count", F.lit(0), lambda total, count: total + count)
+    return verified.where(n_windows > F.size("unique"))
 
 
 def _covered_spans(stretches: pa.Array, unique: pa.Array, window: int) -> np.ndarray:
@@ -134,10 +149,11 @@ def _without_words(text: bytes, spans: np.ndarray) -> bytes:
 
 
 def _cut(window: int, texts: pa.Array, stretches: pa.Array, unique: pa.Array) -> Iterator[tuple]:
+    """What is left of each text, or None if that is all of it, and its report."""
     results = []
     for text, shared, once in zip(texts.to_pylist(), stretches, unique):
         spans = _covered_spans(shared.values, once.values, window) if shared.is_valid else ()
-        kept = _without_words(text, spans) if len(spans) else text
+        kept = _without_words(text, spans) if len(spans) else None
         removed = [(int(start), int(end)) for start, end in spans]
         n_removed = sum(end - start for start, end in removed)
         results.append((kept, (len((text or b"").split()), n_removed, removed)))
@@ -161,20 +177,22 @@ def remove_repeats(documents: DataFrame, window: int, report: str = "repeats") -
     key = [column.alias(name) for column, name in zip(document_key(), _KEY)]
     texts = documents.select(text_bytes("text").alias("text"), *key)
     parsed = map_portions(texts, partial(_stretches, window), _STRETCH_SCHEMA)
-    with dropping_shuffle_files(documents.sparkSession):
+    spark = documents.sparkSession
+    with dropping_shuffle_files(spark), session_setting(spark, *_SMALL_TASKS):
         with materialized(parsed) as found:
             shared = materialize(_shared_stretches(found))
-        repeats = materialize(_with_unique_windows(shared, texts, window))
+        repeats = materialize(_verified_repeats(shared, texts, window))
 
-    *on, stretches, unique = (spare_name(documents, name) for name in (*_KEY, "all", "once"))
-    repeats = repeats.select(*_KEY, F.concat("settled", "unsettled"), "unique")
+    *on, stretches, unique = (spare_name(documents, name) for name in repeats.columns)
     # A hash join spares the texts a sort. Its table holds one partition of the far smaller repeats.
     repeats = repeats.toDF(*on, stretches, unique).hint("shuffle_hash")
     marked = documents.withColumns(dict(zip(on, document_key()))).join(repeats, on, "left")
-    inputs = [F.col("text").cast("binary"), F.col(stretches), F.coalesce(unique, F.array())]
-    schema = f"text binary, `{report}` {_REPORT_TYPE}"
+    inputs = [F.col("text").cast("binary"), F.col(stretches), F.col(unique)]
+    rest = spare_name(documents, f"{report.lower()}_rest")
+    schema = f"`{rest}` binary, `{report}` {_REPORT_TYPE}"
     cut = with_computed(marked, partial(_cut, window), inputs, schema)
-    return cut.withColumn("text", F.col("text").cast("string")).drop(*on, stretches, unique)
+    text = F.coalesce(F.col(rest).cast("string"), F.col("text").cast("string"))
+    return cut.withColumn("text", text).drop(*on, stretches, unique, rest)
 
 
 def drop_repeated_passages(documents: DataFrame, window: int) -> DataFrame:
