@@ -9,6 +9,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable
 from itertools import accumulate, count
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,6 +32,14 @@ _INDENTED = {"blockquote", "dd"}
 _GRID_CHILDREN = {"table": ROW_GROUPS, "tr": CELLS}
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 
+# The Roman numerals for each digit of the thousands, hundreds, tens and ones.
+_ROMAN_DIGITS = (
+    ("", "m", "mm", "mmm"),
+    ("", "c", "cc", "ccc", "cd", "d", "dc", "dcc", "dccc", "cm"),
+    ("", "x", "xx", "xxx", "xl", "l", "lx", "lxx", "lxxx", "xc"),
+    ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix"),
+)
+
 
 class _Cell(NamedTuple):
     first_column: int
@@ -52,6 +61,18 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(match[1]) if match else default
 
 
+def _numeral(number: int, kind: str) -> str:
+    """The number in the letters or Roman numerals of a list's `type`, if they can express it."""
+    if kind in ("A", "I"):
+        return _numeral(number, kind.lower()).upper()
+    if kind == "a" and number > 0:
+        before, last = divmod(number - 1, len(ascii_lowercase))
+        return (_numeral(before, kind) if before else "") + ascii_lowercase[last]
+    if kind == "i" and 0 < number < 4000:
+        return "".join(place[int(digit)] for place, digit in zip(_ROMAN_DIGITS, f"{number:04d}"))
+    return str(number)
+
+
 def _children(element: Element, tags: set[str]) -> list[Element]:
     return [child for child in element.children if getattr(child, "tag", None) in tags]
 
@@ -105,8 +126,8 @@ class _Flow:
         self._current: list[str] = []
         self._wants_gap = False
         self._in_item = container.tag == "li"
-        # The next number and the step of the innermost list; None if it has bullets.
-        self._numbering: tuple[int, int] | None = None
+        # The next number, the step and the type of the innermost list; None if it has bullets.
+        self._numbering: tuple[int, int, str] | None = None
         self._add_content(container)
 
     def lines(self) -> list[str]:
@@ -172,20 +193,20 @@ class _Flow:
 
     def _add_list(self, element: Element) -> None:
         outer, self._numbering = self._numbering, None
-        if element.tag == "ol" and "reversed" in element.attributes:
-            self._numbering = _number(element, "start", len(_children(element, {"li"}))), -1
-        elif element.tag == "ol":
-            self._numbering = _number(element, "start", 1), 1
+        if element.tag == "ol":
+            counts_down = "reversed" in element.attributes
+            start = _number(element, "start", len(_children(element, {"li"})) if counts_down else 1)
+            self._numbering = start, -1 if counts_down else 1, element.attributes.get("type", "1")
         self._add_content(element)
         self._numbering = outer
 
     def _next_marker(self, item: Element) -> str:
         if self._numbering is None:
             return "* "
-        following, step = self._numbering
+        following, step, kind = self._numbering
         number = _number(item, "value", following)
-        self._numbering = number + step, step
-        return f"{number}. "
+        self._numbering = number + step, step, kind
+        return f"{_numeral(number, kind)}. "
 
     def _add_table(self, table: Element) -> None:
         groups = [group for tag in ("thead", "tbody", "tfoot") for group in _children(table, {tag})]
@@ -206,10 +227,11 @@ def with_visible_text(pages: DataFrame) -> DataFrame:
     """Add the visible `text` of each whole `html`, replacing any column of that name.
 
     Scripts, styles, the title, comments, templates, closed dialogs and details, and whatever the
-    `hidden` attribute or an inline style hides are left out; style sheets are not applied. Menus
-    and footers are visible and stay. Null gives null, a page with nothing to see the empty text,
-    and broken markup is read as far as a browser would, in time that is linear in its length. Each
-    row is rendered on its own, repeated or not, and keeps its other columns. Nothing is shuffled.
+    `hidden` attribute, an inline style or the page's own sheets (see `html_styles`) hide are left
+    out. Menus and footers are visible and stay. Null gives null, a page with nothing to see the
+    empty text, and broken markup is read as far as a browser would, in time that is linear in its
+    length. Each row is rendered on its own, repeated or not, and keeps its other columns. Nothing
+    is shuffled.
     """
 
     def render(pages: pa.Array) -> list[list[str | None]]:

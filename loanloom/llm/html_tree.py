@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
+from loanloom.llm.html_styles import StyleSheets
 from loanloom.llm.html_tokens import Tag, tokens
 
 # Deeper elements become siblings, as in browsers, which keeps recursion and indentation bounded.
@@ -50,7 +51,7 @@ _DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z-]+)")
 
 @dataclass
 class Element:
-    """`style` holds the keywords of the inline style, and those that the element inherits."""
+    """`style` holds the keywords that the element inherits, gets from a sheet or has inline."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
@@ -74,8 +75,8 @@ def _is_folded(element: Element) -> bool:
 class _TreeBuilder:
     """Elements that are not shown are opened and closed like any other, but attached nowhere."""
 
-    def __init__(self) -> None:
-        self.root = Element("body")
+    def __init__(self, sheets: StyleSheets) -> None:
+        self.root, self._sheets = Element("body"), sheets
         self._open, self._open_tags = [self.root], Counter()
 
     def add(self, token: Tag | str) -> None:
@@ -112,6 +113,7 @@ class _TreeBuilder:
         style = {k: v for k, v in parent.style.items() if k in ("visibility", "white-space")}
         if tag in PREFORMATTED:
             style["white-space"] = "pre"
+        style.update(self._sheets.style_of(tag, attributes))
         style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
 
         element = Element(tag, attributes, style)
@@ -163,7 +165,8 @@ class _TreeBuilder:
 
 def visible_tree(html: str) -> Element:
     """Parse any string as a browser would, and keep what it would show."""
-    builder = _TreeBuilder()
-    for token in tokens(re.sub("\r\n?", "\n", html.removeprefix("\ufeff")).replace("\0", "")):
+    page = list(tokens(re.sub("\r\n?", "\n", html.removeprefix("\ufeff")).replace("\0", "")))
+    builder = _TreeBuilder(StyleSheets(page))
+    for token in page:
         builder.add(token)
     return builder.root

@@ -30,6 +30,10 @@ LAYOUTS = {
         "x\n\n* a\n* b\n  9. c\n  10. d\n      e\n* f\n\ny"
     ),
     "<ol reversed><li>a<li>b<li value=7>c<li>d</ol>": "4. a\n3. b\n7. c\n6. d",
+    "<ol type=a start=26><li>x<ol type=I start=1994><li>y</ol><li>z<li value=0>w": (
+        "z. x\n   MCMXCIV. y\naa. z\n0. w"
+    ),
+    "<ol type=i start=3999><li>a<li>b": "mmmcmxcix. a\n4000. b",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said": "term\n  meaning\nnext\n\n  said",
     "<table><caption>Stock<tr><th>Item<th>Count<tr><td>Red apples<td align=right>7</table>": (
         "Stock\nItem        Count\nRed apples      7"
@@ -53,8 +57,31 @@ HIDDEN = [
     "<template><table><td>no</template><noscript>no</noscript><svg><title>no</title><g/></svg>yes",
     "<script src=/a/>no</scripts><!--</SCRIPT>yes<a title='no>no",
     "<title><!--</title><iframe><script></iframe>yes<!-- no <p>no",
+    "<style>p{visibility:hidden} b{visibility:visible}</style><p>no<i>no</i><b>yes</b>",
+    "<style>p{display:none}</style><p>no<p style='display:block'>yes",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template>"
+    "<p>yes",
     "<div>" * 500 + "<div hidden><p>no</p></div>yes",
 ]
+# Whether a sheet hides <p id=i class="a b md:c">.
+SHEETS = {
+    ".a { color: red; DISPLAY : none }": True,
+    "h1, P.b { visibility: hidden": True,
+    "@import 'x;{'; /* } */ <!-- #i{display:none} -->": True,
+    "#i{display:none} p.a{display:block}": True,
+    "p{display:none!important} #i{display:block}": True,
+    ".a{display:none} .a::after{display:block} nav .other{display:block}": True,
+    "@media print { p{color:red} } .a{display:none}": True,
+    ".A, div.a, #a, .i {display:none}": False,
+    ".b{display:none} .a{display:flex}": False,
+    "p{display:none; display:block}": False,
+    "nav .a, .a.other, .a:hover, [x='1,p,2'], .a:before {display:none}": False,
+    "p:not(:is(.x), .a, .b) {display:none}": False,
+    "@media print { .a{display:none} }": False,
+    r"#i{display:none} @media (min-width: 40em) { .md\:c{display:block} }": False,
+    "#i{display:none} .open > p:first-child{display:block}": False,
+    "/* .a{display:none} */ p{content:';display:none'}": False,
+}
 TAGS = "a b blockquote caption dd div dl h1 li ol option p pre table tbody td thead tr ul".split()
 
 
@@ -68,6 +95,24 @@ def test_what_a_browser_hides_is_left_out(markup):
     assert render_text(markup) == "yes"
 
 
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_a_style_sheet_hides_only_what_it_surely_hides(sheet):
+    style, body = f"<style>{sheet}</style>", "<p id=i class='a b md:c'>text</p>"
+    expected = "" if SHEETS[sheet] else "text"
+    assert render_text(style + body) == render_text(body + style) == expected
+
+
+@given(st.lists(st.sampled_from([*"{}()[]@,;:.#*>'\\/ a", "display:none"])).map("".join))
+def test_any_style_sheet_leaves_bare_text_alone(sheet):
+    assert render_text(f"<style>{sheet}</style>yes") == "yes"
+
+
+@pytest.mark.parametrize("part", ["{", "(", "/*", "'", " ", ";", "a,", "a ", "a{display:none}"])
+def test_a_huge_style_sheet_is_read_only_once(part):
+    sheet = part * 100_000 + "b{" + "display:none;" * 100_000
+    assert render_text(f"<style>{sheet}</style>" + "<p></p>" * 10_000 + "yes") == "yes"
+
+
 @given(
     st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS)), max_size=30),
     st.sampled_from([1, 40]),
