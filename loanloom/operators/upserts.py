@@ -26,14 +26,15 @@ class UpsertTable:
     table: Table
     fold: Callable[[DataFrame], DataFrame]
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Apply a batch, and compact the table if that is due."""
-        self.append(rows)
+    def upsert(self, rows: DataFrame, anew: bool = False) -> None:
+        """Like `append`, and compact the table if that is due."""
+        self.append(rows, anew)
         self.compact_if_due()
 
-    def append(self, rows: DataFrame) -> None:
-        """Apply a batch without touching the stored rows."""
-        self.table.append(self.fold(rows))
+    def append(self, rows: DataFrame, anew: bool = False) -> None:
+        """Apply a batch without touching the stored rows, or start `anew` with it alone."""
+        write = self.table.replace if anew else self.table.append
+        write(self.fold(rows))
 
     def compact_if_due(self) -> None:
         """Drop the superseded rows once enough batches have piled up."""

@@ -32,18 +32,21 @@ def _periods(daily_owners: DataFrame) -> DataFrame:
     return history.select("account_id", "valid_from", "valid_to", "customer_id", "is_current")
 
 
-def update_owner_history(warehouse: Warehouse, loan_rows: DataFrame, **notes) -> None:
+def update_owner_history(
+    warehouse: Warehouse, loan_rows: DataFrame, anew: bool = False, **notes
+) -> None:
     """Work loan rows of any age into the history; only the accounts they name are rebuilt.
 
-    Applying the same rows again, also after a failure, changes no period.
+    Applying the same rows again, also after a failure, changes no period. With `anew`, the history
+    is that of these rows alone.
     """
     reports = loan_rows.where(none_null("account_id", "customer_id"))
     daily = UpsertTable(warehouse.table(DAILY_OWNERS), partial(account_owners, per_day=True))
-    daily.upsert(reports)
+    daily.upsert(reports, anew)
 
     history = warehouse.table(OWNER_HISTORY)
     stored = history.read_if_exists()
-    if stored is None:
+    if stored is None or anew:
         history.replace(_periods(daily.read()), **notes)
     else:
         named = materialize(reports.select(*_KEY).distinct())
@@ -61,7 +64,7 @@ def scd2_account_owners(
     """Update the type 2 history of account owners with the deliveries that it has not taken in.
 
     A warehouse without the history first gets it from the rows ingested before `ingested_since`.
-    Late rows may change the past; the outcome is that of building the history at once.
+    Late rows and withdrawals may change the past; the outcome is that of building it at once.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     feeds = Feeds.open(spark, data_dir, warehouse)
@@ -70,7 +73,8 @@ def scd2_account_owners(
     def take_in(delivered: Feeds) -> None:
         backlog = backlog_of(history, delivered, LOAN_SYSTEMS)
         if backlog or not history.version():
-            update_owner_history(warehouse, backlog.of(delivered).loan_rows(), **backlog.notes)
+            rows = backlog.of(delivered).loan_rows()
+            update_owner_history(warehouse, rows, backlog.anew, **backlog.notes)
 
     if not history.version():
         take_in(feeds.where(F.col("ingestion_ts") < local_timestamp(ingested_since)))

@@ -19,12 +19,17 @@ def snapshot_history_append(
 ) -> DataFrame:
     """Keep every day's facility delivery as history, and summarise the stored days.
 
-    A resent delivery replaces its day and a late one takes its own place. Each day is a
-    partition, so no other day's files are touched.
+    A resent delivery replaces its day, a late one takes its own place, and a withdrawn one gives
+    way to the day's last other one, if any. Each day is a partition, so no other day's files are
+    touched.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table(FACILITY_SNAPSHOTS)
-    load_snapshots(table, Feeds.open(spark, data_dir, warehouse).rows(FACILITIES))
+    feeds, table = Feeds.open(spark, data_dir, warehouse), warehouse.table(FACILITY_SNAPSHOTS)
+    if table.version() and feeds.withdrawn_days(FACILITIES):
+        held = table.read().where(feeds.is_withdrawn(FACILITIES)).select("batch_date").distinct()
+        if spoiled := [row.batch_date for row in held.collect()]:
+            table.drop_partitions("batch_date", spoiled)
+    load_snapshots(table, feeds.rows(FACILITIES))
     days = table.read().groupBy("batch_date")
     return days.agg(
         F.max("ingestion_ts").alias("ingestion_ts"),

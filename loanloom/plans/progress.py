@@ -3,6 +3,9 @@
 The progress is each feed's number of rows per business day, committed as a note of the table.
 Feeds only grow, so a day whose number has changed has a delivery that is new to the table, however
 late it came and whenever it says that it landed. Counting reads no column but `batch_date`.
+
+Only a withdrawal takes rows away, and its correction often has as many. So the withdrawals that the
+table has allowed for are noted too.
 """
 
 import datetime as dt
@@ -18,16 +21,22 @@ from loanloom.sources.warehouse import Table
 
 
 class Backlog(NamedTuple):
-    """The `days` of each feed that have new rows, and the `notes` to commit once they are in."""
+    """The `days` of each feed that have new rows, and the `notes` to commit once they are in.
+
+    A table that may hold rows of a withdrawn delivery has to be built `anew`.
+    """
 
     days: dict[str, list[dt.date]]
     notes: dict
+    anew: bool
 
     def __bool__(self) -> bool:
-        return any(self.days.values())
+        return self.anew or any(self.days.values())
 
     def of(self, feeds: Feeds) -> Feeds:
-        """All rows of those days. Some may have been applied before, which must do no harm."""
+        """All rows of those days, or of all days if `anew`. Applying one twice must do no harm."""
+        if self.anew:
+            return feeds
         return Feeds(lambda name: feeds.table(name).where(is_on("batch_date", self.days[name])))
 
 
@@ -37,11 +46,16 @@ def backlog_of(table: Table, feeds: Feeds, sources: Sequence[Source]) -> Backlog
         feeds.raw(source).select(F.lit(source.feed).alias("feed"), "batch_date")
         for source in sources
     )
-    noted = table.notes().get("rows_taken", {})
+    notes = table.notes()
+    noted = notes.get("rows_taken", {})
+    withdrawn = sorted([d.feed, str(d.batch_date), str(d.ingestion_ts)] for d in feeds.withdrawn)
+    unheeded = (delivery for delivery in withdrawn if delivery not in notes.get("withdrawn", []))
+    spoiled = {(feed, day) for feed, day, _ in unheeded if day in noted.get(feed, {})}
+
     counted = {source.feed: {} for source in sources}
     changed = {source.feed: [] for source in sources}
     for feed, day, count in days.groupBy("feed", "batch_date").count().collect():
         counted[feed][str(day)] = count
-        if noted.get(feed, {}).get(str(day)) != count:
+        if noted.get(feed, {}).get(str(day)) != count or (feed, str(day)) in spoiled:
             changed[feed].append(day)
-    return Backlog(changed, {"rows_taken": counted})
+    return Backlog(changed, {"rows_taken": counted, "withdrawn": withdrawn}, bool(spoiled))

@@ -54,10 +54,10 @@ class _Records(NamedTuple):
         """The stored records."""
         return UpsertTable(warehouse.table(self.name), self.latest)
 
-    def add(self, warehouse: Warehouse, rows: DataFrame, refresh: int) -> None:
+    def add(self, warehouse: Warehouse, rows: DataFrame, refresh: int, anew: bool) -> None:
         """Store the structured rows that a refresh has brought."""
         needed = rows.select(*self.keys, *self.columns, *RECORD_ORDER)
-        self.open(warehouse).append(needed.withColumn("refresh", F.lit(refresh)))
+        self.open(warehouse).append(needed.withColumn("refresh", F.lit(refresh)), anew)
 
     def changes(self, warehouse: Warehouse, refresh: int) -> DataFrame:
         """The records of a refresh that matter to the totals, each with the one it `replaced`."""
@@ -123,16 +123,24 @@ def _corrections(warehouse: Warehouse, refresh: int) -> DataFrame:
 
 
 def refresh_sales(
-    warehouse: Warehouse, loan_rows: DataFrame, customer_rows: DataFrame, **notes
+    warehouse: Warehouse,
+    loan_rows: DataFrame,
+    customer_rows: DataFrame,
+    anew: bool = False,
+    **notes,
 ) -> DataFrame:
-    """Apply structured rows, in any order and however late, and return the stored totals."""
+    """Apply structured rows, in any order and however late, and return the stored totals.
+
+    With `anew`, they take the place of all rows that were applied before.
+    """
     totals = warehouse.table(TOTALS)
     refresh = totals.version() + 1
     additions = (_LOANS.add, loan_rows), (_CUSTOMERS.add, customer_rows)
-    run_together(warehouse.spark, [partial(add, warehouse, new, refresh) for add, new in additions])
+    steps = [partial(add, warehouse, new, refresh, anew) for add, new in additions]
+    run_together(warehouse.spark, steps)
 
     loans, customers = _LOANS.open(warehouse), _CUSTOMERS.open(warehouse)
-    if refresh == 1:
+    if refresh == 1 or anew:
         groups = _contribution(loans.read(), customers.read())
     else:
         parts = totals.read().unionByName(_corrections(warehouse, refresh))
@@ -175,7 +183,8 @@ def monthly_sales_incremental_refresh(
     """Refresh the stored monthly aggregate with new deliveries, and list the changed groups.
 
     New is whatever the aggregate has not taken in, for however early a day. A warehouse without
-    the aggregate first gets it from the days through `loaded_through`.
+    the aggregate first gets it from the days through `loaded_through`. If a delivery that it has
+    taken in has since been withdrawn, it is rebuilt from the others.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     feeds = Feeds.open(spark, data_dir, warehouse)
@@ -185,7 +194,8 @@ def monthly_sales_incremental_refresh(
         backlog = backlog_of(totals, delivered, SOURCES)
         if backlog or not totals.version():
             new = backlog.of(delivered)
-            refresh_sales(warehouse, new.loan_rows(), new.rows(CUSTOMERS), **backlog.notes)
+            rows = new.loan_rows(), new.rows(CUSTOMERS)
+            refresh_sales(warehouse, *rows, backlog.anew, **backlog.notes)
         return totals.read()
 
     old = totals.read_if_exists()

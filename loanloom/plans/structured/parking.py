@@ -40,18 +40,21 @@ def _learn_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return known.read()
 
 
-def admit_arrivals(warehouse: Warehouse, arrived: Feeds, **notes) -> None:
-    """Publish the new and the waiting records whose customer is known, and park the others."""
+def admit_arrivals(warehouse: Warehouse, arrived: Feeds, anew: bool = False, **notes) -> None:
+    """Publish the new and the waiting records whose customer is known, and park the others.
+
+    With `anew`, the loan records that were published or parked before no longer count.
+    """
     loans, parked = warehouse.table(ADMITTED_LOANS), warehouse.table(PARKED_RECORDS)
     customers = _learn_customers(warehouse, arrived.rows(CUSTOMERS))
     records = arrived.loan_rows().where(none_null("loan_id"))
-    if parked.version():
+    if parked.version() and not anew:
         records = records.unionByName(parked.read().select(records.columns))
     releases = customers.withColumnRenamed("known_since", "released_date")
     judged = materialize(lookup(records, releases, ["customer_id"]))
 
     admitted = judged.where(none_null("released_date")).select(records.columns)
-    if loans.version():
+    if loans.version() and not anew:
         load_newer(loans, admitted, LOAN_KEY)
     else:
         loans.replace(latest_per_key(admitted, LOAN_KEY))
@@ -76,7 +79,7 @@ def park_loans_awaiting_customers(
     feeds, parked = Feeds.open(spark, data_dir, warehouse), warehouse.table(PARKED_RECORDS)
     backlog = backlog_of(parked, feeds, SOURCES)
     if backlog or not parked.version():
-        admit_arrivals(warehouse, backlog.of(feeds), **backlog.notes)
+        admit_arrivals(warehouse, backlog.of(feeds), backlog.anew, **backlog.notes)
 
     current = warehouse.read(ADMITTED_LOANS).select(*_RECORD, F.lit(True).alias("is_current"))
     listed = [*_RECORD, "loan_id", "customer_id", "parked_date", "released_date"]

@@ -163,6 +163,12 @@ class Table:
         partitions.update({path.name: posixpath.join(written, path.name) for path in new})
         self._commit(before, _Manifest(rows.schema.jsonValue(), list(partitions.values())), notes)
 
+    def drop_partitions(self, column: str, values: Iterable) -> None:
+        """Take what `replace_partitions` stored for some values out of the table. Files stay."""
+        before, dropped = self._manifest(), {f"{column}={value}" for value in values}
+        folders = [path for path in before.folders if posixpath.basename(path) not in dropped]
+        self._commit(before, replace(before, folders=folders), {})
+
     def annotate(self, **notes) -> None:
         """Commit notes to a table that has been written, and leave its rows as they are."""
         before = self._manifest()

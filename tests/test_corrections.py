@@ -5,15 +5,22 @@ from functools import partial
 import pytest
 
 from loanloom.plain_sql import plain_sql
-from loanloom.plans.audits.controls import load_control_totals
-from loanloom.plans.feeds import SOURCES, TERM_LOANS
+from loanloom.plans.audits.controls import (
+    key_gate_results,
+    load_control_totals,
+    update_control_totals,
+)
+from loanloom.plans.feeds import LOAN_SYSTEMS, SOURCES, TERM_LOANS, Feeds
+from loanloom.plans.history.accounts import scd2_account_owners
+from loanloom.plans.history.loans import snapshot_history_append
 from loanloom.plans.layout import CURATED, PUBLISHED_SALES, results_table
 from loanloom.plans.runs.daily import daily_warehouse_run
 from loanloom.plans.runs.log import read_run_log
-from loanloom.plans.runs.withdrawal import withdraw_bad_deliveries
+from loanloom.plans.runs.withdrawal import Withdrawal, withdraw_bad_deliveries
 from loanloom.plans.sales.lineage import LineageMismatch, trace_sales_lineage
+from loanloom.plans.sales.refresh import monthly_sales_incremental_refresh
 from loanloom.plans.structured.loans import load_term_loans
-from loanloom.plans.structured.parking import park_loans_awaiting_customers
+from loanloom.plans.structured.parking import ADMITTED_LOANS, park_loans_awaiting_customers
 from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
@@ -63,6 +70,74 @@ def test_a_withdrawal_restores_all_layers_and_lets_a_correction_in(spark, wareho
     assert (withdraw().count(), versions(warehouse)) == (0, before)
 
 
+def list_as_withdrawn(warehouse, data_dir: str, on: int) -> None:
+    feeds = Feeds.open(warehouse.spark, data_dir, warehouse)
+    Withdrawal(warehouse, feeds, day(on), systems=LOAN_SYSTEMS).list_deliveries()
+
+
+@pytest.fixture
+def after_withdrawal(spark, warehouse, tmp_path):
+    """Runs a job before and after day 2 is withdrawn and its term loans resent in as many rows."""
+    bad = [term_loan(1, on=2, customer_id="CUST-002", loan_amount=9), term_loan(3, on=2)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        term_loan_feed=[term_loan(1), *bad],
+        facility_feed=[facility(1), facility(2, on=2)],
+        customer_feed=[customer(1), customer(2)],
+    )
+
+    def run(job):
+        job(spark, data_dir, warehouse.folder)
+        list_as_withdrawn(warehouse, data_dir, on=2)
+        resent = [term_loan(n, on=2, ingestion_ts=evening(3)) for n in (2, 4)]
+        add_file(data_dir, "term_loan_feed", resent)
+        result, before = job(spark, data_dir, warehouse.folder), stored_folders()
+        job(spark, data_dir, warehouse.folder)
+        assert stored_folders() == before
+        return result
+
+    def stored_folders() -> dict:
+        return {table.name: table.folders() for table in warehouse.tables()}
+
+    return run
+
+
+def test_the_owner_history_forgets_a_withdrawn_delivery(after_withdrawal):
+    assert bag(after_withdrawal(scd2_account_owners)) == bag(
+        (f"ACC-00{n}", day(on), None, f"CUST-00{n}", True) for n, on in ((1, 1), (2, 2), (4, 2))
+    )
+
+
+def test_the_stored_sales_forget_a_withdrawn_delivery(after_withdrawal):
+    changes = after_withdrawal(monthly_sales_incremental_refresh)
+    measures = changes.select("old_loans", "new_loans", "old_exposure", "new_exposure")
+    assert bag(measures) == bag([(1, 2, 9, 2000), (2, 1, 1000, 500)])
+
+
+def test_the_snapshots_forget_a_withdrawn_delivery(after_withdrawal):
+    assert bag(after_withdrawal(snapshot_history_append).select("batch_date")) == bag([(day(1),)])
+
+
+def test_parking_forgets_a_withdrawn_delivery(after_withdrawal, warehouse):
+    parked = after_withdrawal(park_loans_awaiting_customers)
+    assert bag(parked.select("loan_id")) == bag([("L-A-0004",)])
+    admitted = warehouse.read(ADMITTED_LOANS).select("loan_id", "loan_amount")
+    assert bag(admitted) == bag([("L-A-0001", 1000), ("L-A-0002", 1000), ("F-B-0001", 500)])
+
+
+def test_a_correction_with_as_many_rows_still_meets_the_key_gate(spark, warehouse, tmp_path):
+    def failures() -> int:
+        feeds = Feeds.open(spark, data_dir, warehouse)
+        update_control_totals(warehouse, feeds, day(1))
+        return sum(result.failures for result in key_gate_results(warehouse, feeds))
+
+    data_dir = write_tables(tmp_path / "data", term_loan_feed=[term_loan(1), term_loan(2)])
+    assert failures() == 0
+    list_as_withdrawn(warehouse, data_dir, on=1)
+    add_file(data_dir, "term_loan_feed", [term_loan(1, ingestion_ts=evening(2)) for _ in range(2)])
+    assert failures() == 1
+
+
 def test_a_loan_waits_until_its_customer_is_listed(spark, warehouse, tmp_path):
     def park():
         parked = park_loans_awaiting_customers(spark, data_dir, warehouse.folder)
