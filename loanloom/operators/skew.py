@@ -1,11 +1,18 @@
 """Finding out whether a key is hot, so that guarding against one is paid for only if it is."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A task sorts or groups this many rows in a few hundred MB, so it has no need to spill.
+ROWS_PER_TASK = 500_000
+
 _BUCKETS_PER_TASK = 4
+_SPREAD_BUCKETS = 4096
+_MIN_HOT_ROWS = 10_000
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -13,6 +20,49 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, n_rows: int) -> int:
+    """Enough tasks to use the cores, and more as the rows grow, so that a task's share does not.
+
+    Left to itself, Spark never exceeds the session's number, and merges partitions by their
+    compressed bytes, which are a small part of what sorting them takes.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, shuffle_tasks(rows)), math.ceil(n_rows / ROWS_PER_TASK))
+
+
+class Spread(NamedTuple):
+    """The `tasks` for a shuffle by key and, if a key is hot, a condition that all its rows meet."""
+
+    tasks: int
+    is_hot: Column | None
+
+
+def spread_of(rows: DataFrame, keys: Sequence[str]) -> Spread:
+    """Count the rows in hash buckets. One is hot if it would add a quarter to a task's share."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_SPREAD_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    tasks = tasks_for(rows, n_rows)
+    most = n_rows / _SPREAD_BUCKETS + max(n_rows / tasks / 4, _MIN_HOT_ROWS)
+    hot = [number for number, size in sizes.items() if size > most]
+    return Spread(tasks, bucket.isin(hot) if hot else None)
+
+
+def folded_by_key(
+    rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Fold the rows in one shuffle, which also serves all following steps by these keys.
+
+    `fold` leaves few of a key's rows, and leaves those as they are when applied again. Hot keys are
+    folded beforehand too, so no task gets much more than its share. The rows are read several
+    times.
+    """
+    tasks, is_hot = spread_of(rows, keys)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).unionByName(fold(rows.where(is_hot)))
+    return fold(rows.repartition(tasks, *keys))
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a key may have more rows than a whole task's share of a shuffle.
 

@@ -5,13 +5,18 @@ In a timeline, each row is part of the table from the day `since` up to, but not
 """
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import lookup, lookup_where
 from loanloom.operators.latest import first_per_key
+from loanloom.operators.skew import folded_by_key
+from loanloom.sources.scratch import materialize
 
 # Before and after every day that a job runs for.
 ALWAYS, FOREVER = dt.date(1900, 1, 1), dt.date.max
@@ -27,29 +32,69 @@ def lasting(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"since": F.lit(ALWAYS), "until": F.lit(FOREVER)})
 
 
+def saved(timeline: DataFrame) -> DataFrame:
+    """Compute a timeline once. A key's rows are much alike, so strong compression pays."""
+    return materialize(timeline, compression="zstd")
+
+
+def with_ends(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """Add `until`: the first day on which a row of the same key comes that is ahead in `order`.
+
+    A row leads its key from `since` to that day, if it is later. One without `since` ends no other.
+    """
+    by_place = Window.partitionBy(key).orderBy(*order, "since")
+    overtaken = F.min("since").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("until", F.coalesce(overtaken, F.lit(FOREVER)))
+
+
 def leading_rows(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """The timeline in which each key has the first in `order` of its rows that have come so far.
 
-    `since` is the day on which a row comes. The windows hold one row per key and day at most.
+    `since` is the day on which a row comes. The rows are shuffled once, and those of a hot key are
+    first cut down to one per day.
     """
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order, "since"))
-    best_so_far = F.min("_place").over(Window.partitionBy(key).orderBy("since"))
-    placed = first_per_key(rows, [key, "since"], order).withColumn("_place", place)
-    leaders = placed.withColumn("_leads", F.col("_place") == best_so_far).where("_leads")
-    return _until_next(leaders.drop("_place", "_leads"), [key])
+    daily = folded_by_key(rows, [key], lambda some: first_per_key(some, [key, "since"], order))
+    return with_ends(daily, key, order).where(F.col("since") < F.col("until"))
 
 
 def superseded_by(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
-    """Both timelines, where the earlier rows of a key end once the later has that key."""
+    """Both timelines, where the earlier rows of a key end once the later has that key.
+
+    The earlier rows are saved with their ends. The later ones are read from where they are.
+    """
     takeovers = later.groupBy(key).agg(F.min("since").alias("_end"))
     ended = lookup(earlier, takeovers, [key]).withColumn("until", F.least("until", "_end"))
     kept = ended.where(F.col("since") < F.col("until")).select(earlier.columns)
-    return kept.unionByName(later, allowMissingColumns=True)
+    return saved(kept).unionByName(later, allowMissingColumns=True)
+
+
+def stitched(timeline: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The timeline of some columns, in which rows that only continue each other become one.
+
+    Nothing is shuffled: a row is joined to its neighbour if that ends on the day it comes. Any
+    order gives the same table on every day, and that of `with_ends` gives the fewest rows.
+    """
+
+    def stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            newer, older = batch[:-1], batch[1:]
+            continues = pc.equal(newer["since"], older["until"])
+            for name in columns:
+                both_null = pc.and_(newer[name].is_null(), older[name].is_null())
+                same = pc.coalesce(pc.equal(newer[name], older[name]), both_null)
+                continues = pc.and_(continues, same)
+            breaks = ~continues.to_numpy(zero_copy_only=False)
+            oldest = batch.filter(np.append(breaks, True))
+            until = batch["until"].filter(np.append(True, breaks))
+            yield pa.record_batch([*oldest.columns[:-1], until], schema=batch.schema)
+
+    rows = timeline.select(*columns, "since", "until")
+    return rows.mapInArrow(stitch, rows.schema)
 
 
 def narrowed(timeline: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct rows of some columns, each of which ends only when one of these changes."""
-    counted = running_totals(timeline, columns, {"copies": F.lit(1)})
+    counted = running_totals(stitched(timeline, columns), columns, {"copies": F.lit(1)})
     return counted.where(F.col("copies") > 0).drop("copies")
 
 
@@ -68,7 +113,7 @@ def left_join(facts: DataFrame, index: DataFrame, key: str) -> DataFrame:
     """The timeline of a left join to an index in which a key, once it is there, stays."""
     index = index.withColumnsRenamed({"since": "_since", "until": "_until"})
     # For the days before its first row, a key gets a row of nulls.
-    absent = index.groupBy(key).agg(F.min("_since").alias("_until"))
+    absent = index.groupBy(key).agg(F.min("_since").alias("_until")).where(F.col("_until") > ALWAYS)
     start, end = F.greatest("since", "_since"), F.least("until", "_until")
     joined = lookup_where(facts, index.unionByName(absent, True), key, start < end)
     return joined.withColumns({"since": start, "until": end}).drop("_since", "_until")

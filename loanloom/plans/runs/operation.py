@@ -36,7 +36,10 @@ from loanloom.operators.timelines import (
     as_of,
     lasting,
     leading_rows,
+    saved,
+    stitched,
     superseded_by,
+    with_ends,
 )
 from loanloom.plans.curated.accounts import owner_first
 from loanloom.plans.curated.customers import CUSTOMER_COLUMNS, with_place_names
@@ -71,7 +74,6 @@ from loanloom.quality.rules import Suite
 from loanloom.quality.screening import IS_SOUND, mark_repeats, with_broken_rules
 from loanloom.sources.literal import literal_rows
 from loanloom.sources.schemas import INPUT_TABLES
-from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
 JOURNAL = "runs/daily_journal"
@@ -106,6 +108,10 @@ def _next_of(days: Sequence[dt.date], day: Column) -> Column:
     return F.when(day <= days[0], days[0]).otherwise(F.get(listed, F.datediff(day, F.lit(days[0]))))
 
 
+def _one_if_set(name: str) -> Column:
+    return F.col(name).isNotNull().cast("long")
+
+
 def _sales_timeline(tables: Curated[DataFrame]) -> DataFrame:
     """The monthly view's groups on every day, as far as its tests look.
 
@@ -117,15 +123,21 @@ def _sales_timeline(tables: Curated[DataFrame]) -> DataFrame:
         timelines.narrowed(tables.account, ["account_id", "customer_id"]),
         customers.withColumn("customer_id", F.col("customer")),
         "customer_id",
+    ).select("account_id", *SEGMENT, _one_if_set("customer").alias("unique_customers"), *_SPAN)
+
+    # Most reports change nothing that the view looks at, so they are dropped before each shuffle.
+    measures = ["loan_count", "dated", "exposure", "amounts"]
+    carried = ["origination_month", "loan_product", *measures]
+    loans = with_sales_columns(tables.loan, "exposure_amount").withColumns(
+        {"loan_count": _one_if_set("loan_id"), "dated": _one_if_set("batch_date")}
     )
-    links = tables.account_loan.select("loan_id", "account_id", *_SPAN)
-    loans = with_sales_columns(tables.loan.drop("account_id"), "exposure_amount")
-    linked = timelines.left_join(loans, links, "loan_id")
-    facts = timelines.left_join(linked, materialize(owners), "account_id")
-
-    counted = {"loan_count": "loan_id", "unique_customers": "customer", "dated": "batch_date"}
-    amounts = {name: F.col(column).isNotNull().cast("long") for name, column in counted.items()}
-    amounts |= {"facts": F.lit(1), "exposure": F.col("exposure"), "amounts": F.col("amounts")}
+    links = stitched(tables.account_loan, ["loan_id", "account_id"])
+    linked = timelines.left_join(stitched(loans, ["loan_id", *carried]), links, "loan_id")
+    linked = linked.sortWithinPartitions("loan_id", F.desc("since"))
+    linked = stitched(linked, ["account_id", *carried])
+    facts = timelines.left_join(linked, saved(owners), "account_id")
+
+    amounts = {"facts": F.lit(1)} | {name: F.col(name) for name in (*measures, "unique_customers")}
     groups = timelines.running_totals(facts, GROUP, amounts).where(F.col("facts") > 0)
     return groups.withColumns(
         {
@@ -202,15 +214,43 @@ class DailyRuns:
                 stops[day] = "check_feeds", f"no delivery from {', '.join(missing)}"
         return stops
 
-    def _screen(self, source: Source, deliveries: DataFrame) -> DataFrame:
-        """The rows of the source's listed deliveries, with their `broken_rules` and when `due`."""
+    def _screen(
+        self,
+        source: Source,
+        deliveries: DataFrame,
+        days: list[dt.date],
+        awaited: DataFrame | None = None,
+    ) -> DataFrame:
+        """The source's stored rows and those that the days take in, with their `broken_rules`.
+
+        `since` is the day whose run takes a row in, and a sound row is in force from then `until`
+        a newer one comes. Repeats and ends are found in the one shuffle that whole rows go through.
+        """
         own = deliveries.where(F.col("feed") == source.feed).select(*DELIVERY, "due")
         first_day = own.agg(F.min("batch_date")).first()[0] or FOREVER
         rows = self.feeds.rows(source).where(F.col("batch_date") >= first_day)
-        rows = rows.join(own, list(DELIVERY)).select(*rows.columns, "due")
+        columns = rows.columns
         rules = reportable_customer_rules() if source is CUSTOMERS else loan_rules(source)
-        marked = with_broken_rules(rows, rules)
-        return mark_repeats(marked, [*DELIVERY, source.key], [F.desc("record_id")])
+        rows = with_broken_rules(rows.join(own, list(DELIVERY)).select(*columns, "due"), rules)
+        due = F.col("due")
+        if awaited is not None:
+            rows, due = _after_their_customers(rows, awaited)
+
+        rows = rows.withColumn("is_stored", F.lit(False))
+        if (stored := self._stored(source.table)) is not None:
+            flags = {"broken_rules": F.array().cast("array<string>"), "is_stored": F.lit(True)}
+            stored = as_delivered(stored).select(columns).withColumns(flags)
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        taken_on = F.when(due > self.loaded_through, _next_of(days, due))
+        since = F.when(F.col("is_stored"), ALWAYS).otherwise(taken_on)
+
+        def ended(marked: DataFrame) -> DataFrame:
+            loaded = marked.withColumn("since", F.when(F.expr(IS_SOUND), since))
+            return with_ends(loaded, source.key, [*map(F.desc, RECORD_ORDER)])
+
+        keys = ["is_stored", *DELIVERY, source.key]
+        marked = mark_repeats(rows, keys, [F.desc("record_id")], then=ended)
+        return saved(marked.select(*columns, "due", "broken_rules", since.alias("since"), "until"))
 
     def _load(self, deliveries: DataFrame, days: list[dt.date]) -> tuple[_Timelines, dict]:
         """The timeline of each structured table, and each day's counts of rows."""
@@ -219,20 +259,19 @@ class DailyRuns:
 
         # A row that has waited for its customer can be from any earlier delivery.
         taken = (dated if self.await_customers else dated.where(is_new)).where("NOT is_late")
-        *loans, customers = self._together(partial(self._screen, s, taken) for s in SOURCES)
+        screen = partial(self._screen, deliveries=taken, days=days)
         if self.await_customers:
-            loans = [_after_their_customers(rows, customers) for rows in loans]
-        screened = [
-            rows.withColumn("since", _next_of(days, F.col("due"))).where(is_new).drop("due")
-            for rows in (*loans, customers)
-        ]
-
-        def load(source: Source, rows: DataFrame) -> DataFrame:
-            rows = rows.where(IS_SOUND).drop("broken_rules")
-            if (stored := self._stored(source.table)) is not None:
-                stored = as_delivered(stored).withColumn("since", F.lit(ALWAYS))
-                rows = rows.unionByName(stored.select(rows.columns))
-            return materialize(leading_rows(rows, source.key, [*map(F.desc, RECORD_ORDER)]))
+            customers = screen(CUSTOMERS)
+            loans = self._together(partial(screen, s, awaited=customers) for s in LOAN_SYSTEMS)
+        else:
+            *loans, customers = self._together(partial(screen, s) for s in SOURCES)
+        in_force = F.expr(IS_SOUND) & (F.col("since") < F.col("until"))
+        structured = {
+            source.table: rows.where(in_force).drop("due", "broken_rules")
+            for source, rows in zip(SOURCES, (*loans, customers), strict=True)
+        }
+        is_taken = F.col("since") > ALWAYS
+        screened = [rows.where(is_taken).drop("due", "until") for rows in (*loans, customers)]
 
         def set_aside(source: Source, rows: DataFrame) -> None:
             broken = rows.where(f"NOT {IS_SOUND}").withColumnRenamed("since", "run_date")
@@ -246,10 +285,9 @@ class DailyRuns:
             by_day = both.groupBy("since").agg(*sums).collect()
             return {day: [n or 0 for n in numbers] for day, *numbers in by_day}
 
-        pairs = list(zip(SOURCES, screened, strict=True))
-        steps = [partial(step, *pair) for step in (load, set_aside) for pair in pairs]
-        counts, *loaded = self._together([count, *steps])
-        return {source.table: rows for source, rows in zip(SOURCES, loaded)}, counts
+        steps = [partial(set_aside, *pair) for pair in zip(SOURCES, screened, strict=True)]
+        counts, *_ = self._together([count, *steps])
+        return structured, counts
 
     def _build_on(self, structured: _Timelines, last_load: dt.date, stops: _Stops) -> None:
         """Take the days that have not stopped through the curated layer, and store all tables."""
@@ -288,13 +326,14 @@ class DailyRuns:
         customers = with_place_names(seen(CUSTOMERS.table), *map(self.feeds.table, CODE_LISTS))
         accounts = self._stored(CURATED.account).withColumn("since", F.lit(ALWAYS))
         reports = accounts.unionByName(loans.select(accounts.columns))
-        curated = Curated(
-            replaced(CURATED.loan, loans, "loan_id"),
-            replaced(CURATED.account_loan, loans, "loan_id"),
-            leading_rows(reports, "account_id", owner_first()),
-            replaced(CURATED.customer, customers.select(*CUSTOMER_COLUMNS, *_SPAN), "customer_id"),
+        customers = customers.select(*CUSTOMER_COLUMNS, *_SPAN)
+        steps = Curated(
+            partial(replaced, CURATED.loan, loans, "loan_id"),
+            partial(replaced, CURATED.account_loan, loans, "loan_id"),
+            lambda: saved(leading_rows(reports, "account_id", owner_first())),
+            partial(replaced, CURATED.customer, customers, "customer_id"),
         )
-        return Curated(*self._together(partial(materialize, rows) for rows in curated))
+        return Curated(*self._together(steps))
 
     def _gate(self, layer: str, tables: _Timelines, suite: Suite, days: list[dt.date]) -> _Stops:
         """Store each day's results, and return the days that fail.
@@ -314,12 +353,12 @@ class DailyRuns:
         return run_together(self.warehouse.spark, steps)
 
 
-def _after_their_customers(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Make each sound loan row due no earlier than the first sound record of its customer."""
+def _after_their_customers(loans: DataFrame, customers: DataFrame) -> tuple[DataFrame, Column]:
+    """The loan rows and when each is due: if sound, not before its customer's first sound one."""
     known = customers.where(IS_SOUND).groupBy("customer_id").agg(F.min("due").alias("known"))
     delayed = F.greatest("due", F.coalesce("known", F.lit(FOREVER)))
     due = F.when(F.expr(IS_SOUND), delayed).otherwise(F.col("due"))
-    return lookup(loans, known, ["customer_id"]).withColumn("due", due).select(loans.columns)
+    return lookup(loans, known, ["customer_id"]), due
 
 
 def _opening_versions(warehouse: Warehouse, first_day: dt.date) -> dict[str, int]:

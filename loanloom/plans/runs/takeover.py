@@ -6,13 +6,12 @@ fail an error-level test is set aside with the reason, and then whatever depende
 
 import datetime as dt
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.concurrency import run_together
 from loanloom.operators.joins import lookup
 from loanloom.plans.layout import CURATED, Curated
 from loanloom.plans.suites import curated_suite, reportable_customer_rules
@@ -24,33 +23,44 @@ from loanloom.sources.warehouse import Warehouse
 SET_ASIDE = Curated(*(f"quarantine/inherited_{posixpath.basename(name)}" for name in CURATED))
 
 
-def _screened(rows: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame:
+def _screened(
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    key: str,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Of a key's sound rows, the one that was loaded last stays."""
     newest_first = [F.desc(name) for name in ("ingestion_ts", *rows.columns)]
-    return mark_repeats(with_broken_rules(rows, rules), [key], newest_first)
+    return mark_repeats(with_broken_rules(rows, rules), [key], newest_first, then)
 
 
-def _needing(rows: DataFrame, others: DataFrame, key: str, problem: str) -> DataFrame:
-    """Mark the sound rows whose key is on none of the other table's sound rows."""
-    keys = others.where(IS_SOUND).select(key, F.lit(True).alias("_found")).distinct()
-    marked = mark_broken(lookup(rows, keys, [key]), F.isnull("_found"), f"{key}:{problem}")
-    return marked.select(rows.columns)
+def _sound_keys(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(IS_SOUND).select(key)
+
+
+def _needing(rows: DataFrame, keys: DataFrame, problem: str, join: Callable = lookup) -> DataFrame:
+    """Mark the sound rows whose key is not among the given ones, none of which may repeat."""
+    (key,) = keys.columns
+    found = join(rows, keys.withColumn("_found", F.lit(True)), [key], "left")
+    return mark_broken(found, F.isnull("_found"), f"{key}:{problem}").select(rows.columns)
 
 
 def take_over(warehouse: Warehouse, tables: Curated[DataFrame], as_of: dt.date) -> None:
     """Store the tables' sound rows as the curated layer, and all others in quarantine."""
     rules = Curated(*curated_suite(as_of).values())
-    screenings = [
-        partial(_screened, tables.loan, rules.loan, "loan_id"),
-        partial(_screened, tables.account, rules.account, "account_id"),
-        partial(_screened, tables.customer, reportable_customer_rules(), "customer_id"),
-    ]
-    loans, accounts, customers = run_together(warehouse.spark, screenings)
-    accounts = materialize(_needing(accounts, customers, "customer_id", "unknown"))
+    store = partial(materialize, compression="zstd")
+    customers = store(_screened(tables.customer, reportable_customer_rules(), "customer_id"))
+    accounts = _screened(tables.account, rules.account, "account_id")
+    accounts = store(_needing(accounts, _sound_keys(customers, "customer_id"), "unknown"))
     links = with_broken_rules(tables.account_loan, rules.account_loan)
-    links = _needing(links, accounts, "account_id", "unknown")
-    links = materialize(_needing(links, loans, "loan_id", "unknown"))
-    marked = Curated(_needing(loans, links, "loan_id", "unlinked"), links, accounts, customers)
+    links = store(_needing(links, _sound_keys(accounts, "account_id"), "unknown"))
+
+    # Screening spreads the loans evenly by id, so a plain join is safe and may share its shuffle.
+    linked = _sound_keys(links, "loan_id").distinct()
+    needing_link = partial(_needing, keys=linked, problem="unlinked", join=DataFrame.join)
+    loans = store(_screened(tables.loan, rules.loan, "loan_id", needing_link))
+    links = store(_needing(links, _sound_keys(loans, "loan_id"), "unknown"))
+    marked = Curated(loans, links, accounts, customers)
 
     parts = {}
     for name, set_aside, rows in zip(CURATED, SET_ASIDE, marked, strict=True):

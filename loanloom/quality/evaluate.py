@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loanloom.concurrency import run_together
 from loanloom.functions.conditions import any_of, none_null
 from loanloom.operators.joins import lookup, union_all, without_keys_in
-from loanloom.operators.timelines import as_changes
+from loanloom.operators.timelines import as_changes, stitched
 from loanloom.quality.rules import (
     AcceptedValues,
     KeyRule,
@@ -98,6 +98,13 @@ class _Comparison:
         self.needed = {check: _values_for(*check) for check in checks if _compares_values(check[1])}
         self._kinds = list(dict.fromkeys(chain(*self.needed.values())))
 
+    def columns(self) -> dict[str, dict[str, Column]]:
+        """By table, the named values that are all that `tally` needs of a row."""
+        columns = {}
+        for number, values in enumerate(self._kinds):
+            columns.setdefault(values.table, {})[f"_value_{number}"] = values.of_row()
+        return columns
+
     def tally(self, tables: Mapping[str, DataFrame], weight: Column, *by: str) -> DataFrame:
         """For each `domain` and `value`, the weight of its rows of each kind, as `rows_<kind>`."""
         domains = [values.domain for values in self._kinds]
@@ -107,7 +114,7 @@ class _Comparison:
                 F.struct(
                     F.lit(domains.index(values.domain)).alias("domain"),
                     F.lit(number).alias("kind"),
-                    values.of_row().alias("value"),
+                    F.col(f"_value_{number}").alias("value"),
                 )
                 for number, values in enumerate(self._kinds)
                 if values.table == table
@@ -133,7 +140,8 @@ def _count_values(tables: Mapping[str, DataFrame], suite: Suite) -> dict[_Check,
     comparison = _Comparison(suite)
     if not comparison.needed:
         return {}
-    totals = comparison.tally(tables, F.lit(1)).agg(*map(F.sum, comparison.failures(F.col))).first()
+    values = {name: tables[name].withColumns(own) for name, own in comparison.columns().items()}
+    totals = comparison.tally(values, F.lit(1)).agg(*map(F.sum, comparison.failures(F.col))).first()
     return {check: total or 0 for check, total in zip(comparison.needed, totals, strict=True)}
 
 
@@ -170,16 +178,22 @@ def _row_steps(changes: DataFrame, model: str, rules: Sequence[Rule]) -> dict:
     return _daily_steps(changes, [(model, rule) for rule in counted], amounts)
 
 
-def _value_steps(changes: Mapping[str, DataFrame], suite: Suite) -> dict:
+def _value_steps(timelines: Mapping[str, DataFrame], suite: Suite) -> dict:
     comparison = _Comparison(suite)
     if not comparison.needed:
         return {}
+    changes = {
+        name: as_changes(stitched(timelines[name].withColumns(own), list(own)))
+        for name, own in comparison.columns().items()
+    }
+    tally = comparison.tally(changes, F.col("sign"), "day")
+    moved = tally.where(any_of(F.col(n) != 0 for n in tally.columns if n.startswith("rows_")))
     # A value has one row per day by now, however many rows of the tables hold it.
     so_far = Window.partitionBy("domain", "value").orderBy("day")
     after = comparison.failures(lambda name: F.sum(name).over(so_far))
     before = comparison.failures(lambda name: F.sum(name).over(so_far) - F.col(name))
     amounts = [new - old for new, old in zip(after, before, strict=True)]
-    return _daily_steps(comparison.tally(changes, F.col("sign"), "day"), comparison.needed, amounts)
+    return _daily_steps(moved, comparison.needed, amounts)
 
 
 def count_daily_failures(
@@ -194,7 +208,7 @@ def count_daily_failures(
     parts = run_together(
         next(iter(timelines.values())).sparkSession,
         [
-            partial(_value_steps, changes, suite),
+            partial(_value_steps, timelines, suite),
             *(partial(_row_steps, changes[model], model, rules) for model, rules in suite.items()),
         ],
     )

@@ -1,14 +1,15 @@
 """Using the declared rules to hold back single rows or whole deliveries before they are loaded."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.conditions import any_of, none_null
 from loanloom.operators.deliveries import DELIVERY
-from loanloom.operators.joins import broadcast_if_small, lookup
+from loanloom.operators.joins import broadcast_if_small, lookup, union_all
 from loanloom.operators.latest import first_per_key
+from loanloom.operators.skew import spread_of
 from loanloom.quality.rules import Rule, blocking_row_rules
 from loanloom.sources.scratch import materialize
 
@@ -42,9 +43,33 @@ def mark_broken(rows: DataFrame, condition: Column, label: str) -> DataFrame:
     return rows.withColumn("broken_rules", labels)
 
 
-def mark_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def mark_repeats(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Mark all of a key's sound rows but the first in `order` as `<last key column>:repeated`.
 
+    The rows are shuffled once, by the last key column, and `then` can add columns within that
+    shuffle. The broken and repeated rows of a hot key stay out of it, and get nulls there.
+    """
+    (tasks, is_hot), left_out = spread_of(rows, keys[-1:]), []
+    if is_hot is not None:
+        hot = _mark_hot_repeats(rows.where(is_hot), keys, order)
+        rows = rows.where(~is_hot).unionByName(hot.where(IS_SOUND))
+        left_out.append(hot.where(f"NOT {IS_SOUND}"))
+
+    by_place = Window.partitionBy(*reversed(keys)).orderBy(*order)
+    place = F.count_if(F.expr(IS_SOUND)).over(by_place.rowsBetween(Window.unboundedPreceding, 0))
+    placed = rows.repartition(tasks, keys[-1]).withColumn("_place", place)
+    marked = mark_broken(placed, none_null(*keys) & (F.col("_place") > 1), f"{keys[-1]}:repeated")
+    return union_all([then(marked.drop("_place")), *left_out], pad=True)
+
+
+def _mark_hot_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Mark the repeats without bringing a key's rows together.
+
     The rows are stored with a number, which tells copies apart. Only the keys that do repeat are
     ranked, so a hot one sends no more than one row from each task.
     """

@@ -49,7 +49,7 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into Parquet files that outlive any executor, and read those.
 
     This cuts the lineage, and it tells Spark the true size of the rows for planning joins. The
@@ -57,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = _unused_path(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

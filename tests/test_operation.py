@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from loanloom.plans.runs.takeover import SET_ASIDE
 from loanloom.plans.sales.links import linked_sales
 from loanloom.plans.suites import curated_suite, sales_rules
 from loanloom.quality.gate import run_suite
+from loanloom.sources import scratch
 from loanloom.sources.warehouse import Table, Warehouse
 from tests.support import bag, customer, day, evening, facility, term_loan, write_tables
 
@@ -134,6 +136,26 @@ def test_a_call_that_fails_at_its_last_step_can_be_repeated(spark, five_days, op
     assert contents(warehouse) == contents(operated[0])
 
 
+def test_the_reports_are_not_copied_for_every_step(spark, monkeypatch, warehouse, tmp_path):
+    numbers, days = range(1, 21), range(1, 21)
+    loans = [term_loan(n, on=on) for n in numbers for on in days]
+    facilities = [facility(n, on=on, utilized_amount=on) for n in numbers for on in days]
+    data_dir = write_tables(
+        tmp_path / "data",
+        term_loan_feed=loans,
+        facility_feed=facilities,
+        customer_feed=[*map(customer, numbers)],
+    )
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: str(tmp_path / "scratch"))
+    journal = scheduled_daily_runs(spark, data_dir, warehouse.folder, last_day=day(days[-1]))
+    assert bag(journal.select("sales_published")) == {(True,): len(days)}
+
+    # Each report once, each account once a day, and each customer and owner once.
+    written = [pq.read_metadata(path) for path in (tmp_path / "scratch").rglob("*.parquet")]
+    expected = len(loans) + len(facilities) + len(numbers) * (len(days) + 2)
+    assert sum(file.num_rows for file in written) == expected
+
+
 def test_half_a_year_accounts_for_every_day_and_row(spark, warehouse, small_dir):
     journal = scheduled_daily_runs(spark, small_dir, warehouse.folder).collect()
     assert sorted(row.run_date for row in journal) == [day(n) for n in range(1, 182)]
