@@ -6,6 +6,7 @@ periods are derived from that.
 """
 
 import datetime as dt
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.conditions import none_null
 from loanloom.functions.dates import local_timestamp
+from loanloom.operators.deliveries import DELIVERY
 from loanloom.operators.history import type2_history
+from loanloom.operators.skew import folded_by_key, tasks_for
 from loanloom.operators.upserts import UpsertTable
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.feeds import LOAN_SYSTEMS, Feeds
@@ -40,18 +43,26 @@ def update_owner_history(
     Applying the same rows again, also after a failure, changes no period. With `anew`, the history
     is that of these rows alone.
     """
-    reports = loan_rows.where(none_null("account_id", "customer_id"))
+    reports = loan_rows.select(*_KEY, "customer_id", *DELIVERY)
+    reports = reports.where(none_null("account_id", "customer_id"))
     daily = UpsertTable(warehouse.table(DAILY_OWNERS), partial(account_owners, per_day=True))
-    daily.upsert(reports, anew)
+    replace(daily, fold=partial(folded_by_key, keys=_KEY, fold=daily.fold)).upsert(reports, anew)
+
+    # An account has few rows per day by now, so one shuffle by account serves all that follows.
+    tasks = tasks_for(reports, daily.table.read().count())
+
+    def by_account(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, *_KEY)
 
     history = warehouse.table(OWNER_HISTORY)
     stored = history.read_if_exists()
     if stored is None or anew:
-        history.replace(_periods(daily.read()), **notes)
+        history.replace(_periods(daily.read(by_account)), **notes)
     else:
-        named = materialize(reports.select(*_KEY).distinct())
-        # An account has few rows per day by now, so one shuffle by account serves all that follows.
-        days = daily.read(lambda rows: rows.join(named, _KEY, "left_semi").repartition(*_KEY))
+        # Unless the accounts are few enough to broadcast, the joins take on their number of tasks.
+        accounts = folded_by_key(reports.select(*_KEY), _KEY, DataFrame.distinct)
+        named = by_account(materialize(accounts))
+        days = daily.read(lambda rows: by_account(rows.join(named, _KEY, "left_semi")))
         history.replace(stored.join(named, _KEY, "left_anti").unionByName(_periods(days)), **notes)
 
 

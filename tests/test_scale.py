@@ -1,23 +1,28 @@
 """The plans that keep the jobs balanced and frugal on a cluster."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators import skew
 from loanloom.operators.history import type2_history
 from loanloom.operators.joins import broadcast_if_small, lookup
 from loanloom.operators.latest import latest_per_key, latest_per_period
 from loanloom.operators.merge import last_load_per_key, merge_upsert
+from loanloom.plain_sql import plain_sql
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, Feeds
+from loanloom.plans.history.accounts import scd2_account_owners
 from loanloom.plans.layout import Curated
 from loanloom.plans.period import RUN_TIME
 from loanloom.plans.sales.links import linked_facts, linked_sales
 from loanloom.plans.sales.refresh import refresh_sales
 from loanloom.sources.scratch import materialize
 from loanloom.streaming.upserts import facility_table
-from tests.support import bag, day, plan_of
+from tests.support import assert_matches_sql, bag, day, facility, plan_of, term_loan, write_tables
 
 KEY = ["loan_id"]
 
@@ -192,3 +197,24 @@ def test_a_sales_refresh_rewrites_only_the_totals(spark, warehouse, small_dir):
         refresh_sales(warehouse, half.loan_rows(), half.rows(CUSTOMERS))
     names = ["loan_records", "customer_records", "monthly_totals"]
     assert [len(warehouse.table(f"sales/{n}").superseded_folders()) for n in names] == [0, 0, 1]
+
+
+@pytest.fixture
+def small_tasks(configure, monkeypatch) -> int:
+    """A session with too few partitions for a table, and the rows that a task should get."""
+    configure({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    return skew.ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("n_accounts", [250, 750])
+def test_more_accounts_do_not_enlarge_the_tasks_of_the_owner_history(
+    spark, warehouse, tmp_path, small_tasks, n_accounts
+):
+    first = [term_loan(n) for n in range(n_accounts)]
+    moved = [facility(n, on=120, customer_id="CUST-999") for n in range(n_accounts)]
+    data_dir = write_tables(tmp_path / "data", term_loan_feed=first, facility_feed=moved)
+    history = scd2_account_owners(spark, data_dir, warehouse.folder)
+    assert_matches_sql(history, plain_sql(scd2_account_owners), data_dir)
+    one_per_task = map(pq.read_metadata, Path(warehouse.folder).rglob("*.parquet"))
+    assert max(file.num_rows for file in one_per_task) < 2 * small_tasks
