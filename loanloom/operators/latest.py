@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.conditions import none_null
-from loanloom.operators.skew import partitioned_unless_hot
+from loanloom.operators.skew import folded_by_key
 
 # Which of two records about the same thing is the newer one.
 RECORD_ORDER = ("batch_date", "ingestion_ts", "record_id")
@@ -49,5 +49,5 @@ def latest_per_period(
     rows: DataFrame, keys: Sequence[str], period: Sequence[str] = ("batch_date",)
 ) -> DataFrame:
     """The latest record of each key in each period, ready for windows over a key's periods."""
-    keyed = partitioned_unless_hot(rows.where(none_null(*keys)), keys)
-    return latest_per_key(keyed, [*keys, *period])
+    keyed = rows.where(none_null(*keys))
+    return folded_by_key(keyed, keys, lambda some: latest_per_key(some, [*keys, *period]))

@@ -73,11 +73,3 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
     is_hot = F.max("count") * tasks > F.sum("count")
     return bool(rows.groupBy(bucket).count().agg(is_hot).first()[0])
-
-
-def partitioned_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle the rows once for all following steps whose keys include these.
-
-    With a hot key, each step is left to shuffle by its own, finer key, which spreads it.
-    """
-    return rows if has_hot_key(rows, keys) else rows.repartition(*keys)

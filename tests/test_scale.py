@@ -14,6 +14,7 @@ from loanloom.operators.joins import broadcast_if_small, lookup
 from loanloom.operators.latest import latest_per_key, latest_per_period
 from loanloom.operators.merge import last_load_per_key, merge_upsert
 from loanloom.plain_sql import plain_sql
+from loanloom.plans.exposure.facilities import average_daily_utilization
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, Feeds
 from loanloom.plans.history.accounts import scd2_account_owners
 from loanloom.plans.layout import Curated
@@ -218,3 +219,14 @@ def test_more_accounts_do_not_enlarge_the_tasks_of_the_owner_history(
     assert_matches_sql(history, plain_sql(scd2_account_owners), data_dir)
     one_per_task = map(pq.read_metadata, Path(warehouse.folder).rglob("*.parquet"))
     assert max(file.num_rows for file in one_per_task) < 2 * small_tasks
+
+
+@pytest.mark.parametrize("n_facilities", [250, 750])
+def test_more_facilities_do_not_enlarge_the_tasks_of_the_utilization(
+    spark, tmp_path, small_tasks, n_facilities
+):
+    reports = [facility(n, on=170) for n in range(n_facilities)]
+    data_dir = write_tables(tmp_path, facility_feed=reports)
+    months = average_daily_utilization(spark, data_dir)
+    assert_matches_sql(months, plain_sql(average_daily_utilization), data_dir)
+    assert max(bag(months.select(F.spark_partition_id())).values()) < 2 * small_tasks
