load_control_totals: shuffle the raw rows once instead of twice

Symptom: load_control_totals shuffled 281 MB for 0.08 GB of feeds, and every daily run paid the same for its control totals.
Evidence: Grouping by id and delivery shrank almost nothing (4.46M rows in, 4.43M out, 97 MB), and the window by id then shuffled those rows again (93 MB).
Fix: One window by id now finds both repeated and superseded rows. Only hot ids are grouped first; the scan for late deliveries finds them, and adds tasks as the rows grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1294 -> 960 s, shuffle 3.41 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.16 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 570 -> 504 MB; at 6 GB of input CPU 5481 -> 3846 s, shuffle 20.97 -> 12.78 GB, spill 0.20 -> 0.00 GB, read 6.07 -> 8.78 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 1281 -> 976 s, shuffle 3.40 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.14 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 570 -> 504 MB.

@@ -1,7 +1,7 @@
 """Finding out whether a key is hot, so that guarding against one is paid for only if it is."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,10 +37,19 @@ class Spread(NamedTuple):
     is_hot: Column | None
 
 
+def key_bucket(keys: Sequence[str]) -> Column:
+    """One of a fixed number of hash buckets, in which rows are counted to find hot keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_SPREAD_BUCKETS))
+
+
 def spread_of(rows: DataFrame, keys: Sequence[str]) -> Spread:
-    """Count the rows in hash buckets. One is hot if it would add a quarter to a task's share."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_SPREAD_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    """Count the rows in the hash buckets of their keys, and judge the spread by those."""
+    bucket = key_bucket(keys)
+    return spread_from(rows, bucket, dict(rows.groupBy(bucket).count().collect()))
+
+
+def spread_from(rows: DataFrame, bucket: Column, sizes: Mapping[int, int]) -> Spread:
+    """The spread of counted rows. A bucket is hot if it would add a quarter to a task's share."""
     n_rows = sum(sizes.values())
     tasks = tasks_for(rows, n_rows)
     most = n_rows / _SPREAD_BUCKETS + max(n_rows / tasks / 4, _MIN_HOT_ROWS)

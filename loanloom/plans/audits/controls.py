@@ -7,17 +7,20 @@ totals do, and their key gate can stop a run.
 import datetime as dt
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
+from loanloom.functions.conditions import all_of, none_null
 from loanloom.functions.dates import is_on
 from loanloom.functions.money import total_or_zero
 from loanloom.operators.compare import side_by_side
 from loanloom.operators.deliveries import DELIVERY, watermark_before
 from loanloom.operators.joins import broadcast_if_small, union_all
 from loanloom.operators.latest import RECORD_ORDER, as_delivered, latest_per_key
+from loanloom.operators.skew import Spread, key_bucket, shuffle_tasks, spread_from
 from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, SOURCES, Feeds, LoanSystem, Source
 from loanloom.plans.layout import results_table
 from loanloom.plans.period import RUN_DATE
@@ -33,7 +36,7 @@ _KEY = ["feed", *DELIVERY]
 
 
 def _raw_records(feeds: Feeds) -> DataFrame:
-    """The rows of all feeds with their `id` and `amount`, and whether they came too `late`."""
+    """The rows of all feeds with their `id` and `amount`, and whether a watermark applies."""
 
     def records(source: Source) -> DataFrame:
         is_loan = isinstance(source, LoanSystem)
@@ -46,26 +49,72 @@ def _raw_records(feeds: Feeds) -> DataFrame:
             (F.lit(is_loan) & ~corrects).alias("has_watermark"),
         )
 
-    rows = union_all(map(records, SOURCES))
-    deliveries = rows.where("has_watermark").select(_KEY).distinct()
-    late = deliveries.withColumn("late", F.col("batch_date") <= watermark_before()).where("late")
+    return union_all(map(records, SOURCES))
+
+
+class Census(NamedTuple):
+    """The `deliveries` of all feeds with the `count` of their rows, and the spread of their ids."""
+
+    deliveries: DataFrame
+    ids: Spread
+
+
+def take_census(feeds: Feeds) -> Census:
+    """Count the rows by delivery and by hash bucket of their id, in one scan."""
+    bucket, delivery = key_bucket(["id"]), [*_KEY, "has_watermark"]
+    rows = _raw_records(feeds).withColumn("bucket", bucket)
+    groups = rows.groupingSets([delivery, ["bucket"]], *delivery, "bucket")
+    counts = broadcast_if_small(groups.count())
+    sizes = dict(counts.where(none_null("bucket")).select("bucket", "count").collect())
+    return Census(counts.where(F.isnull("bucket")).drop("bucket"), spread_from(rows, bucket, sizes))
+
+
+def _with_late(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add whether a row came too `late`."""
+    watched = deliveries.where("has_watermark").select(_KEY)
+    late = watched.withColumn("late", F.col("batch_date") <= watermark_before()).where("late")
     return rows.join(broadcast_if_small(late), _KEY, "left").fillna(False, ["late"])
 
 
+def _compared_by_id(rows: DataFrame, ids: Spread) -> DataFrame:
+    """Tell in one shuffle whether a row `is_newest` of its id, or `is_repeat` within its delivery.
+
+    A hot id is first folded into its last row of each delivery, which bounds the window. So a row
+    stands for a number of raw `rows` and their `raw_amount`.
+    """
+    rows = rows.withColumns({"rows": F.lit(1), "raw_amount": F.lit(None)})
+    if ids.is_hot is not None:
+        hot = rows.where(ids.is_hot).groupBy("id", *_KEY, "late")
+        hot = hot.agg(
+            F.count("*").alias("rows"),
+            F.sum("amount").alias("raw_amount"),
+            F.max("record_id").alias("record_id"),
+            F.max_by("amount", "record_id").alias("amount"),
+        )
+        rows = union_all([rows.where(~ids.is_hot), hot], pad=True)
+    if ids.tasks > shuffle_tasks(rows):
+        rows = rows.repartition(ids.tasks, "id")
+
+    newest_first = Window.partitionBy("id", "feed", "late").orderBy(*map(F.desc, RECORD_ORDER))
+    is_newest = F.row_number().over(newest_first) == 1
+    same_delivery = all_of(F.lag(n).over(newest_first).eqNullSafe(F.col(n)) for n in DELIVERY)
+    compared = rows.withColumns({"is_newest": is_newest, "is_repeat": ~is_newest & same_delivery})
+    # Derived after the window, so that the shuffle carries an amount only once.
+    return compared.withColumns(
+        {
+            "raw_amount": F.coalesce("raw_amount", "amount"),
+            "last_amount": F.when(none_null("record_id"), F.col("amount")),
+        }
+    )
+
+
 def control_totals(feeds: Feeds) -> DataFrame:
     """One row per feed and delivery, in which each raw row is counted by what becomes of it."""
-    # An id has one row per delivery after this, which bounds the window.
-    per_id = _raw_records(feeds).groupBy("id", *_KEY, "late")
-    per_id = per_id.agg(
-        F.count("*").alias("rows"),
-        F.sum("amount").alias("amount"),
-        F.max_by("amount", "record_id").alias("last_amount"),
-    )
-    newest_first = Window.partitionBy("feed", "id", "late").orderBy(*map(F.desc, DELIVERY))
-    per_id = per_id.withColumn("is_newest", F.row_number().over(newest_first) == 1)
+    deliveries, ids = take_census(feeds)
+    compared = _compared_by_id(_with_late(_raw_records(feeds), deliveries), ids)
 
-    def rows_if(condition: Column, less: int = 0) -> Column:
-        return F.sum(F.when(condition, F.col("rows") - less).otherwise(0))
+    def rows_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     def loan_total(amount: Column) -> Column:
         return F.when(F.col("feed") != CUSTOMERS.feed, total_or_zero(amount))
@@ -73,16 +122,17 @@ def control_totals(feeds: Feeds) -> DataFrame:
     late = F.col("late")
     is_loaded = ~late & F.col("id").isNotNull()
     is_kept = is_loaded & F.col("is_newest")
-    null_ids, repeats = rows_if(~late & F.isnull("id")), rows_if(is_loaded, less=1)
+    loaded_ids = F.count_if(is_loaded & ~F.col("is_repeat"))
+    null_ids, repeats = rows_if(~late & F.isnull("id")), rows_if(is_loaded) - loaded_ids
     key_gate = F.when(late, "skipped").when(null_ids + repeats > 0, "failed").otherwise("passed")
-    totals = per_id.groupBy(*_KEY, late).agg(
+    totals = compared.groupBy(*_KEY, late).agg(
         F.sum("rows").alias("raw_rows"),
         rows_if(late).alias("late_rows"),
         null_ids.alias("null_id_rows"),
         repeats.alias("repeated_rows"),
-        F.count_if(is_loaded & ~is_kept).alias("superseded_rows"),
+        (loaded_ids - F.count_if(is_kept)).alias("superseded_rows"),
         F.count_if(is_kept).alias("kept_rows"),
-        loan_total(F.col("amount")).alias("raw_amount"),
+        loan_total(F.col("raw_amount")).alias("raw_amount"),
         loan_total(F.when(is_kept, F.col("last_amount"))).alias("kept_amount"),
         key_gate.alias("key_gate"),
     )

@@ -6,6 +6,7 @@ import pytest
 
 from loanloom.plain_sql import plain_sql
 from loanloom.plans.audits.controls import (
+    control_totals,
     key_gate_results,
     load_control_totals,
     update_control_totals,
@@ -188,6 +189,26 @@ def test_control_totals_account_for_each_row_and_notice_a_loss(spark, warehouse,
     assert failures() == 1
 
 
+def test_control_totals_count_copies_and_rows_that_lack_values(spark, tmp_path):
+    copied = term_loan(1)
+    undated = [term_loan(2, batch_date=None, ingestion_ts=None) for _ in range(2)]
+    odd = [term_loan(3, loan_id=""), term_loan(4), term_loan(4, loan_amount=None)]
+    data_dir = write_tables(
+        tmp_path,
+        term_loan_feed=[copied, copied, *undated, *odd],
+        facility_feed=[facility(1, facility_id="L-A-0001"), facility(2, record_id=None)],
+        customer_feed=[customer(1, cust_code=code) for code in ("C", " C ", " ", None)],
+    )
+    assert bag(control_totals(Feeds.open(spark, data_dir)).drop("ingestion_ts")) == bag(
+        [
+            ("term_loan_feed", day(1), 5, 0, 0, 2, 0, 3, 4000, 2000, "failed"),
+            ("term_loan_feed", None, 2, 0, 0, 1, 0, 1, 2000, 1000, "failed"),
+            ("facility_feed", day(1), 2, 0, 0, 0, 0, 2, 1000, 500, "passed"),
+            ("customer_feed", day(1), 4, 0, 2, 1, 0, 1, None, None, "failed"),
+        ]
+    )
+
+
 def test_lineage_names_the_deciding_records_and_must_add_up(spark, warehouse, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",

@@ -14,6 +14,7 @@ from loanloom.operators.joins import broadcast_if_small, lookup
 from loanloom.operators.latest import latest_per_key, latest_per_period
 from loanloom.operators.merge import last_load_per_key, merge_upsert
 from loanloom.plain_sql import plain_sql
+from loanloom.plans.audits.controls import control_totals, load_control_totals
 from loanloom.plans.exposure.facilities import average_daily_utilization
 from loanloom.plans.feeds import CUSTOMERS, FACILITIES, Feeds
 from loanloom.plans.history.accounts import scd2_account_owners
@@ -23,6 +24,7 @@ from loanloom.plans.sales.links import linked_facts, linked_sales
 from loanloom.plans.sales.refresh import refresh_sales
 from loanloom.sources.scratch import materialize
 from loanloom.streaming.upserts import facility_table
+from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, bag, day, facility, plan_of, term_loan, write_tables
 
 KEY = ["loan_id"]
@@ -230,3 +232,28 @@ def test_more_facilities_do_not_enlarge_the_tasks_of_the_utilization(
     months = average_daily_utilization(spark, data_dir)
     assert_matches_sql(months, plain_sql(average_daily_utilization), data_dir)
     assert max(bag(months.select(F.spark_partition_id())).values()) < 2 * small_tasks
+
+
+def tasks_of_shuffles_by_id(rows: DataFrame) -> list[int]:
+    return [*map(int, re.findall(r"hashpartitioning\([^)]*\bid#[^)]* (\d+)\)", plan_of(rows)))]
+
+
+def test_control_totals_shuffle_the_rows_once_among_enough_tasks(spark, tmp_path, small_tasks):
+    reports = [facility(n, on=on) for n in range(2 * small_tasks) for on in (1, 2, 2)]
+    data_dir = write_tables(tmp_path, facility_feed=reports)
+    totals = control_totals(Feeds.open(spark, data_dir))
+    assert tasks_of_shuffles_by_id(totals) == [6]
+    assert_matches_sql(totals, plain_sql(load_control_totals), data_dir)
+
+
+@pytest.mark.parametrize("hot_id", ["L-A-0001", None])
+def test_control_totals_fold_a_hot_id_before_its_rows_meet(spark, tmp_path, hot_id):
+    tables = awkward_tables(seed=2)
+    tables["term_loan_feed"] += [
+        term_loan(1, on=170 + n % 3, loan_id=hot_id, loan_amount=n % 7 or None, record_id=10**6 + n)
+        for n in range(12_000)
+    ]
+    data_dir = write_tables(tmp_path, **tables)
+    totals = control_totals(Feeds.open(spark, data_dir))
+    assert len(tasks_of_shuffles_by_id(totals)) == 2
+    assert_matches_sql(totals, plain_sql(load_control_totals), data_dir)
