@@ -1,9 +1,9 @@
 """Counting the failures of a whole suite in a few passes instead of one query per test.
 
-Rules that count rows are the aggregates of one scan per table, which shuffles nothing. Rules that
-compare values between rows share one narrow pass over all tables, in which each key is shuffled
-once however many rules concern it. Its values are counted in the map tasks first, so hot keys and
-mass failures cost nothing extra.
+Rules that compare values between rows share one narrow pass over all tables, in which each key is
+shuffled once however many rules concern it. Its values are counted in the map tasks first, so hot
+keys and mass failures cost nothing extra. Rules that count rows go along with that pass or, for a
+table that it does not read, are the aggregates of one scan that shuffles nothing.
 """
 
 import datetime as dt
@@ -71,6 +71,23 @@ class _Values(NamedTuple):
         return F.when(_applies(self.rule), text)
 
 
+class _Breaches(NamedTuple):
+    """Which of a table's `rules` each row breaks, as a value that is tallied like any other."""
+
+    domain: str
+    table: str
+    rules: tuple[RowRule, ...]
+
+    def of_row(self) -> Column:
+        """The numbers of the rules that a row breaks, separated by commas."""
+        numbers = (F.when(rule.is_broken(), str(n)) for n, rule in enumerate(self.rules))
+        return F.concat_ws(",", *numbers)
+
+    def include(self, rule: RowRule) -> Column:
+        """Whether the rows with a `value` of the tally break the rule."""
+        return F.find_in_set(F.lit(str(self.rules.index(rule))), "value") > 0
+
+
 def _values_for(model: str, rule: KeyRule | AcceptedValues) -> list[_Values]:
     """A rule's own values, then any parent's. Rules about the same key get equal ones."""
     domain = f"{model}.{rule.column}"
@@ -91,13 +108,27 @@ def _failures(rule: Rule, rows: Column, parent_rows: Column | None = None) -> Co
 
 
 class _Comparison:
-    """The one pass that serves all rules that compare values between rows."""
+    """The one pass that serves all rules that compare values between rows.
 
-    def __init__(self, suite: Suite):
+    `with_row_rules` has it also serve the other rules of the tables that it reads.
+    """
+
+    def __init__(self, suite: Suite, with_row_rules: bool = False):
         checks = [(model, rule) for model, rules in suite.items() for rule in rules]
         self.needed = {check: _values_for(*check) for check in checks if _compares_values(check[1])}
+        if with_row_rules:
+            for model in sorted({values.table for values in chain(*self.needed.values())}):
+                rules = tuple(rule for rule in suite.get(model, ()) if not _compares_values(rule))
+                self.needed |= {(model, rule): [_Breaches(model, model, rules)] for rule in rules}
         self._kinds = list(dict.fromkeys(chain(*self.needed.values())))
 
+    def _domain(self, values: _Values | _Breaches) -> int:
+        return [other.domain for other in self._kinds].index(values.domain)
+
+    def _kind(self, values: _Values | _Breaches) -> int:
+        """Kinds are numbered within their domain, so further domains do not widen the tally."""
+        return [other for other in self._kinds if other.domain == values.domain].index(values)
+
     def columns(self) -> dict[str, dict[str, Column]]:
         """By table, the named values that are all that `tally` needs of a row."""
         columns = {}
@@ -107,13 +138,12 @@ class _Comparison:
 
     def tally(self, tables: Mapping[str, DataFrame], weight: Column, *by: str) -> DataFrame:
         """For each `domain` and `value`, the weight of its rows of each kind, as `rows_<kind>`."""
-        domains = [values.domain for values in self._kinds]
 
         def tagged_values(table: str) -> DataFrame:
             tagged = (
                 F.struct(
-                    F.lit(domains.index(values.domain)).alias("domain"),
-                    F.lit(number).alias("kind"),
+                    F.lit(self._domain(values)).alias("domain"),
+                    F.lit(self._kind(values)).alias("kind"),
                     F.col(f"_value_{number}").alias("value"),
                 )
                 for number, values in enumerate(self._kinds)
@@ -123,21 +153,25 @@ class _Comparison:
 
         sums = (
             F.sum(F.when(F.col("kind") == n, F.col("weight")).otherwise(0)).alias(f"rows_{n}")
-            for n in range(len(self._kinds))
+            for n in sorted(set(map(self._kind, self._kinds)))
         )
         tagged = union_all(map(tagged_values, sorted({values.table for values in self._kinds})))
         return tagged.where(none_null("value")).groupBy("domain", "value", *by).agg(*sums)
 
     def failures(self, rows_in: Callable[[str], Column]) -> list[Column]:
         """Each rule's failures on one value, given the number of rows for a column of the tally."""
-        return [
-            _failures(rule, *(rows_in(f"rows_{self._kinds.index(values)}") for values in own))
-            for (_, rule), own in self.needed.items()
-        ]
 
+        def of_rule(rule: Rule, own: _Values | _Breaches, *parents: _Values) -> Column:
+            rows = [rows_in(f"rows_{self._kind(values)}") for values in (own, *parents)]
+            is_own = F.col("domain") == self._domain(own)
+            if isinstance(own, _Breaches):
+                return F.when(is_own & own.include(rule), rows[0]).otherwise(0)
+            return F.when(is_own, _failures(rule, *rows)).otherwise(0)
 
-def _count_values(tables: Mapping[str, DataFrame], suite: Suite) -> dict[_Check, int]:
-    comparison = _Comparison(suite)
+        return [of_rule(rule, *values) for (_, rule), values in self.needed.items()]
+
+
+def _count_values(tables: Mapping[str, DataFrame], comparison: _Comparison) -> dict[_Check, int]:
     if not comparison.needed:
         return {}
     values = {name: tables[name].withColumns(own) for name, own in comparison.columns().items()}
@@ -146,18 +180,23 @@ def _count_values(tables: Mapping[str, DataFrame], suite: Suite) -> dict[_Check,
 
 
 def count_failures(tables: Mapping[str, DataFrame], suite: Suite) -> list[Count]:
-    """The failures of each rule. A table is read up to twice, so a costly one is best stored."""
+    """The failures of each rule. Each table is read once."""
     if not suite:
         return []
+    comparison = _Comparison(suite, with_row_rules=True)
+    others = {
+        model: [rule for rule in rules if (model, rule) not in comparison.needed]
+        for model, rules in suite.items()
+    }
     by_value, *by_row = run_together(
         next(iter(tables.values())).sparkSession,
         [
-            partial(_count_values, tables, suite),
-            *(partial(_count_rows, tables[model], rules) for model, rules in suite.items()),
+            partial(_count_values, tables, comparison),
+            *(partial(_count_rows, tables[model], rules) for model, rules in others.items()),
         ],
     )
     return [
-        Count(model, rule, by_value[model, rule] if _compares_values(rule) else broken[rule])
+        Count(model, rule, broken[rule] if rule in broken else by_value[model, rule])
         for (model, rules), broken in zip(suite.items(), by_row, strict=True)
         for rule in rules
     ]
@@ -199,7 +238,7 @@ def _value_steps(timelines: Mapping[str, DataFrame], suite: Suite) -> dict:
 def count_daily_failures(
     timelines: Mapping[str, DataFrame], suite: Suite, days: Sequence[dt.date]
 ) -> dict[dt.date, list[Count]]:
-    """What `count_failures` would find on each of the days, in the passes that it takes for one.
+    """What `count_failures` would find on each of the days, in two passes over the tables.
 
     Each row counts in on its first day and out after its last, so the cost grows with the changes
     to the tables and not with the number of days.

@@ -14,6 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -118,6 +119,17 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def metered(rows: DataFrame, meter: Accumulator) -> DataFrame:
+    """The same rows, which add their number to the meter whenever they are read."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            meter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """DuckDB's result for a statement over the input tables."""
     with duckdb.connect() as connection:

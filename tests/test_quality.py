@@ -33,6 +33,7 @@ from tests.support import (
     evening,
     facility,
     frame,
+    metered,
     term_loan,
     write_tables,
 )
@@ -73,6 +74,23 @@ def test_each_rule_gives_its_failing_rows(tables, rule):
     assert (rows.columns, rows.count()) == (["code", "number"], EXPECTED[rule][1])
 
 
+def test_a_suite_reads_each_table_once(spark, tables):
+    rows_read = {name: spark.sparkContext.accumulator(0) for name in tables}
+    # The parent's first rule has the number of one of the child's, and rule 10 begins like rule 1.
+    ranges = [Expression("number", f"number > {n - 9}") for n in range(1, 13)]
+    suite = {"child": list(EXPECTED), "parent": [NotNull("id"), *ranges, NotNull("id")]}
+    results = run_suite({name: metered(tables[name], rows_read[name]) for name in tables}, suite)
+    of_child, of_parent = [count for count, _ in EXPECTED.values()], [1, *[0] * 9, 2, 2, 3, 1]
+    assert [result.failures for result in results] == of_child + of_parent
+    assert {name: meter.value for name, meter in rows_read.items()} == {"child": 9, "parent": 3}
+
+
+def test_no_rule_fails_on_empty_tables(tables):
+    empty = {name: rows.limit(0) for name, rows in tables.items()}
+    results = run_suite(empty, {"child": list(EXPECTED)})
+    assert [result.failures for result in results] == [0] * len(EXPECTED)
+
+
 def test_one_failing_row_among_many_is_an_error(spark):
     results = run_suite({"t": spark.range(10**6)}, {"t": [Expression("id", "id > 0")]})
     assert [(result.failures, result.status) for result in results] == [(1, "error")]
