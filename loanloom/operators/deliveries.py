@@ -48,24 +48,21 @@ def last_delivery_per_day(feed: DataFrame) -> DataFrame:
     return feed.groupBy("batch_date").agg(F.max("ingestion_ts").alias("ingestion_ts"))
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
+def first_deliveries(feed: DataFrame, is_counted: bool = False) -> DataFrame:
     """The first delivery of each business day, and whether it came `in_time` for a watermark load.
 
     Such a load takes deliveries in order of arrival, and each one that it accepts raises the
     watermark to its day. So a delivery gets through exactly if nothing for its own or a later day
     arrived before it, and any backlog is decided at once. `first_rows` counts the delivery's rows
-    and `rows` those of the whole day, up to its `last_arrival`.
+    and `rows` those of the whole day, up to its `last_arrival`. A feed that `is_counted` already
+    has one row per delivery, with the `count` of its rows.
     """
-    days = (
-        feed.groupBy(*DELIVERY)
-        .count()
-        .groupBy("batch_date")
-        .agg(
-            F.min("ingestion_ts").alias("ingestion_ts"),
-            F.min_by("count", "ingestion_ts").alias("first_rows"),
-            F.sum("count").alias("rows"),
-            F.max("ingestion_ts").alias("last_arrival"),
-        )
+    deliveries = feed if is_counted else feed.groupBy(*DELIVERY).count()
+    days = deliveries.groupBy("batch_date").agg(
+        F.min("ingestion_ts").alias("ingestion_ts"),
+        F.min_by("count", "ingestion_ts").alias("first_rows"),
+        F.sum("count").alias("rows"),
+        F.max("ingestion_ts").alias("last_arrival"),
     )
     first_from_day_on = F.min("ingestion_ts").over(Window.orderBy(F.desc("batch_date")))
     return days.withColumn("in_time", F.col("ingestion_ts") == first_from_day_on)

@@ -74,6 +74,7 @@ def load_past_watermark(
     keys: Sequence[str],
     survivors: Callable[[DataFrame, Sequence[str]], DataFrame] = merge.last_load_per_key,
     load_if_empty: bool = True,
+    deliveries: DataFrame | None = None,
 ) -> LoadReport:
     """Load the deliveries past the table's greatest `batch_date`, replacing rows by key.
 
@@ -83,13 +84,16 @@ def load_past_watermark(
     comparison with the null watermark would.
 
     Stored rows are neither read nor rewritten. The counts and the progress are committed even if
-    all new rows are late, so each late row is counted once.
+    all new rows are late, so each late row is counted once. A caller that has the feed's
+    `deliveries`, each with the `count` of its rows, can spare the scan that counts them.
     """
     exists, progress = table.read_if_exists() is not None, _Progress.of(table)
     is_empty = exists and progress.watermark is None
     is_recent = progress.is_recent() if load_if_empty or not is_empty else F.lit(False)
 
-    days = broadcast_if_small(first_deliveries(feed.where(progress.is_unseen())))
+    is_counted = deliveries is not None
+    unseen = (deliveries if is_counted else feed).where(progress.is_unseen())
+    days = broadcast_if_small(first_deliveries(unseen, is_counted))
     is_accepted = F.col("in_time") & is_recent
     *counts, last_day, last_arrival = days.agg(
         F.sum(F.when(is_accepted, F.col("first_rows"))),

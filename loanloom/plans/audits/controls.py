@@ -58,6 +58,10 @@ class Census(NamedTuple):
     deliveries: DataFrame
     ids: Spread
 
+    def deliveries_of(self, source: Source) -> DataFrame:
+        """The deliveries of one source."""
+        return self.deliveries.where(F.col("feed") == source.feed)
+
 
 def take_census(feeds: Feeds) -> Census:
     """Count the rows by delivery and by hash bucket of their id, in one scan."""
@@ -66,7 +70,9 @@ def take_census(feeds: Feeds) -> Census:
     groups = rows.groupingSets([delivery, ["bucket"]], *delivery, "bucket")
     counts = broadcast_if_small(groups.count())
     sizes = dict(counts.where(none_null("bucket")).select("bucket", "count").collect())
-    return Census(counts.where(F.isnull("bucket")).drop("bucket"), spread_from(rows, bucket, sizes))
+    # In one partition, the list of deliveries is grouped and ranked without a shuffle.
+    deliveries = counts.where(F.isnull("bucket")).drop("bucket").coalesce(1)
+    return Census(deliveries, spread_from(rows, bucket, sizes))
 
 
 def _with_late(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -108,9 +114,9 @@ def _compared_by_id(rows: DataFrame, ids: Spread) -> DataFrame:
     )
 
 
-def control_totals(feeds: Feeds) -> DataFrame:
+def control_totals(feeds: Feeds, census: Census | None = None) -> DataFrame:
     """One row per feed and delivery, in which each raw row is counted by what becomes of it."""
-    deliveries, ids = take_census(feeds)
+    deliveries, ids = census or take_census(feeds)
     compared = _compared_by_id(_with_late(_raw_records(feeds), deliveries), ids)
 
     def rows_if(condition: Column) -> Column:
@@ -139,14 +145,18 @@ def control_totals(feeds: Feeds) -> DataFrame:
     return totals.drop("late")
 
 
-def update_control_totals(warehouse: Warehouse, feeds: Feeds, run_date: dt.date) -> None:
+def update_control_totals(
+    warehouse: Warehouse, feeds: Feeds, run_date: dt.date, census: Census | None = None
+) -> None:
     """Store the totals of new deliveries, and note the days that the run has to answer for.
 
     Those are all days with deliveries that no run for another date has let through the key gate.
     Totals are counted anew from the first new day on; earlier ones stay as they were at the time.
+    A `census` of the whole feeds spares counting them again.
     """
     table = warehouse.table(CONTROL_TOTALS)
-    backlog, notes = backlog_of(table, feeds, SOURCES), table.notes()
+    deliveries = census.deliveries if census else None
+    backlog, notes = backlog_of(table, feeds, SOURCES, deliveries), table.notes()
     is_settled = notes.get("let_through_on") not in (None, str(run_date))
     if notes and not backlog and not is_settled:
         return
@@ -158,7 +168,7 @@ def update_control_totals(warehouse: Warehouse, feeds: Feeds, run_date: dt.date)
         first_day = min(backlog.days[feed], default=dt.date.max)
         return feeds.table(feed).where(F.col("batch_date") >= first_day)
 
-    totals = control_totals(replace(feeds, table=recent))
+    totals = control_totals(replace(feeds, table=recent), census)
     table.replace_keys(totals, _KEY, days_at_gate=days, let_through_on=None, **backlog.notes)
 
 
@@ -212,12 +222,15 @@ def load_control_totals(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     feeds, table = Feeds.open(spark, data_dir, warehouse), warehouse.table(CONTROL_TOTALS)
+    census = take_census(feeds)
 
     def count() -> None:
-        table.replace(control_totals(feeds))
+        table.replace(control_totals(feeds, census))
+
+    def load(system: LoanSystem) -> None:
+        load_system(warehouse, feeds, system, latest_per_key, census.deliveries_of(system))
 
-    loads = [partial(load_system, warehouse, feeds, s, latest_per_key) for s in LOAN_SYSTEMS]
-    run_together(spark, [count, *loads])
+    run_together(spark, [count, *(partial(load, system) for system in LOAN_SYSTEMS)])
     results = run_together(spark, [partial(tie_out, warehouse, s) for s in LOAN_SYSTEMS])
     pass_gate(results, warehouse.table(results_table("loads")), run_date, blocking=False)
     return table.read()

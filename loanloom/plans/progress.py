@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import is_on
@@ -40,12 +41,21 @@ class Backlog(NamedTuple):
         return Feeds(lambda name: feeds.table(name).where(is_on("batch_date", self.days[name])))
 
 
-def backlog_of(table: Table, feeds: Feeds, sources: Sequence[Source]) -> Backlog:
-    """What the sources have delivered that the table has not noted."""
-    days = union_all(
-        feeds.raw(source).select(F.lit(source.feed).alias("feed"), "batch_date")
-        for source in sources
-    )
+def backlog_of(
+    table: Table, feeds: Feeds, sources: Sequence[Source], deliveries: DataFrame | None = None
+) -> Backlog:
+    """What the sources have delivered that the table has not noted.
+
+    Given the sources' `deliveries`, each with its `feed` and the `count` of its rows, none is read.
+    """
+    if deliveries is None:
+        days = union_all(
+            feeds.raw(source).select(F.lit(source.feed).alias("feed"), "batch_date")
+            for source in sources
+        )
+        rows_per_day = days.groupBy("feed", "batch_date").count()
+    else:
+        rows_per_day = deliveries.groupBy("feed", "batch_date").sum("count")
     notes = table.notes()
     noted = notes.get("rows_taken", {})
     withdrawn = sorted([d.feed, str(d.batch_date), str(d.ingestion_ts)] for d in feeds.withdrawn)
@@ -54,7 +64,7 @@ def backlog_of(table: Table, feeds: Feeds, sources: Sequence[Source]) -> Backlog
 
     counted = {source.feed: {} for source in sources}
     changed = {source.feed: [] for source in sources}
-    for feed, day, count in days.groupBy("feed", "batch_date").count().collect():
+    for feed, day, count in rows_per_day.collect():
         counted[feed][str(day)] = count
         if noted.get(feed, {}).get(str(day)) != count or (feed, str(day)) in spoiled:
             changed[feed].append(day)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 from itertools import chain, compress
 from typing import ClassVar, Literal
@@ -15,7 +15,14 @@ from loanloom.functions.conditions import none_null
 from loanloom.operators.joins import union_all, with_keys_in
 from loanloom.operators.latest import as_delivered, latest_per_key
 from loanloom.operators.loads import insert_into, load_unseen_deliveries, merge_into
-from loanloom.plans.audits.controls import key_gate_results, let_keys_through, update_control_totals
+from loanloom.plans.audits.controls import (
+    CONTROL_TOTALS,
+    Census,
+    key_gate_results,
+    let_keys_through,
+    take_census,
+    update_control_totals,
+)
 from loanloom.plans.curated.accounts import account_owners
 from loanloom.plans.curated.customers import curated_customers
 from loanloom.plans.curated.loans import (
@@ -96,6 +103,7 @@ class DailyRun:
     insert_only: bool = False
     daily_customers: bool = False
     exact_ids: bool = False
+    _census: Census | None = field(default=None, init=False, repr=False, compare=False)
 
     STAGES: ClassVar[Sequence[str]] = tuple(chain(*LAYER_STAGES.values()))
     # Whether loading drops null and repeated ids unseen, so that they are tested on the raw rows.
@@ -148,10 +156,16 @@ class DailyRun:
         return remark
 
     def run_structured(self) -> None:
-        """Load the two loan tables, the customers and the code lists, and account for raw rows."""
+        """Load the two loan tables, the customers and the code lists, and account for raw rows.
+
+        In a first run, the loads and the totals all need the whole feeds counted, so that is done
+        once. In later ones, each counts the deliveries that are new to its own table.
+        """
         steps = [partial(self.load, source) for source in SOURCES]
         if self.GATES_RAW_KEYS:
-            steps.append(partial(update_control_totals, self.warehouse, self.feeds, self.run_date))
+            is_first = not self.warehouse.table(CONTROL_TOTALS).notes()
+            self._census = take_census(self.feeds) if is_first else None
+            steps.append(self._update_control_totals)
         self.together(*steps, partial(load_code_lists, self.warehouse, self.feeds))
 
     def test_structured(self) -> str | None:
@@ -188,7 +202,8 @@ class DailyRun:
     def load(self, source: Source) -> None:
         """Load loans past the watermark, and customers from every file not seen before."""
         if source in LOAN_SYSTEMS:
-            load_system(self.warehouse, self.feeds, source, latest_per_key)
+            deliveries = self._census.deliveries_of(source) if self._census else None
+            load_system(self.warehouse, self.feeds, source, latest_per_key, deliveries)
         else:
             table = self.warehouse.table(source.table)
             load_unseen_deliveries(table, self.feeds.rows(source), [source.key])
@@ -252,6 +267,9 @@ class DailyRun:
         """Run independent steps side by side, and return their results."""
         return run_together(self.warehouse.spark, actions)
 
+    def _update_control_totals(self) -> None:
+        update_control_totals(self.warehouse, self.feeds, self.run_date, self._census)
+
     @cached_property
     def _sales(self) -> DataFrame:
         return materialize(sales_view(self.sales_facts(), run_time_of(self.run_date)))

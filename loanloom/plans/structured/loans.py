@@ -25,14 +25,16 @@ def load_system(
     feeds: Feeds,
     system: LoanSystem,
     survivors: Callable[[DataFrame, Sequence[str]], DataFrame] = last_load_per_key,
+    deliveries: DataFrame | None = None,
 ) -> DataFrame:
     """Continue a system's table from its watermark, and return the table.
 
     By default nothing is cleaned: an id that a delivery repeats stays repeated, for the tests to
     find. The correction of a withdrawn day is applied even if the watermark has moved on.
+    `deliveries` are those of the system's feed, if they have been counted already.
     """
     table, rows = warehouse.table(system.table), feeds.rows(system)
-    report = load_past_watermark(table, rows, [system.key], survivors)
+    report = load_past_watermark(table, rows, [system.key], survivors, deliveries=deliveries)
     if report.watermark and (reopened := feeds.withdrawn_days(system)):
         load_newer(table, rows.where(F.col("batch_date").isin(reopened)), [system.key])
     return table.read()

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +15,30 @@ from loanloom.operators.joins import broadcast_if_small, lookup
 from loanloom.operators.latest import latest_per_key, latest_per_period
 from loanloom.operators.merge import last_load_per_key, merge_upsert
 from loanloom.plain_sql import plain_sql
-from loanloom.plans.audits.controls import control_totals, load_control_totals
+from loanloom.plans.audits.controls import CONTROL_TOTALS, control_totals, load_control_totals
 from loanloom.plans.exposure.facilities import average_daily_utilization
-from loanloom.plans.feeds import CUSTOMERS, FACILITIES, Feeds
+from loanloom.plans.feeds import CUSTOMERS, FACILITIES, LOAN_SYSTEMS, Feeds
 from loanloom.plans.history.accounts import scd2_account_owners
 from loanloom.plans.layout import Curated
 from loanloom.plans.period import RUN_TIME
+from loanloom.plans.runs.daily import DailyRun
 from loanloom.plans.sales.links import linked_facts, linked_sales
 from loanloom.plans.sales.refresh import refresh_sales
+from loanloom.plans.structured.loans import load_system
 from loanloom.sources.scratch import materialize
+from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming.upserts import facility_table
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, bag, day, facility, plan_of, term_loan, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    day,
+    facility,
+    metered,
+    plan_of,
+    term_loan,
+    write_tables,
+)
 
 KEY = ["loan_id"]
 
@@ -257,3 +270,23 @@ def test_control_totals_fold_a_hot_id_before_its_rows_meet(spark, tmp_path, hot_
     totals = control_totals(Feeds.open(spark, data_dir))
     assert len(tasks_of_shuffles_by_id(totals)) == 2
     assert_matches_sql(totals, plain_sql(load_control_totals), data_dir)
+
+
+def with_metered_facilities(spark, data_dir: str) -> tuple[Feeds, Accumulator]:
+    feeds, meter = Feeds.open(spark, data_dir), spark.sparkContext.accumulator(0)
+    facilities = metered(feeds.raw(FACILITIES), meter)
+    return Feeds(lambda name: facilities if name == FACILITIES.feed else feeds.table(name)), meter
+
+
+def test_a_first_run_counts_the_deliveries_once_for_all_its_steps(spark, warehouse, awkward_dir):
+    feeds, rows_read = with_metered_facilities(spark, awkward_dir)
+    DailyRun(warehouse, feeds, day(181)).run_structured()
+    # One scan counts the deliveries, one loads them, and one accounts for their rows.
+    assert rows_read.value == 3 * Feeds.open(spark, awkward_dir).raw(FACILITIES).count()
+
+    assert_matches_sql(warehouse.read(CONTROL_TOTALS), plain_sql(load_control_totals), awkward_dir)
+    alone = Warehouse(spark)
+    for system in LOAN_SYSTEMS:
+        loans = load_system(alone, feeds, system, latest_per_key)
+        assert bag(warehouse.read(system.table)) == bag(loans)
+        assert warehouse.table(system.table).notes() == alone.table(system.table).notes()
