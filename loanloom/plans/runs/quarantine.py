@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.compare import side_by_side
 from loanloom.operators.joins import lookup, union_all
 from loanloom.operators.latest import latest_per_key
-from loanloom.plans.feeds import CUSTOMERS, LOAN_KEY, LOAN_SYSTEMS, Feeds
+from loanloom.plans.feeds import CUSTOMERS, LOAN_SYSTEMS, Feeds
 from loanloom.plans.layout import CURATED
 from loanloom.plans.period import RUN_DATE
 from loanloom.plans.runs.daily import DailyRun, published_sales, structured_loans
@@ -17,7 +17,7 @@ from loanloom.plans.sales.facts import borrower_facts
 from loanloom.plans.structured.customers import load_code_lists
 from loanloom.plans.structured.screened import split_loan_rows
 from loanloom.plans.suites import loan_rules, reportable_customer_rules
-from loanloom.quality.screening import breaks_any, split_by_rules
+from loanloom.quality.screening import breaks_any, mark_broken, split_by_rules
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Warehouse
 
@@ -54,6 +54,21 @@ def balance_rows(
     return counts
 
 
+def _store_unsuperseded(usable: DataFrame, judged: DataFrame) -> DataFrame:
+    """Store a system's failing rows and each loan's latest valid one, in one pass over its feed.
+
+    A loan whose customer is not `usable` then fails too.
+    """
+    fails, loan_id = F.col("_fails"), F.col("loan_id")
+    # A failing row goes by an id of its own, so it neither supersedes a row nor is superseded.
+    own_id = F.when(fails, F.monotonically_increasing_id().cast("string")).otherwise(loan_id)
+    apart = judged.withColumns({"loan_id": own_id, "_sent_id": F.when(fails, loan_id)})
+    latest = lookup(latest_per_key(apart, ["loan_id", "_fails"]), usable, ["customer_id"])
+    sent_id = F.when(fails, F.col("_sent_id")).otherwise(loan_id)
+    latest = latest.withColumns({"loan_id": sent_id, "_fails": fails | F.isnull("usable")})
+    return materialize(latest.select(judged.columns))
+
+
 class QuarantiningRun(DailyRun):
     """A run that rebuilds the structured layer from those rows that will pass the gates."""
 
@@ -77,15 +92,11 @@ class QuarantiningRun(DailyRun):
             materialize(self.feeds.current(CUSTOMERS).unionByName(uncoded)),
             reportable_customer_rules(),
         )
-        valid, invalid = split_loan_rows(self.feeds, self.run_date)
         usable = customers.select("customer_id", F.lit(True).alias("usable"))
-        latest = materialize(lookup(latest_per_key(valid, LOAN_KEY), usable, ["customer_id"]))
-        loans = latest.where("usable").select(valid.columns)
-        orphans = latest.where(F.isnull("usable")).select(
-            *valid.columns, F.lit([NO_USABLE_CUSTOMER]).alias("broken_rules")
-        )
+        sift = partial(_store_unsuperseded, usable)
+        loans, set_aside = split_loan_rows(self.feeds, self.run_date, sift)
         tables = {s.table: loans.where(F.col("source_system") == s.code) for s in LOAN_SYSTEMS}
-        tables[SET_ASIDE_LOANS] = invalid.unionByName(orphans)
+        tables[SET_ASIDE_LOANS] = mark_broken(set_aside, F.lit(True), NO_USABLE_CUSTOMER)
         tables |= {CUSTOMERS.table: customers, SET_ASIDE_CUSTOMERS: unusable}
         self.together(
             partial(self.warehouse.replace_all, tables),

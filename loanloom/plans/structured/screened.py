@@ -1,6 +1,7 @@
 """Loads that test first and keep what fails out of the structured layer."""
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,10 +25,20 @@ HELD_FACILITIES = "quarantine/facility_deliveries"
 RELEASED_DELIVERIES = "runs/released_deliveries"
 
 
-def split_loan_rows(feeds: Feeds, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    """The loan rows that meet their system's rules, and the others with their `broken_rules`."""
-    splits = [split_by_rules(feeds.rows(s), loan_rules(s, as_of)) for s in LOAN_SYSTEMS]
-    return union_all(clean for clean, _ in splits), union_all(failing for _, failing in splits)
+def split_loan_rows(
+    feeds: Feeds, as_of: dt.date, sift: Callable[[DataFrame], DataFrame] = lambda judged: judged
+) -> tuple[DataFrame, DataFrame]:
+    """The loan rows that meet their system's rules, and the others with their `broken_rules`.
+
+    `sift` is applied to each system's rows; see `split_by_rules`.
+    """
+    splits = [split_by_rules(feeds.rows(s), loan_rules(s, as_of), sift) for s in LOAN_SYSTEMS]
+    # With the system as a constant, a filter on it skips the stored rows of the other systems.
+    clean = union_all(
+        rows.withColumn("source_system", F.lit(system.code))
+        for system, (rows, _) in zip(LOAN_SYSTEMS, splits, strict=True)
+    )
+    return clean, union_all(failing for _, failing in splits)
 
 
 def quarantine_loan_rows(

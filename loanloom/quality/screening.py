@@ -31,10 +31,19 @@ def with_broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumn("broken_rules", F.array_compact(F.array(*labels)))
 
 
-def split_by_rules(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """The rows that break no error-level row rule, and the others with their `broken_rules`."""
-    fails = breaks_any(rules)
-    return rows.where(~fails), with_broken_rules(rows.where(fails), rules)
+def split_by_rules(
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    sift: Callable[[DataFrame], DataFrame] = lambda judged: judged,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that break no error-level row rule, and the others with their `broken_rules`.
+
+    Each part reads and tests all rows, unless `sift` stores what is needed of them. It gets them
+    with the column `_fails`, and may drop some or fail further ones, which get no `broken_rules`.
+    """
+    judged = sift(rows.withColumn("_fails", breaks_any(rules)))
+    passing, failing = (judged.where(part).drop("_fails") for part in ("NOT _fails", "_fails"))
+    return passing, with_broken_rules(failing, rules)
 
 
 def mark_broken(rows: DataFrame, condition: Column, label: str) -> DataFrame:

@@ -52,6 +52,7 @@ from tests.support import (
     day,
     evening,
     facility,
+    metered,
     term_loan,
     write_tables,
 )
@@ -212,6 +213,31 @@ def test_a_quarantining_run_accounts_for_every_row(spark, warehouse, clean_dir):
         run.account_for_rows()
 
 
+def test_one_scan_sets_aside_every_copy_of_a_bad_row(spark, warehouse, tmp_path):
+    good, bad, orphan = term_loan(1, on=2), term_loan(1, on=3, loan_amount=None), term_loan(2)
+    unnamed = [term_loan(1, loan_id=loan_id) for loan_id in (None, "", "0")]
+    rows = [term_loan(1), *[good, bad, orphan, *unnamed, term_loan(3, customer_id=None)] * 2]
+    data_dir = write_tables(tmp_path / "data", term_loan_feed=rows, customer_feed=[customer(1)])
+    plain, rows_read = Feeds.open(spark, data_dir), spark.sparkContext.accumulator(0)
+    loans = metered(plain.raw(TERM_LOANS), rows_read)
+    feeds = Feeds(lambda name: loans if name == TERM_LOANS.feed else plain.table(name))
+
+    QuarantiningRun(warehouse, feeds, day(3)).run_structured()
+    assert [row.record_id for row in warehouse.read(TERM_LOANS.table).collect()] == [
+        good["record_id"]
+    ]
+    reasons = warehouse.read(SET_ASIDE_LOANS).select("loan_id", F.array_join("broken_rules", " "))
+    assert bag(reasons) == {
+        ("L-A-0001", "loan_amount:missing"): 2,
+        ("L-A-0002", "customer_id:no_usable_customer"): 1,
+        ("L-A-0003", "customer_id:missing"): 2,
+        (None, "loan_id:missing"): 2,
+        ("", "loan_id:invalid"): 2,
+        ("0", "loan_id:invalid"): 2,
+    }
+    assert rows_read.value == len(rows)
+
+
 def test_a_file_to_file_run_exports_all_ten_tables(spark, warehouse, small_dir):
     csv_rebuild_and_export(spark, small_dir, warehouse.folder)
     report = warehouse.read(EXPORT_REPORT).collect()
